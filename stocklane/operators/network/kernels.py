@@ -1,0 +1,56 @@
+"""Array code that settles a bundle of small networks inside one task.
+
+This module travels to the executors with the job, so it must import nothing from this library.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+"""Takes each leg's source node, target node and weight, and which nodes are outside; gives node values."""
+
+PRECISION = 1e-14
+
+
+def settle_bundle(legs: pa.Table, kernel: Kernel) -> pa.Table:
+    """Number the nodes of all networks in the bundle apart, and run the kernel on them as one graph."""
+    products = pa.concat_arrays(legs["product_id"].chunks * 2)
+    stores = pa.concat_arrays(legs["from_store_id"].chunks + legs["to_store_id"].chunks)
+    _, first, node = np.unique(
+        _codes(products) * len(stores) + _codes(stores), return_index=True, return_inverse=True
+    )
+    nodes = pa.table({"product_id": products.take(first), "store_id": stores.take(first)})
+    outside = nodes["store_id"].is_null().to_numpy()
+    source, target = np.split(node, 2)
+    values = kernel(source, target, legs["weight"].to_numpy(), outside)
+    return nodes.append_column("value", pa.array(values, pa.float64())).filter(~outside)
+
+
+def least_costs(source: np.ndarray, target: np.ndarray, weight: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """The least total weight of a path from outside. Each step follows only the nodes that just improved."""
+    by_source = np.argsort(source)
+    offsets = np.searchsorted(source[by_source], np.arange(len(outside) + 1))
+    cost = np.where(outside, 0.0, np.inf)
+    improved = np.flatnonzero(outside)
+    while improved.size:
+        counts = offsets[improved + 1] - offsets[improved]
+        leaving = by_source[np.repeat(offsets[improved + 1] - counts.cumsum(), counts) + np.arange(counts.sum())]
+        reached, offered = target[leaving], cost[source[leaving]] + weight[leaving]
+        improved = np.unique(reached[offered < cost[reached]])
+        np.minimum.at(cost, reached, offered)
+    return cost
+
+
+def weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """Each node as the weighted sum of its sources, with 1 outside, by repeated substitution."""
+    value, change = outside.astype(float), np.inf
+    while change > PRECISION:
+        updated = np.bincount(target, weight * value[source], len(outside)) + outside
+        value, change = updated, np.abs(updated - value).max()
+    return value
+
+
+def _codes(labels: pa.Array) -> np.ndarray:
+    return labels.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
