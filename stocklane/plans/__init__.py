@@ -3,3 +3,22 @@
 A job that writes takes its output folder as well, and uses a scratch folder if it is given none.
 Beside most queries lies a ``.sql`` file that states the same result for DuckDB; see ``statements``.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of this package that takes a session first and returns a DataFrame."""
+    plans = {}
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        for name, member in vars(importlib.import_module(module.name)).items():
+            if inspect.isfunction(member) and member.__module__ == module.name and not name.startswith("_"):
+                signature = inspect.signature(member)
+                if list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame:
+                    plans[name] = member
+    return plans
