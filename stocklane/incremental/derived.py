@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import or_zero
-from stocklane.operators.joins import join_null_safe
 from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
 
@@ -19,28 +18,10 @@ def by_month() -> Column:
 
 
 def by_year_of_month() -> Column:
-    """One partition per year of ``yearmonth``, for tables whose months are small."""
+    """One partition per year of ``yearmonth``."""
     return F.floor(by_month() / 100)
 
 
-class PartitionView:
-    """A stored result of a source table that is rewritten in the partitions where the source changed."""
-
-    def __init__(self, folder: Location, source: VersionedTable, partition: Column):
-        self._source = source
-        self.table = VersionedTable(folder, partition=partition)
-
-    def refresh(self, derive: Derive) -> None:
-        """Catch up with the source, however many loads it is ahead."""
-        seen = self.table.last_number or 0
-        if seen < self._source.version:
-            stale = self._source.changes_after(seen).partitions
-            self.table.replace_partitions(self._source.version, derive(self._source.read(stale)), stale)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
 class KeyedView:
     """A stored result of a source table in which only the keys whose source rows changed are revised."""
 
@@ -55,11 +36,8 @@ class KeyedView:
         """Catch up with the source. ``derive`` may return several rows per key, but never drop one it had."""
         seen, version = self.table.last_number or 0, self._source.version
         if seen < version:
-            changes = self._source.changes_after(seen)
-            rows = self._source.read(changes.partitions)
-            if seen:
-                rows = join_null_safe(rows, changes.rows.select(*self._keys), self._keys, "semi")
-            self.table.upsert(version, derive(rows).withColumn("revision", F.lit(version)))
+            revised = derive(self._source.read_changed(self._keys, after_version=seen))
+            self.table.upsert(version, revised.withColumn("revision", F.lit(version)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("revision")

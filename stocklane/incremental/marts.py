@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stocklane.functions.measures import or_zero
-from stocklane.incremental.derived import KeyedView, PartitionView, by_month
-from stocklane.operators.marts.bridge import bridge_mart, merge_monthly_totals, monthly_totals
+from stocklane.incremental.derived import KeyedView, by_month
+from stocklane.operators.marts.bridge import BRIDGE_GRAIN, bridge_mart, merge_monthly_totals, monthly_totals
 from stocklane.operators.marts.scorecard import (
     SCORECARD_GRAIN,
     document_totals,
@@ -19,7 +19,7 @@ from stocklane.sources.warehouse import Warehouse
 
 
 class StoredBridge:
-    """The bridge mart in monthly partitions, of which a load rewrites only those that it touches.
+    """The bridge mart in monthly partitions, in which a load revises only the rows that it touches.
 
     The totals behind it include the months without sales, so that returns, stock and receipts which
     landed first appear as soon as their month gets a sale.
@@ -30,7 +30,7 @@ class StoredBridge:
         self._products = dimensions.table("dim_product")
         self._stores = dimensions.table("dim_store")
         self.totals = VersionedTable(folder / "totals", merge_monthly_totals, by_month())
-        self.mart = PartitionView(folder / "mart", self.totals, by_month())
+        self.mart = KeyedView(folder / "mart", self.totals, BRIDGE_GRAIN, by_month())
 
     def apply(self, load: LoadId, facts: Mapping[str, DataFrame]) -> None:
         """Merge in a load's typed rows of all four facts."""

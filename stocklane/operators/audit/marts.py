@@ -1,26 +1,36 @@
 """Checks of the marts: grain, row counts, the stock balance, and agreement with a rebuild."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import differs, holds, total
+from stocklane.functions.measures import holds, total
 from stocklane.operators.audit.findings import FAIL, PASS, SKIP, Check, evaluate, not_evaluated, with_skipped
 from stocklane.operators.conform import absent_columns
-from stocklane.operators.joins import join_null_safe, stack
+from stocklane.operators.joins import stack
 from stocklane.operators.marts.bridge import BRIDGE_GRAIN, BRIDGE_MEASURES
 from stocklane.operators.marts.inventory import INVENTORY_GRAIN, STOCK_FIGURES
 from stocklane.operators.marts.lanes import LANE_GRAIN
 from stocklane.operators.marts.scorecard import SCORECARD_GRAIN
+from stocklane.operators.ordered import UP_TO_HERE
+from stocklane.policy import TOLERANCE
 from stocklane.sources.catalog import INVENTORY_MART, LANE_MART, SCORECARD_MART
 
 TOLERATED_IMBALANCE = 0.03
 """Stock counts are never perfect: this share of rows may break the balance equation."""
 
+_PRESENCES = ("both", "left_only", "right_only")
+
+# The bridge's sums, fact by fact. Those of one fact are null together, when it has no rows.
+_SUMS_BY_FACT = (
+    ("units_sold_month", "net_sales_month", "gross_profit_month"),
+    ("return_qty_month",),
+    ("units_replenished_month", "units_shrinkage_month"),
+    ("po_qty_ordered_month", "po_qty_received_month"),
+)
+
 
 @dataclass(frozen=True)
 class MartSpec:
@@ -89,61 +99,71 @@ def reconcile(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> DataFrame:
     """Per metric, the mart rows that differ from their rebuild. A null on either side is no mismatch."""
     if absent_columns(mart, spec.grain):
         return with_skipped(check_grain(mart, spec.grain, spec.subject), "metric_diff", spec.metrics)
-    return _compare(mart, rebuilt, spec, "left")
+    return _compare(mart, rebuilt, spec, _count("from_mart"))
 
 
 def reconcile_bridge(mart: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Like :func:`reconcile`, but over the rows of both sides, and with their grains and key overlap."""
-    grains = stack(
-        check_grain(mart, BRIDGE.grain, BRIDGE.subject), check_grain(rebuilt, BRIDGE.grain, "raw_bridge")
-    )
-    sides = {"both": "in_mart AND in_raw", "left_only": "in_raw IS NULL", "right_only": "in_mart IS NULL"}
     if absent_columns(mart, BRIDGE.grain):
-        return with_skipped(with_skipped(grains, "key_presence", list(sides)), "metric_diff", BRIDGE.metrics)
-    presence = [
-        Check("key_presence", side, F.count_if(F.expr(condition)), F.count("*"), tolerated_share=None)
-        for side, condition in sides.items()
+        findings = stack(reconcile(mart, rebuilt, BRIDGE), check_grain(rebuilt, BRIDGE.grain, "raw_bridge"))
+        return with_skipped(findings, "key_presence", _PRESENCES)
+    compared = F.count("presence")
+    grains = [
+        Check("duplicate_grain", subject, _count(f"{side} AND is_surplus"), _count(side))
+        for subject, side in ((BRIDGE.subject, "from_mart"), ("raw_bridge", "NOT from_mart"))
     ]
-    return stack(grains, _compare(mart, rebuilt, BRIDGE, "full", presence))
+    overlap = [
+        Check("key_presence", presence, _count(f"presence = '{presence}'"), compared, tolerated_share=None)
+        for presence in _PRESENCES
+    ]
+    return _compare(mart, rebuilt, BRIDGE, compared, [*grains, *overlap])
 
 
 def check_completeness(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> DataFrame:
     """What a comparison of figures cannot see: lost rows, extra rows and values known on one side only."""
     if absent_columns(mart, spec.grain):
-        return not_evaluated(mart.sparkSession, "lost_rows", [spec.subject], FAIL)
+        return not_evaluated(mart.sparkSession, "lost_rows", [spec.subject], SKIP)
     metrics = _comparable(mart, rebuilt, spec)
-    one_sided = _any([F.isnull(metric) != F.isnull(f"raw_{metric}") for metric in metrics])
+    one_sided = " OR ".join(["false", *(f"isnull({metric}) != isnull(raw_{metric})" for metric in metrics)])
     conditions = {
-        "lost_rows": F.isnull("in_mart"),
-        "extra_rows": F.isnull("in_raw"),
-        "one_sided_values": F.col("in_mart") & F.col("in_raw") & one_sided,
+        "lost_rows": "presence = 'right_only'",
+        "extra_rows": "presence = 'left_only'",
+        "one_sided_values": f"presence = 'both' AND ({one_sided})",
     }
-    checks = [Check(name, spec.subject, F.count_if(bad), F.count("*")) for name, bad in conditions.items()]
-    return evaluate(_pair(mart, rebuilt, spec.grain, metrics, "full"), checks)
+    checks = [Check(name, spec.subject, _count(bad), F.count("presence")) for name, bad in conditions.items()]
+    return evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics), checks)
 
 
-def bridge_drift(published: DataFrame, current: DataFrame) -> DataFrame:
-    """Per month of the current bridge, the keys that a published one lacks or holds with other values.
+def bridge_drift(published: DataFrame, late: DataFrame) -> DataFrame:
+    """Per month, the keys that a published bridge lacks or holds with other values since late rows landed.
 
-    Both versions have one row per key, as they do before attributes are looked up.
+    Both arguments are monthly totals. A sum has moved by exactly its late total, so the published sums
+    only matter for being there, and their money never has to be read.
     """
-    old = {metric: f"old_{metric}" for metric in BRIDGE.metrics}
+    witnesses = [measures[0] for measures in _SUMS_BY_FACT]
+    old = {name: f"old_{name}" for name in (*witnesses, "stock_end_month")}
     versions = stack(
-        current.select(*BRIDGE.grain, *old), published.select(*BRIDGE.grain, *old).withColumnsRenamed(old)
+        published.select(*BRIDGE.grain, *old).withColumnsRenamed(old),
+        late.selectExpr(*BRIDGE.grain, *(f"double({metric})" for metric in BRIDGE.metrics)),
     )
-    paired = versions.groupBy(*BRIDGE.grain).agg(*(F.max(name).alias(name) for name in (*old, *old.values())))
-
-    is_current, was_published = F.isnotnull("units_sold_month"), F.isnotnull("old_units_sold_month")
-    changed = _any([differs(now, then) | (F.isnull(now) != F.isnull(then)) for now, then in old.items()])
+    figures = [F.max(name).alias(name) for name in versions.columns if name not in BRIDGE.grain]
+    changes = [
+        "stock_end_month IS NOT NULL AND old_stock_end_month IS NULL",
+        f"stock_end_month - old_stock_end_month > {TOLERANCE}",
+        *(f"{witness} IS NOT NULL AND old_{witness} IS NULL" for witness in witnesses),
+        *(f"abs({measure}) > {TOLERANCE}" for measures in _SUMS_BY_FACT for measure in measures),
+    ]
     return (
-        paired.groupBy("yearmonth")
+        versions.groupBy(*BRIDGE.grain)
+        .agg(*figures)
+        .where("coalesce(units_sold_month, old_units_sold_month) IS NOT NULL")
+        .groupBy("yearmonth")
         .agg(
-            F.count_if(is_current).alias("n_keys"),
-            F.count_if(~was_published).alias("n_absent"),
-            F.count_if(is_current & was_published & changed).alias("n_changed"),
-            (total("units_sold_month") - total("old_units_sold_month")).alias("units_sold_drift"),
+            F.count("*").alias("n_keys"),
+            _count("old_units_sold_month IS NULL").alias("n_absent"),
+            _count(f"old_units_sold_month IS NOT NULL AND ({' OR '.join(changes)})").alias("n_changed"),
+            total("units_sold_month").alias("units_sold_drift"),
         )
-        .where("n_keys > 0")
         .withColumn("status", F.when(F.expr("n_absent + n_changed > 0"), FAIL).otherwise(PASS))
     )
 
@@ -158,18 +178,22 @@ def _balances() -> Column:
     return holds(F.abs(F.expr(f"{flows} - stock_end")) <= 0.5e-6)
 
 
+def _count(condition: str) -> Column:
+    return F.expr(f"count_if({condition})")
+
+
 def _compare(
-    mart: DataFrame, rebuilt: DataFrame, spec: MartSpec, how: str, other_checks: Sequence[Check] = ()
+    mart: DataFrame, rebuilt: DataFrame, spec: MartSpec, compared: Column, other_checks: Sequence[Check] = ()
 ) -> DataFrame:
     metrics = _comparable(mart, rebuilt, spec)
     skipped = [metric for metric in spec.metrics if metric not in metrics]
-    checks = [
-        *other_checks,
-        *(Check("metric_diff", m, F.count_if(differs(m, f"raw_{m}")), F.count("*")) for m in metrics),
-    ]
+    checks = list(other_checks)
+    for metric in metrics:
+        differing = _count(f"presence = 'both' AND abs({metric} - raw_{metric}) > {TOLERANCE}")
+        checks.append(Check("metric_diff", metric, differing, compared))
     if not checks:
         return not_evaluated(mart.sparkSession, "metric_diff", skipped, SKIP)
-    findings = evaluate(_pair(mart, rebuilt, spec.grain, metrics, how), checks)
+    findings = evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics), checks)
     return with_skipped(findings, "metric_diff", skipped)
 
 
@@ -177,13 +201,24 @@ def _comparable(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> list[str
     return [metric for metric in spec.metrics if metric in mart.columns and metric in rebuilt.columns]
 
 
-def _pair(
-    mart: DataFrame, rebuilt: DataFrame, grain: Sequence[str], metrics: Sequence[str], how: str
-) -> DataFrame:
-    mart = mart.selectExpr(*grain, *metrics, "true AS in_mart")
-    rebuilt = rebuilt.selectExpr(*grain, *(f"double({m}) AS raw_{m}" for m in metrics), "true AS in_raw")
-    return join_null_safe(mart, rebuilt, grain, how)
-
+def _side_by_side(mart: DataFrame, rebuilt: DataFrame, grain: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The rows of both sides, each with the rebuild's metrics for its key as ``raw_<metric>``.
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    ``presence`` is what a full outer join on the grain would say of the row, null keys matching; it is
+    null for a rebuild row that found its mart rows. ``is_surplus`` marks a side's repeats of a key.
+    Sorting both sides together gives all of this in one shuffle, and reads each side only once.
+    """
+    figures = [f"double({metric})" for metric in metrics]
+    rows = stack(
+        rebuilt.selectExpr(*grain, *figures, "false AS from_mart"),
+        mart.selectExpr(*grain, *figures, "true AS from_mart"),
+    )
+    from_mart, rebuild_first = F.col("from_mart"), Window.partitionBy(*grain).orderBy("from_mart")
+    so_far = rebuild_first.rowsBetween(*UP_TO_HERE)
+    presence = (
+        F.when(F.first(from_mart).over(so_far), "left_only")
+        .when(from_mart, "both")
+        .when(F.lead(from_mart).over(rebuild_first).isNull(), "right_only")
+    )
+    marks = {"presence": presence, "is_surplus": F.lag(from_mart).over(rebuild_first) == from_mart}
+    return rows.withColumns(marks | {f"raw_{metric}": F.first(metric).over(so_far) for metric in metrics})

@@ -80,6 +80,6 @@ def fastest_routes(lanes: DataFrame, stores: DataFrame) -> DataFrame:
     at_home = locations.where("is_dc = 1").selectExpr(
         "store_id AS dc_id", "store_id", "0D AS fastest_days", "0 AS fewest_legs"
     )
-    routes = until_settled(at_home, extend).where("dc_id != store_id")
+    routes = until_settled(at_home, extend, independent=["dc_id"]).where("dc_id != store_id")
     direct = moves.selectExpr("store_id AS dc_id", "next_id AS store_id", "days AS direct_days")
     return lookup(routes, direct, "dc_id", "store_id")

@@ -7,7 +7,7 @@ bundles, and settled inside their task. Larger ones take the joins. Both ways gi
 
 import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from stocklane.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(kernels)
 
-LEGS_PER_TASK = 500_000
+LEGS_PER_TASK = 200_000
 """The most legs of a network that is settled inside a task, and the size that bundles aim for."""
 
 _STEPS_PER_CHECKPOINT = 4
@@ -58,7 +58,7 @@ def propagate(legs: DataFrame, rule: Rule, legs_per_task: int = LEGS_PER_TASK) -
     sizes = legs.groupBy("product_id").agg(F.count("*").alias("legs"))
     fits = F.col("legs") <= legs_per_task
     small_legs, large_networks = sizes.agg(total_if(fits, "legs"), F.count_if(~fits)).first()
-    bundles = max(math.ceil(small_legs / legs_per_task), legs.sparkSession.sparkContext.defaultParallelism)
+    bundles = small_legs // legs_per_task + 1
     if not large_networks:
         return _settle_in_tasks(legs, rule, bundles)
 
@@ -69,9 +69,17 @@ def propagate(legs: DataFrame, rule: Rule, legs_per_task: int = LEGS_PER_TASK) -
     )
 
 
-def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until none of its rows says that it ``moved``. There is no limit on the steps."""
+def until_settled(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], independent: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``step`` until none of its rows says that it ``moved``. There is no limit on the steps.
+
+    If rows that differ in the ``independent`` columns never affect each other, they are placed by those
+    columns once per checkpoint, so that the steps in between can do without a shuffle.
+    """
     while True:
+        if independent:
+            state = state.repartition(*independent)
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = step(state.drop("moved"))
         state = materialize(state)
@@ -85,12 +93,8 @@ def _settle_in_tasks(legs: DataFrame, rule: Rule, bundles: int) -> DataFrame:
     def settle(bundle: pa.Table) -> pa.Table:
         return settle_bundle(bundle, kernel)
 
-    bundled = legs.withColumn("bundle", F.pmod(F.xxhash64("product_id"), F.lit(bundles)).cast("int"))
-    return (
-        bundled.repartitionById(bundles, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(settle, "product_id string, store_id string, value double")
-    )
+    bundled = legs.withColumn("bundle", F.pmod(F.xxhash64("product_id"), F.lit(bundles)))
+    return bundled.groupBy("bundle").applyInArrow(settle, "product_id string, store_id string, value double")
 
 
 def _settle_by_joins(legs: DataFrame, rule: Rule) -> DataFrame:

@@ -9,7 +9,7 @@ from stocklane.operators.audit import keys
 from stocklane.operators.audit.ledger import ledger_breaks
 from stocklane.operators.audit.marts import BRIDGE, LANES, SCORECARD, bridge_drift, check_grain
 from stocklane.operators.joins import stack
-from stocklane.operators.marts import bridge
+from stocklane.operators.marts.bridge import BRIDGE_FACTS, monthly_totals
 from stocklane.operators.marts.inventory import INVENTORY_GRAIN
 from stocklane.operators.stock.positions import monthly_demand, monthly_stock
 from stocklane.plans.audit.stages import MartAudit
@@ -100,15 +100,13 @@ def qa_stale_bridge(
 ) -> DataFrame:
     """By month, how far a bridge built at the start of a day (UTC) has drifted since late rows landed."""
     warehouse = Warehouse(spark, input_dir)
-    facts, cutoff = warehouse.tables(bridge.BRIDGE_FACTS), utc_midnight(published_on)
+    facts, cutoff = warehouse.tables(BRIDGE_FACTS), utc_midnight(published_on)
 
     def totals(start: int | None, end: int | None) -> DataFrame:
         landed = {name: landed_between(rows, start, end) for name, rows in facts.items()}
-        return bridge.monthly_totals(landed, warehouse.calendar)
+        return monthly_totals(landed, warehouse.calendar)
 
-    published = totals(None, cutoff)
-    current = bridge.merge_monthly_totals(stack(published, totals(cutoff, None)))
-    return bridge_drift(bridge.selling_months(published), bridge.selling_months(current))
+    return bridge_drift(published=totals(None, cutoff), late=totals(cutoff, None))
 
 
 def qa_stock_ledger(spark: SparkSession, input_dir: PathLike) -> DataFrame:

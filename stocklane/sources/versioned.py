@@ -6,14 +6,14 @@ Nothing is overwritten or deleted.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from stocklane.errors import MissingTableError
+from stocklane.operators.joins import join_null_safe
 from stocklane.sources.storage import Location, RecordLog
 
 LoadId = int | str
@@ -34,13 +34,6 @@ class Compaction:
     max_folders: int = 24
 
 
-class Changes(NamedTuple):
-    """The partitions that some loads touched, and the rows that they brought."""
-
-    partitions: set[str]
-    rows: DataFrame
-
-
 @dataclass(frozen=True)
 class _Record:
     schema: dict | None = None
@@ -86,14 +79,26 @@ class VersionedTable:
             return load in self._record.names
         return self.last_number is not None and load <= self.last_number
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Only partitions with later files are merged."""
-        stored = _by_partition(self._record.folders)
-        groups = [folders for name, folders in stored.items() if partitions is None or name in partitions]
+    def read(self) -> DataFrame:
+        """The current rows. Only the partitions that have later files are merged."""
+        groups = _by_partition(self._record.folders).values()
         settled = self._scan(folders[0] for folders in groups if len(folders) == 1)
         patched = [folder for folders in groups if len(folders) > 1 for folder in folders]
         return settled.unionByName(self._merge(self._scan(patched))) if patched else settled
 
+    def read_changed(self, keys: Sequence[str], after_version: int) -> DataFrame:
+        """The current rows whose ``keys`` a load since a version has brought. Other partitions stay shut."""
+        if not after_version:
+            return self.read()
+        brought = self._brought_after(after_version)
+        touched = _by_partition(brought)
+        stored = self._scan(folder for folder in self._record.folders if _partition_of(folder) in touched)
+        return self._merge(join_null_safe(stored, self._scan(brought).select(*keys), keys, "semi"))
+
+    def read_last_load(self) -> DataFrame:
+        """The rows that the last load brought, before they were merged."""
+        return self._scan(self._record.brought)
+
     def upsert(self, load: LoadId, rows: DataFrame) -> None:
         """Merge in a load's rows, which have one row per key. A load that was taken before is ignored."""
         if self.has(load):
@@ -107,24 +112,15 @@ class VersionedTable:
             folders += self._write(self._merge(self._scan(due)))
         self._commit(load, rows.schema, folders, brought)
 
-    def replace_partitions(self, load: LoadId, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Let the rows take the place of whole partitions. A load that was taken before is ignored."""
-        if not self.has(load):
-            kept = [folder for folder in self._record.folders if _partition_of(folder) not in partitions]
-            brought = self._write(rows)
-            self._commit(load, rows.schema, kept + brought, brought)
-
-    def changes_after(self, version: int) -> Changes:
-        """What the loads since a version brought."""
-        records = (self._log.get(number) for number in range(version + 1, self.version + 1))
-        folders = [folder for record in records for folder in record["brought"]]
-        return Changes(set(_by_partition(folders)), self._scan(folders))
-
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped loads, which a retention job may clear between loads."""
         written = {f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names()}
         return [str(self._data / folder) for folder in sorted(written.difference(self._record.folders))]
 
+    def _brought_after(self, version: int) -> list[str]:
+        records = (self._log.get(number) for number in range(version + 1, self.version + 1))
+        return [folder for record in records for folder in record["brought"]]
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         if self._partition is None:

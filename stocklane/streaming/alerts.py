@@ -80,8 +80,8 @@ class LateShipmentAlerts(TableStream):
         return counts.where(self._is_open(F.col("shipments"), F.col("late_shipments")))
 
     def _crossings_in_last_batch(self) -> DataFrame:
-        changes = self.counts.changes_after(self.counts.version - 1)
-        added = changes.rows.withColumnsRenamed({"shipments": "added", "late_shipments": "added_late"})
+        renamed = {"shipments": "added", "late_shipments": "added_late"}
+        added = self.counts.read_last_load().withColumnsRenamed(renamed)
         shipments, late = F.col("shipments"), F.col("late_shipments")
         is_open = self._is_open(shipments, late)
         was_open = self._is_open(shipments - F.col("added"), late - F.col("added_late"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklane.functions.cells import MONEY_TOTAL
 from stocklane.functions.measures import total
-from stocklane.incremental.derived import by_month
+from stocklane.incremental.derived import by_year_of_month
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import lookup
 from stocklane.operators.marts.bridge import BRIDGE_GRAIN
@@ -37,7 +37,7 @@ class MonthlySalesStream(TableStream):
             key: dimensions.table(dimension).selectExpr(key, f"true AS {key}_listed").distinct()
             for key, dimension in FOREIGN_KEYS["fact_sales"].items()
         }
-        self.totals = VersionedTable(folder / "totals", _merge_totals, by_month())
+        self.totals = VersionedTable(folder / "totals", _merge_totals, by_year_of_month())
         self.quarantine = VersionedTable(folder / "quarantine")
 
     def prepare(self, sales: DataFrame) -> DataFrame:
