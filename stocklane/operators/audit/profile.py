@@ -1,15 +1,16 @@
-"""What the cells of the raw tables hold."""
+"""Profiles of the raw tables: their size, what their cells hold, and how late their rows land."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklane.functions.cells import Reader, quoted, text
 from stocklane.functions.measures import ratio, total_if
+from stocklane.operators.calendar import attach_dates
 from stocklane.operators.conform import present_columns
-from stocklane.operators.joins import placeholders, stack
-from stocklane.sources.catalog import RAW_TABLES
+from stocklane.operators.joins import having, placeholders, stack
+from stocklane.sources.catalog import LOADED_AT, RAW_TABLES
 
 FIGURE_COLUMNS: dict[str, dict[str, Reader]] = {
     table: figures
@@ -17,6 +18,16 @@ FIGURE_COLUMNS: dict[str, dict[str, Reader]] = {
     if (figures := {column: reader for column, reader in columns.items() if reader is not text})
 }
 
+# The date of the last thing that a row of each fact reports.
+_REPORTED_ON = {
+    "fact_sales": "date_id",
+    "fact_returns": "date_id_return",
+    "fact_inventory_snapshot": "date_id",
+    "fact_purchase_orders": "coalesce(date_id_actualarrival, date_id_po)",
+    "fact_supplier_invoices": "coalesce(date_id_paid, date_id_invoice)",
+    "fact_logistics_events": "date_id_event",
+}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones included. No column is read."""
@@ -98,6 +109,23 @@ def coercion_losses(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def landing_delays(facts: Mapping[str, DataFrame], dates: DataFrame) -> DataFrame:
+    """Per fact and days between a row's date and its landing (UTC), the rows and the share landed by then."""
+    landed_on = f"date_from_unix_date(int(floor(unix_seconds(timestamp({LOADED_AT})) / 86400))) AS landed_on"
+    landings = [
+        rows.selectExpr(f"'{name}' AS table_name", f"{_REPORTED_ON[name]} AS date_id", landed_on)
+        for name, rows in facts.items()
+    ]
+    delays = (
+        having(attach_dates(stack(*landings), dates, "date_id", day="day"), "day")
+        .groupBy("table_name", F.datediff("landed_on", "day").alias("delay_days"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    fact = Window.partitionBy("table_name")
+    landed = F.sum("n_rows").over(fact.orderBy("delay_days"))
+    return delays.withColumn("landed_share", ratio(landed, F.sum("n_rows").over(fact)))
+
+
 def _lost_text(name: str, reader: Reader) -> Column:
     """Null for a valid cell, the empty string for a missing one, and the text of an unreadable one."""
     return F.when(reader(name).isNull(), F.coalesce(text(name), F.lit(""))).alias(name)

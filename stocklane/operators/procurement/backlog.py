@@ -1,6 +1,4 @@
-"""What was still open: order lines at each month's end, and invoices at the end of a year."""
-
-from datetime import date
+"""The order lines that were still open at each month's end."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +7,6 @@ from stocklane.functions.measures import total, total_if
 from stocklane.functions.months import Period, last_day_of_month, month_index_of_day, month_label
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.history import spread_over_months
-from stocklane.operators.procurement.order_lines import ORDER_LINE
-
-INVOICE_LINE = ("invoice_id", *ORDER_LINE, "supplier_id", "currency_id")
-"""Invoice rows that agree in these columns are one line that was sent more than once."""
 
 
 def order_backlog(lines: DataFrame, dates: DataFrame, period: Period) -> DataFrame:
@@ -47,32 +41,3 @@ def order_backlog(lines: DataFrame, dates: DataFrame, period: Period) -> DataFra
         )
         .drop("month")
     )
-
-
-def aged_payables(invoices: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
-    """What was owed to each supplier in each currency at the end of a day, split by days past due."""
-    dated = attach_dates(invoices, dates, "date_id_invoice", invoiced="day")
-    dated = attach_dates(dated, dates, "date_id_due", due="day")
-    dated = attach_dates(dated, dates, "date_id_paid", paid="day")
-    lines = dated.groupBy(*INVOICE_LINE).agg(
-        *(F.min(day).alias(day) for day in ("invoiced", "due", "paid")),
-        F.max("invoiced_amount").alias("amount"),
-    )
-
-    days = F.datediff(F.lit(as_of), "due")
-    buckets = {
-        "not_due": days <= 0,
-        "due_1_30": days.between(1, 30),
-        "due_31_90": days.between(31, 90),
-        "due_over_90": days > 90,
-        "due_unknown": days.isNull(),
-    }
-    return (
-        lines.where((F.col("invoiced") <= as_of) & (F.isnull("paid") | (F.col("paid") > as_of)))
-        .groupBy("supplier_id", "currency_id")
-        .agg(
-            F.count("*").alias("open_lines"),
-            total("amount").cast("double").alias("amount_open"),
-            *(total_if(applies, "amount").cast("double").alias(name) for name, applies in buckets.items()),
-        )
-    )

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from stocklane.functions.measures import or_zero, positive_part, ratio, to_cents, total, total_if
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, one_row_per_key
-from stocklane.operators.procurement.backlog import INVOICE_LINE
-from stocklane.operators.procurement.order_lines import ORDER_LINE
+from stocklane.operators.procurement.payables import with_billed_amount
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def supplier_penalties(
     """
     contracts = one_row_per_key(suppliers, "supplier_id", "contract_type")
     assessed = _assess(_settled_lines(lines, dates, as_of), contracts, terms, default_terms)
-    priced = lookup(assessed, _billed_amounts(invoices), *ORDER_LINE, "currency_id").withColumn(
+    priced = with_billed_amount(assessed, invoices).withColumn(
         "price", F.when(F.expr("billed > 0 AND delivered > 0"), ratio("billed", "delivered"))
     )
 
@@ -143,14 +142,3 @@ def _assess(
 
 def _as_struct(terms: PenaltyTerms) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in asdict(terms).items()))
-
-
-def _billed_amounts(invoices: DataFrame) -> DataFrame:
-    """What was ``billed`` per order line and currency. Resent rows count once; credit notes subtract."""
-    return (
-        having(invoices, *ORDER_LINE)
-        .groupBy(*INVOICE_LINE)
-        .agg(F.max("invoiced_amount").alias("amount"))
-        .groupBy(*ORDER_LINE, "currency_id")
-        .agg(F.sum("amount").alias("billed"))
-    )

@@ -1,11 +1,11 @@
-"""Supplier performance beyond one calendar year: lasting underfill, rolling figures and empty shelves."""
+"""Supplier performance beyond the scorecard: lasting underfill, rolling figures, whole orders, stockouts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import ratio, total, total_if
+from stocklane.functions.measures import holds, ratio, total, total_if
 from stocklane.functions.months import Period, month_label
-from stocklane.operators.calendar import rows_in_period
+from stocklane.operators.calendar import attach_dates, rows_in_period
 from stocklane.operators.history import run_number, spread_over_months
 from stocklane.operators.joins import having, lookup
 from stocklane.operators.stock.positions import POSITION
@@ -90,6 +90,31 @@ def rolling_performance(orders: DataFrame, dates: DataFrame, period: Period, mon
     )
 
 
+def on_time_in_full(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per supplier and year of ordering, the share of delivered orders without a late or a short line.
+
+    This is stricter than a fill rate, in which one line's excess hides another's shortage. A line is late
+    by its dates or, where those are unknown, by its flag.
+    """
+    dated = attach_dates(having(lines, "supplier_id"), dates, "date_id_po", year="year")
+    dated = attach_dates(dated, dates, "date_id_expectedarrival", expected="day")
+    dated = attach_dates(dated, dates, "date_id_actualarrival", arrived="day")
+    late = holds(F.coalesce(F.col("arrived") > F.col("expected"), F.col("is_late") == 1))
+    orders = dated.groupBy("supplier_id", "po_id").agg(
+        F.min("year").alias("year"),
+        F.bool_and(F.isnotnull("date_id_actualarrival")).alias("delivered"),
+        F.bool_and(~late).alias("on_time"),
+        F.bool_and(~holds(F.col("received_qty") < F.col("order_qty"))).alias("in_full"),
+    )
+    delivered = F.count_if("delivered")
+    shares = {"on_time_share": "on_time", "in_full_share": "in_full", "otif_share": "on_time AND in_full"}
+    return orders.groupBy("supplier_id", "year").agg(
+        (F.count("*") - delivered).alias("open_orders"),
+        delivered.alias("delivered_orders"),
+        *(ratio(F.expr(f"count_if(delivered AND {met})"), delivered).alias(name) for name, met in shares.items()),
+    )
+
+
 def stockouts_after_delivery(lines: DataFrame, stock: DataFrame, dates: DataFrame, year: int) -> DataFrame:
     """Per supplier, how often the shelf was empty after short and after full deliveries of a year.
 

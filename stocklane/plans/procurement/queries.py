@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.functions.months import Period
 from stocklane.operators.kpis.supplier_risk import suppliers_of_year, with_risk_score
-from stocklane.operators.procurement import backlog, penalties, performance, sourcing
+from stocklane.operators.procurement import backlog, payables, penalties, performance, sourcing
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.procurement.sourcing import SourcingPolicy
 from stocklane.operators.stock.positions import monthly_stock
@@ -31,8 +31,26 @@ def open_po_backlog(
 
 def payables_aging(spark: SparkSession, input_dir: PathLike, as_of: date = REVIEW_YEAR_END) -> DataFrame:
     """What was owed to each supplier at the end of a day, by days past due."""
+    return payables.aged_payables(_invoice_lines(Warehouse(spark, input_dir)), as_of)
+
+
+def monthly_cash_flow(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """Takings against supplier payments per currency and month, with the running cash and debt."""
+    warehouse = Warehouse(spark, input_dir)
+    return payables.cash_flow(warehouse.table("fact_sales"), _invoice_lines(warehouse), warehouse.dates)
+
+
+def overbilled_order_lines(spark: SparkSession, input_dir: PathLike, tolerance: float = 0.05) -> DataFrame:
+    """Order lines billed above the supplier's usual price for the units received, with the excess."""
     warehouse = Warehouse(spark, input_dir)
-    return backlog.aged_payables(warehouse.table("fact_supplier_invoices"), warehouse.dates, as_of)
+    lines, invoices = _lines(warehouse, "currency_id"), warehouse.table("fact_supplier_invoices")
+    return payables.overbilled_lines(lines, invoices, tolerance)
+
+
+def supplier_otif(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """Each supplier's yearly share of orders that arrived on time and in full."""
+    warehouse = Warehouse(spark, input_dir)
+    return performance.on_time_in_full(_lines(warehouse), warehouse.dates)
 
 
 def chronic_underfill_suppliers(
@@ -107,6 +125,10 @@ def _lines(warehouse: Warehouse, *extra_columns: str) -> DataFrame:
     return current_lines(warehouse.table("fact_purchase_orders"), *extra_columns)
 
 
+def _invoice_lines(warehouse: Warehouse) -> DataFrame:
+    return payables.invoice_lines(warehouse.table("fact_supplier_invoices"), warehouse.dates)
+
+
 def _risk_scores(warehouse: Warehouse, year: int) -> DataFrame:
     scorecard = DerivedMarts(warehouse, Period.year(year)).scorecard(with_invoices=False)
     return with_risk_score(suppliers_of_year(scorecard, year))

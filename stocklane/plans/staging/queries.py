@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.errors import UnsafeOutputError
-from stocklane.operators.audit.profile import FIGURE_COLUMNS, coercion_losses, text_shapes
+from stocklane.operators.audit.profile import FIGURE_COLUMNS, coercion_losses, landing_delays, text_shapes
 from stocklane.operators.calendar import normalize_calendar
 from stocklane.operators.procurement.order_lines import conformed_orders
-from stocklane.sources.catalog import RAW_TABLES, required_columns
+from stocklane.sources.catalog import FACTS, RAW_TABLES, required_columns
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
@@ -41,6 +41,12 @@ def coercion_loss_profile(spark: SparkSession, input_dir: PathLike) -> DataFrame
     return coercion_losses({name: warehouse.raw(name) for name in FIGURE_COLUMNS})
 
 
+def landing_delay_profile(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """How many days after their date each fact's rows land: the basis for choosing when to close a month."""
+    warehouse = Warehouse(spark, input_dir)
+    return landing_delays(warehouse.tables(FACTS), warehouse.dates)
+
+
 def calendar_normalize(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     """The typed calendar without repeated rows, with each month recomputed where that is possible."""
     return normalize_calendar(Warehouse(spark, input_dir).raw("dim_date"))

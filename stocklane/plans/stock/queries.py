@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.functions.months import Period
-from stocklane.operators.stock import capital, classes, positions
+from stocklane.operators.procurement.order_lines import current_lines
+from stocklane.operators.stock import capital, classes, positions, reorder
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
@@ -41,5 +42,15 @@ def abc_xyz_refresh(spark: SparkSession, input_dir: PathLike, year: int = REVIEW
     return classes.classify_products(sales, warehouse.dates, warehouse.table("dim_product"), year)
 
 
+def reorder_points(
+    spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR, service_level: float = 0.95
+) -> DataFrame:
+    """Each position's safety stock and reorder point, and whether it ended the year below that point."""
+    warehouse = Warehouse(spark, input_dir)
+    stock = _monthly_stock(warehouse, Period.year(year))
+    lines = current_lines(warehouse.table("fact_purchase_orders"))
+    return reorder.reorder_points(stock, lines, warehouse.dates, year, service_level)
+
+
 def _monthly_stock(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     return positions.monthly_stock(warehouse.table("fact_inventory_snapshot", around=period), warehouse.dates)
