@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from stocklane.models.logistic import LogisticModel
 from stocklane.operators.calendar import attach_dates
-from stocklane.operators.joins import having, lookup, single_lookup
+from stocklane.operators.joins import having, lookup, single_lookup, stack
 from stocklane.operators.ordered import BEFORE_HERE
 from stocklane.operators.procurement.order_lines import ORDER_LINE
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.storage import Location
 
+_SUPPLIER_COLUMNS = ("reliability_score", "contract_type")
+_RECORD = ("past_lines", "past_late")
+
 # Everything here is known at ordering time. A supplier's record starts from one late line in ten, so
 # that a short record counts for little and an unseen supplier needs no special case.
 _RATING = "IF(reliability_score BETWEEN 0 AND 1, (reliability_score - 0.85) * 10, 0)"
@@ -64,13 +67,13 @@ class LateOrderModel:
         yearly = history.groupBy("supplier_id", "order_year").agg(
             F.count("*").alias("past_lines"), F.sum("is_late").alias("past_late")
         )
-        counts = ("past_lines", "past_late")
         earlier = Window.partitionBy("supplier_id").orderBy("order_year").rowsBetween(*BEFORE_HERE)
-        as_it_stood = yearly.withColumns({name: F.sum(name).over(earlier) for name in counts})
-        examples = _with_features(lookup(history, as_it_stood, "supplier_id", "order_year"), suppliers)
+        as_it_stood = yearly.withColumns({name: F.sum(name).over(earlier) for name in _RECORD})
+        examples = lookup(history, as_it_stood, "supplier_id", "order_year")
+        examples = _with_features(single_lookup(examples, suppliers, "supplier_id", *_SUPPLIER_COLUMNS))
         return cls(
             LogisticModel.fit(examples, list(_FEATURES), "is_late"),
-            yearly.groupBy("supplier_id").agg(*(F.sum(name).alias(name) for name in counts)),
+            yearly.groupBy("supplier_id").agg(*(F.sum(name).alias(name) for name in _RECORD)),
         )
 
     @classmethod
@@ -84,11 +87,12 @@ class LateOrderModel:
 
     def score(self, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
         """Each dated line's ``late_probability``, beside its flag if it has one yet."""
-        described = _with_features(lookup(lines, self.records, "supplier_id"), suppliers)
+        # Two joins in a row on one key would share a shuffle, in which a dominant supplier cannot be split.
+        known = stack(suppliers.select("supplier_id", *_SUPPLIER_COLUMNS), self.records)
+        described = _with_features(single_lookup(lines, known, "supplier_id", *_SUPPLIER_COLUMNS, *_RECORD))
         probability = self.classifier.probability().alias("late_probability")
         return described.select(*ORDER_LINE, probability, "is_late")
 
 
-def _with_features(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
-    described = single_lookup(lines, suppliers, "supplier_id", "reliability_score", "contract_type")
-    return described.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+def _with_features(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})

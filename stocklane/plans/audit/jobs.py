@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklane.errors import MissingColumnsError
 from stocklane.operators.audit import keys
-from stocklane.operators.audit.findings import FAIL, SKIP, number_stages, verdict, with_skipped
+from stocklane.operators.audit.findings import FAIL, SKIP, not_evaluated, number_stages, verdict, with_skipped
+from stocklane.operators.audit.marts import BRIDGE, LANES, SCORECARD, MartSpec
 from stocklane.operators.conform import absent_columns
 from stocklane.operators.joins import stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE
@@ -69,11 +72,11 @@ def write_audit(
     marts.require_all()
     audit = MartAudit(warehouse, marts, count_mode)
     stages: dict[int, Callable[[], DataFrame]] = {
-        1: lambda: _check_keys(warehouse, outputs),
+        1: partial(_check_keys, warehouse, outputs),
         2: audit.inventory,
-        3: audit.bridge,
-        4: audit.scorecard,
-        5: audit.lanes,
+        3: partial(_compare_or_skip, warehouse.spark, audit.bridge, BRIDGE),
+        4: partial(_compare_or_skip, warehouse.spark, audit.scorecard, SCORECARD),
+        5: partial(_compare_or_skip, warehouse.spark, audit.lanes, LANES),
     }
     if thorough:
         primary_keys = keys.check_primary_keys(warehouse.tables(PRIMARY_KEYS))
@@ -88,6 +91,14 @@ def write_audit(
     return report
 
 
+def _compare_or_skip(spark: SparkSession, compare: Callable[[], DataFrame], spec: MartSpec) -> DataFrame:
+    try:
+        return compare()
+    except MissingColumnsError as error:
+        logger.warning("%s cannot be rebuilt: %s", spec.subject, error)
+        return not_evaluated(spark, "metric_diff", spec.metrics, SKIP)
+
+
 def _check_keys(warehouse: Warehouse, outputs: OutputFolder) -> DataFrame:
     tables = warehouse.tables(RAW_TABLES)
     invoices, orders = tables["fact_supplier_invoices"], tables["fact_purchase_orders"]

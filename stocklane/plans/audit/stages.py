@@ -6,7 +6,8 @@ from stocklane.operators.audit import marts as checks
 from stocklane.operators.audit import rebuilds
 from stocklane.operators.calendar import require_month_columns
 from stocklane.operators.joins import stack
-from stocklane.operators.marts.bridge import BRIDGE_FACTS
+from stocklane.operators.marts.bridge import BRIDGE_DATE_KEYS, BRIDGE_FACTS
+from stocklane.operators.stock.positions import POSITION
 from stocklane.plans.marts.access import Marts
 from stocklane.sources.warehouse import Warehouse
 
@@ -14,7 +15,8 @@ from stocklane.sources.warehouse import Warehouse
 class MartAudit:
     """Compares marts with the raw tables that they claim to summarise. Each method returns findings.
 
-    ``count_mode`` says what the scorecard's ``po_lines_count`` is expected to count.
+    A comparison fails naming the raw key columns that it cannot do without, and skips a metric whose
+    column is absent. ``count_mode`` says what the scorecard's ``po_lines_count`` is expected to count.
     """
 
     def __init__(self, warehouse: Warehouse, marts: Marts, count_mode: str = "lines"):
@@ -50,14 +52,25 @@ class MartAudit:
         )
 
     def _rebuilt_bridge(self) -> DataFrame:
+        keys = {fact: (date_key, *POSITION) for fact, date_key in BRIDGE_DATE_KEYS.items()}
+        self._warehouse.require(keys, {"dim_date": ("date_id",)})
         require_month_columns(self._warehouse.raw("dim_date"))
         return rebuilds.rebuild_bridge(self._warehouse.tables(BRIDGE_FACTS), self._warehouse.calendar)
 
     def _rebuilt_scorecard(self) -> DataFrame:
+        self._warehouse.require(
+            {
+                "dim_date": ("date_id", "calendar_year"),
+                "fact_purchase_orders": ("supplier_id", "date_id_po"),
+                "fact_supplier_invoices": ("supplier_id", "date_id_invoice"),
+            }
+        )
         orders = self._warehouse.table("fact_purchase_orders")
         invoices = self._warehouse.table("fact_supplier_invoices")
         return rebuilds.rebuild_scorecard(orders, invoices, self._warehouse.calendar, self._count_mode)
 
     def _rebuilt_lanes(self) -> DataFrame:
+        self._warehouse.require({"dim_date": ("date_id",), "dim_store": ("store_id", "is_store", "is_dc")})
+        require_month_columns(self._warehouse.raw("dim_date"))
         feed, stores = self._warehouse.raw("fact_logistics_events"), self._warehouse.table("dim_store")
         return rebuilds.rebuild_lanes(feed, self._warehouse.calendar, stores)

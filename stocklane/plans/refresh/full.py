@@ -21,7 +21,7 @@ from stocklane.sources.catalog import BRIDGE_MART, LANE_MART, RAW_TABLES, SCOREC
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import folder_or_scratch
 from stocklane.sources.storage import Location, PathLike, RecordLog
-from stocklane.sources.tables import find_table
+from stocklane.sources.tables import find_table, fingerprint
 from stocklane.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -88,11 +88,8 @@ def warehouse_refresh(
 
 def _run_id(warehouse: Warehouse, *options: object) -> str:
     """A fingerprint of the options and of every raw file's name, size and time of last change."""
-    digest = hashlib.sha256(repr(options).encode())
-    for name in RAW_TABLES:
-        for file in find_table(warehouse.spark, warehouse.folder.uri(), name).files():
-            digest.update(repr(file).encode())
-    return digest.hexdigest()[:16]
+    tables = [find_table(warehouse.spark, warehouse.folder, name) for name in RAW_TABLES]
+    return hashlib.sha256(repr((fingerprint(warehouse.spark, tables), options)).encode()).hexdigest()[:16]
 
 
 def _run_once(step: str, outputs: OutputFolder, write: Callable[[OutputFolder], Written]) -> Written:

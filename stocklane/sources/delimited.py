@@ -52,21 +52,21 @@ def read_delimited(
     feed = Location(spark, path)
     if not feed.exists():
         raise MissingTableError(f"missing file: {feed}")
-    files = [file for file in feed.files() if file.size]
-    header = spark.read.text(files[0].path).first() if files else None
+    sample = next((file for file in feed.files() if file.size), None)
+    header = spark.read.text(sample.path).first() if sample else None
     if header is None or not header.value.strip():
         raise InputError(f"{feed} has no header")
 
     delimiter = delimiter or detect_delimiter(header.value)
     names = next(csv.reader([header.value.removeprefix(BYTE_ORDER_MARK)], delimiter=delimiter))
-    splittable = max(file.size for file in files) > split_above_bytes and _one_record_per_line(feed)
+    splittable = any(file.size > split_above_bytes for file in feed.files()) and _one_record_per_line(feed)
     rows = spark.read.options(**_DIALECT).csv(
         str(feed),
         schema=StructType([StructField(name, StringType()) for name in names]),
         sep=delimiter,
         multiLine=not splittable,
         recursiveFileLookup=True,
-        # A file whose header differs from the first one's stops the job instead of shifting columns.
+        # A file whose header differs from the sampled one stops the job instead of shifting columns.
         enforceSchema=False,
     )
     if missing:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -48,27 +49,13 @@ class Location:
         """The bytes of the file, or of everything in the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def file_info(self) -> FileInfo | None:
-        """The file's size and age; ``None`` for a folder."""
-        status = self._file_system.getFileStatus(self._path)
-        if status.isDirectory():
-            return None
-        return FileInfo(self._text, status.getLen(), status.getModificationTime())
-
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that Spark ignores; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name, _ in self._entries()) if self.exists() else []
 
     def files(self) -> Iterator[FileInfo]:
-        """The file itself, or the data files at any depth below the folder."""
-        if info := self.file_info():
-            yield info
-        else:
-            for name in self.names():
-                yield from (self / name).files()
+        """The file itself, or the data files at any depth below the folder. They are listed on demand."""
+        return self._files(self._file_system.getFileStatus(self._path))
 
     def read_json(self) -> dict:
         stream = self._file_system.open(self._path)
@@ -88,12 +75,26 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
 
+    def _entries(self) -> Iterator[tuple[str, JavaObject]]:
+        listing = self._file_system.listStatusIterator(self._path)
+        while listing.hasNext():
+            status = listing.next()
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name, status
+
+    def _files(self, status: JavaObject) -> Iterator[FileInfo]:
+        if status.isDirectory():
+            for name, entry in self._entries():
+                yield from (self / name)._files(entry)
+        else:
+            yield FileInfo(self._text, status.getLen(), status.getModificationTime())
+
     @cached_property
-    def _path(self):
+    def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 

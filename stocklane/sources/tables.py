@@ -1,8 +1,10 @@
 """Finding and reading a folder's named tables, as Parquet or as delimited text."""
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklane.errors import MissingTableError
@@ -46,6 +48,12 @@ def read_mart(spark: SparkSession, path: PathLike, mart: str) -> DataFrame:
     return coerce(rows, {name: reader for name, reader in MART_FIGURES[mart].items() if name in as_text})
 
 
+def fingerprint(spark: SparkSession, tables: Sequence[Location]) -> int:
+    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
+    files = spark.read.load([str(table) for table in tables], "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 @lru_cache(maxsize=256)
 def _file_schema(spark: SparkSession, file: FileInfo) -> StructType:
     """Spark runs a job to read a footer, so remember the answer for as long as the file is unchanged."""

@@ -24,9 +24,11 @@ Merge = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Compaction:
-    """When a partition's later files are merged into its first ones for good instead of on every read.
+    """When the folders of a partition are merged for good instead of on every read.
 
-    Waiting until they are a fair share of it means that a few late rows never rewrite a large old month.
+    The whole partition is rewritten once its later folders reach ``min_bytes`` and ``min_share`` of the
+    first, so a few late rows never rewrite a large old month. Until then, later folders are only merged
+    with each other, when there are more than ``max_folders``.
     """
 
     min_share: float = 0.25
@@ -106,8 +108,7 @@ class VersionedTable:
         brought = self._write(rows)
         folders = self._record.folders + brought
         stored = _by_partition(folders)
-        touched = (stored[name] for name in _by_partition(brought))
-        if due := {folder for group in touched if self._is_due(group) for folder in group}:
+        if due := {folder for name in _by_partition(brought) for folder in self._due_to_merge(stored[name])}:
             folders = [folder for folder in folders if folder not in due]
             folders += self._write(self._merge(self._scan(due)))
         self._commit(load, rows.schema, folders, brought)
@@ -137,11 +138,14 @@ class VersionedTable:
         reader = self._data.spark.read.schema(StructType.fromJson(self._record.schema))
         return reader.parquet(*(str(self._data / folder) for folder in folders))
 
-    def _is_due(self, folders: list[str]) -> bool:
-        if len(folders) == 1 or len(folders) > self._compaction.max_folders:
-            return len(folders) > 1
+    def _due_to_merge(self, folders: list[str]) -> list[str]:
+        """Those of a partition's folders that are now to become one."""
+        if len(folders) == 1:
+            return []
         first, *later = ((self._data / folder).size() for folder in folders)
-        return sum(later) >= max(self._compaction.min_bytes, first * self._compaction.min_share)
+        if sum(later) >= max(self._compaction.min_bytes, first * self._compaction.min_share):
+            return folders
+        return folders[1:] if len(later) > self._compaction.max_folders else []
 
     def _commit(self, load: LoadId, schema: StructType, folders: list[str], brought: list[str]) -> None:
         taken = {"names": [*self._record.names, load]} if isinstance(load, str) else {"last_number": load}

@@ -30,6 +30,8 @@ class LateShipmentAlerts(TableStream):
 
     A resent event counts once, and as late if any of its rows says so. ``log`` gets one row for each
     raising and clearing, with the figures that caused it.
+
+    ``state_partitions`` is fixed for good by the first start; it defaults to the number of cores.
     """
 
     facts = ("fact_logistics_events",)
@@ -40,11 +42,13 @@ class LateShipmentAlerts(TableStream):
         dimensions: Warehouse,
         late_share_limit: float = LATE_SHARE_LIMIT,
         min_shipments: int = 5,
+        state_partitions: int | None = None,
     ):
         super().__init__(folder)
         self._dates = dimensions.dates
         self._late_share_limit = late_share_limit
         self._min_shipments = min_shipments
+        self._state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
         self.counts = VersionedTable(folder / "counts", _merge_counts)
         self.log = VersionedTable(folder / "log")
 
@@ -52,7 +56,8 @@ class LateShipmentAlerts(TableStream):
         self, landing_dir: PathLike, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
         # A stream copies the session's settings when it starts.
-        with temporary_settings(self.folder.spark, _STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+        with temporary_settings(self.folder.spark, _STATE_ON_DISK | partitions):
             return super().start(landing_dir, files_per_batch, interval)
 
     def prepare(self, events: DataFrame) -> DataFrame:

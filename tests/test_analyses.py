@@ -111,7 +111,8 @@ def test_product_ordered_twice_in_a_window_counts_once(spark, make_tables):
 
 def test_invoice_sent_unpaid_and_then_paid_is_one_paid_line(spark, make_tables):
     credit_note = invoice(invoice_id="I2", date_id_due="20251201", date_id_paid="20260101", invoiced_amount=-5)
-    tables = make_tables(fact_supplier_invoices=[invoice(date_id_paid=None), invoice(), credit_note], fact_sales=[sale()])
+    invoices = [invoice(date_id_paid=None), invoice(), credit_note]
+    tables = make_tables(fact_supplier_invoices=invoices, fact_sales=[sale()])
     assert_rows(procurement.payables_aging(spark, tables), [("V1", "1", 1, -5, 0, -5, 0, 0, 0)])
     assert_rows(
         procurement.monthly_cash_flow(spark, tables).drop("currency_id"),
@@ -126,7 +127,8 @@ def test_billing_twice_is_overbilling_but_billing_in_halves_is_not(spark, make_t
         for po_id, billed in amounts.items()
         for number, amount in enumerate(billed)
     ]
-    tables = make_tables(fact_purchase_orders=[order(po_id=po_id) for po_id in amounts], fact_supplier_invoices=invoices)
+    orders = [order(po_id=po_id) for po_id in amounts]
+    tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices)
     assert_rows(procurement.overbilled_order_lines(spark, tables), [("O3", "1", "V1", "P1", "1", 10, 120, 6, 60)])
 
 
@@ -146,10 +148,10 @@ def test_penalties_follow_the_contract_and_the_billed_price(spark, make_tables):
         order(po_id="no price", supplier_id="V2", received_qty=5),
     ]
     invoices = [invoice(po_id="five days late"), invoice(po_id="five days late")]
-    penalties = procurement.contract_penalties(spark, make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices))
+    tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices)
     late, short = 60 * 4 * 0.005 + 60 * 0.10, 98 * 6 * 0.15
     assert_rows(
-        penalties,
+        procurement.contract_penalties(spark, tables),
         [
             ("V1", "Framework", "1", 2025, 4, 2, 1, 98, 0, 60, late, short, late + short),
             ("V2", "Spot", "1", 2025, 1, 0, 1, 4.5, 1, 0, 0, 0, 0),

@@ -11,6 +11,7 @@ from stocklane.operators.marts.bridge import BRIDGE_FACTS
 from stocklane.plans.audit import queries
 from stocklane.plans.audit.jobs import BAD_KEYS, qa_report
 from stocklane.plans.marts.access import DerivedMarts
+from stocklane.plans.marts.jobs import write_marts
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import materialize
 from stocklane.sources.warehouse import Warehouse
@@ -59,6 +60,14 @@ def test_audit_writes_ten_bad_keys_per_check_and_goes_on_after_a_failure(spark,
     assert_rows(bad_keys, [*products, ("fact_supplier_invoices", "O1 / null", 1, 1)])
 
 
+def test_audit_skips_the_comparisons_whose_raw_keys_are_gone(spark, make_tables, tmp_path):
+    write_marts(Warehouse(spark, make_tables(**clean_facts())), OutputFolder(spark, tmp_path / "marts"))
+    keys = ["fact_sales.store_id", "fact_supplier_invoices.supplier_id", "fact_logistics_events.to_store_id"]
+    report = qa_report(spark, make_tables(**clean_facts(), without=keys), tmp_path / "marts")
+    assert dict(report.where("status = 'SKIP'").groupBy("stage").count().collect()) == {1: 3, 3: 9, 4: 10, 5: 5}
+    assert has_passed(report)
+
+
 def test_audit_needs_every_mart(spark, make_tables, tmp_path):
     with pytest.raises(MissingTableError, match="mart_inventory_monthly"):
         qa_report(spark, make_tables(), tmp_path / "no-marts")

@@ -34,7 +34,9 @@ def test_selling_positions_are_within_five_percent(spark, tables):
 
 
 def test_position_sketch_stays_small_and_accurate_for_many_positions(spark):
-    sales = spark.range(300_000).selectExpr("'d' AS date_id", "string(id) AS product_id", "'S' AS store_id", "1D AS units_sold")
+    sales = spark.range(300_000).selectExpr(
+        "'d' AS date_id", "string(id) AS product_id", "'S' AS store_id", "1D AS units_sold"
+    )
     dates = frame(spark, "date_id string, month int", [("d", 2025 * 12)])
     stored = sketches.selling_position_sketches(sales, dates, frame(spark, "product_id string, category string", []))
     assert len(stored.first().sketch) < 17_000

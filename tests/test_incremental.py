@@ -58,7 +58,7 @@ def test_stopped_load_is_invisible_and_leaves_only_unused_folders(spark, open_to
 
 
 @pytest.mark.parametrize(
-    ("compaction", "unused"), [(Compaction(), 0), (Compaction(min_bytes=0), 4), (Compaction(max_folders=2), 3)]
+    ("compaction", "unused"), [(Compaction(), 0), (Compaction(min_bytes=0), 4), (Compaction(max_folders=1), 2)]
 )
 def test_compaction_changes_no_row_and_leaves_other_partitions_alone(spark, open_totals, compaction, unused):
     table = open_totals(compaction)

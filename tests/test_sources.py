@@ -89,7 +89,7 @@ def test_unusable_feeds_are_named(spark, tmp_path):
 def test_file_with_other_columns_stops_the_job(spark, tmp_path):
     export(tmp_path / "1.csv", ["a", "b"], [("1", "2")])
     export(tmp_path / "2.csv", ["b", "a"], [("2", "1")])
-    with pytest.raises(Exception, match="2.csv"):
+    with pytest.raises(Exception, match="header does not conform"):
         read_delimited(spark, tmp_path).collect()
 
 
