@@ -5,6 +5,7 @@ no value stops a job. The readers are written as SQL text because every plan hol
 and one parsed expression is far cheaper to build than the same tree made call by call.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -42,10 +43,10 @@ FALSE_SPELLINGS = ("0", "false", "n", "no")
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(38,4)"
 
-# Spark's cast also accepts "1d", "0x1p3", "inf" and "NaN", so a pattern has to vouch for the text.
-# Nearly every cell passes the cheap first one; only the rest meet the full grammar.
-_SHORT_NUMBER = r"r'\A[0-9.-]{1,20}+\z'"
-_NUMBER = r"r'\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z'"
+# Spark's casts also accept "1d", "0x1p3", "inf" and non-ASCII digits. On text made of these characters
+# alone they accept exactly the numbers of the rule, so the patterns need not spell out the grammar.
+_DECIMAL_TEXT = r"r'\A[0123456789.+\s-]++\z'"
+_NUMBER_TEXT = r"r'\A[0123456789.eE+\s-]++\z'"
 _ISO_DAY = r"r'\A(?!0000)\d{4}-\d{2}-\d{2}\z'"
 
 
@@ -56,31 +57,24 @@ def quoted(name: str) -> str:
 
 def text(name: str, missing: Sequence[str] = MISSING_SPELLINGS) -> Column:
     """A key or label: unchanged, except that the ``missing`` spellings become null."""
-    cell = _cell(name)
-    if not missing:
-        return F.expr(cell)
-    return F.expr(f"IF({cell} IN ({', '.join(map(_literal, missing))}), NULL, {cell})")
+    return F.expr(f"IF({_is_one_of(name, missing)}, NULL, {_cell(name)})")
 
 
 def number(name: str) -> Column:
     """A finite double, from ASCII digits with optional sign, decimal point, exponent and padding."""
     cell = _cell(name)
-    value = f"TRY_CAST({cell} AS DOUBLE)"
-    return F.expr(
-        f"""CASE WHEN {cell} RLIKE {_SHORT_NUMBER} THEN {value}
-                 WHEN {cell} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value} END"""
-    )
+    # The remainder by infinity leaves a finite value as it is, and makes NaN of an overflow such as 1e400.
+    finite = f"nanvl(TRY_CAST({cell} AS DOUBLE) % double('inf'), NULL)"
+    return F.expr(f"IF({cell} RLIKE {_NUMBER_TEXT}, {finite}, NULL)")
 
 
 def money(name: str) -> Column:
     """A number as an exact decimal of four places, halves away from zero; null from 1e14 upwards."""
     cell = _cell(name)
-    value = f"TRY_CAST({cell} AS {MONEY})"
-    # Rescaling a decimal such as 1e-999999999 would keep a task busy for hours, only to give 0.
-    negligible = f"abs(TRY_CAST({cell} AS DOUBLE)) < 1e-5"
+    # Exponents go through a double: rescaling 1e-999999999 as a decimal would keep a task busy for hours.
     return F.expr(
-        f"""CASE WHEN {cell} RLIKE {_SHORT_NUMBER} THEN {value}
-                 WHEN {cell} RLIKE {_NUMBER} THEN IF({negligible}, 0, {value}) END"""
+        f"""CASE WHEN {cell} RLIKE {_DECIMAL_TEXT} THEN TRY_CAST({cell} AS {MONEY})
+                 WHEN {cell} RLIKE {_NUMBER_TEXT} THEN TRY_CAST(TRY_CAST({cell} AS DOUBLE) AS {MONEY}) END"""
     )
 
 
@@ -110,12 +104,19 @@ def day(name: str) -> Column:
     return F.expr(f"CASE WHEN {cell} RLIKE {_ISO_DAY} THEN TRY_CAST({cell} AS DATE) END")
 
 
+def is_one_of(name: str, values: Sequence[str]) -> Column:
+    """Whether a cell is exactly one of many values."""
+    return F.expr(_is_one_of(name, values))
+
+
 def _cell(name: str) -> str:
     return f"CAST({quoted(name)} AS STRING)"
 
 
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _is_one_of(name: str, values: Sequence[str]) -> str:
+    # Braces are escaped too, or Spark would take "${...}" in a value for one of its variables.
+    literals = ("'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'" for value in values)
+    return f"{_cell(name)} IN ({', '.join(literals)})" if values else "false"
 
 
 def _any_of(spellings: Sequence[str]) -> str:

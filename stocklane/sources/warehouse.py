@@ -4,14 +4,16 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklane.errors import MissingColumnsError
+from stocklane.functions.cells import is_one_of
 from stocklane.functions.months import Period
 from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.calendar import one_row_per_date, typed_calendar
 from stocklane.operators.conform import absent_columns, coerce, rename_by_alias, with_optional_columns
+from stocklane.operators.joins import having
 from stocklane.session import run_together
 from stocklane.sources.catalog import FOREIGN_KEYS, HEADER_ALIASES, LOADED_AT, RAW_TABLES
 from stocklane.sources.storage import Location, PathLike
@@ -19,6 +21,8 @@ from stocklane.sources.tables import find_table, read_table
 
 logger = logging.getLogger(__name__)
 
+_MAX_PUSHED_KEYS = 2000
+
 
 class Warehouse:
     """Opens raw tables on demand, from Parquet or delimited files, and applies the reading rules."""
@@ -27,15 +31,16 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
-        self._key_ranges: dict[Period, Row] = {}
+        self._date_keys: dict[Period, list[str]] = {}
 
     def raw(self, name: str, *, around: Period | None = None, date_key: str | None = None) -> DataFrame:
         """A table under the catalog's column names, with its cells still text.
 
         With ``around``, a fact holds at least the rows of that period, by ``date_key`` or else by its
-        first date. Date keys are opaque, so a filter on the month cannot reach the scan. The range of
-        the period's keys can: facts land in date order, and the range lets Spark skip the row groups of
-        other years. This only saves work; callers still look the dates up and filter exactly.
+        first date. Date keys are opaque, so a filter on the month cannot reach the scan. A list of the
+        period's keys can, and as facts land in date order, Parquet's dictionaries then rule out the row
+        groups of other years. (A range of keys would not: one "N/A" stretches a row group's bounds over
+        any range.) This only saves work; callers still look the dates up and filter exactly.
         """
         if name not in self._opened:
             rows = read_table(self.spark, find_table(self.spark, self.folder, name))
@@ -46,9 +51,10 @@ class Warehouse:
         if around is None:
             return rows
         date_key = date_key or next(key for key, target in FOREIGN_KEYS[name].items() if target == "dim_date")
-        if date_key not in rows.columns:
+        keys = self._date_keys_of(around)
+        if date_key not in rows.columns or len(keys) > _MAX_PUSHED_KEYS:
             return rows
-        return rows.where(F.col(date_key).cast("string").between(*self._key_range(around)))
+        return rows.where(is_one_of(date_key, keys))
 
     def table(
         self,
@@ -96,16 +102,13 @@ class Warehouse:
             for name, count in sorted(row_counts(tables).collect()):
                 logger.info("loaded %s: %d rows, %d columns", name, count, len(tables[name].columns))
 
-    def _key_range(self, period: Period) -> Row:
-        """The least and greatest date key that any reading of the calendar puts in the period."""
-        if period not in self._key_ranges:
-            days = self.calendar.where(
-                period.has_year("year")
-                | period.has_month("computed_month")
-                | period.has_month("stored_month")
-            )
-            self._key_ranges[period] = days.agg(F.min("date_id"), F.max("date_id")).first()
-        return self._key_ranges[period]
+    def _date_keys_of(self, period: Period) -> list[str]:
+        """The keys that any reading of the calendar puts in a period, or one more than are worth pushing."""
+        if period not in self._date_keys:
+            inside = period.has_year("year") | period.has_month("computed_month") | period.has_month("stored_month")
+            keys = having(self.calendar, "date_id").where(inside).select("date_id")
+            self._date_keys[period] = [key for (key,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+        return self._date_keys[period]
 
 
 def typed(rows: DataFrame, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_lane_mart_does_not_read_the_remarks(plan_of):
 
 @pytest.mark.parametrize("name", ["kpi_low_coverage", "kpi_po_fill_rate", "kpi_sla_breach_share"])
 def test_measures_of_one_year_push_its_date_keys_into_the_scan(plan_of, name):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_id\w*,20250101\)", plan_of(name))
+    assert re.search(r"PushedFilters: .*In\(date_id\w*, \[20250101,", plan_of(name))
 
 
 def test_reconciliation_reads_each_side_once(plan_of):

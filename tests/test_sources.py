@@ -153,10 +153,12 @@ def test_replaced_file_is_read_with_its_new_columns(spark, tmp_path):
 
 
 def test_reading_around_a_period_keeps_keys_that_look_nothing_like_their_date(spark, make_tables):
-    dim_date = [*CLEAN_DIMENSIONS["dim_date"], {"date_id": "zebra", "yearmonth": "202506"}]
-    sales = [sale(date_id=key) for key in ("20241231", "20250101", "zebra")]
+    odd_key = "it's \\ ${spark.app.name}"
+    dim_date = [*CLEAN_DIMENSIONS["dim_date"], {"date_id": odd_key, "yearmonth": "202506"}]
+    sales = [sale(date_id=key) for key in ("20241231", "20250101", odd_key)]
     warehouse = Warehouse(spark, make_tables(dim_date=dim_date, fact_sales=sales))
-    assert_rows(warehouse.raw("fact_sales", around=Period.year(2025)).select("date_id"), [("20250101",), ("zebra",)])
+    around = warehouse.raw("fact_sales", around=Period.year(2025))
+    assert_rows(around.select("date_id"), [("20250101",), (odd_key,)])
     assert warehouse.raw("fact_sales", around=Period.year(1999)).isEmpty()
 
 
