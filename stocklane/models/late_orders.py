@@ -13,6 +13,7 @@ from stocklane.operators.joins import having, lookup, single_lookup, stack
 from stocklane.operators.ordered import BEFORE_HERE
 from stocklane.operators.procurement.order_lines import ORDER_LINE
 from stocklane.sources.outputs import OutputFolder
+from stocklane.sources.scratch import scratch_table
 from stocklane.sources.storage import Location
 
 _SUPPLIER_COLUMNS = ("reliability_score", "contract_type")
@@ -71,6 +72,8 @@ class LateOrderModel:
         as_it_stood = yearly.withColumns({name: F.sum(name).over(earlier) for name in _RECORD})
         examples = lookup(history, as_it_stood, "supplier_id", "order_year")
         examples = _with_features(single_lookup(examples, suppliers, "supplier_id", *_SUPPLIER_COLUMNS))
+        # Written out first, because Spark does not split a hot key in a join whose result it is caching.
+        examples = scratch_table(examples.select("is_late", *_FEATURES))
         return cls(
             LogisticModel.fit(examples, list(_FEATURES), "is_late"),
             yearly.groupBy("supplier_id").agg(*(F.sum(name).alias(name) for name in _RECORD)),

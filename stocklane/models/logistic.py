@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stocklane.functions.measures import ratio, total
 from stocklane.operators.joins import having
-from stocklane.sources.scratch import materialize
 from stocklane.sources.storage import Location
 
 _RIDGE = 1e-3
@@ -31,12 +30,15 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
         """Fit on the rows whose label is 0 or 1. Without both outcomes the model is a smoothed constant."""
         vector = array_to_vector(F.array(*features).cast("array<double>"))
-        training = materialize(having(examples, label).select(label, vector.alias("features")))
-        rows, positives = training.agg(F.count("*"), total(label)).first()
-        if positives in (0, rows):
-            return cls(math.log((positives + 1) / (rows - positives + 1)), {})
-        # Reweighted least squares needs about six passes over the data where gradient steps need dozens.
-        fitted = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=_RIDGE).fit(training)
+        training = having(examples, label).select(label, vector.alias("features")).persist()
+        try:
+            rows, positives = training.agg(F.count("*"), total(label)).first()
+            if positives in (0, rows):
+                return cls(math.log((positives + 1) / (rows - positives + 1)), {})
+            # Reweighted least squares needs about six passes over the data where gradient steps need dozens.
+            fitted = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=_RIDGE).fit(training)
+        finally:
+            training.unpersist()
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
 
     @classmethod

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklane.functions.cells import Reader, quoted, text
+from stocklane.functions.cells import Reader, flag, money, number, quoted, text
 from stocklane.functions.measures import ratio, total_if
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.conform import present_columns
@@ -81,31 +81,31 @@ def coercion_losses(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Unreadable cells turn into nulls without a sound, so this is where a changed export format shows.
     """
-    kinds, lost_text = {}, {}
+    figures, kinds = {}, {}
     for table, rows in raw_tables.items():
-        readers = {name: FIGURE_COLUMNS[table][name] for name in present_columns(rows, FIGURE_COLUMNS[table])}
-        kinds |= {f"{table}.{name}": reader.__name__ for name, reader in readers.items()}
-        if readers:
-            lost_text[table] = rows.select(*(_lost_text(name, reader) for name, reader in readers.items()))
-
-    lost = F.col("value")
-    rows, unreadable = F.sum("n_rows"), total_if(lost != "", "n_rows")
-    most_frequent = F.min(F.when(lost != "", F.struct(-F.col("n_rows"), lost)))["value"]
-    return (
-        value_counts(lost_text)
-        .groupBy(
-            F.substring_index("subject", ".", 1).alias("table_name"),
-            F.substring_index("subject", ".", -1).alias("column_name"),
-            by_subject(kinds).alias("kind"),
-        )
-        .agg(
-            rows.alias("n_rows"),
-            total_if(lost == "", "n_rows").alias("n_missing"),
-            unreadable.alias("n_unreadable"),
-            total_if(lost.isNull(), "n_rows").alias("n_valid"),
-            ratio(unreadable, rows).alias("unreadable_share"),
-            most_frequent.alias("top_unreadable"),
-        )
+        if names := present_columns(rows, FIGURE_COLUMNS[table]):
+            figures[table] = rows.selectExpr(*(f"string({name})" for name in names))
+            kinds |= {f"{table}.{name}": FIGURE_COLUMNS[table][name].__name__ for name in names}
+
+    kind = by_subject(kinds)
+    # Cells are counted first, so that each distinct text is read only once.
+    is_valid = F.coalesce(*(F.when(kind == read.__name__, read("value").isNotNull()) for read in (number, money, flag)))
+    texts = value_counts(figures).withColumns({"kind": kind, "valid": is_valid, "missing": text("value").isNull()})
+
+    is_unreadable = F.expr("NOT (valid OR missing)")
+    rows, unreadable = F.sum("n_rows"), total_if(is_unreadable, "n_rows")
+    most_frequent = F.min(F.when(is_unreadable, F.struct(-F.col("n_rows"), "value")))["value"]
+    return texts.groupBy(
+        F.substring_index("subject", ".", 1).alias("table_name"),
+        F.substring_index("subject", ".", -1).alias("column_name"),
+        "kind",
+    ).agg(
+        rows.alias("n_rows"),
+        total_if(F.col("missing"), "n_rows").alias("n_missing"),
+        unreadable.alias("n_unreadable"),
+        total_if(F.col("valid"), "n_rows").alias("n_valid"),
+        ratio(unreadable, rows).alias("unreadable_share"),
+        most_frequent.alias("top_unreadable"),
     )
 
 
@@ -124,8 +124,3 @@ def landing_delays(facts: Mapping[str, DataFrame], dates: DataFrame) -> DataFram
     fact = Window.partitionBy("table_name")
     landed = F.sum("n_rows").over(fact.orderBy("delay_days"))
     return delays.withColumn("landed_share", ratio(landed, F.sum("n_rows").over(fact)))
-
-
-def _lost_text(name: str, reader: Reader) -> Column:
-    """Null for a valid cell, the empty string for a missing one, and the text of an unreadable one."""
-    return F.when(reader(name).isNull(), F.coalesce(text(name), F.lit(""))).alias(name)

@@ -7,18 +7,18 @@ from stocklane.functions.measures import share_of, total
 from stocklane.operators.joins import stack
 from stocklane.operators.kpis.distribution import event_weighted
 from stocklane.operators.kpis.replenishment import fill_rate
-from stocklane.operators.kpis.stock import capital_trapped, is_at_risk
+from stocklane.operators.kpis.stock import is_at_risk
 
 
 def executive_overview(
-    positions: DataFrame, bridge: DataFrame, suppliers: DataFrame, lanes: DataFrame, year: int
+    trapped: DataFrame, positions: DataFrame, suppliers: DataFrame, lanes: DataFrame, year: int
 ) -> DataFrame:
     """One row, even without data: trapped capital, zero-stock share, fill rate and late shipment share.
 
-    ``positions``, ``suppliers`` and ``lanes`` are the year's banded positions, suppliers and lane months.
+    The arguments are the year's trapped capital by category, banded positions, suppliers and lane months.
     """
     cards = stack(
-        capital_trapped(positions, bridge, year).agg(total("trapped_value").alias("capital_trapped")),
+        trapped.agg(total("trapped_value").alias("capital_trapped")),
         positions.agg(share_of(is_at_risk("zero")).alias("zero_stock_share")),
         fill_rate(suppliers, year).select("fill_rate"),
         lanes.agg(event_weighted("late_share").alias("sla_breach_share")),

@@ -2,10 +2,9 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import or_zero
 from stocklane.functions.months import month_label
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, single_lookup
@@ -20,10 +19,11 @@ RANK_ACCURACY = 2000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A Bloom filter whose keys each set their bits in one 64-bit word, so that it can be a table of words
-# instead of one array that has to fit a task. With these figures it misses about 0.2% of unknown keys.
-_KEYS_PER_WORD = 3
-_BITS_PER_KEY = 7
+# A split-block Bloom filter: a key sets one bit in each of the eight 64-bit words of one block. That lets
+# it be a table of blocks instead of one array that has to fit a task. With these figures it takes under
+# two bytes per key and misses about 0.2% of unknown keys.
+_WORDS = [f"word_{number}" for number in range(8)]
+_KEYS_PER_BLOCK = 36
 
 
 def selling_position_sketches(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,37 +73,35 @@ def lead_time_quantiles(orders: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def order_key_filter(orders: DataFrame, expected_keys: int) -> DataFrame:
-    """A Bloom filter of all order line keys, as rows of ``word`` (its number) and ``bits``.
+    """A Bloom filter of all order line keys, with one row per ``block``.
 
-    The number of words travels in the metadata of the ``word`` column.
+    The number of blocks travels in the metadata of that column.
     """
-    words = max(1, math.ceil(expected_keys / _KEYS_PER_WORD))
+    blocks = max(1, math.ceil(expected_keys / _KEYS_PER_BLOCK))
     return (
-        orders.where(has_line_key())
-        .groupBy(_word(words).alias("word"))
-        .agg(F.bit_or(_bits()).alias("bits"))
-        .withMetadata("word", {"words": words})
+        _hashed(orders, blocks)
+        .groupBy("block")
+        .agg(*(F.expr(f"bit_or({_bit_in(word)}) AS {word}") for word in _WORDS))
+        .withMetadata("block", {"blocks": blocks})
     )
 
 
 def unknown_order_lines(invoices: DataFrame, key_filter: DataFrame) -> DataFrame:
     """The billed order lines that the filter proves were never ordered, with their invoice rows."""
-    words = key_filter.schema["word"].metadata["words"]
-    probes = invoices.where(has_line_key()).withColumns({"word": _word(words), "wanted": _bits()})
+    probes = _hashed(invoices, key_filter.schema["block"].metadata["blocks"])
     return (
-        lookup(probes, key_filter, "word")
-        .where(or_zero("bits").bitwiseAND(F.col("wanted")) != F.col("wanted"))
+        lookup(probes, key_filter, "block")
+        .where(" OR ".join(f"(coalesce({word}, 0) & {_bit_in(word)}) = 0" for word in _WORDS))
         .groupBy(*ORDER_LINE)
         .agg(F.count("*").alias("n_rows"))
     )
 
 
-def _word(words: int) -> Column:
-    return F.pmod(F.xxhash64(*ORDER_LINE), F.lit(words))
+def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
+    """The keyed rows with their key's ``block``, and a second hash, ``digest``, that picks its bits."""
+    block = F.pmod(F.xxhash64(*ORDER_LINE), F.lit(blocks))
+    return rows.where(has_line_key()).withColumns({"block": block, "digest": F.xxhash64(F.lit("bits"), *ORDER_LINE)})
 
 
-def _bits() -> Column:
-    """A key's bits in its word. Each is chosen by six bits of a second, independent hash."""
-    digest = f"xxhash64('bits', {', '.join(ORDER_LINE)})"
-    chosen = (f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(_BITS_PER_KEY))
-    return F.expr(" | ".join(chosen))
+def _bit_in(word: str) -> str:
+    return f"shiftleft(1L, int(shiftright(digest, {6 * _WORDS.index(word)}) & 63))"

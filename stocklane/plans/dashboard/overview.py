@@ -6,7 +6,7 @@ from stocklane.functions.months import Period
 from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.kpis.distribution import lanes_of_year
 from stocklane.operators.kpis.overview import executive_overview
-from stocklane.operators.kpis.stock import banded_positions
+from stocklane.operators.kpis.stock import banded_positions, capital_trapped
 from stocklane.operators.kpis.supplier_risk import suppliers_of_year
 from stocklane.plans.dashboard import distribution, stock, suppliers
 from stocklane.plans.marts.access import open_marts
@@ -20,9 +20,10 @@ def kpi_executive_overview(
 ) -> DataFrame:
     """The year's headline figures: trapped capital, zero-stock share, fill rate and late shipment share."""
     marts = open_marts(spark, input_dir, marts_dir, Period.year(year))
+    december = banded_positions(marts.narrowed(Period.year_end(year)).inventory(), year)
     return executive_overview(
+        capital_trapped(december, marts.bridge(["fact_sales"]), year),
         banded_positions(marts.inventory(), year),
-        marts.bridge(["fact_sales"]),
         suppliers_of_year(marts.order_years(), year),
         lanes_of_year(marts.lanes(), year),
         year,

@@ -64,8 +64,8 @@ def kpi_capital_trapped(
 ) -> DataFrame:
     """The value of year-end stock with over 180 days of coverage or no demand, by category."""
     marts = open_marts(spark, input_dir, marts_dir, Period.year(year))
-    positions = stock.banded_positions(marts.inventory(), year)
-    return stock.capital_trapped(positions, marts.bridge(["fact_sales"]), year)
+    december = stock.banded_positions(marts.narrowed(Period.year_end(year)).inventory(), year)
+    return stock.capital_trapped(december, marts.bridge(["fact_sales"]), year)
 
 
 def kpi_slicer_cube(

@@ -1,6 +1,7 @@
 """Getting at the marts: worked out from the raw tables on the spot, or read from where a job wrote them."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,10 @@ class DerivedMarts:
         self.warehouse = warehouse
         self._period = period
 
+    def narrowed(self, period: Period) -> Self:
+        """The same marts, of which only a period is needed."""
+        return type(self)(self.warehouse, period)
+
     def inventory(self) -> DataFrame:
         snapshots = self.warehouse.table("fact_inventory_snapshot", around=self._period)
         products, stores = self.warehouse.table("dim_product"), self.warehouse.table("dim_store")
@@ -89,6 +94,9 @@ class WrittenMarts:
                 raise MissingTableError(f"no marts in {self.folder} have passed the audit yet")
             self.folder = self.folder / RUNS / release["run_id"]
 
+    def narrowed(self, period: Period) -> Self:
+        return self
+
     def require_all(self) -> None:
         """Fail naming a mart that is not there."""
         for mart in (INVENTORY_MART, BRIDGE_MART, SCORECARD_MART, LANE_MART):

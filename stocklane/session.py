@@ -24,6 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
     # Splitting a hot key is worth the extra shuffle that it can cost.
     conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # A refresh generates several hundred classes, many of them more than once.
+    conf.set("spark.sql.codegen.cache.maxEntries", "1000")
     conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     conf.setAll(list((settings or {}).items()))
     if master:

@@ -37,11 +37,10 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
+    """The folder that the session names. Only a local session may fall back on a temporary one."""
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stocklane-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()

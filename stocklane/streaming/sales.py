@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.functions.cells import MONEY_TOTAL
+from stocklane.functions.cells import MONEY_TOTAL, text
 from stocklane.functions.measures import total
 from stocklane.incremental.derived import by_year_of_month
 from stocklane.operators.calendar import attach_dates
@@ -41,12 +41,13 @@ class MonthlySalesStream(TableStream):
         self.quarantine = VersionedTable(folder / "quarantine")
 
     def prepare(self, sales: DataFrame) -> DataFrame:
-        return typed(sales.withColumn("as_sent", F.struct("*")), "fact_sales")
+        return sales
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self._with_failed_keys(batch)
-        rejected = lines.where("NOT accepted").select("as_sent.*", "failed_keys")
-        contributions = attach_dates(lines, self._dates, "date_id", yearmonth="yearmonth").selectExpr(
+        lines = self._validated(batch)
+        rejected = lines.where("NOT accepted").select(*batch.columns, "failed_keys")
+        dated = attach_dates(typed(lines, "fact_sales"), self._dates, "date_id", yearmonth="yearmonth")
+        contributions = dated.selectExpr(
             *BRIDGE_GRAIN,
             "bigint(accepted) AS n_accepted",
             "bigint(NOT accepted) AS n_quarantined",
@@ -65,17 +66,14 @@ class MonthlySalesStream(TableStream):
     def read(self) -> DataFrame:
         return self.totals.read().withColumns({name: F.col(name).cast("double") for name in _MONEY})
 
-    def _with_failed_keys(self, lines: DataFrame) -> DataFrame:
-        failures = {}
+    def _validated(self, lines: DataFrame) -> DataFrame:
+        """Raw lines with whether they are ``accepted``, and the names of their ``failed_keys``."""
+        fails = {}
         for key, listed in self._listed_keys.items():
             lines = lookup(lines, listed, key)
-            failures[key] = f"({key} IS NOT NULL AND {key}_listed IS NULL)"
-        names = ", ".join(f"IF({fails}, '{key}', NULL)" for key, fails in failures.items())
-        return lines.selectExpr(
-            "*",
-            f"split(concat_ws(',', {names}), ',') AS failed_keys",
-            f"NOT ({' OR '.join(failures.values())}) AS accepted",
-        )
+            fails[key] = F.isnull(f"{key}_listed") & text(key).isNotNull()
+        names = F.array_compact(F.array(*(F.when(failed, key) for key, failed in fails.items())))
+        return lines.withColumns({"accepted": ~F.greatest(*fails.values()), "failed_keys": names})
 
 
 def _merge_totals(rows: DataFrame) -> DataFrame:

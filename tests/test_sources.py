@@ -3,6 +3,7 @@
 import csv
 import gzip
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -131,9 +132,11 @@ def test_record_log_refuses_a_second_writer(spark, tmp_path):
     assert RecordLog(Location(spark, tmp_path)).latest() == {"by": "first"}
 
 
-def test_scratch_space_is_shared_or_refused_on_a_cluster(spark):
-    assert str(scratch_folder(spark, "work")).startswith(spark.sparkContext.getCheckpointDir())
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_space_is_shared_or_refused_on_a_cluster():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert str(scratch_folder(session, "work")).startswith("hdfs:///scratch/work-")
+    context.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
 
