@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stocklane.policy import TOLERANCE
 
+LARGEST_FIGURE = 1e100
+"""Models clip their input to this size, so that one absurd cell cannot overflow their sums of squares."""
+
 
 def as_column(value: Column | str) -> Column:
     """A column, given either itself or its name."""

@@ -57,7 +57,7 @@ class StoredScorecard:
     def apply(self, load: LoadId, facts: Mapping[str, DataFrame]) -> None:
         """Merge in a load's typed orders and invoices."""
         orders, invoices = facts["fact_purchase_orders"], facts["fact_supplier_invoices"]
-        self.totals.upsert(load, document_totals(self._calendar, orders, invoices))
+        self.totals.upsert(load, document_totals(orders, invoices, self._calendar))
         self.finish()
 
     def finish(self) -> None:

@@ -1,6 +1,7 @@
 """Monthly demand per position: a smoothed level of its own times the season of its category.
 
-A single position sells too little to show a season, so seasons are learnt per category.
+A single position sells too little to show a season, so seasons are learnt per category. ``demand`` is the
+monthly demand per position, and ``origin`` the index of the last month that a forecast may know.
 """
 
 from collections.abc import Callable
@@ -8,13 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import positive_part, ratio, total, total_if
+from stocklane.functions.measures import LARGEST_FIGURE, clip, ratio, total, total_if
 from stocklane.functions.months import month_label
 from stocklane.operators.joins import join_null_safe, single_lookup
 from stocklane.operators.stock.positions import POSITION
 
 LEVEL_MONTHS = 12
-"""A position is forecast if it had a sale line in this many months up to the origin."""
+"""The months up to the origin that make the level. A position without a sale line in them is not forecast."""
 
 LEVEL_DECAY = 0.85
 """The weight of a month in the level, relative to the month after it."""
@@ -26,29 +27,30 @@ SEASON_PRIOR_UNITS = 200
 def seasonal_indexes(demand: DataFrame, products: DataFrame, origin: int) -> DataFrame:
     """Per category, ``season``: the factors of January to December, with a mean of 1.
 
-    Only whole years of a position's life count, measured back from the ``origin`` month. Otherwise new
-    listings and delistings would pass for a season.
+    Only whole years of a position's life count, measured back from the origin. Otherwise new listings and
+    delistings would pass for a season.
     """
     month, life = F.col("month"), Window.partitionBy(*POSITION)
     year_end = month + (origin - month) % 12
-    whole_years = (
+    in_whole_year = (F.min(month).over(life) <= year_end - 11) & (F.max(month).over(life) >= year_end)
+    per_product = (
         demand.where(month <= origin)
-        .withColumn("whole", (F.min(month).over(life) <= year_end - 11) & (F.max(month).over(life) >= year_end))
-        .where("whole")
+        .withColumn("in_whole_year", in_whole_year)
+        .where("in_whole_year")
         .groupBy("product_id", (month % 12).alias("month_of_year"))
-        .agg(F.sum(positive_part("units")).alias("units"))
+        .agg(F.sum(_learnable("units")).alias("units"))
     )
     mean = total("units") / 12 + SEASON_PRIOR_UNITS
     factors = [(total_if(F.col("month_of_year") == i, "units") + SEASON_PRIOR_UNITS) / mean for i in range(12)]
     return (
-        single_lookup(whole_years, products, "product_id", "category")
+        single_lookup(per_product, products, "product_id", "category")
         .groupBy("category")
         .agg(F.array(*factors).alias("season"))
     )
 
 
 def forecast_demand(demand: DataFrame, products: DataFrame, origin: int, horizon: int) -> DataFrame:
-    """Forecasts for the ``horizon`` months after the ``origin`` month, from demand up to it alone.
+    """Forecasts for the ``horizon`` months after the origin.
 
     Beside ``forecast_units`` stand the month's ``actual_units`` and ``origin_units``, the naive forecast.
     """
@@ -72,13 +74,14 @@ def forecast_demand(demand: DataFrame, products: DataFrame, origin: int, horizon
     def season(index: Column) -> Column:
         return F.coalesce(F.get("season", index % 12), F.lit(1.0))
 
-    def smoothed(value: Callable[[Column], Column]) -> Column:
+    def decayed_sum(value: Callable[[Column], Column]) -> Column:
         listed = F.sequence("first_month", F.lit(origin))
         return F.aggregate(listed, F.lit(0.0), lambda so_far, index: so_far * LEVEL_DECAY + value(index))
 
-    level = smoothed(lambda index: positive_part(sold(index)) / season(index)) / smoothed(lambda _: F.lit(1.0))
+    out_of_season = decayed_sum(lambda index: _learnable(sold(index)) / season(index))
+    weights = decayed_sum(lambda _: F.lit(1.0))
     return (
-        positions.withColumn("level", level)
+        positions.withColumn("level", out_of_season / weights)
         .withColumn("month", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon))))
         .select(
             *POSITION,
@@ -100,3 +103,8 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
         naive.alias("naive_squared_error"),
         ratio(model, naive).alias("error_ratio"),
     )
+
+
+def _learnable(units: Column | str) -> Column:
+    """A month in which voided lines outweigh the sales shows no demand, not a negative one."""
+    return clip(units, 0, LARGEST_FIGURE)

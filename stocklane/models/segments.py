@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.functions.measures import LARGEST_FIGURE, clip
 from stocklane.operators.joins import having
 from stocklane.sources.scratch import materialize
 
@@ -23,16 +24,16 @@ def segment_suppliers(performance: DataFrame, segments: int = 4) -> DataFrame:
     Features are standardised, so that none outweighs the others by its unit.
     """
     known = materialize(having(performance, *FEATURES).select("supplier_id", *FEATURES))
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
-    count, *moments = known.agg(F.count("*"), *moments).first()
+    figures = [clip(name, -LARGEST_FIGURE, LARGEST_FIGURE) for name in FEATURES]
+    count, *moments = known.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in figures)).first()
     if not count:
         return known.withColumn("segment", F.lit(0))
 
     # K-means draws its first centres partition by partition. Rounding the features and laying the rows
     # out by id make the draw, and so the grouping, independent of how the input happened to be split.
     standardised = [
-        F.round((F.col(name) - mean) / deviation, 9) if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments)
+        F.round((figure - mean) / deviation, 9) if deviation else F.lit(0.0)
+        for figure, (mean, deviation) in zip(figures, moments)
     ]
     points = known.withColumn("features", array_to_vector(F.array(*standardised)))
     laid_out = points.repartition(math.ceil(count / _SUPPLIERS_PER_TASK), "supplier_id")

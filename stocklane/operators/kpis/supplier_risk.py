@@ -1,4 +1,4 @@
-"""Supplier risk in one year. The measures take the rows of :func:`suppliers_of_year`."""
+"""Supplier risk in one year. The measures take one scorecard row per supplier."""
 
 from dataclasses import dataclass
 
@@ -19,10 +19,15 @@ class RiskWeights:
     unreliability: float = 20
 
 
+def of_year(supplier_years: DataFrame, year: int) -> DataFrame:
+    """The supplier years of one year."""
+    return supplier_years.where(F.col("year") == year)
+
+
 def suppliers_of_year(scorecard: DataFrame, year: int) -> DataFrame:
     """The scorecard's rows of one year. A supplier that its dimension repeats counts once."""
     figures = [name for name in scorecard.columns if name not in ("supplier_id", "year")]
-    return one_row_per_key(scorecard.where(F.col("year") == year), "supplier_id", *figures)
+    return one_row_per_key(of_year(scorecard, year), "supplier_id", *figures)
 
 
 def delivery_performance(suppliers: DataFrame) -> DataFrame:

@@ -33,51 +33,62 @@ def date_invoices(invoices: DataFrame, calendar: DataFrame) -> DataFrame:
     return dated.withColumns({"delay_days": delay, "is_payment_late": holds(delay > 0)})
 
 
-def document_totals(
-    calendar: DataFrame, orders: DataFrame | None = None, invoices: DataFrame | None = None
-) -> DataFrame:
+def order_years(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The scorecard's delivery side alone. Where nobody uses the order count, it takes a single shuffle."""
+    measures = _order_measures(F.count_distinct("po_id"))
+    return _per_supplier_year(_order_contributions(orders, calendar), measures)
+
+
+def invoice_years(invoices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The scorecard's payment side alone."""
+    measures = _invoice_measures(F.count_distinct("invoice_id"))
+    return _per_supplier_year(_invoice_contributions(invoices, calendar), measures)
+
+
+def document_totals(orders: DataFrame, invoices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mergeable totals per supplier, year and document (an order or an invoice).
 
     Keeping the document in the grain makes distinct counts mergeable, and spreads the lines of a
     dominant supplier over all tasks.
     """
-    sides = []
-    if orders is not None:
-        sides.append(_order_contributions(orders, calendar))
-    if invoices is not None:
-        sides.append(_invoice_contributions(invoices, calendar))
-    return merge_document_totals(stack(*sides))
+    return merge_document_totals(
+        stack(_order_contributions(orders, calendar), _invoice_contributions(invoices, calendar))
+    )
 
 
 def merge_document_totals(documents: DataFrame) -> DataFrame:
     """Combine totals of the same document."""
-    grain = [name for name in _DOCUMENT_GRAIN if name in documents.columns]
-    merged = {name: F.sum(name) for name in documents.columns if name not in grain}
-    if "amount" in merged:
-        merged["amount"] = merged["amount"].cast(MONEY_TOTAL)
-    return documents.groupBy(*grain).agg(*(value.alias(name) for name, value in merged.items()))
+    merged = {name: F.sum(name) for name in documents.columns if name not in _DOCUMENT_GRAIN}
+    merged["amount"] = merged["amount"].cast(MONEY_TOTAL)
+    return documents.groupBy(*_DOCUMENT_GRAIN).agg(*(value.alias(name) for name, value in merged.items()))
 
 
 def supplier_years(documents: DataFrame, count_mode: str = "orders") -> DataFrame:
-    """The scorecard's measures per supplier and year, for the sides that ``documents`` was made from.
+    """Both sides of the scorecard per supplier and year.
 
     A year with only orders or only invoices stays, with nulls on the other side. Late *lines* are
     set against distinct *documents*, so both late shares can exceed 1.
     """
     if count_mode not in COUNT_MODES:
         raise ValueError(f"unknown count mode {count_mode!r}; choose from {', '.join(COUNT_MODES)}")
-    measures = {}
-    if "po_id" in documents.columns:
-        measures |= _order_measures(count_mode)
-    if "invoice_id" in documents.columns:
-        measures |= _invoice_measures()
-    return documents.groupBy(*SCORECARD_GRAIN).agg(*(value.alias(name) for name, value in measures.items()))
+    has_orders, has_invoices = F.count("lines") > 0, F.count("amount") > 0
+    order_count = F.sum("lines") if count_mode == "lines" else F.when(has_orders, F.count("po_id"))
+    invoice_count = F.when(has_invoices, F.count("invoice_id"))
+    return _per_supplier_year(documents, _order_measures(order_count) | _invoice_measures(invoice_count))
+
+
+def describe_suppliers(years: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Append the supplier's attributes. A repeated supplier key repeats the row."""
+    return lookup(years, suppliers.select("supplier_id", *SUPPLIER_ATTRIBUTES), "supplier_id")
 
 
 def scorecard_mart(documents: DataFrame, suppliers: DataFrame, count_mode: str = "orders") -> DataFrame:
-    """Supplier years with the supplier's attributes. A repeated supplier key repeats the row."""
-    attributes = suppliers.select("supplier_id", *SUPPLIER_ATTRIBUTES)
-    return lookup(supplier_years(documents, count_mode), attributes, "supplier_id")
+    """The mart's rows, from the totals of all documents."""
+    return describe_suppliers(supplier_years(documents, count_mode), suppliers)
+
+
+def _per_supplier_year(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(*SCORECARD_GRAIN).agg(*(value.alias(name) for name, value in measures.items()))
 
 
 def _order_contributions(orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -106,9 +117,8 @@ def _invoice_contributions(invoices: DataFrame, calendar: DataFrame) -> DataFram
     )
 
 
-def _order_measures(count_mode: str) -> dict[str, Column]:
+def _order_measures(count: Column) -> dict[str, Column]:
     ordered, received, late = F.sum("ordered"), F.sum("received"), F.sum("late_deliveries")
-    count = F.sum("lines") if count_mode == "lines" else F.when(late.isNotNull(), F.count("po_id"))
     return {
         "po_lines_count": count,
         "po_units_ordered_year": ordered,
@@ -121,9 +131,8 @@ def _order_measures(count_mode: str) -> dict[str, Column]:
     }
 
 
-def _invoice_measures() -> dict[str, Column]:
+def _invoice_measures(count: Column) -> dict[str, Column]:
     late = F.sum("late_payments")
-    count = F.when(late.isNotNull(), F.count("invoice_id"))
     return {
         "invoices_count": count,
         "invoiced_amount_year": F.sum("amount").cast("double"),

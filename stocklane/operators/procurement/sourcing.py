@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import or_zero, ratio, total, whole_units
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, single_lookup, stack
 from stocklane.operators.ordered import match_in_order
-from stocklane.sources.scratch import materialize
+from stocklane.sources.scratch import scratch_table
 
 # Where to look for a better supplier, best first: among those that have supplied the very product,
 # then among those that have supplied its neighbours on the shelf.
@@ -66,7 +66,7 @@ def product_dependency(volumes: DataFrame, scores: DataFrame) -> DataFrame:
 def rated_sources(volumes: DataFrame, scores: DataFrame, products: DataFrame) -> DataFrame:
     """Sourced volumes with the supplier's risk score and the product's category and subcategory."""
     rated = lookup(volumes, scores.select("supplier_id", "risk_score"), "supplier_id")
-    return materialize(single_lookup(rated, products, "product_id", "category", "subcategory"))
+    return scratch_table(single_lookup(rated, products, "product_id", "category", "subcategory"))
 
 
 def volume_moves(sources: DataFrame, policy: SourcingPolicy = SourcingPolicy()) -> DataFrame:
@@ -81,15 +81,12 @@ def volume_moves(sources: DataFrame, policy: SourcingPolicy = SourcingPolicy())
         "units", whole_units(F.col("units") * policy.max_shift)
     )
     sound = sources.where(F.col("risk_score") < policy.sound_below)
-    sizes = sources.groupBy("supplier_id").agg(F.sum("units").alias("size"))
-    largest = sizes.agg(F.max("size")).scalar()
-    room = sizes.select(
-        "supplier_id", F.least(F.col("size") * policy.max_growth, largest - F.col("size")).alias("room")
-    )
+    room = scratch_table(_room_to_grow(sources, policy))
 
     moves = []
     for basis, market in _MARKETS.items():
-        moved = materialize(_trade(having(offers, *market).where("units > 0"), sound, room, market))
+        on_sale = having(offers, *market).where("units > 0")
+        moved = scratch_table(_match(on_sale, _bids(sound, room, on_sale, market), market))
         moves.append(moved.withColumn("basis", F.lit(basis)))
         offers = _deduct(offers, "units", moved, product_id="product_id", supplier_id="from_supplier_id")
         room = _deduct(room, "room", moved, supplier_id="to_supplier_id")
@@ -111,34 +108,42 @@ def reallocated_volumes(sources: DataFrame, moves: DataFrame) -> DataFrame:
     return single_lookup(volumes, sources, "supplier_id", "risk_score")
 
 
-def _trade(offers: DataFrame, sound: DataFrame, room: DataFrame, market: Sequence[str]) -> DataFrame:
-    """Match offers with the sound suppliers of the same market.
+def _room_to_grow(sources: DataFrame, policy: SourcingPolicy) -> DataFrame:
+    sizes = sources.groupBy("supplier_id").agg(F.sum("units").alias("size"))
+    size, largest = F.col("size"), sizes.agg(F.max("size")).scalar()
+    return sizes.select("supplier_id", F.least(size * policy.max_growth, largest - size).alias("room"))
+
+
+def _bids(sound: DataFrame, room: DataFrame, offers: DataFrame, market: Sequence[str]) -> DataFrame:
+    """The ``units`` that each sound supplier can take in each of its markets.
 
-    A supplier that serves several markets splits its room in proportion to what is on offer in them,
-    which makes the markets independent of each other.
+    A supplier splits its room in proportion to what is on offer, which makes the markets independent.
     """
     on_offer = offers.groupBy(*market).agg(F.sum("units").alias("on_offer"))
     bidders = sound.select(*market, "supplier_id", "risk_score").distinct()
     bidders = having(lookup(bidders, on_offer, *market), "on_offer")
-    in_reach = bidders.groupBy("supplier_id").agg(F.sum("on_offer").alias("in_reach")).join(room, "supplier_id")
-    bids = lookup(bidders, in_reach, "supplier_id").withColumn(
-        "units", whole_units(ratio(F.col("room") * F.col("on_offer"), "in_reach"))
+    in_reach = bidders.groupBy("supplier_id").agg(F.sum("on_offer").alias("in_reach"))
+    units = whole_units(ratio(F.col("room") * F.col("on_offer"), "in_reach"))
+    return lookup(bidders, in_reach.join(room, "supplier_id"), "supplier_id").withColumn("units", units)
+
+
+def _match(offers: DataFrame, bids: DataFrame, market: Sequence[str]) -> DataFrame:
+    """In each market, hand the riskiest supplier's offer to the soundest bidder first."""
+    givers = offers.selectExpr(
+        *market,
+        "units",
+        "true AS gives",
+        "struct(supplier_id, product_id) AS party",
+        "-round(risk_score, 9) AS turn",
     )
-
-    def parties(rows: DataFrame, gives: bool, product: Column) -> DataFrame:
-        return rows.select(
-            *market,
-            "units",
-            F.lit(gives).alias("gives"),
-            F.struct("supplier_id", product.alias("product_id")).alias("party"),
-            (F.round("risk_score", 9) * (-1 if gives else 1)).alias("turn"),
-        )
-
-    everyone = stack(
-        parties(offers, True, F.col("product_id")),
-        parties(bids.where("units > 0"), False, F.lit(None).cast("string")),
+    takers = bids.where("units > 0").selectExpr(
+        *market,
+        "units",
+        "false AS gives",
+        "struct(supplier_id, string(NULL) AS product_id) AS party",
+        "round(risk_score, 9) AS turn",
     )
-    return match_in_order(everyone, market, ["turn", "party"]).selectExpr(
+    return match_in_order(stack(givers, takers), market, ["turn", "party"]).selectExpr(
         "giver.product_id", "giver.supplier_id AS from_supplier_id", "taker.supplier_id AS to_supplier_id", "units"
     )
 

@@ -7,7 +7,7 @@ from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.kpis.distribution import lanes_of_year
 from stocklane.operators.kpis.overview import executive_overview
 from stocklane.operators.kpis.stock import banded_positions, capital_trapped
-from stocklane.operators.kpis.supplier_risk import suppliers_of_year
+from stocklane.operators.kpis.supplier_risk import of_year
 from stocklane.plans.dashboard import distribution, stock, suppliers
 from stocklane.plans.marts.access import open_marts
 from stocklane.policy import REVIEW_YEAR
@@ -24,7 +24,7 @@ def kpi_executive_overview(
     return executive_overview(
         capital_trapped(december, marts.bridge(["fact_sales"]), year),
         banded_positions(marts.inventory(), year),
-        suppliers_of_year(marts.order_years(), year),
+        of_year(marts.order_years(), year),
         lanes_of_year(marts.lanes(), year),
         year,
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.functions.months import Period
 from stocklane.operators.kpis import replenishment, supplier_risk
-from stocklane.operators.kpis.supplier_risk import RiskWeights, suppliers_of_year
+from stocklane.operators.kpis.supplier_risk import RiskWeights, of_year, suppliers_of_year
 from stocklane.operators.marts.bridge import monthly_measures
 from stocklane.plans.marts.access import DerivedMarts, open_marts
 from stocklane.policy import REVIEW_YEAR
@@ -17,7 +17,7 @@ def kpi_po_fill_rate(
 ) -> DataFrame:
     """All units received over all units ordered in the year."""
     order_years = open_marts(spark, input_dir, marts_dir, Period.year(year)).order_years()
-    return replenishment.fill_rate(suppliers_of_year(order_years, year), year)
+    return replenishment.fill_rate(of_year(order_years, year), year)
 
 
 def kpi_underfill_exposure(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:
@@ -39,7 +39,7 @@ def kpi_supplier_concentration(
 ) -> DataFrame:
     """Suppliers ranked by undelivered units, with running shares that show how few cause most of them."""
     order_years = open_marts(spark, input_dir, marts_dir, Period.year(year)).order_years()
-    return replenishment.underfill_concentration(suppliers_of_year(order_years, year))
+    return replenishment.underfill_concentration(of_year(order_years, year))
 
 
 def kpi_supplier_risk_score(
@@ -64,7 +64,7 @@ def kpi_high_risk_suppliers(
     weights: RiskWeights = RiskWeights(),
 ) -> DataFrame:
     """The riskiest suppliers of the year."""
-    scorecard = open_marts(spark, input_dir, marts_dir, Period.year(year)).scorecard(with_invoices=False)
+    scorecard = open_marts(spark, input_dir, marts_dir, Period.year(year)).delivery_scorecard()
     scored = supplier_risk.with_risk_score(suppliers_of_year(scorecard, year), weights)
     return supplier_risk.riskiest_suppliers(scored, count)
 
@@ -86,7 +86,7 @@ def kpi_fill_late_distribution(
 ) -> DataFrame:
     """Histograms of the suppliers' fill rates and late shares."""
     order_years = open_marts(spark, input_dir, marts_dir, Period.year(year)).order_years()
-    return supplier_risk.fill_late_histograms(suppliers_of_year(order_years, year), bins)
+    return supplier_risk.fill_late_histograms(of_year(order_years, year), bins)
 
 
 def _underfilled(warehouse: Warehouse, year: int) -> DataFrame:

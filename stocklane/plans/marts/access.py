@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklane.errors import MissingTableError
 from stocklane.functions.months import Period
 from stocklane.operators.conform import present_columns
+from stocklane.operators.joins import having
 from stocklane.operators.marts.bridge import BRIDGE_DATE_KEYS, BRIDGE_FACTS, bridge_mart, monthly_totals
 from stocklane.operators.marts.inventory import PRODUCT_CLASSES, inventory_mart
 from stocklane.operators.marts.lanes import conform_shipments, lane_mart, lane_totals
-from stocklane.operators.marts.scorecard import document_totals, scorecard_mart, supplier_years
+from stocklane.operators.marts.scorecard import (
+    SUPPLIER_ATTRIBUTES,
+    describe_suppliers,
+    document_totals,
+    invoice_years,
+    order_years,
+    scorecard_mart,
+)
 from stocklane.sources.catalog import BRIDGE_MART, INVENTORY_MART, LANE_MART, SCORECARD_MART
 from stocklane.sources.storage import Location, PathLike, RecordLog
 from stocklane.sources.tables import find_table, read_mart
@@ -54,19 +62,21 @@ class DerivedMarts:
         classes = present_columns(products, PRODUCT_CLASSES) if with_classes else ()
         return bridge_mart(self.monthly_totals(facts), products, stores, classes)
 
-    def scorecard(self, count_mode: str = "orders", *, with_invoices: bool = True) -> DataFrame:
-        """The scorecard. Without ``with_invoices`` it may lack the invoice side and its extra rows."""
-        invoices = self._invoices() if with_invoices else None
-        documents = document_totals(self.warehouse.calendar, self._orders(), invoices)
+    def scorecard(self, count_mode: str = "orders") -> DataFrame:
+        documents = document_totals(self._orders(), self._invoices(), self.warehouse.calendar)
         return scorecard_mart(documents, self.warehouse.table("dim_supplier"), count_mode)
 
+    def delivery_scorecard(self) -> DataFrame:
+        """At least the scorecard's rows with orders, and all its columns but those of invoices."""
+        return describe_suppliers(self.order_years(), self.warehouse.table("dim_supplier"))
+
     def order_years(self) -> DataFrame:
-        """At least the scorecard's keys and order measures."""
-        return supplier_years(document_totals(self.warehouse.calendar, orders=self._orders()))
+        """The scorecard's order measures, with one row per supplier and year that has orders."""
+        return order_years(self._orders(), self.warehouse.calendar)
 
     def invoice_years(self) -> DataFrame:
-        """At least the scorecard's keys and invoice measures."""
-        return supplier_years(document_totals(self.warehouse.calendar, invoices=self._invoices()))
+        """The scorecard's invoice measures, with one row per supplier and year that has invoices."""
+        return invoice_years(self._invoices(), self.warehouse.calendar)
 
     def lanes(self, *, invert_otif: bool = False) -> DataFrame:
         feed = self.warehouse.raw("fact_logistics_events", around=self._period)
@@ -108,11 +118,14 @@ class WrittenMarts:
     def bridge(self, facts: Sequence[str] = BRIDGE_FACTS, *, with_classes: bool = False) -> DataFrame:
         return self._read(BRIDGE_MART)
 
-    def scorecard(self, *, with_invoices: bool = True) -> DataFrame:
+    def scorecard(self) -> DataFrame:
         return self._read(SCORECARD_MART)
 
+    def delivery_scorecard(self) -> DataFrame:
+        return having(self.scorecard(), "po_lines_count")
+
     def order_years(self) -> DataFrame:
-        return self._read(SCORECARD_MART)
+        return self.delivery_scorecard().drop(*SUPPLIER_ATTRIBUTES).distinct()
 
     def lanes(self) -> DataFrame:
         return self._read(LANE_MART)

@@ -12,7 +12,7 @@ from stocklane.models.logistic import prediction_quality
 from stocklane.models.registry import current_model, publish_model
 from stocklane.models.segments import segment_suppliers
 from stocklane.models.stockouts import StockoutModel, stocked_months
-from stocklane.operators.kpis.supplier_risk import delivery_performance, suppliers_of_year
+from stocklane.operators.kpis.supplier_risk import delivery_performance, of_year
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock.positions import monthly_demand, monthly_stock
 from stocklane.plans.marts.access import open_marts
@@ -110,7 +110,7 @@ def supplier_segments(
 ) -> DataFrame:
     """Group the year's suppliers into risk profiles by fill rate, lateness and delay."""
     order_years = open_marts(spark, input_dir, marts_dir, Period.year(year)).order_years()
-    return segment_suppliers(delivery_performance(suppliers_of_year(order_years, year)), segments)
+    return segment_suppliers(delivery_performance(of_year(order_years, year)), segments)
 
 
 def _dated_lines(warehouse: Warehouse) -> DataFrame:

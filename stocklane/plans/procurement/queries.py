@@ -130,7 +130,7 @@ def _invoice_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def _risk_scores(warehouse: Warehouse, year: int) -> DataFrame:
-    scorecard = DerivedMarts(warehouse, Period.year(year)).scorecard(with_invoices=False)
+    scorecard = DerivedMarts(warehouse, Period.year(year)).delivery_scorecard()
     return with_risk_score(suppliers_of_year(scorecard, year))
 
 

@@ -13,7 +13,7 @@ from stocklane.plans.predictions import jobs
 from stocklane.sources.catalog import RAW_TABLES
 from stocklane.sources.outputs import OutputFolder
 from tests.compare import assert_rows, connect, run_sql
-from tests.tables import frame
+from tests.tables import frame, order, sale
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +123,14 @@ def test_every_row_gets_a_valid_prediction(spark, datasets, dataset, job, valid)
     assert predictions.isEmpty() == (dataset == "empty")
 
 
+def test_absurd_figures_stop_neither_forecast_nor_segments(spark, make_tables):
+    sales = [sale(date_id="20241001"), sale(date_id="20250901"), *[sale(units_sold="1e308")] * 2]
+    orders = [order(), *[order(supplier_id="V2", received_qty="1e308")] * 2]
+    tables = make_tables(fact_sales=sales, fact_purchase_orders=orders)
+    assert np.isfinite([row.forecast_units for row in jobs.demand_forecast(spark, tables).collect()]).sum() == 3
+    assert jobs.supplier_segments(spark, tables).select("segment").distinct().count() == 2
+
+
 @pytest.mark.parametrize(
     "rows",
     [

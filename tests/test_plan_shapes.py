@@ -49,6 +49,10 @@ def test_measures_of_one_year_push_its_date_keys_into_the_scan(plan_of, name):
     assert re.search(r"PushedFilters: .*In\(date_id\w*, \[20250101,", plan_of(name))
 
 
+def test_fill_rate_does_not_shuffle_orders_to_count_them(plan_of):
+    assert "po_id" not in plan_of("kpi_po_fill_rate")
+
+
 def test_reconciliation_reads_each_side_once(plan_of):
     assert plan_of("qa_reconcile_bridge").count("fact_sales.parquet") == 2
 
