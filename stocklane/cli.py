@@ -5,9 +5,10 @@ Exit status: 0 for success, 1 for a failed audit, 2 for input or arguments that
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from stocklane.sources.storage import PathLike
 
 logger = logging.getLogger(__name__)
 
-# How an option is parsed, by the type of its parameter. Parameters of other types keep their defaults.
+# How an option is parsed, by the type of its parameter. A dataclass gives one option per field.
 _OPTION_TYPES = {
     PathLike: {},
     PathLike | None: {},
@@ -52,13 +53,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stocklane").setLevel(logging.INFO)
 
-    plan = options.pop("plan")
-    save_to, save_as = options.pop("save_to", None), options.pop("save_as", None)
+    plan = options["plan"]
     spark = spark or build_session()
     try:
-        result = plan(spark, **options)
-        if save_to:
-            result = OutputFolder(spark, save_to, save_as).write(plan.__name__, result)
+        result = plan(spark, **_arguments_for(plan, options))
+        if options.get("save_to"):
+            result = OutputFolder(spark, options["save_to"], options["save_as"]).write(plan.__name__, result)
     except InputError as error:
         logger.error("%s", error)
         return 2
@@ -84,11 +84,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, plan: Callable[..., DataFrame]) -> None:
-    parameters = inspect.signature(plan).parameters
+    parameters = {}
+    for name, parameter in _parameters_of(plan).items():
+        is_group = dataclasses.is_dataclass(parameter.annotation)
+        parameters |= _parameters_of(parameter.annotation) if is_group else {name: parameter}
+
+    # Only the full refresh writes to its marts folder; the other commands may read from one.
     destinations = _DESTINATIONS | ({"marts_dir"} if "diagnostics_dir" in parameters else set())
     for name, parameter in parameters.items():
-        if parameter.annotation not in _OPTION_TYPES:
-            continue
         settings = dict(_OPTION_TYPES[parameter.annotation])
         if name in _CHOICES:
             settings["choices"] = _CHOICES[name]
@@ -101,3 +104,15 @@ def _add_options(command: argparse.ArgumentParser, plan: Callable[..., DataFrame
     if not parameters.keys() & {"output_dir", "output_format"}:
         command.add_argument("--output-dir", dest="save_to", metavar="OUTPUT_DIR", help="save the result here")
         command.add_argument("--output-format", dest="save_as", choices=FORMATS, default=FORMATS[0])
+
+
+def _arguments_for(function: Callable, options: Mapping[str, object]) -> dict[str, object]:
+    arguments = {}
+    for name, parameter in _parameters_of(function).items():
+        kind = parameter.annotation
+        arguments[name] = kind(**_arguments_for(kind, options)) if dataclasses.is_dataclass(kind) else options[name]
+    return arguments
+
+
+def _parameters_of(function: Callable) -> dict[str, inspect.Parameter]:
+    return {name: value for name, value in inspect.signature(function).parameters.items() if name != "spark"}

@@ -37,7 +37,9 @@ def segment_suppliers(performance: DataFrame, segments: int = 4) -> DataFrame:
     ]
     points = known.withColumn("features", array_to_vector(F.array(*standardised)))
     laid_out = points.repartition(math.ceil(count / _SUPPLIERS_PER_TASK), "supplier_id")
-    model = KMeans(k=segments, seed=_SEED, maxIter=100).fit(laid_out.sortWithinPartitions("supplier_id"))
+    # The default block solver fails when there are fewer distinct suppliers than segments.
+    k_means = KMeans(k=segments, seed=_SEED, maxIter=100, solver="row")
+    model = k_means.fit(laid_out.sortWithinPartitions("supplier_id"))
 
     risks = [centre @ list(FEATURES.values()) for centre in model.clusterCenters()]
     by_risk = F.lit(sorted(range(len(risks)), key=risks.__getitem__))

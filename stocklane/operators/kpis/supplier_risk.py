@@ -14,9 +14,9 @@ from stocklane.operators.joins import having, one_row_per_key
 class RiskWeights:
     """The points that the worst possible value of each input adds to a risk score."""
 
-    underfill: float = 40
-    lateness: float = 40
-    unreliability: float = 20
+    underfill_weight: float = 40
+    lateness_weight: float = 40
+    rating_weight: float = 20
 
 
 def of_year(supplier_years: DataFrame, year: int) -> DataFrame:
@@ -44,9 +44,9 @@ def delivery_performance(suppliers: DataFrame) -> DataFrame:
 def with_risk_score(suppliers: DataFrame, weights: RiskWeights = RiskWeights()) -> DataFrame:
     """Add ``risk_score``, from inputs held within 0 and 1. It is null if any input is unknown."""
     score = (
-        weights.underfill * (1 - clip("fill_rate", 0, 1))
-        + weights.lateness * clip("late_share", 0, 1)
-        + weights.unreliability * (1 - clip("reliability_score", 0, 1))
+        weights.underfill_weight * (1 - clip("fill_rate", 0, 1))
+        + weights.lateness_weight * clip("late_share", 0, 1)
+        + weights.rating_weight * (1 - clip("reliability_score", 0, 1))
     )
     return delivery_performance(suppliers).withColumn("risk_score", score)
 

@@ -1,7 +1,8 @@
-"""The inventory health page."""
+"""The inventory health page. By default stock is low under 30 days of coverage and too high over 180."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklane.functions.bands import CoverageLimits
 from stocklane.functions.months import Period
 from stocklane.operators.kpis import stock
 from stocklane.plans.marts.access import open_marts
@@ -10,9 +11,7 @@ from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.storage import PathLike
 
 
-def kpi_eom_inventory_trend(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None
-) -> DataFrame:
+def kpi_eom_inventory_trend(spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None) -> DataFrame:
     """Total month-end stock and its change from month to month, over all years."""
     return stock.stock_trend(open_marts(spark, input_dir, marts_dir).inventory())
 
@@ -25,46 +24,66 @@ def kpi_active_positions(
 
 
 def kpi_coverage_bands(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
+    spark: SparkSession,
+    input_dir: PathLike,
+    marts_dir: PathLike | None = None,
+    year: int = REVIEW_YEAR,
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
     """How active positions and their stock concentrate in the coverage bands."""
-    return stock.band_concentration(_positions(spark, input_dir, marts_dir, year))
+    return stock.band_concentration(_positions(spark, input_dir, marts_dir, year, limits))
 
 
 def kpi_zero_stock_exposure(
     spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
 ) -> DataFrame:
     """The monthly share of active positions that end the month without stock."""
-    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year), "zero")
+    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year, CoverageLimits()), "zero")
 
 
 def kpi_low_coverage(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
+    spark: SparkSession,
+    input_dir: PathLike,
+    marts_dir: PathLike | None = None,
+    year: int = REVIEW_YEAR,
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
-    """The monthly share of active positions with some stock, but for under 30 days."""
-    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year), "low")
+    """The monthly share of active positions with some stock, but too little for their sales."""
+    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year, limits), "low")
 
 
 def kpi_overstock_share(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
+    spark: SparkSession,
+    input_dir: PathLike,
+    marts_dir: PathLike | None = None,
+    year: int = REVIEW_YEAR,
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
-    """The monthly share of active positions with over 180 days of stock, or with stock and no demand."""
-    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year), "overstock")
+    """The monthly share of active positions with too much stock for their sales, or with stock and no sales."""
+    return stock.monthly_risk(_positions(spark, input_dir, marts_dir, year, limits), "overstock")
 
 
 def kpi_category_risk(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
+    spark: SparkSession,
+    input_dir: PathLike,
+    marts_dir: PathLike | None = None,
+    year: int = REVIEW_YEAR,
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
     """Each category's shares of zero-stock, low-coverage and overstocked positions."""
-    return stock.category_risk(_positions(spark, input_dir, marts_dir, year))
+    return stock.category_risk(_positions(spark, input_dir, marts_dir, year, limits))
 
 
 def kpi_capital_trapped(
-    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None, year: int = REVIEW_YEAR
+    spark: SparkSession,
+    input_dir: PathLike,
+    marts_dir: PathLike | None = None,
+    year: int = REVIEW_YEAR,
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
-    """The value of year-end stock with over 180 days of coverage or no demand, by category."""
+    """The value of year-end stock that is overstocked or has no demand, by category."""
     marts = open_marts(spark, input_dir, marts_dir, Period.year(year))
-    december = stock.banded_positions(marts.narrowed(Period.year_end(year)).inventory(), year)
+    december = stock.banded_positions(marts.narrowed(Period.year_end(year)).inventory(), year, limits)
     return stock.capital_trapped(december, marts.bridge(["fact_sales"]), year)
 
 
@@ -75,12 +94,15 @@ def kpi_slicer_cube(
     year: int = REVIEW_YEAR,
     output_dir: PathLike | None = None,
     output_format: str = "parquet",
+    limits: CoverageLimits = CoverageLimits(),
 ) -> DataFrame:
     """Write the stock risk shares for every filter on month, category, region and store type."""
-    cube = stock.slicer_cube(_positions(spark, input_dir, marts_dir, year))
+    cube = stock.slicer_cube(_positions(spark, input_dir, marts_dir, year, limits))
     return OutputFolder(spark, output_dir, output_format).write("kpi_slicer_cube", cube)
 
 
-def _positions(spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None, year: int) -> DataFrame:
+def _positions(
+    spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None, year: int, limits: CoverageLimits
+) -> DataFrame:
     inventory = open_marts(spark, input_dir, marts_dir, Period.year(year)).inventory()
-    return stock.banded_positions(inventory, year)
+    return stock.banded_positions(inventory, year, limits)

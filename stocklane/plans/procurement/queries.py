@@ -11,7 +11,7 @@ from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.procurement.sourcing import SourcingPolicy
 from stocklane.operators.stock.positions import monthly_stock
 from stocklane.plans.marts.access import DerivedMarts
-from stocklane.policy import FIRST_TRADING_MONTH, LAST_TRADING_MONTH, REVIEW_YEAR
+from stocklane.policy import FILL_RATE_TARGET, FIRST_TRADING_MONTH, LAST_TRADING_MONTH, REVIEW_YEAR
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
 
@@ -54,10 +54,10 @@ def supplier_otif(spark: SparkSession, input_dir: PathLike) -> DataFrame:
 
 
 def chronic_underfill_suppliers(
-    spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR
+    spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR, target: float = FILL_RATE_TARGET
 ) -> DataFrame:
-    """Runs of two or more years in which a supplier's fill rate stayed below 0.95, for escalation."""
-    return performance.chronic_underfill(DerivedMarts(Warehouse(spark, input_dir)).order_years(), year)
+    """Runs of two or more years in which a supplier's fill rate stayed below the target, for escalation."""
+    return performance.chronic_underfill(DerivedMarts(Warehouse(spark, input_dir)).order_years(), year, target)
 
 
 def supplier_rolling_12m(

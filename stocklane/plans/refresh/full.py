@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklane import __version__
 from stocklane.operators.audit.findings import has_passed
 from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.joins import stack
@@ -51,7 +52,7 @@ def warehouse_refresh(
     every_table = dict.fromkeys(RAW_TABLES, ()) | {"fact_logistics_events": ROUTING_COLUMNS}
     warehouse.require(every_table, *MART_INPUTS.values())
 
-    run_id = _run_id(warehouse, output_format, fail_on_warn, count_mode)
+    run_id = _run_id(warehouse, __version__, output_format, fail_on_warn, count_mode)
     marts_root = folder_or_scratch(spark, marts_dir, "marts")
     reports_root = folder_or_scratch(spark, diagnostics_dir, "diagnostics")
     built = OutputFolder(spark, marts_root / RUNS / run_id, output_format, resume=True)

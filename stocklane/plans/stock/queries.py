@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklane.functions.bands import CoverageLimits
 from stocklane.functions.months import Period
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock import capital, classes, positions, reorder
@@ -20,10 +21,12 @@ def stock_age_profile(spark: SparkSession, input_dir: PathLike, year: int = REVI
     return capital.age_profile(_monthly_stock(Warehouse(spark, input_dir)), year)
 
 
-def stock_rebalancing(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:
-    """Year-end transfers from stores with over 180 days of a product to stores with under 30."""
+def stock_rebalancing(
+    spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR, limits: CoverageLimits = CoverageLimits()
+) -> DataFrame:
+    """Year-end transfers from stores with too many days of a product to stores with too few."""
     stock = _monthly_stock(Warehouse(spark, input_dir), Period.year_end(year))
-    return capital.rebalancing_transfers(stock, year)
+    return capital.rebalancing_transfers(stock, year, limits)
 
 
 def inventory_turnover(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:

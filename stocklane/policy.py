@@ -1,4 +1,4 @@
-"""Business defaults that several jobs share. Jobs take them as parameters."""
+"""Business limits and defaults that several jobs share."""
 
 REVIEW_YEAR = 2025
 """The year that headline measures are anchored to."""
@@ -18,7 +18,7 @@ FILL_RATE_TARGET = 0.95
 """A supplier that delivers less than this share of the ordered units underfills."""
 
 LATE_SHARE_LIMIT = 0.10
-"""More than this share of late deliveries, payments or shipments needs attention."""
+"""More than this share of late shipments needs attention."""
 
 TOLERANCE = 1e-6
 """Two figures that are no further apart than this agree."""

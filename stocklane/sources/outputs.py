@@ -5,7 +5,7 @@ import re
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,17 +53,15 @@ class OutputFolder:
             return self.read(name)
 
         target = self._replaceable(name)
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
         if self._format == "parquet":
-            counted.write.parquet(str(target), mode="overwrite")
+            rows.write.parquet(str(target), mode="overwrite")
         else:
-            write_delimited(counted, target, mode="overwrite")
-        count = observation.get.get("rows", 0)
-        receipt = {"format": self._format, "rows": count, "schema": rows.schema.jsonValue()}
-        (target / _RECEIPT).create_json(receipt)
-        logger.info("saved %s: %d rows, %d columns", target, count, len(rows.columns))
-        return self.read(name)
+            write_delimited(rows, target, mode="overwrite")
+        (target / _RECEIPT).create_json({"format": self._format, "schema": rows.schema.jsonValue()})
+        written = self.read(name)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("saved %s: %d rows, %d columns", target, written.count(), len(written.columns))
+        return written
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several outputs at once and return them as read back."""

@@ -42,6 +42,8 @@ def read_table(spark: SparkSession, path: PathLike) -> DataFrame:
 
 def read_mart(spark: SparkSession, path: PathLike, mart: str) -> DataFrame:
     """Read a written mart with lower-case column names and typed figures, whatever its format."""
+    if (Location(spark, path) / "_temporary").exists():
+        raise MissingTableError(f"{path} is still being written, or its job was stopped")
     rows = read_table(spark, path)
     rows = rename_by_alias(rows, {name.lower(): (name,) for name in rows.columns})
     as_text = {name for name, dtype in rows.dtypes if dtype == "string"}

@@ -42,6 +42,12 @@ def test_query_result_is_saved_on_request(spark, make_tables, tmp_path):
     assert_rows(OutputFolder(spark, tmp_path).read("kpi_po_fill_rate"), [(2025, 10, 10, 1)])
 
 
+def test_limits_become_options_of_their_own(spark, make_tables, tmp_path):
+    options = f"--input-dir {make_tables(**clean_facts())} --low-days 150 --output-dir {tmp_path}"
+    assert main(["kpi_low_coverage", *options.split()], spark) == 0
+    assert_rows(OutputFolder(spark, tmp_path).read("kpi_low_coverage"), [("202503", 1, 1, 1)])
+
+
 def test_missing_input_exits_with_two(spark, tmp_path, caplog):
     assert main(["mart_bridge", "--input-dir", str(tmp_path), "--output-dir", str(tmp_path)], spark) == 2
     assert "missing table dim_date" in caplog.text

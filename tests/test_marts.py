@@ -157,6 +157,13 @@ def test_supplier_reports_skip_what_the_scorecard_lacks(spark, tmp_path):
     assert_rows(reports.read("supplier_overall_summary").select("metric", "count"), [("PO_FillRate_Year", 2)])
 
 
+def test_half_written_mart_is_not_diagnosed(spark, make_tables, tmp_path):
+    mart_bridge(spark, make_tables(), tmp_path, "bridge")
+    (tmp_path / "bridge" / "_temporary").mkdir()
+    with pytest.raises(MissingTableError, match="stopped"):
+        diagnose_bridge(spark, tmp_path / "bridge")
+
+
 def test_supplier_groups_come_largest_first(spark):
     scorecard = frame(spark, "supplier_id string, region string", [("a", "East"), ("b", None), ("c", None)] * 2)
     assert suppliers.by_label(scorecard, "region").collect() == [(None, 2), ("East", 1)]

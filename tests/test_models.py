@@ -162,7 +162,8 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout_of_the_input(spark,
     assert_rows(segment_suppliers(segments.drop("segment").repartition(7)), segments.collect())
 
 
-def test_equal_suppliers_share_a_segment_even_if_segments_stay_empty(spark):
-    rows = [(f"V{number}", 0.1, float(number % 2), 0.3) for number in range(9)]
+@pytest.mark.parametrize("count", [1, 2, 9])
+def test_equal_suppliers_share_a_segment_even_if_segments_stay_empty(spark, count):
+    rows = [(f"V{number}", 0.1, float(number % 2), 0.3) for number in range(count)]
     suppliers = frame(spark, "supplier_id string, fill_rate double, late_share double, delay_days double", rows)
     assert_rows(segment_suppliers(suppliers), [(*row, int(row[2])) for row in rows])

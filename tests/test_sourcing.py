@@ -1,6 +1,7 @@
 """Moving order volume between suppliers."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -58,6 +59,48 @@ def test_reallocation_keeps_products_supplied_and_lowers_the_risk(spark, dataset
     assert sum(row.units_shifted * row.risk_score for row in plan if row.units_shifted) < 0
 
 
+def test_moves_equal_those_of_a_plain_loop(spark, datasets):
+    policy = SourcingPolicy(22, 22, 0.8, 0.5)
+    sources = run_sql(
+        datasets["rough"],
+        """SELECT product_id, supplier_id, coalesce(sum(order_qty) FILTER (order_year = 2025), 0),
+                  round(risk_score, 9), category || '/' || subcategory
+           FROM {{dated_order_lines}}
+           LEFT JOIN {{kpi_supplier_risk_score}} USING (supplier_id) LEFT JOIN {{product_labels}} USING (product_id)
+           WHERE order_qty > 0 AND product_id || supplier_id IS NOT NULL
+           GROUP BY ALL""",
+    )
+    sizes, risk, shelf, offers = Counter(), {}, {}, {}
+    for product, supplier, units, score, subcategory in sources:
+        sizes[supplier] += units
+        risk[supplier], shelf[product] = math.nan if score is None else score, subcategory
+        if risk[supplier] >= policy.risky_from:
+            offers[supplier, product] = int(units * policy.max_shift)
+    room = {name: min(size * policy.max_growth, max(sizes.values()) - size) for name, size in sizes.items()}
+
+    moves = Counter()
+    for basis, market_of in (("same_product", lambda product: product), ("same_subcategory", shelf.get)):
+        queues, markets = defaultdict(list), defaultdict(set)
+        for offer in sorted(offers, key=lambda offer: (-risk[offer[0]], offer)):
+            queues[market_of(offer[1])] += [offer] * offers[offer]
+        on_offer = Counter({market: len(queue) for market, queue in queues.items() if market is not None})
+        for product, supplier, *_ in sources:
+            if risk[supplier] < policy.sound_below and on_offer[market_of(product)]:
+                markets[supplier].add(market_of(product))
+        for taker in sorted(markets, key=lambda name: (risk[name], name)):
+            in_reach, free = sum(on_offer[market] for market in markets[taker]), room[taker]
+            for market in markets[taker]:
+                for _ in range(min(int(free * on_offer[market] / in_reach), len(queues[market]))):
+                    giver, product = queues[market].pop(0)
+                    offers[giver, product] -= 1
+                    room[taker] -= 1
+                    moves[product, giver, taker, basis] += 1
+
+    assert {basis for *_, basis in moves} == {"same_product", "same_subcategory"}
+    expected = [(*parties, units, basis) for (*parties, basis), units in moves.items()]
+    assert_rows(sourcing_moves(spark, datasets["rough"], policy=policy), expected)
+
+
 def test_nothing_moves_without_orders(spark, datasets):
     assert sourcing_moves(spark, datasets["empty"]).isEmpty()
 
