@@ -17,6 +17,9 @@ UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 BEFORE_HERE = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+ROWS_PER_TASK = 1_000_000
+"""The largest group that is sorted in one task, where its size has been counted."""
+
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -38,7 +41,7 @@ def running_totals(
     """Add ``<name>``, each value's total up to and including the row, and ``<name>_overall``, its group's.
 
     ``order`` must leave no ties. ``combine`` may be any aggregate that can be applied to its own results,
-    such as ``F.max``. ``small_groups`` promises that every group fits one task, which saves a checkpoint.
+    such as ``F.max``. ``small_groups`` is for callers who have counted that every group fits one task.
     """
     rows = rows.withColumns(dict(values))
     if small_groups:
@@ -102,7 +105,7 @@ def describe_values(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def match_in_order(
-    parties: DataFrame, group: Sequence[str], order: Sequence[Column | str], *, small_groups: bool = False
+    parties: DataFrame, group: Sequence[str], order: Sequence[Column | str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Within each group, let the first giver with units left serve the first taker with need left.
 
@@ -112,6 +115,9 @@ def match_in_order(
     Laid end to end, the givers cover a line, and so do the takers; a transfer is where two of their
     stretches overlap. One begins only where a stretch begins, so no pairs have to be tried.
     """
+    parties = materialize(parties)
+    small_groups = parties.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty()
+
     gives, units = F.col("gives"), F.col("units")
     lengths = {"given": F.when(gives, units), "taken": F.when(~gives, units)}
     end = F.when(gives, F.col("given")).otherwise(F.col("taken"))

@@ -65,9 +65,9 @@ def rebalancing_transfers(stock: DataFrame, year: int, limits: CoverageLimits =
         having(stock, "stock_end", "units_sold")
         .where(Period.year_end(year).has_index("month") & (units >= 1))
         .withColumns({"party": F.col("store_id"), "gives": surplus > 0, "units": whole_units(units)})
+        .select("product_id", "party", "gives", "units")
     )
-    # A product has one row per store here, which is always few enough for one task.
-    transfers = match_in_order(stores, ["product_id"], [F.desc("units"), "party"], small_groups=True)
+    transfers = match_in_order(stores, ["product_id"], [F.desc("units"), "party"])
     return transfers.withColumnsRenamed({"giver": "from_store_id", "taker": "to_store_id"})
 
 

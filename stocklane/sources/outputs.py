@@ -22,6 +22,7 @@ FORMATS = ("parquet", "csv")
 
 _PLAIN_NAME = re.compile(r"[^\W_][\w.-]*")
 _RECEIPT = "_finished.json"
+_CLAIMS = "_outputs"
 
 
 class OutputFolder:
@@ -52,7 +53,7 @@ class OutputFolder:
             logger.info("kept %s from an earlier attempt", self.location / name)
             return self.read(name)
 
-        target = self._replaceable(name)
+        target = self._claim(name)
         if self._format == "parquet":
             rows.write.parquet(str(target), mode="overwrite")
         else:
@@ -84,11 +85,17 @@ class OutputFolder:
         """Whether an output has its receipt, which is written last. Part files alone prove nothing."""
         return (self.location / name / _RECEIPT).exists()
 
-    def _replaceable(self, name: str) -> Location:
-        """Where an output goes, provided that nothing but the part files of an earlier one is there."""
+    def _claim(self, name: str) -> Location:
+        """Where an output goes, provided that the place is free or holds only an earlier attempt at it.
+
+        The claim is recorded before the first write, so that it also vouches for one that was stopped.
+        """
         if not _PLAIN_NAME.fullmatch(name):
             raise UnsafeOutputError(f"{name!r} is not a plain output name")
-        target = self.location / name
-        if foreign := [entry for entry in target.names() if not entry.startswith("part-")]:
-            raise UnsafeOutputError(f"{target} is not an earlier output: it holds {foreign[0]}")
+        target, claim = self.location / name, self.location / _CLAIMS / f"{name}.json"
+        is_claimed, entries = claim.exists(), target.names()
+        if entries and not (is_claimed and all(entry.startswith("part-") for entry in entries)):
+            raise UnsafeOutputError(f"{target} holds files that are not an earlier output")
+        if not is_claimed:
+            claim.create_json({"output": name})
         return target

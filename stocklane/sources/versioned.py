@@ -38,6 +38,8 @@ class Compaction:
 
 @dataclass(frozen=True)
 class _Record:
+    """One version: its folders, oldest first; those that its load brought; and the loads taken so far."""
+
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     brought: list[str] = field(default_factory=list)
@@ -77,6 +79,7 @@ class VersionedTable:
         return self._record.last_number
 
     def has(self, load: LoadId) -> bool:
+        """Whether the table has taken a load."""
         if isinstance(load, str):
             return load in self._record.names
         return self.last_number is not None and load <= self.last_number
@@ -114,9 +117,13 @@ class VersionedTable:
         self._commit(load, rows.schema, folders, brought)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped loads, which a retention job may clear between loads."""
+        """Folders of earlier versions and stopped loads, which a retention job may clear between loads.
+
+        What the last load brought is never among them: a table that follows this one may still need it.
+        """
+        in_use = {*self._record.folders, *self._record.brought}
         written = {f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names()}
-        return [str(self._data / folder) for folder in sorted(written.difference(self._record.folders))]
+        return [str(self._data / folder) for folder in sorted(written - in_use)]
 
     def _brought_after(self, version: int) -> list[str]:
         records = (self._log.get(number) for number in range(version + 1, self.version + 1))

@@ -58,7 +58,7 @@ def test_stopped_load_is_invisible_and_leaves_only_unused_folders(spark, open_to
 
 
 @pytest.mark.parametrize(
-    ("compaction", "unused"), [(Compaction(), 0), (Compaction(min_bytes=0), 4), (Compaction(max_folders=1), 2)]
+    ("compaction", "unused"), [(Compaction(), 0), (Compaction(min_bytes=0), 3), (Compaction(max_folders=1), 1)]
 )
 def test_compaction_changes_no_row_and_leaves_other_partitions_alone(spark, open_totals, compaction, unused):
     table = open_totals(compaction)
@@ -67,6 +67,7 @@ def test_compaction_changes_no_row_and_leaves_other_partitions_alone(spark, open
     assert_rows(table.read(), [(1, 3), (2, 1), (3, 4), (11, 1)])
     assert_rows(table.read_changed(["k"], after_version=1), [(1, 3), (3, 4)])
     assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["part=0"] * unused
+    assert not any(folder in file for folder in table.unused_folders() for file in table.read_last_load().inputFiles())
 
 
 def test_bridge_load_writes_only_the_months_it_touches_and_survives_a_stop(spark, make_tables, tmp_path):

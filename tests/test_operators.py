@@ -110,8 +110,8 @@ def test_values_are_described_exactly(spark, many_slices):
     )
 
 
-@pytest.mark.parametrize("small_groups", [False, True])
-def test_matching_equals_handing_over_unit_by_unit(spark, many_slices, small_groups):
+@pytest.mark.parametrize("rows_per_task", [10, 1000])
+def test_matching_equals_handing_over_unit_by_unit(spark, many_slices, rows_per_task):
     rng = random.Random(4)
     parties = [(rng.choice("aaabcdefgh"), n, rng.random() < 0.5, float(rng.randint(1, 4))) for n in range(120)]
     parties += [("givers only", 0, True, 3.0), ("takers only", 0, False, 3.0)]
@@ -125,4 +125,4 @@ def test_matching_equals_handing_over_unit_by_unit(spark, many_slices, small_gro
         for pair, handed in itertools.groupby(zip(units(group, True), units(group, False)))
     ]
     table = frame(spark, "g string, party int, gives boolean, units double", parties)
-    assert_rows(match_in_order(table, ["g"], ["party"], small_groups=small_groups), expected)
+    assert_rows(match_in_order(table, ["g"], ["party"], rows_per_task), expected)

@@ -116,7 +116,8 @@ def test_output_reads_back_and_replaces_its_earlier_copy(spark, tmp_path, output
 
 def test_output_never_replaces_anything_else(spark, tmp_path):
     precious = export(tmp_path / "report" / "by-hand.csv", ["a"], [])
-    for name in ("report", "", ".", "..", "a/b", "report/by-hand.csv"):
+    spark.range(1).write.parquet(str(tmp_path / "fact_sales"))
+    for name in ("report", "fact_sales", "", ".", "..", "a/b", "report/by-hand.csv"):
         with pytest.raises(UnsafeOutputError):
             OutputFolder(spark, tmp_path).write(name, spark.range(1))
     with pytest.raises(UnsafeOutputError):
