@@ -1,6 +1,7 @@
 """Partitioning schemes for stored tables, and tables that follow another one."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def by_year_of_month() -> Column:
     return F.floor(by_month() / 100)
 
 
+def latest_revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's rows, those with the highest ``revision``."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("revision")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 class KeyedView:
     """A stored result of a source table in which only the keys whose source rows changed are revised."""
 
@@ -30,7 +37,7 @@ class KeyedView:
     ):
         self._source = source
         self._keys = keys
-        self.table = VersionedTable(folder, self._latest_revision, partition)
+        self.table = VersionedTable(folder, partial(latest_revisions, keys=keys), partition)
 
     def refresh(self, derive: Derive) -> None:
         """Catch up with the source. ``derive`` may return several rows per key, but never drop one it had."""
@@ -41,7 +48,3 @@ class KeyedView:
 
     def read(self) -> DataFrame:
         return self.table.read().drop("revision")
-
-    def _latest_revision(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("revision")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -7,23 +7,12 @@ from stocklane.operators.joins import stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE, has_line_key
 
 
-def line_evidence(invoices: DataFrame, orders: DataFrame) -> DataFrame:
-    """What each keyed invoice or order row says about its order line. It works on streams as well."""
-    return stack(
-        invoices.selectExpr(*ORDER_LINE, "true AS is_invoice", "invoice_id"),
-        orders.selectExpr(*ORDER_LINE, "false AS is_invoice", "order_qty", "received_qty"),
-    ).where(has_line_key())
+def match_invoices(billed: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per billed line, whose ``status`` says whether it was ordered and received in full.
 
-
-def merge_evidence(evidence: DataFrame) -> DataFrame:
-    """One row per line and invoice, and one for all of the line's order rows. Resent rows change nothing."""
-    return evidence.groupBy(*ORDER_LINE, "is_invoice", "invoice_id").agg(
-        F.max("order_qty").alias("order_qty"), F.max("received_qty").alias("received_qty")
-    )
-
-
-def match_status(evidence: DataFrame) -> DataFrame:
-    """One row per billed line, whose ``status`` says whether it was ordered and received in full."""
+    ``billed`` has one row per order line and ``invoice_id``. Both arguments may be tables or streams.
+    """
+    ordered = orders.where(has_line_key()).select(*ORDER_LINE, "order_qty", "received_qty")
     status = F.expr(
         """CASE WHEN bool_and(is_invoice) THEN 'no_order'
                 WHEN coalesce(max(received_qty), 0) <= 0 THEN 'not_received'
@@ -31,9 +20,10 @@ def match_status(evidence: DataFrame) -> DataFrame:
                 ELSE 'matched' END"""
     )
     return (
-        evidence.groupBy(*ORDER_LINE)
+        stack(billed.withColumn("is_invoice", F.lit(True)), ordered.withColumn("is_invoice", F.lit(False)))
+        .groupBy(*ORDER_LINE)
         .agg(
-            F.count_distinct("invoice_id").alias("invoices"),
+            F.count("invoice_id").alias("invoices"),
             F.max("order_qty").alias("order_qty"),
             F.max("received_qty").alias("received_qty"),
             status.alias("status"),

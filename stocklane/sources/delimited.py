@@ -58,7 +58,8 @@ def read_delimited(
         raise InputError(f"{feed} has no header")
 
     delimiter = delimiter or detect_delimiter(header.value)
-    names = next(csv.reader([header.value.removeprefix(BYTE_ORDER_MARK)], delimiter=delimiter))
+    titles = next(csv.reader([header.value.removeprefix(BYTE_ORDER_MARK)], delimiter=delimiter))
+    names = _unique_names(titles)
     splittable = any(file.size > split_above_bytes for file in feed.files()) and _one_record_per_line(feed)
     rows = spark.read.options(**_DIALECT).csv(
         str(feed),
@@ -67,7 +68,8 @@ def read_delimited(
         multiLine=not splittable,
         recursiveFileLookup=True,
         # A file whose header differs from the sampled one stops the job instead of shifting columns.
-        enforceSchema=False,
+        # Spark can only check that while the columns keep the header's names.
+        enforceSchema=names != titles,
     )
     if missing:
         rows = rows.withColumns({name: text(name, missing) for name in names})
@@ -79,6 +81,15 @@ def write_delimited(rows: DataFrame, path: PathLike, *, delimiter: str = ",", mo
     rows.write.options(**_DIALECT).csv(str(path), mode=mode, sep=delimiter)
 
 
+def _unique_names(titles: Sequence[str]) -> list[str]:
+    """Name a blank or repeated title, such as that of an exported row index, after its position."""
+    folded = [title.lower() for title in titles]
+    return [
+        title if title and folded.index(title.lower()) == position else f"_c{position}"
+        for position, title in enumerate(titles)
+    ]
+
+
 def _one_record_per_line(feed: Location) -> bool:
     """Whether a feed can be cut between any two lines, found by a parallel scan of its lines.
 

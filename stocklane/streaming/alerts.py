@@ -2,36 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stocklane.functions.measures import holds, ratio
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having
 from stocklane.policy import LATE_SHARE_LIMIT
-from stocklane.session import temporary_settings
-from stocklane.sources.storage import Location, PathLike
+from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
 from stocklane.sources.warehouse import Warehouse, typed
-from stocklane.streaming.base import TableStream
+from stocklane.streaming.base import StatefulStream, first_sightings
 
 _DESTINATION_MONTH = ["to_store_id", "yearmonth"]
 
-# The ids of all events seen are streaming state. RocksDB keeps them on disk instead of on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-class LateShipmentAlerts(TableStream):
+class LateShipmentAlerts(StatefulStream):
     """Raise and clear an alert as a destination's monthly share of late shipments crosses a limit.
 
     A resent event counts once, and as late if any of its rows says so. ``log`` gets one row for each
     raising and clearing, with the figures that caused it.
-
-    ``state_partitions`` is fixed for good by the first start; it defaults to the number of cores.
     """
 
     facts = ("fact_logistics_events",)
@@ -44,38 +32,24 @@ class LateShipmentAlerts(TableStream):
         min_shipments: int = 5,
         state_partitions: int | None = None,
     ):
-        super().__init__(folder)
+        super().__init__(folder, state_partitions)
         self._dates = dimensions.dates
         self._late_share_limit = late_share_limit
         self._min_shipments = min_shipments
-        self._state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
         self.counts = VersionedTable(folder / "counts", _merge_counts)
         self.log = VersionedTable(folder / "log")
 
-    def start(
-        self, landing_dir: PathLike, files_per_batch: int | None = None, interval: str | None = None
-    ) -> StreamingQuery:
-        # A stream copies the session's settings when it starts.
-        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
-        with temporary_settings(self.folder.spark, _STATE_ON_DISK | partitions):
-            return super().start(landing_dir, files_per_batch, interval)
-
     def prepare(self, events: DataFrame) -> DataFrame:
         """One row when an event is first seen, and one when it is first seen to be late."""
         events = typed(events, "fact_logistics_events")
         dated = attach_dates(events, self._dates, "date_id_event", yearmonth="yearmonth", month="month")
-        return (
-            having(dated, "event_id", "to_store_id", "month", "is_late")
-            .selectExpr(*_DESTINATION_MONTH, "event_id", "explode(sequence(0, is_late)) AS late_shipments")
-            .dropDuplicates()
-            .withColumn("shipments", 1 - F.col("late_shipments"))
+        sightings = having(dated, "event_id", "to_store_id", "month", "is_late").selectExpr(
+            *_DESTINATION_MONTH, "event_id", "explode(sequence(0, is_late)) AS late_shipments"
         )
+        return first_sightings(sightings).withColumn("shipments", 1 - F.col("late_shipments"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id):
-            # The counts were stored before the stop, but the state only learns the ids if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        self.counts.upsert(batch_id, _merge_counts(batch))
+        self.store(self.counts, batch_id, _merge_counts(batch))
         if not self.log.has(batch_id):
             self.log.upsert(batch_id, self._crossings_in_last_batch().withColumn("batch_id", F.lit(batch_id)))
 

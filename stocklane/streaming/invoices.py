@@ -1,36 +1,38 @@
 """The match of invoices against purchase orders, kept current from both streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stocklane.incremental.derived import KeyedView
-from stocklane.operators.procurement.matching import line_evidence, match_status, merge_evidence
-from stocklane.operators.procurement.order_lines import ORDER_LINE
+from stocklane.incremental.derived import latest_revisions
+from stocklane.operators.procurement.matching import match_invoices
+from stocklane.operators.procurement.order_lines import ORDER_LINE, has_line_key
 from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
 from stocklane.sources.warehouse import typed
-from stocklane.streaming.base import TableStream
+from stocklane.streaming.base import StatefulStream, first_sightings
 
 
-class InvoiceMatchStream(TableStream):
+class InvoiceMatchStream(StatefulStream):
     """Flag billed lines that have no order or were not received in full, revising them as rows land.
 
-    Either side may land first by any length of time, which rules out a stream-to-stream join. What both
-    sides have said so far is stored instead, and a batch revises the lines that it mentions.
+    Either side may land first by any length of time, and a status can change, which rules out a
+    stream-to-stream join. Both streams feed one aggregate instead, which emits the lines that changed.
     """
 
     facts = ("fact_supplier_invoices", "fact_purchase_orders")
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        self.evidence = VersionedTable(folder / "evidence", merge_evidence)
-        self.matches = KeyedView(folder / "matches", self.evidence, ORDER_LINE)
+    def __init__(self, folder: Location, state_partitions: int | None = None):
+        super().__init__(folder, state_partitions)
+        self.matches = VersionedTable(folder / "matches", partial(latest_revisions, keys=ORDER_LINE))
 
     def prepare(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
-        return line_evidence(typed(invoices, "fact_supplier_invoices"), typed(orders, "fact_purchase_orders"))
+        billed = typed(invoices, "fact_supplier_invoices").where(has_line_key()).select(*ORDER_LINE, "invoice_id")
+        return match_invoices(first_sightings(billed), typed(orders, "fact_purchase_orders"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.evidence.upsert(batch_id, merge_evidence(batch))
-        self.matches.refresh(match_status)
+        self.store(self.matches, batch_id, batch.withColumn("revision", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("revision")

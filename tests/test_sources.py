@@ -71,6 +71,11 @@ def test_quoted_header_after_a_byte_order_mark(spark, tmp_path):
     assert read_delimited(spark, tmp_path / "feed.csv").first().asDict() == {"id": "01", "name": "x"}
 
 
+def test_blank_and_repeated_titles_are_named_by_position(spark, tmp_path):
+    feed = read_delimited(spark, export(tmp_path / "feed.csv", ["", "id", "ID", ""], [("0", "a", "b", "")]))
+    assert feed.first().asDict() == {"_c0": "0", "id": "a", "_c2": "b", "_c3": None}
+
+
 def test_missing_spellings_become_null_unless_replaced(spark, tmp_path):
     path = export(tmp_path / "feed.csv", ["id", "region"], [("1", spelling) for spelling in MISSING_SPELLINGS])
     assert_rows(read_delimited(spark, path, ["region"]), [(None,)] * 19)
