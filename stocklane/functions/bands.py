@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import as_column, ratio
+from stocklane.functions.measures import as_column
 from stocklane.policy import DAYS_PER_MONTH, LOW_COVERAGE_DAYS, OVERSTOCK_DAYS
 
 UNKNOWN = "Unknown"
@@ -21,19 +21,22 @@ class CoverageLimits:
     low_days: float = LOW_COVERAGE_DAYS
     overstock_days: float = OVERSTOCK_DAYS
 
+    def least_stock(self, sold_in_month: Column) -> Column:
+        return sold_in_month * (self.low_days / DAYS_PER_MONTH)
 
-def coverage_band(
-    stock: Column | str, sold: Column | str, limits: CoverageLimits = CoverageLimits()
-) -> Column:
+    def most_stock(self, sold_in_month: Column) -> Column:
+        return sold_in_month * (self.overstock_days / DAYS_PER_MONTH)
+
+
+def coverage_band(stock: Column | str, sold: Column | str, limits: CoverageLimits = CoverageLimits()) -> Column:
     """Band closing stock by the days that it would last at the same month's rate of sale."""
     stock, sold = as_column(stock), as_column(sold)
-    days = ratio(stock * DAYS_PER_MONTH, sold)
     return (
         F.when(stock.isNull() | sold.isNull(), UNKNOWN)
         .when(stock <= 0, "Zero")
         .when(sold <= 0, "No_Demand")
-        .when(days < limits.low_days, "Low")
-        .when(days > limits.overstock_days, "Overstock")
+        .when(stock < limits.least_stock(sold), "Low")
+        .when(stock > limits.most_stock(sold), "Overstock")
         .otherwise("Healthy")
     )
 

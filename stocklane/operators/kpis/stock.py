@@ -21,7 +21,7 @@ SLICERS = ("yearmonth", "category", "region", "store_type")
 
 def is_active() -> Column:
     """Whether a position held, sold or received anything in the month."""
-    return F.greatest("stock_begin", "stock_end", "units_sold", "units_replenished") > 0
+    return F.expr("stock_end > 0 OR stock_begin > 0 OR units_sold > 0 OR units_replenished > 0")
 
 
 def is_at_risk(risk: str) -> Column:

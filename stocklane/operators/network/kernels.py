@@ -11,7 +11,7 @@ import pyarrow as pa
 Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes each leg's source node, target node and weight, and which nodes are outside; gives node values."""
 
-PRECISION = 1e-14
+_PRECISION = 1e-16
 
 
 def settle_bundle(legs: pa.Table, kernel: Kernel) -> pa.Table:
@@ -44,9 +44,12 @@ def least_costs(source: np.ndarray, target: np.ndarray, weight: np.ndarray, outs
 
 
 def weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, outside: np.ndarray) -> np.ndarray:
-    """Each node as the weighted sum of its sources, with 1 outside, by repeated substitution."""
+    """Each node as the weighted sum of its sources, with 1 outside, by repeated substitution.
+
+    The values only ever rise, also after rounding, so they come to a complete stop.
+    """
     value, change = outside.astype(float), np.inf
-    while change > PRECISION:
+    while change > _PRECISION:
         updated = np.bincount(target, weight * value[source], len(outside)) + outside
         value, change = updated, np.abs(updated - value).max()
     return value

@@ -10,7 +10,7 @@ from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, stack
 from stocklane.operators.marts.lanes import classify_shipments
 from stocklane.operators.network.propagation import LEAST_COST, LEGS_PER_TASK, WEIGHTED_SUM, propagate
-from stocklane.sources.scratch import materialize
+from stocklane.sources.scratch import scratch_table
 
 _LEG = ("product_id", "from_store_id", "to_store_id")
 
@@ -69,7 +69,7 @@ def delay_exposure(
     if not 0 <= carry_over < 1:
         raise ValueError("carry_over must be at least 0 and below 1")
     dated = attach_dates(shipments, dates, "date_id_event", year="year").where(F.col("year") == year)
-    lanes = materialize(
+    lanes = scratch_table(
         having(dated, "product_id", "to_store_id", "is_late")
         .groupBy(*_LEG)
         .agg(F.count("*").alias("events"), F.sum("is_late").alias("late"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stocklane.functions.measures import total_if
 from stocklane.operators.joins import having, join_null_safe, lookup, stack
 from stocklane.operators.network import kernels
-from stocklane.sources.scratch import materialize
+from stocklane.sources.scratch import materialize, scratch_table
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -27,6 +27,9 @@ LEGS_PER_TASK = 200_000
 
 _STEPS_PER_CHECKPOINT = 4
 
+# Spark adds a location's legs up in a new order at every step, so a settled value can wobble by this much.
+_SUMMING_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -54,7 +57,7 @@ def propagate(legs: DataFrame, rule: Rule, legs_per_task: int = LEGS_PER_TASK) -
 
     ``legs`` has ``product_id``, ``from_store_id`` (null for outside), ``to_store_id`` and ``weight``.
     """
-    legs = materialize(legs.selectExpr("product_id", "from_store_id", "to_store_id", "double(weight)"))
+    legs = scratch_table(legs.selectExpr("product_id", "from_store_id", "to_store_id", "double(weight)"))
     sizes = legs.groupBy("product_id").agg(F.count("*").alias("legs"))
     fits = F.col("legs") <= legs_per_task
     small_legs, large_networks = sizes.agg(total_if(fits, "legs"), F.count_if(~fits)).first()
@@ -62,7 +65,7 @@ def propagate(legs: DataFrame, rule: Rule, legs_per_task: int = LEGS_PER_TASK) -
     if not large_networks:
         return _settle_in_tasks(legs, rule, bundles)
 
-    marked = materialize(lookup(legs, sizes.where(~fits), "product_id"))
+    marked = scratch_table(lookup(legs, sizes.where(~fits), "product_id"))
     return stack(
         _settle_in_tasks(marked.where(F.isnull("legs")).drop("legs"), rule, bundles),
         _settle_by_joins(marked.where(F.isnotnull("legs")).drop("legs"), rule),
@@ -104,14 +107,14 @@ def _settle_by_joins(legs: DataFrame, rule: Rule) -> DataFrame:
     loops = nodes.selectExpr(
         "product_id", "store_id AS from_store_id", "store_id AS to_store_id", "0D AS weight", "true AS stays"
     )
-    links = materialize(stack(legs, loops))
+    links = scratch_table(stack(legs, loops))
 
     def step(state: DataFrame) -> DataFrame:
         origins = state.withColumnRenamed("store_id", "from_store_id")
         offer = rule.over_legs(rule.along_leg(F.col("value"), F.col("weight")))
         before = F.max(F.when(F.col("stays"), F.col("value")))
         value = F.when(is_outside, rule.outside).otherwise(offer)
-        moved = (value != before) & (F.abs(value - before) > kernels.PRECISION)
+        moved = (value != before) & (F.abs(value - before) > _SUMMING_NOISE)
         return (
             join_null_safe(links, origins, ["product_id", "from_store_id"], "inner")
             .withColumnRenamed("to_store_id", "store_id")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stocklane.functions.measures import total, total_if
 from stocklane.functions.months import Period, last_day_of_month, month_index_of_day, month_label
-from stocklane.operators.calendar import attach_dates
 from stocklane.operators.history import spread_over_months
+from stocklane.operators.procurement.order_lines import with_line_days
 
 
 def order_backlog(lines: DataFrame, dates: DataFrame, period: Period) -> DataFrame:
@@ -14,11 +14,9 @@ def order_backlog(lines: DataFrame, dates: DataFrame, period: Period) -> DataFra
 
     A line that arrived on an unknown day is left out, since nobody can say how long it was open.
     """
-    dated = attach_dates(lines, dates, "date_id_po", ordered="day")
-    dated = attach_dates(dated, dates, "date_id_expectedarrival", expected="day")
-    dated = attach_dates(dated, dates, "date_id_actualarrival", arrived="day")
     spans = (
-        dated.where("ordered IS NOT NULL AND (date_id_actualarrival IS NULL OR arrived > last_day(ordered))")
+        with_line_days(lines, dates)
+        .where("ordered IS NOT NULL AND (date_id_actualarrival IS NULL OR arrived > last_day(ordered))")
         .groupBy(
             "supplier_id",
             month_index_of_day("ordered").alias("first_month"),

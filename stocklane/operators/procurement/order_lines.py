@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import or_zero, ratio
+from stocklane.operators.calendar import attach_dates
 from stocklane.operators.ordered import first_per_group
 from stocklane.sources.catalog import LOADED_AT, PRIMARY_KEYS
 
@@ -55,3 +56,10 @@ def winning_versions(orders: DataFrame, *extra_columns: str) -> DataFrame:
 def current_lines(orders: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per order line; see :func:`winning_versions`."""
     return winning_versions(orders, *extra_columns).drop(LOADED_AT)
+
+
+def with_line_days(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add the days on which a line was ``ordered``, was ``expected`` and ``arrived``, and its order ``year``."""
+    dated = attach_dates(lines, dates, "date_id_po", ordered="day", year="year")
+    dated = attach_dates(dated, dates, "date_id_expectedarrival", expected="day")
+    return attach_dates(dated, dates, "date_id_actualarrival", arrived="day")

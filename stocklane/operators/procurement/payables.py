@@ -10,7 +10,7 @@ from stocklane.functions.months import month_index_of_day, month_label
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE
-from stocklane.sources.scratch import materialize
+from stocklane.sources.scratch import scratch_table
 
 INVOICE_LINE = ("invoice_id", *ORDER_LINE, "supplier_id", "currency_id")
 """Invoice rows that agree in these columns are one line that was sent more than once."""
@@ -96,7 +96,7 @@ def overbilled_lines(lines: DataFrame, invoices: DataFrame, tolerance: float = 0
     the cent. Billing twice, billing undelivered units and raising the price all show up alike.
     """
     article = ("supplier_id", "product_id", "currency_id")
-    priced = materialize(
+    priced = scratch_table(
         with_billed_amount(having(lines, *article), invoices)
         .where("billed > 0 AND received_qty > 0")
         .select(*ORDER_LINE, *article, "received_qty", F.col("billed").cast("double").alias("billed_amount"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stocklane.functions.measures import holds, ratio, total, total_if
 from stocklane.functions.months import Period, month_label
-from stocklane.operators.calendar import attach_dates, rows_in_period
+from stocklane.operators.calendar import rows_in_period
 from stocklane.operators.history import run_number, spread_over_months
 from stocklane.operators.joins import having, lookup
+from stocklane.operators.procurement.order_lines import with_line_days
 from stocklane.operators.stock.positions import POSITION
 from stocklane.policy import FILL_RATE_TARGET
 
@@ -96,9 +97,7 @@ def on_time_in_full(lines: DataFrame, dates: DataFrame) -> DataFrame:
     This is stricter than a fill rate, in which one line's excess hides another's shortage. A line is late
     by its dates or, where those are unknown, by its flag.
     """
-    dated = attach_dates(having(lines, "supplier_id"), dates, "date_id_po", year="year")
-    dated = attach_dates(dated, dates, "date_id_expectedarrival", expected="day")
-    dated = attach_dates(dated, dates, "date_id_actualarrival", arrived="day")
+    dated = with_line_days(having(lines, "supplier_id"), dates)
     late = holds(F.coalesce(F.col("arrived") > F.col("expected"), F.col("is_late") == 1))
     orders = dated.groupBy("supplier_id", "po_id").agg(
         F.min("year").alias("year"),

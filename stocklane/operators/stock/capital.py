@@ -10,7 +10,6 @@ from stocklane.operators.calendar import rows_in_period
 from stocklane.operators.joins import having, single_lookup
 from stocklane.operators.ordered import BEFORE_HERE, UP_TO_HERE, match_in_order
 from stocklane.operators.stock.positions import POSITION
-from stocklane.policy import DAYS_PER_MONTH
 
 # The age buckets, each with its least and greatest age in months.
 AGE_BUCKETS = {
@@ -58,8 +57,7 @@ def rebalancing_transfers(stock: DataFrame, year: int, limits: CoverageLimits =
     The largest surplus serves the largest need first.
     """
     held, sold = positive_part("stock_end"), positive_part("units_sold")
-    surplus = held - sold * (limits.overstock_days / DAYS_PER_MONTH)
-    need = sold * (limits.low_days / DAYS_PER_MONTH) - held
+    surplus, need = held - limits.most_stock(sold), limits.least_stock(sold) - held
     units = F.greatest(surplus, need)
     stores = (
         having(stock, "stock_end", "units_sold")

@@ -19,7 +19,7 @@ from stocklane.plans.marts.jobs import MART_INPUTS, write_marts
 from stocklane.session import run_together
 from stocklane.sources.catalog import PRIMARY_KEYS, RAW_TABLES
 from stocklane.sources.outputs import OutputFolder
-from stocklane.sources.scratch import materialize
+from stocklane.sources.scratch import materialize, scratch_table
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
 
@@ -102,12 +102,12 @@ def _compare_or_skip(spark: SparkSession, compare: Callable[[], DataFrame], spec
 def _check_keys(warehouse: Warehouse, outputs: OutputFolder) -> DataFrame:
     tables = warehouse.tables(RAW_TABLES)
     invoices, orders = tables["fact_supplier_invoices"], tables["fact_purchase_orders"]
-    usage = materialize(keys.foreign_key_usage(tables))
+    usage = scratch_table(keys.foreign_key_usage(tables))
     findings = keys.check_foreign_keys(usage, tables)
     if absent_columns(invoices, ORDER_LINE) or absent_columns(orders, ORDER_LINE):
         findings = with_skipped(findings, "po_linkage", ["fact_supplier_invoices"])
     else:
-        billed = materialize(keys.billed_order_lines(invoices.select(*ORDER_LINE), orders))
+        billed = scratch_table(keys.billed_order_lines(invoices.select(*ORDER_LINE), orders))
         findings = stack(findings, keys.check_order_linkage(billed))
         usage = stack(usage, keys.order_line_usage(billed))
     outputs.write(BAD_KEYS, keys.orphan_samples(usage))

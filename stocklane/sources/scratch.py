@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: readers skip columns, and joins know the real size."""
+    """Like :func:`materialize`, for large results: Parquet is compact, and joins know its real size."""
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "table"))
     rows.write.parquet(path)

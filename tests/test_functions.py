@@ -56,6 +56,7 @@ def test_coverage_limits_themselves_are_healthy(spark):
         (5.0, -1.0): "No_Demand",
         (9.0, 10.0): "Low",
         (10.0, 10.0): "Healthy",
+        (1.1, 1.1): "Healthy",
         (60.0, 10.0): "Healthy",
         (61.0, 10.0): "Overstock",
     }
