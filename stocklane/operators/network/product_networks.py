@@ -36,14 +36,11 @@ def store_pools(shipments: DataFrame, stores: DataFrame, legs_per_task: int = LE
         "product_id",
         "stack(2, from_store_id, to_store_id, to_store_id, from_store_id) AS (from_store_id, to_store_id)",
     )
-    # The chain's list of locations does not grow with its trade, so one task can number it.
-    numbers = (
-        stores.selectExpr("store_id AS to_store_id")
-        .distinct()
-        .withColumn("number", F.row_number().over(Window.orderBy("to_store_id")))
-    )
+    listed = stores.selectExpr("store_id AS to_store_id").distinct()
+    # Any distinct numbers will do, but they must not change if a task is run again.
+    numbers = scratch_table(listed.withColumn("number", F.monotonically_increasing_id()))
     legs = lookup(both_ways, numbers, "to_store_id").selectExpr(
-        "product_id", "to_store_id", "stack(2, from_store_id, 0, NULL, number) AS (from_store_id, weight)"
+        "product_id", "to_store_id", "stack(2, from_store_id, 0L, NULL, number) AS (from_store_id, weight)"
     )
     pool = Window.partitionBy("product_id", "value")
     return propagate(legs.distinct(), LEAST_COST, legs_per_task).select(

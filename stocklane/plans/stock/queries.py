@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklane.functions.bands import CoverageLimits
 from stocklane.functions.months import Period
 from stocklane.operators.procurement.order_lines import current_lines
-from stocklane.operators.stock import capital, classes, positions, reorder
+from stocklane.operators.stock import capital, classes, losses, positions, reorder
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
@@ -55,5 +55,15 @@ def reorder_points(
     return reorder.reorder_points(stock, lines, warehouse.dates, year, service_level)
 
 
+def stock_losses(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:
+    """Each category's rates of returns, shrinkage and transit damage, and what the lost units cost."""
+    warehouse = Warehouse(spark, input_dir)
+    facts = {
+        name: warehouse.table(name, around=Period.year(year), date_key=date_key)
+        for name, (date_key, _) in losses.LOSS_SOURCES.items()
+    }
+    return losses.losses_by_category(facts, warehouse.dates, warehouse.table("dim_product"), year)
+
+
 def _monthly_stock(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     return positions.monthly_stock(warehouse.table("fact_inventory_snapshot", around=period), warehouse.dates)

@@ -50,8 +50,8 @@ class _Record:
 class VersionedTable:
     """A stored table with one writer. An instance sees the version that it opened or last wrote.
 
-    ``merge`` combines rows with the same key; without it the table is a log. ``partition``, if given, is
-    a whole-number expression of the key that is never null.
+    ``merge`` combines rows with the same key, keeping the columns; without it the table is a log.
+    ``partition``, if given, is a whole-number expression of the key that is never null.
     """
 
     def __init__(
@@ -87,9 +87,12 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. Only the partitions that have later files are merged."""
         groups = _by_partition(self._record.folders).values()
-        settled = self._scan(folders[0] for folders in groups if len(folders) == 1)
+        settled = [folders[0] for folders in groups if len(folders) == 1]
         patched = [folder for folders in groups if len(folders) > 1 for folder in folders]
-        return settled.unionByName(self._merge(self._scan(patched))) if patched else settled
+        if not patched:
+            return self._scan(settled)
+        merged = self._merge(self._scan(patched))
+        return self._scan(settled).unionByName(merged) if settled else merged
 
     def read_changed(self, keys: Sequence[str], after_version: int) -> DataFrame:
         """The current rows whose ``keys`` a load since a version has brought. Other partitions stay shut."""

@@ -9,7 +9,7 @@ from stocklane.plans.dashboard.suppliers import kpi_supplier_risk_score
 from stocklane.plans.procurement import queries as procurement
 from stocklane.plans.stock import queries as stock
 from tests.compare import assert_rows
-from tests.tables import invoice, open_order, order, sale, shipment, snapshot
+from tests.tables import invoice, open_order, order, sale, sale_return, shipment, snapshot
 
 YEAR_END = {"date_id": "20251231"}
 
@@ -88,6 +88,19 @@ def test_reorder_point_covers_demand_over_the_lead_time_and_its_variance(spark,
     assert point.reorder_point == pytest.approx(10 + 1.96 * 4, abs=1e-3)
 
 
+def test_lost_units_are_valued_at_cost_and_returns_count_when_they_come_back(spark, make_tables):
+    tables = make_tables(
+        fact_sales=[sale(units_sold=4)],
+        fact_returns=[sale_return(date_id="20241230"), sale_return(date_id_return="20260102")],
+        fact_inventory_snapshot=[snapshot(units_shrinkage=2), snapshot(product_id="P3", units_shrinkage=5)],
+        fact_logistics_events=[shipment(units_moved=10, units_damaged=1)],
+    )
+    assert_rows(
+        stock.stock_losses(spark, tables),
+        [("Drinks", 4, 0.25, 0.5, 0.1, 3, 3 * 1.5, 0), ("Garden", 0, None, None, None, 5, 0, 5)],
+    )
+
+
 def test_line_due_on_the_last_day_is_overdue_only_a_month_later(spark, make_tables):
     orders = [
         order(date_id_expectedarrival="20250331", date_id_actualarrival="20250531"),
