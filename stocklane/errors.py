@@ -21,5 +21,9 @@ class MissingColumnsError(InputError, ValueError):
         )
 
 
+class InvalidOptionError(InputError, ValueError):
+    """An option has a value that the job cannot work with."""
+
+
 class UnsafeOutputError(InputError, ValueError):
     """Writing an output would replace something other than an earlier output."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocklane.errors import InvalidOptionError
 from stocklane.functions.measures import as_column
 
 _VALID_MONTH = r"\A\d{4}(?:0[1-9]|1[0-2])\z"
@@ -56,7 +57,7 @@ class Period:
         """The period between two months written as ``yyyyMM`` numbers."""
         months = (first_month, last_month)
         if first_month > last_month or not all(1 <= month % 100 <= 12 for month in months):
-            raise ValueError(f"{first_month} to {last_month} is not a range of yyyyMM months")
+            raise InvalidOptionError(f"{first_month} to {last_month} is not a range of yyyyMM months")
         return cls(*(month // 100 * 12 + month % 100 - 1 for month in months))
 
     @classmethod

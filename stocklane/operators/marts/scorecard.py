@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.errors import InvalidOptionError
 from stocklane.functions.cells import MONEY_TOTAL
 from stocklane.functions.measures import holds, ratio
 from stocklane.operators.calendar import attach_dates
@@ -70,7 +71,7 @@ def supplier_years(documents: DataFrame, count_mode: str = "orders") -> DataFram
     set against distinct *documents*, so both late shares can exceed 1.
     """
     if count_mode not in COUNT_MODES:
-        raise ValueError(f"unknown count mode {count_mode!r}; choose from {', '.join(COUNT_MODES)}")
+        raise InvalidOptionError(f"unknown count mode {count_mode!r}; choose from {', '.join(COUNT_MODES)}")
     has_orders, has_invoices = F.count("lines") > 0, F.count("amount") > 0
     order_count = F.sum("lines") if count_mode == "lines" else F.when(has_orders, F.count("po_id"))
     invoice_count = F.when(has_invoices, F.count("invoice_id"))

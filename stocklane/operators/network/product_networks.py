@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklane.errors import InvalidOptionError
 from stocklane.functions.measures import ratio
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, stack
@@ -64,7 +65,7 @@ def delay_exposure(
     origin's exposure for a punctual one.
     """
     if not 0 <= carry_over < 1:
-        raise ValueError("carry_over must be at least 0 and below 1")
+        raise InvalidOptionError("carry_over must be at least 0 and below 1")
     dated = attach_dates(shipments, dates, "date_id_event", year="year").where(F.col("year") == year)
     lanes = scratch_table(
         having(dated, "product_id", "to_store_id", "is_late")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.errors import InvalidOptionError
 from stocklane.functions.measures import or_zero, ratio, total, whole_units
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, single_lookup, stack
@@ -32,7 +33,7 @@ class SourcingPolicy:
 
     def __post_init__(self):
         if self.sound_below > self.risky_from or not 0 <= self.max_shift <= 1:
-            raise ValueError("sound suppliers must score below risky ones, and max_shift must be a share")
+            raise InvalidOptionError("sound suppliers must score below risky ones, and max_shift must be a share")
 
 
 def sourced_volumes(lines: DataFrame, dates: DataFrame, year: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocklane.errors import MissingTableError, UnsafeOutputError
+from stocklane.errors import InvalidOptionError, MissingTableError, UnsafeOutputError
 from stocklane.functions.cells import quoted
 from stocklane.session import run_together
 from stocklane.sources.delimited import read_delimited, write_delimited
@@ -41,7 +41,7 @@ class OutputFolder:
         resume: bool = False,
     ):
         if output_format not in FORMATS:
-            raise ValueError(f"unknown format {output_format!r}; choose from {', '.join(FORMATS)}")
+            raise InvalidOptionError(f"unknown format {output_format!r}; choose from {', '.join(FORMATS)}")
         self.spark = spark
         self.location = folder_or_scratch(spark, folder, "outputs")
         self._format = output_format

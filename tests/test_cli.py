@@ -53,6 +53,11 @@ def test_missing_input_exits_with_two(spark, tmp_path, caplog):
     assert "missing table dim_date" in caplog.text
 
 
+def test_impossible_option_exits_with_two(spark, make_tables, caplog):
+    assert main(["open_po_backlog", "--input-dir", str(make_tables()), "--last-month", "202513"], spark) == 2
+    assert "202513" in caplog.text
+
+
 def test_audit_exits_with_one_if_a_skip_is_to_fail_it(spark, make_tables, tmp_path):
     tables = make_tables(**clean_facts(), without=["fact_sales.channel_id"])
     assert main(f"qa_report --input-dir {tables} --output-dir {tmp_path} --fail-on-warn".split(), spark) == 1
