@@ -5,10 +5,12 @@ Nothing is kept on an executor's own disk, so losing an executor never loses a r
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.errors import InputError
+from stocklane.session import temporary_settings
 from stocklane.sources.storage import Location, PathLike
 
 
@@ -36,6 +38,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark frees the shuffle files of each query as it ends, not at some later collection."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may fall back on a temporary one."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
