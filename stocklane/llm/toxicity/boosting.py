@@ -29,7 +29,11 @@ class Tree(NamedTuple):
 
 
 class BoostedTrees:
-    """Trees that each take a Newton step on the logistic loss, splitting on histograms of the features."""
+    """Trees that each take a Newton step on the logistic loss, splitting on histograms of the features.
+
+    Every feature is evidence for the label, so a split must favour its higher side. That keeps a small sample from
+    teaching that, say, few capitals are a sign of abuse.
+    """
 
     def __init__(self, matrix: np.ndarray, labels: np.ndarray):
         thresholds = np.array([_thresholds(column) for column in matrix.T])
@@ -85,8 +89,10 @@ def _grow(bins: np.ndarray, thresholds: np.ndarray, residuals: np.ndarray, weigh
             np.bincount(cells, np.repeat(values, n_features), np.prod(shape)).reshape(shape).cumsum(axis=2)
             for values in (residuals, weights)
         )
-        gain = residual**2 / (weight + _SHRINKAGE)
-        gain += (residual[..., -1:] - residual) ** 2 / (weight[..., -1:] - weight + _SHRINKAGE)
+        other_residual = residual[..., -1:] - residual
+        lower, higher = residual / (weight + _SHRINKAGE), other_residual / (weight[..., -1:] - weight + _SHRINKAGE)
+        # The last cut is always allowed: it leaves the node whole.
+        gain = (residual * lower + other_residual * higher) * ((higher > lower) | (np.arange(_BINS) == _BINS - 1))
         # Rounding gives splits that are equally good to the earlier feature, whatever the noise in their sums.
         feature, cut = np.divmod(gain.reshape(2**level, -1).round(9).argmax(axis=1), _BINS)
         node = 2 * node + (bins[np.arange(n_rows), feature[node]] > cut[node])

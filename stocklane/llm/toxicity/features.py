@@ -54,11 +54,11 @@ def feature_matrix(texts: pa.Array, lexicon: Sequence[Term]) -> np.ndarray:
 
 
 def _look_up(words: Words, lexicon: Sequence[Term]) -> tuple[np.ndarray, np.ndarray]:
-    """Per spelling, the strength of its word or stem in the lexicon, and whether either is a leading term."""
+    """Per spelling, the strength of its strongest term in the lexicon, and whether any is a leading term."""
     terms = pa.array([term.text for term in lexicon], words.plain.type)
     figures = np.array([*(term[1:] for term in lexicon), (0, 0)], float)
-    as_word, as_stem = (pc.index_in(form, terms).fill_null(-1).to_numpy() for form in (words.plain, words.stem))
-    strength, is_leading = np.maximum(figures[as_word], figures[as_stem]).T
+    places = np.array([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in words.terms])
+    strength, is_leading = figures[places].max(axis=0).T
     return strength, is_leading > 0
 
 

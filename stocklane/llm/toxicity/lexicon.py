@@ -71,8 +71,9 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[list[Term]]:
 
 def _distinct_terms(texts: pa.Array) -> pa.ListArray:
     words = Words(texts)
-    numbered = pa.concat_arrays([words.plain, words.stem]).dictionary_encode()
+    numbered = pa.concat_arrays(words.terms).dictionary_encode()
     size = len(numbered.dictionary) + 1
-    uses = np.sort((numbered.indices.to_numpy().reshape(2, -1)[:, words.spelling] + words.row * size).ravel())
+    by_spelling = numbered.indices.to_numpy().reshape(len(words.terms), -1)
+    uses = np.sort((by_spelling[:, words.spelling] + words.row * size).ravel())
     row, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], size)
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)), numbered.dictionary.take(term))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _EDGE_MARKS = "\"'`.,;:!?¡¿…()[]{}<>«»“”‘’*#%&|_-"
 # Digits and signs that stand in for letters, and the signs that are put between letters to break a word up.
@@ -20,8 +20,8 @@ _DISGUISED = rf"^\pL*([013457@$!*]{{1,2}}\pL+){{1,3}}[013457@$]?$|^(\pL[*._-]){{
 class Words:
     """Per word, the ``row`` of its text and the number of its ``spelling``; per spelling, what it stands for.
 
-    ``plain`` is the spelling in lower case, without surrounding punctuation or disguise. ``stem`` is its first
-    letters and a star, which lets a term stand for the inflections and compounds of a word.
+    ``plain`` is the spelling in lower case, without surrounding punctuation or disguise. ``terms`` are that and its
+    stems: its first few letters and a star, which let a term stand for the inflections and compounds of a word.
     """
 
     def __init__(self, texts: pa.Array):
@@ -38,7 +38,7 @@ class Words:
         undone = pa.array(map(_undisguised, trimmed.filter(is_disguised).to_pylist()), trimmed.type)
         self.is_disguised = is_disguised.to_numpy(zero_copy_only=False)
         self.plain = pc.replace_with_mask(trimmed, is_disguised, undone)
-        self.stem = pc.utf8_replace_slice(self.plain, STEM_LETTERS, 2**31 - 1, "*")
+        self.terms = [self.plain, *(pc.utf8_replace_slice(self.plain, cut, 2**31 - 1, "*") for cut in STEM_LENGTHS)]
 
     def is_among(self, listed: Collection[str]) -> np.ndarray:
         """Per spelling, whether its plain form is listed."""
