@@ -1,64 +1,38 @@
 """Each product's own network: its depth, its pools of stores, and the delays that travel down it."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.errors import InvalidOptionError
 from stocklane.functions.measures import ratio
 from stocklane.operators.calendar import attach_dates
+from stocklane.operators.components import connected_components
 from stocklane.operators.joins import having, lookup, stack
 from stocklane.operators.marts.lanes import classify_shipments
-from stocklane.operators.network.propagation import LEAST_COST, LEGS_PER_TASK, WEIGHTED_SUM, propagate
+from stocklane.operators.network.propagation import LEG, least_costs, weighted_sums
 from stocklane.sources.scratch import scratch_table
 
-_LEG = ("product_id", "from_store_id", "to_store_id")
-
 
-def supply_depth(shipments: DataFrame, legs_per_task: int = LEGS_PER_TASK) -> DataFrame:
+def supply_depth(shipments: DataFrame) -> DataFrame:
     """The fewest legs between a supplier and each location of a product; null where no chain leads back."""
-    legs = having(shipments, "product_id", "to_store_id").select(*_LEG).distinct()
-    depths = propagate(legs.withColumn("weight", F.lit(1)), LEAST_COST, legs_per_task)
-    depth = F.nullif("value", F.lit(math.inf)).cast("int")
-    return depths.select("product_id", "store_id", depth.alias("supply_depth"))
+    legs = scratch_table(having(shipments, "product_id", "to_store_id").select(*LEG).distinct())
+    depths = least_costs(legs.withColumn("weight", F.lit(1).cast("bigint")))
+    ends = legs.selectExpr("product_id", "explode(array(from_store_id, to_store_id)) AS store_id")
+    located = lookup(having(ends, "store_id").distinct(), depths, "product_id", "store_id")
+    return located.selectExpr("product_id", "store_id", "int(value) AS supply_depth")
 
 
-def store_pools(shipments: DataFrame, stores: DataFrame, legs_per_task: int = LEGS_PER_TASK) -> DataFrame:
-    """The groups of stores that pass a product between them, directly or through others.
-
-    Every store is entered from outside at the cost of its own number, and transfers are free in both
-    directions. The least cost of reaching a store is then the smallest number in its pool.
-    """
-    transfers = classify_shipments(having(shipments, "product_id"), stores).where(
-        "flow_type = 'Store_to_Store' AND from_store_id != to_store_id"
-    )
-    both_ways = transfers.selectExpr(
-        "product_id",
-        "stack(2, from_store_id, to_store_id, to_store_id, from_store_id) AS (from_store_id, to_store_id)",
-    )
-    listed = stores.selectExpr("store_id AS to_store_id").distinct()
-    # Any distinct numbers will do, but they must not change if a task is run again.
-    numbers = scratch_table(listed.withColumn("number", F.monotonically_increasing_id()))
-    legs = lookup(both_ways, numbers, "to_store_id").selectExpr(
-        "product_id", "to_store_id", "stack(2, from_store_id, 0L, NULL, number) AS (from_store_id, weight)"
-    )
-    pool = Window.partitionBy("product_id", "value")
-    return propagate(legs.distinct(), LEAST_COST, legs_per_task).select(
-        "product_id",
-        "store_id",
-        F.min("store_id").over(pool).alias("pool_id"),
-        F.count("*").over(pool).alias("pool_size"),
-    )
+def store_pools(shipments: DataFrame, stores: DataFrame) -> DataFrame:
+    """The groups of stores that pass a product between them, directly or through others."""
+    transfers = classify_shipments(having(shipments, "product_id"), stores).where("flow_type = 'Store_to_Store'")
+    ends = (f"struct(product_id, {end}_store_id AS store_id) AS {end}_position" for end in ("from", "to"))
+    followers = connected_components(transfers.selectExpr(*ends))
+    pools = followers.groupBy("component").agg((F.count("*") + 1).alias("pool_size"))
+    members = stack(lookup(followers, pools, "component"), pools.withColumn("node", F.col("component")))
+    return members.selectExpr("node.*", "component.store_id AS pool_id", "pool_size")
 
 
-def delay_exposure(
-    shipments: DataFrame,
-    dates: DataFrame,
-    year: int,
-    carry_over: float = 0.5,
-    legs_per_task: int = LEGS_PER_TASK,
-) -> DataFrame:
+def delay_exposure(shipments: DataFrame, dates: DataFrame, year: int, carry_over: float = 0.5) -> DataFrame:
     """How exposed each destination of a product was to lateness in a year, its own and that upstream.
 
     Exposure is the mean over inbound events of 1 for a late one, and of ``carry_over`` times the
@@ -69,7 +43,7 @@ def delay_exposure(
     dated = attach_dates(shipments, dates, "date_id_event", year="year").where(F.col("year") == year)
     lanes = scratch_table(
         having(dated, "product_id", "to_store_id", "is_late")
-        .groupBy(*_LEG)
+        .groupBy(*LEG)
         .agg(F.count("*").alias("events"), F.sum("is_late").alias("late"))
     )
     inbound = lanes.groupBy("product_id", "to_store_id").agg(
@@ -79,10 +53,10 @@ def delay_exposure(
 
     punctual = having(lanes, "from_store_id").where("late < events")
     carried = lookup(punctual, inbound, "product_id", "to_store_id").select(
-        *_LEG, (carry_over * ratio(F.col("events") - F.col("late"), "inbound_events")).alias("weight")
+        *LEG, (carry_over * ratio(F.col("events") - F.col("late"), "inbound_events")).alias("weight")
     )
     direct = inbound.selectExpr("product_id", "to_store_id", "direct_late_share AS weight")
-    exposures = propagate(stack(carried, direct), WEIGHTED_SUM, legs_per_task)
+    exposures = weighted_sums(stack(carried, direct))
     return inbound.withColumnRenamed("to_store_id", "store_id").join(
         exposures.withColumnRenamed("value", "exposure"), ["product_id", "store_id"]
     )

@@ -1,88 +1,69 @@
-"""Passing values along each product's network until nothing changes.
+"""Passing values along each product's network until nothing changes. There is no limit on the steps.
 
-There are as many networks as products, and nearly all are tiny. Iterating with joins would shuffle all
-of them once per leg of the longest path, so networks up to a counted size are shuffled once, in
-bundles, and settled inside their task. Larger ones take the joins. Both ways give the same values.
+``legs`` have a ``product_id``, a ``from_store_id`` (null for outside), a ``to_store_id`` and a ``weight``. All
+networks advance together by joins, so none has to fit a task, and each step works only on what is still moving.
 """
 
-import math
-import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import total_if
-from stocklane.operators.joins import having, join_null_safe, lookup, stack
-from stocklane.operators.network import kernels
+from stocklane.operators.joins import having, lookup, stack
 from stocklane.sources.scratch import materialize, scratch_table
 
-cloudpickle.register_pickle_by_value(kernels)
-
-LEGS_PER_TASK = 200_000
-"""The most legs of a network that is settled inside a task, and the size that bundles aim for."""
+LEG = ("product_id", "from_store_id", "to_store_id")
 
 _STEPS_PER_CHECKPOINT = 4
 
-# Spark adds a location's legs up in a new order at every step, so a settled value can wobble by this much.
-_SUMMING_NOISE = 1e-12
-
-
-@dataclass(frozen=True)
-class Rule:
-    """How a location's value follows from the legs that lead to it."""
-
-    outside: float
-    """The fixed value at the start of a leg without an origin."""
-    initial: float
-    along_leg: Callable[[Column, Column], Column]
-    """What a leg offers, from its origin's value and its weight."""
-    over_legs: Callable[[Column], Column]
-    """The aggregate of all offers."""
-    kernel: kernels.Kernel
+# A change below this is not passed on: it is a hundred roundings of a value of 1.
+_NEGLIGIBLE = 1e-14
 
 
-LEAST_COST = Rule(0.0, math.inf, operator.add, F.min, kernels.least_costs)
-"""The least total of non-negative weights on a path from outside; infinite where there is none."""
+def least_costs(legs: DataFrame) -> DataFrame:
+    """The least total weight (``value``) of a path from outside, for each ``product_id`` and ``store_id`` with one.
 
-WEIGHTED_SUM = Rule(1.0, 0.0, operator.mul, F.sum, kernels.weighted_sums)
-"""The weighted sum of the origins' values. A location's weights from inside must add up to less than 1."""
+    A location's leg from outside is the best path known so far, and each step offers it to the next locations. A
+    location with a single way in is skipped instead: the legs that leave it are joined to that way. Chains thus
+    halve at every step. A product in which no path improved is settled and takes no further part.
+    """
+    settled = []
+    moving = legs.select(*LEG, "weight")
+    while True:
+        stepped = scratch_table(_shortened(moving))
+        improved = stepped.where("improved").select("product_id").distinct()
+        if improved.isEmpty():
+            from_outside = stack(*settled, stepped).where(F.isnull("from_store_id"))
+            return from_outside.selectExpr("product_id", "to_store_id AS store_id", "weight AS value")
+        settled.append(stepped.join(improved, "product_id", "anti"))
+        moving = stepped.join(improved, "product_id", "semi")
 
 
-def propagate(legs: DataFrame, rule: Rule, legs_per_task: int = LEGS_PER_TASK) -> DataFrame:
-    """The settled ``value`` of every ``product_id`` and ``store_id`` that a leg touches.
+def weighted_sums(legs: DataFrame) -> DataFrame:
+    """Each ``product_id`` and ``store_id`` as the weighted sum (``value``) of its origins, with 1 outside.
 
-    ``legs`` has ``product_id``, ``from_store_id`` (null for outside), ``to_store_id`` and ``weight``.
+    A location's weights from inside must add up to less than 1. Each step passes on only what the step before it
+    added, so it joins just the frontier, which dies out along chains and fades along cycles.
     """
-    legs = scratch_table(legs.selectExpr("product_id", "from_store_id", "to_store_id", "double(weight)"))
-    sizes = legs.groupBy("product_id").agg(F.count("*").alias("legs"))
-    fits = F.col("legs") <= legs_per_task
-    small_legs, large_networks = sizes.agg(total_if(fits, "legs"), F.count_if(~fits)).first()
-    bundles = small_legs // legs_per_task + 1
-    if not large_networks:
-        return _settle_in_tasks(legs, rule, bundles)
-
-    marked = scratch_table(lookup(legs, sizes.where(~fits), "product_id"))
-    return stack(
-        _settle_in_tasks(marked.where(F.isnull("legs")).drop("legs"), rule, bundles),
-        _settle_by_joins(marked.where(F.isnotnull("legs")).drop("legs"), rule),
-    )
+    legs = scratch_table(legs.select(*LEG, "weight"))
+    added = [legs.where(F.isnull("from_store_id")).selectExpr("product_id", "to_store_id", "weight AS value")]
+    while not added[-1].isEmpty():
+        frontier = added[-1].withColumnRenamed("to_store_id", "from_store_id")
+        passed_on = legs.join(frontier, ["product_id", "from_store_id"]).groupBy("product_id", "to_store_id")
+        reached = passed_on.agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+        added.append(scratch_table(reached.where(F.col("value") > _NEGLIGIBLE)))
+    totals = stack(*added).groupBy("product_id", F.col("to_store_id").alias("store_id"))
+    return totals.agg(F.sum("value").alias("value"))
 
 
-def until_settled(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], independent: Sequence[str] = ()
-) -> DataFrame:
-    """Apply ``step`` until none of its rows says that it ``moved``. There is no limit on the steps.
+def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], independent: Sequence[str]) -> DataFrame:
+    """Apply ``step`` until none of its rows says that it ``moved``.
 
-    If rows that differ in the ``independent`` columns never affect each other, they are placed by those
+    Rows that differ in the ``independent`` columns must never affect each other. They are placed by those
     columns once per checkpoint, so that the steps in between can do without a shuffle.
     """
     while True:
-        if independent:
-            state = state.repartition(*independent)
+        state = state.repartition(*independent)
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = step(state.drop("moved"))
         state = materialize(state)
@@ -90,37 +71,28 @@ def until_settled(
             return state.drop("moved")
 
 
-def _settle_in_tasks(legs: DataFrame, rule: Rule, bundles: int) -> DataFrame:
-    settle_bundle, kernel = kernels.settle_bundle, rule.kernel
-
-    def settle(bundle: pa.Table) -> pa.Table:
-        return settle_bundle(bundle, kernel)
-
-    bundled = legs.withColumn("bundle", F.pmod(F.xxhash64("product_id"), F.lit(bundles)))
-    return bundled.groupBy("bundle").applyInArrow(settle, "product_id string, store_id string, value double")
-
-
-def _settle_by_joins(legs: DataFrame, rule: Rule) -> DataFrame:
-    is_outside = F.isnull("store_id")
-    nodes = legs.selectExpr("product_id", "explode(array(from_store_id, to_store_id)) AS store_id").distinct()
-    # A weightless leg from each node to itself carries its last value into the next step.
-    loops = nodes.selectExpr(
-        "product_id", "store_id AS from_store_id", "store_id AS to_store_id", "0D AS weight", "true AS stays"
+def _shortened(legs: DataFrame) -> DataFrame:
+    is_skipped = F.count("*") == 1
+    ways_in = legs.groupBy("product_id", "to_store_id").agg(
+        is_skipped.alias("is_skipped"),
+        F.when(is_skipped, F.max("from_store_id")).alias("source"),
+        F.when(is_skipped, F.min("weight"))
+        .otherwise(F.min(F.when(F.isnull("from_store_id"), F.col("weight"))))
+        .alias("cost"),
+    )
+    offers = lookup(legs, ways_in.withColumnRenamed("to_store_id", "from_store_id"), "product_id", "from_store_id")
+    offers = offers.selectExpr(
+        "product_id",
+        "to_store_id",
+        """stack(2,
+            from_store_id, IF(is_skipped, NULL, weight), true,
+            source, cost + weight, false
+        ) AS (from_store_id, weight, is_known)""",
+    )
+    best, known = F.min("weight"), F.min(F.when(F.col("is_known"), F.col("weight")))
+    return (
+        having(offers, "weight")
+        .where("from_store_id IS DISTINCT FROM to_store_id")
+        .groupBy(*LEG)
+        .agg(best.alias("weight"), (F.isnull("from_store_id") & ~F.equal_null(best, known)).alias("improved"))
     )
-    links = scratch_table(stack(legs, loops))
-
-    def step(state: DataFrame) -> DataFrame:
-        origins = state.withColumnRenamed("store_id", "from_store_id")
-        offer = rule.over_legs(rule.along_leg(F.col("value"), F.col("weight")))
-        before = F.max(F.when(F.col("stays"), F.col("value")))
-        value = F.when(is_outside, rule.outside).otherwise(offer)
-        moved = (value != before) & (F.abs(value - before) > _SUMMING_NOISE)
-        return (
-            join_null_safe(links, origins, ["product_id", "from_store_id"], "inner")
-            .withColumnRenamed("to_store_id", "store_id")
-            .groupBy("product_id", "store_id")
-            .agg(value.alias("value"), moved.alias("moved"))
-        )
-
-    start = nodes.withColumn("value", F.when(is_outside, rule.outside).otherwise(rule.initial))
-    return having(until_settled(start, step), "store_id")

@@ -1,10 +1,12 @@
-"""Network analyses against plain solutions, both where networks fit a task and where they do not."""
+"""Network analyses against plain solutions."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from stocklane.operators.components import connected_components
 from stocklane.operators.network.product_networks import delay_exposure, store_pools, supply_depth
 from stocklane.plans.network.queries import network_delay_exposure, network_fastest_routes
 from stocklane.plans.statements import statement
@@ -12,9 +14,6 @@ from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.tables import frame, shipment, write_tables
 
-# P1 has more legs than this and is settled by joins; P2 has fewer and is settled inside a task.
-FEW_LEGS = 4
-
 
 def leg(origin, destination, **changes):
     return shipment(from_store_id=origin, to_store_id=destination, **changes)
@@ -52,22 +51,22 @@ def two_networks(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("networks"), fact_logistics_events=large + small)
 
 
-def test_depth_is_the_same_by_joins(spark, two_networks):
-    depths = supply_depth(Warehouse(spark, two_networks).table("fact_logistics_events"), FEW_LEGS)
+def test_depth_through_cycles_and_broken_chains(spark, two_networks):
+    depths = supply_depth(Warehouse(spark, two_networks).table("fact_logistics_events"))
     assert {("P1", "unlisted", 5), ("P1", "S4", None), ("P2", "S3", 2)} <= set(depths.collect())
     assert_matches_sql(depths, two_networks, statement("product_supply_depth"))
 
 
-def test_pools_are_the_same_by_joins(spark, two_networks):
+def test_pools_ignore_direction_and_keep_products_apart(spark, two_networks):
     warehouse = Warehouse(spark, two_networks)
-    pools = store_pools(warehouse.table("fact_logistics_events"), warehouse.table("dim_store"), FEW_LEGS)
+    pools = store_pools(warehouse.table("fact_logistics_events"), warehouse.table("dim_store"))
     assert {("P1", "S3", "S1", 3), ("P1", "S5", "S4", 2), ("P2", "S4", "S3", 2)} <= set(pools.collect())
     assert_matches_sql(pools, two_networks, statement("transfer_pools"))
 
 
-def test_exposure_is_the_same_by_joins(spark, two_networks):
+def test_exposure_through_cycles(spark, two_networks):
     warehouse = Warehouse(spark, two_networks)
-    exposure = delay_exposure(warehouse.table("fact_logistics_events"), warehouse.dates, 2025, 0.2, FEW_LEGS)
+    exposure = delay_exposure(warehouse.table("fact_logistics_events"), warehouse.dates, 2025, 0.2)
     assert_rows(exposure, solved_exposures(two_networks, 0.2))
 
 
@@ -82,6 +81,25 @@ def test_depth_has_no_limit(spark):
     assert_rows(supply_depth(shipments), [("P", str(number), number) for number in range(1, 3001)])
 
 
+def test_depth_equals_a_breadth_first_search_in_any_layout(spark):
+    rng, stores = random.Random(5), "abcdefghijklmn"
+    legs = [(str(rng.randrange(40)), rng.choice([None, *stores]), rng.choice(stores)) for _ in range(900)]
+    depths = {(product, store): None for product, *ends in legs for store in ends if store}
+    frontier = {(product, None) for product, *_ in legs}
+    for depth in range(1, 16):
+        frontier = {(p, store) for p, origin, store in legs if (p, origin) in frontier and not depths[p, store]}
+        depths |= dict.fromkeys(frontier, depth)
+    shipments = frame(spark, "product_id string, from_store_id string, to_store_id string", legs).repartition(5)
+    assert_rows(supply_depth(shipments), [(*place, depth) for place, depth in depths.items()])
+
+
+def test_components_of_a_long_shuffled_chain_and_of_a_hub(spark):
+    chain = random.Random(1).sample(range(1000), 1000)
+    links = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(2000, 2500)), (9000, 9000)]
+    expected = [(node, 0) for node in range(1, 1000)] + [(node, 2000) for node in (*range(2001, 2500), 5000)]
+    assert_rows(connected_components(frame(spark, "a int, b int", links)), expected)
+
+
 def test_fastest_route_can_have_many_more_legs_than_the_direct_lane(spark, make_tables):
     stores = [{"store_id": number, "is_dc": int(number == 0)} for number in range(12)]
     events = [leg(number, number + 1, transit_days_actual=1) for number in range(10)]
