@@ -1,10 +1,13 @@
-"""Supplier risk profiles found by k-means instead of fixed thresholds."""
+"""Supplier risk profiles found by k-means instead of fixed thresholds.
 
-import math
+Every pass is one aggregate over all suppliers, wherever they lie. Starting centres are drawn by hashing and means
+are exact sums, so the grouping does not depend on how the input is split.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import LARGEST_FIGURE, clip
@@ -14,8 +17,10 @@ from stocklane.sources.scratch import materialize
 # Each feature, with 1 if more of it means more risk and -1 if less.
 FEATURES = {"fill_rate": -1, "late_share": 1, "delay_days": 1}
 
-_SUPPLIERS_PER_TASK = 1_000_000
-_SEED = 1
+_STARTS = 4
+"""Fits from different starting centres, which share their passes. The tightest one wins."""
+
+Centres = tuple[tuple[float, ...], ...]
 
 
 def segment_suppliers(performance: DataFrame, segments: int = 4) -> DataFrame:
@@ -29,19 +34,60 @@ def segment_suppliers(performance: DataFrame, segments: int = 4) -> DataFrame:
     if not count:
         return known.withColumn("segment", F.lit(0))
 
-    # K-means draws its first centres partition by partition. Rounding the features and laying the rows
-    # out by id make the draw, and so the grouping, independent of how the input happened to be split.
     standardised = [
-        F.round((figure - mean) / deviation, 9) if deviation else F.lit(0.0)
+        F.round((figure - mean) / deviation, 6) if deviation else F.lit(0.0)
         for figure, (mean, deviation) in zip(figures, moments)
     ]
-    points = known.withColumn("features", array_to_vector(F.array(*standardised)))
-    laid_out = points.repartition(math.ceil(count / _SUPPLIERS_PER_TASK), "supplier_id")
-    # The default block solver fails when there are fewer distinct suppliers than segments.
-    k_means = KMeans(k=segments, seed=_SEED, maxIter=100, solver="row")
-    model = k_means.fit(laid_out.sortWithinPartitions("supplier_id"))
-
-    risks = [centre @ list(FEATURES.values()) for centre in model.clusterCenters()]
-    by_risk = F.lit(sorted(range(len(risks)), key=risks.__getitem__))
-    segment = (F.array_position(by_risk, F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select("supplier_id", *FEATURES, segment.alias("segment"))
+    points = materialize(known.withColumn("point", F.array(*standardised)))
+    centres = _fit(points, _starting_centres(points, segments))
+    by_risk = sorted(centres, key=lambda centre: sum(x * sign for x, sign in zip(centre, FEATURES.values())))
+    return points.select("supplier_id", *FEATURES, _nearest(_literal([by_risk])[0])["segment"].alias("segment"))
+
+
+def _starting_centres(points: DataFrame, segments: int) -> list[Centres]:
+    """k-means++: each next centre is drawn with a chance in proportion to its squared distance from the others."""
+    fits: list[Centres] = [()] * _STARTS
+    for number in range(segments):
+        uniform = (F.shiftrightunsigned(F.xxhash64("fit", F.lit(number), "supplier_id"), 12) + 0.5) / 2.0**52
+        waiting_time = F.try_divide(-F.log(uniform), F.coalesce("distance", F.lit(1.0)))
+        drawn = dict(_assigned(points, fits).groupBy("fit").agg(F.min_by("point", waiting_time)).collect())
+        fits = [(*centres, tuple(drawn[fit])) if drawn[fit] else centres for fit, centres in enumerate(fits)]
+    return fits
+
+
+def _fit(points: DataFrame, fits: list[Centres]) -> Centres:
+    """Move each centre to the mean of its suppliers until no fit reaches centres that have not been tried."""
+    costs: dict[Centres, float] = {}
+    sums = F.array(*(_exact_sum(F.col("point")[axis]) for axis in range(len(FEATURES))))
+    while fits:
+        groups = _assigned(points, fits).groupBy("fit", "segment")
+        totals = groups.agg(F.count("*").alias("size"), sums.alias("sums"), _exact_sum(F.col("distance"))).collect()
+        moved = set()
+        for fit, centres in enumerate(fits):
+            own = [row for row in totals if row.fit == fit]
+            costs[centres] = sum(row[-1] for row in own)
+            moved.add(tuple(sorted(tuple(float(total) / row.size for total in row.sums) for row in own)))
+        fits = sorted(moved - costs.keys())
+    return min(reversed(costs), key=costs.get)
+
+
+def _assigned(points: DataFrame, fits: Sequence[Centres]) -> DataFrame:
+    """Each point once per ``fit``, with its nearest ``segment`` and the squared ``distance`` to it."""
+    rows = points.select("supplier_id", "point", F.posexplode(_literal(fits)).alias("fit", "centres"))
+    return rows.withColumn("nearest", _nearest(F.col("centres"))).select("supplier_id", "point", "fit", "nearest.*")
+
+
+def _nearest(centres: Column) -> Column:
+    def candidate(centre: Column, segment: Column) -> Column:
+        distance = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
+        return F.struct(distance.alias("distance"), segment.alias("segment"))
+
+    return F.array_min(F.transform(centres, candidate))
+
+
+def _literal(fits: Sequence[Sequence[Sequence[float]]]) -> Column:
+    return F.from_json(F.lit(json.dumps(fits)), "array<array<array<double>>>")
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(28,12)"))

@@ -17,9 +17,6 @@ UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 BEFORE_HERE = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-ROWS_PER_TASK = 1_000_000
-"""The largest group that is sorted in one task, where its size has been counted."""
-
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -36,20 +33,13 @@ def running_totals(
     group: Sequence[str] = (),
     *,
     combine: Callable[[str], Column] = F.sum,
-    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``<name>``, each value's total up to and including the row, and ``<name>_overall``, its group's.
 
     ``order`` must leave no ties. ``combine`` may be any aggregate that can be applied to its own results,
-    such as ``F.max``. ``small_groups`` is for callers who have counted that every group fits one task.
+    such as ``F.max``.
     """
     rows = rows.withColumns(dict(values))
-    if small_groups:
-        window = Window.partitionBy(*group).orderBy(*order)
-        running = {name: combine(name).over(window.rowsBetween(*UP_TO_HERE)) for name in values}
-        overall = {f"{name}_overall": combine(name).over(window.rowsBetween(*WHOLE_GROUP)) for name in values}
-        return rows.withColumns(running | overall)
-
     # Slice bounds come from a sample, so the slices are pinned down before anything refers to them.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
@@ -104,9 +94,7 @@ def describe_values(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def match_in_order(
-    parties: DataFrame, group: Sequence[str], order: Sequence[Column | str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def match_in_order(parties: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Within each group, let the first giver with units left serve the first taker with need left.
 
     ``parties`` has the columns ``party``, ``gives`` (false for a taker) and ``units``, a positive whole
@@ -115,18 +103,15 @@ def match_in_order(
     Laid end to end, the givers cover a line, and so do the takers; a transfer is where two of their
     stretches overlap. One begins only where a stretch begins, so no pairs have to be tried.
     """
-    parties = materialize(parties)
-    small_groups = parties.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty()
-
     gives, units = F.col("gives"), F.col("units")
     lengths = {"given": F.when(gives, units), "taken": F.when(~gives, units)}
     end = F.when(gives, F.col("given")).otherwise(F.col("taken"))
-    stretches = running_totals(parties, lengths, order, group, small_groups=small_groups).select(
+    stretches = running_totals(parties, lengths, order, group).select(
         *group, gives, (end - units).alias("start"), F.struct(end.alias("end"), "party").alias("stretch")
     )
 
     latest = {"giver": F.when(gives, F.col("stretch")), "taker": F.when(~gives, F.col("stretch"))}
-    met = running_totals(stretches, latest, ["start", "gives"], group, combine=F.max, small_groups=small_groups)
+    met = running_totals(stretches, latest, ["start", "gives"], group, combine=F.max)
     overlap = F.least("giver.end", "taker.end") - F.col("start")
     return (
         having(met, "giver", "taker")

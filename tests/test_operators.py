@@ -78,8 +78,7 @@ def test_calendar_recomputes_months_and_falls_back_on_the_stored_one(spark):
         normalize_calendar(dim_date.drop("yearmonth", "monthnumber"))
 
 
-@pytest.mark.parametrize("small_groups", [False, True])
-def test_running_totals_carry_over_slices(spark, many_slices, small_groups):
+def test_running_totals_carry_over_slices(spark, many_slices):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "cold", None]), n, rng.choice([None, -2, 1, 5])) for n in range(300)]
     expected = []
@@ -89,7 +88,7 @@ def test_running_totals_carry_over_slices(spark, many_slices, small_groups):
         expected.append((group, n, x, sum(so_far) if so_far else None, sum(y for _, y in known)))
 
     table = frame(spark, "g string, n int, x int", rows)
-    totals = running_totals(table, {"total": F.col("x")}, [F.desc("n")], ["g"], small_groups=small_groups)
+    totals = running_totals(table, {"total": F.col("x")}, [F.desc("n")], ["g"])
     assert_rows(totals, expected)
 
 
@@ -110,8 +109,7 @@ def test_values_are_described_exactly(spark, many_slices):
     )
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 1000])
-def test_matching_equals_handing_over_unit_by_unit(spark, many_slices, rows_per_task):
+def test_matching_equals_handing_over_unit_by_unit(spark, many_slices):
     rng = random.Random(4)
     parties = [(rng.choice("aaabcdefgh"), n, rng.random() < 0.5, float(rng.randint(1, 4))) for n in range(120)]
     parties += [("givers only", 0, True, 3.0), ("takers only", 0, False, 3.0)]
@@ -125,4 +123,4 @@ def test_matching_equals_handing_over_unit_by_unit(spark, many_slices, rows_per_
         for pair, handed in itertools.groupby(zip(units(group, True), units(group, False)))
     ]
     table = frame(spark, "g string, party int, gives boolean, units double", parties)
-    assert_rows(match_in_order(table, ["g"], ["party"], rows_per_task), expected)
+    assert_rows(match_in_order(table, ["g"], ["party"]), expected)
