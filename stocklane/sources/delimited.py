@@ -4,29 +4,20 @@ import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stocklane.errors import InputError, MissingTableError
 from stocklane.functions.cells import MISSING_SPELLINGS, text
 from stocklane.operators.conform import require_columns
-from stocklane.sources.storage import Location, PathLike
+from stocklane.sources.delimited_records import FAULT, FILE, SHORT, FeedReader
+from stocklane.sources.storage import Location, PathLike, list_files
 
 DELIMITERS = (",", ";", "\t", "|")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-"""A file up to this size is read by one task without looking for a way to split it."""
-
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def detect_delimiter(header: str) -> str:
@@ -41,13 +32,28 @@ def read_delimited(
     *,
     delimiter: str | None = None,
     missing: Sequence[str] = MISSING_SPELLINGS,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read a feed (a file, or a folder of files with the same header) with every column as text.
 
-    The delimiter is detected from the header unless it is given. The ``missing`` spellings become
-    null; all other text is unchanged, so keys keep their leading zeros. With ``columns``, only those
-    are returned, and the error names all that the feed lacks.
+    Empty and absent fields and the ``missing`` spellings become null; all other text is unchanged, line breaks
+    included. A malformed record stops the job that reads it, naming its file. With ``columns``, only those are
+    returned, and the error names all that the feed lacks. For the other options see :func:`read_records`.
+    """
+    records = read_records(spark, path, delimiter=delimiter, single_line=single_line)
+    refusal = F.raise_error(F.format_string("malformed export %s: %s", FILE, FAULT))
+    rows = cells_of(records.where(F.when(is_malformed(), refusal).otherwise(True)), missing)
+    return rows if columns is None else require_columns(rows, columns, str(path))
+
+
+def read_records(
+    spark: SparkSession, path: PathLike, *, delimiter: str | None = None, single_line: bool = False
+) -> DataFrame:
+    """Every record of a feed as it was written, with its ``_file`` and its ``_fault``, if any.
+
+    The delimiter is detected from the header unless it is given. A file is streamed by one task, because only its
+    start says where a record begins. Declaring a feed ``single_line`` lets Spark split its files; a line break
+    inside a field is then an unclosed quote.
     """
     feed = Location(spark, path)
     if not feed.exists():
@@ -59,21 +65,23 @@ def read_delimited(
 
     delimiter = delimiter or detect_delimiter(header.value)
     titles = next(csv.reader([header.value.removeprefix(BYTE_ORDER_MARK)], delimiter=delimiter))
-    names = _unique_names(titles)
-    splittable = any(file.size > split_above_bytes for file in feed.files()) and _one_record_per_line(feed)
-    rows = spark.read.options(**_DIALECT).csv(
-        str(feed),
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        sep=delimiter,
-        multiLine=not splittable,
-        recursiveFileLookup=True,
-        # A file whose header differs from the sampled one stops the job instead of shifting columns.
-        # Spark can only check that while the columns keep the header's names.
-        enforceSchema=names != titles,
-    )
-    if missing:
-        rows = rows.withColumns({name: text(name, missing) for name in names})
-    return rows if columns is None else require_columns(rows, columns, str(feed))
+    reader = FeedReader(titles, _unique_names(titles), delimiter)
+    schema = StructType([StructField(name, StringType()) for name in (*reader.names, FILE, FAULT)])
+    if not single_line:
+        return list_files(spark, [feed]).select("path").mapInArrow(reader.read_files, schema)
+    lines = spark.read.text(str(feed), recursiveFileLookup=True)
+    placed = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    return placed.mapInArrow(reader.read_lines, schema)
+
+
+def is_malformed() -> Column:
+    """Whether a record's fault makes its feed unusable. A short record only lacks its last fields."""
+    return F.col(FAULT).isNotNull() & (F.col(FAULT) != SHORT)
+
+
+def cells_of(records: DataFrame, missing: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
+    """The feed's own columns, with empty fields and the ``missing`` spellings as null."""
+    return records.select(*(text(name, ["", *missing]).alias(name) for name in records.drop(FILE, FAULT).columns))
 
 
 def write_delimited(rows: DataFrame, path: PathLike, *, delimiter: str = ",", mode: str = "error") -> None:
@@ -82,21 +90,9 @@ def write_delimited(rows: DataFrame, path: PathLike, *, delimiter: str = ",", mo
 
 
 def _unique_names(titles: Sequence[str]) -> list[str]:
-    """Name a blank or repeated title, such as that of an exported row index, after its position."""
+    """Name a blank, repeated or reserved title, such as that of an exported row index, after its position."""
     folded = [title.lower() for title in titles]
     return [
-        title if title and folded.index(title.lower()) == position else f"_c{position}"
+        f"_c{position}" if title.lower() in ("", FILE, FAULT, *folded[:position]) else title
         for position, title in enumerate(titles)
     ]
-
-
-def _one_record_per_line(feed: Location) -> bool:
-    """Whether a feed can be cut between any two lines, found by a parallel scan of its lines.
-
-    A line with an odd number of quotes opens or closes a field that holds a line break. A line of only
-    tabs and blanks may be a row of empty fields, which Spark's line reader would drop.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = feed.spark.read.text(str(feed), recursiveFileLookup=True)
-    return lines.where((quotes % 2 == 1) | line.rlike(r"\A\s+\z")).isEmpty()

@@ -9,12 +9,12 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileInfo(NamedTuple):
@@ -101,6 +101,12 @@ class Location:
 PathLike = str | os.PathLike | Location
 
 
+def list_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files, dealt to tasks by size. None is opened."""
+    files = spark.read.load([str(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
+
+
 class RecordLog:
     """A folder of JSON records numbered from 1, of which the newest is in force. It has one writer."""
 
