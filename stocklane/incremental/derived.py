@@ -12,6 +12,14 @@ from stocklane.sources.versioned import VersionedTable
 
 Derive = Callable[[DataFrame], DataFrame]
 
+KEY_BUCKETS = 16
+"""A bucket is what a load opens and a compaction rewrites, and may hold any number of files."""
+
+
+def by_key_hash(keys: Sequence[str]) -> Column:
+    """One partition per hash bucket, for keys that say nothing about a month."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
 
 def by_month() -> Column:
     """One partition per ``yearmonth``. Missing and misspelled months share partition 0."""
@@ -37,7 +45,7 @@ class KeyedView:
     ):
         self._source = source
         self._keys = keys
-        self.table = VersionedTable(folder, partial(latest_revisions, keys=keys), partition)
+        self.table = VersionedTable(folder, partial(latest_revisions, keys=keys), partition, keys)
 
     def refresh(self, derive: Derive) -> None:
         """Catch up with the source. ``derive`` may return several rows per key, but never drop one it had."""

@@ -1,44 +1,88 @@
-"""Cutting facts into loads by the time at which their rows landed."""
+"""Finding the fact rows that a stored table has not taken yet, and cutting them into loads."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.operators.conform import with_optional_columns
 from stocklane.operators.joins import stack
-from stocklane.sources.catalog import LOADED_AT
+from stocklane.sources.catalog import FACTS, LOADED_AT
+from stocklane.sources.scratch import scratch_table
+from stocklane.sources.storage import Location, PathLike, list_files
+from stocklane.sources.tables import find_table
 from stocklane.sources.versioned import VersionedTable
+from stocklane.sources.warehouse import Warehouse
 
 
 class Load(NamedTuple):
-    """The rows of each fact that landed in one window, which is known by its end in microseconds."""
+    """Raw rows of each fact that belong together. The same number always stands for the same rows."""
 
-    end: int
+    number: int
     facts: dict[str, DataFrame]
 
 
-def pending_loads(
-    facts: Mapping[str, DataFrame], tables: Sequence[VersionedTable], cutoffs: Sequence[date] = ()
-) -> Iterator[Load]:
-    """The loads that take the tables from where they stand to the newest row, cut at UTC midnights.
+class Journal:
+    """The raw rows that a store has taken, load by load, and the files that it has looked through.
 
-    Only rows that landed since the last load are read. Rows that share a ``loaded_at`` must have landed
-    together. If a stop left one table behind another, the unfinished load comes again unchanged.
+    The time of landing cannot say what is new: rows share it, one fact lags another, and a backfill carries old
+    times. So a row is new if the source holds more copies of it than the journal. Only the times that unseen
+    files reach back to are compared, which for an ordinary load is just that load.
     """
-    reached = [table.last_number for table in tables]
-    start = None if None in reached else min(reached)
-    landings = stack(*(fact.select(LOADED_AT) for fact in facts.values()))
-    newest = landed_between(landings, start, None).agg(F.unix_micros(F.max(_landed_at()))).first()[0]
-    if newest is None and start is not None:
-        return
 
-    last_end = 0 if newest is None else newest + 1
-    for end in sorted({*map(utc_midnight, cutoffs), *reached, last_end} - {None}):
-        if (start is None or start < end) and end <= last_end:
-            yield Load(end, {name: landed_between(fact, start, end) for name, fact in facts.items()})
-            start = end
+    def __init__(self, folder: Location, facts: Sequence[str]):
+        self._spark = folder.spark
+        self._facts = facts
+        self._rows = VersionedTable(folder / "rows")
+        self._files = VersionedTable(folder / "files")
+
+    def loads(self, input_dir: PathLike, cutoffs: Sequence[date] = ()) -> Iterator[Load]:
+        """The last load again, in case a stop cut it short, and then the new rows, cut at UTC midnights.
+
+        Each load must be applied before the next is asked for.
+        """
+        if self._rows.version:
+            yield self._last_load()
+        # Files are listed before they are opened, so one that lands in between is only looked through twice.
+        files = list_files(self._spark, [find_table(self._spark, input_dir, fact) for fact in self._facts])
+        unseen = files.subtract(self._files.read()) if self._files.version else files
+        paths = [path for (path,) in unseen.select("path").collect()]
+        if not paths:
+            return
+
+        fresh = self._landed(Warehouse(self._spark, input_dir))
+        if self._rows.version:
+            since = self._earliest_landing(paths)
+            fresh = scratch_table(landed_between(fresh, since).exceptAll(landed_between(self._rows.read(), since)))
+        bounds = [None, *sorted(map(utc_midnight, cutoffs)), None]
+        for rows in (landed_between(fresh, start, end) for start, end in pairwise(bounds)):
+            if not (self._rows.version and rows.isEmpty()):
+                self._rows.upsert(self._rows.version + 1, rows)
+                yield self._last_load()
+        self._files.upsert(self._files.version + 1, unseen)
+
+    def _landed(self, warehouse: Warehouse) -> DataFrame:
+        facts = (
+            with_optional_columns(warehouse.raw(fact), FACTS[fact]).selectExpr(
+                f"'{fact}' AS fact", *(f"string({column})" for column in FACTS[fact]), f"timestamp({LOADED_AT})"
+            )
+            for fact in self._facts
+        )
+        return stack(*facts)
+
+    def _earliest_landing(self, paths: Sequence[str]) -> int | None:
+        """The oldest ``loaded_at`` in some files. Only Parquet gives it without being read in full."""
+        if not all(path.endswith(".parquet") for path in paths):
+            return None
+        return self._spark.read.parquet(*paths).agg(F.unix_micros(F.min(_landed_at()))).first()[0]
+
+    def _last_load(self) -> Load:
+        rows = self._rows.read_last_load()
+        facts = {fact: rows.where(F.col("fact") == fact).select(*FACTS[fact], LOADED_AT) for fact in self._facts}
+        return Load(self._rows.version, facts)
 
 
 def utc_midnight(day: date) -> int:
@@ -46,7 +90,7 @@ def utc_midnight(day: date) -> int:
     return int(datetime(day.year, day.month, day.day, tzinfo=UTC).timestamp()) * 1_000_000
 
 
-def landed_between(rows: DataFrame, start: int | None, end: int | None) -> DataFrame:
+def landed_between(rows: DataFrame, start: int | None, end: int | None = None) -> DataFrame:
     """The rows that landed from ``start`` on and before ``end``. Both bounds reach the scan."""
     if start is not None:
         rows = rows.where(_landed_at() >= F.timestamp_micros(F.lit(start)))

@@ -35,10 +35,6 @@ class StoredBridge:
     def apply(self, load: LoadId, facts: Mapping[str, DataFrame]) -> None:
         """Merge in a load's typed rows of all four facts."""
         self.totals.upsert(load, monthly_totals(facts, self._calendar))
-        self.finish()
-
-    def finish(self) -> None:
-        """Bring the mart in line with the totals, also after a stop between the two."""
         self.mart.refresh(lambda totals: bridge_mart(totals, self._products, self._stores))
 
 
@@ -58,8 +54,4 @@ class StoredScorecard:
         """Merge in a load's typed orders and invoices."""
         orders, invoices = facts["fact_purchase_orders"], facts["fact_supplier_invoices"]
         self.totals.upsert(load, document_totals(orders, invoices, self._calendar))
-        self.finish()
-
-    def finish(self) -> None:
-        """Bring the mart in line with the totals, also after a stop between the two."""
         self.mart.refresh(lambda documents: scorecard_mart(documents, self._suppliers))

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stocklane.functions.cells import text
-from stocklane.operators.procurement.order_lines import winning_versions
+from stocklane.incremental.derived import by_key_hash
+from stocklane.operators.procurement.order_lines import ORDER_LINE, winning_versions
 from stocklane.session import run_together
 from stocklane.sources.catalog import LOADED_AT
 from stocklane.sources.storage import Location
@@ -17,7 +18,7 @@ class StoredOrderLines:
     """One row per order line. Rows without a full key go to ``quarantine`` as they were sent."""
 
     def __init__(self, folder: Location):
-        self.lines = VersionedTable(folder / "lines", winning_versions)
+        self.lines = VersionedTable(folder / "lines", winning_versions, by_key_hash(ORDER_LINE), ORDER_LINE)
         self.quarantine = VersionedTable(folder / "quarantine")
 
     def apply(self, load: LoadId, raw_orders: DataFrame) -> None:

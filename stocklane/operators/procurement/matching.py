@@ -1,18 +1,27 @@
 """Matching billed order lines with what was ordered and received."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.operators.joins import stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE, has_line_key
 
+_QUANTITIES = ("order_qty", "received_qty")
 
-def match_invoices(billed: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per billed line, whose ``status`` says whether it was ordered and received in full.
 
-    ``billed`` has one row per order line and ``invoice_id``. Both arguments may be tables or streams.
-    """
-    ordered = orders.where(has_line_key()).select(*ORDER_LINE, "order_qty", "received_qty")
+def line_sightings(invoices: DataFrame, orders: DataFrame) -> DataFrame:
+    """What each invoice row and each order row says about an order line. Both may be tables or streams."""
+    billed = invoices.selectExpr(*ORDER_LINE, "true AS is_invoice", "invoice_id")
+    return stack(billed, orders.selectExpr(*ORDER_LINE, "false AS is_invoice", *_QUANTITIES)).where(has_line_key())
+
+
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """Per order line, one row for each of its invoices and one for all versions of the line itself."""
+    return sightings.groupBy(*ORDER_LINE, "is_invoice", "invoice_id").agg(*_largest_quantities())
+
+
+def match_invoices(merged_sightings: DataFrame) -> DataFrame:
+    """One row per billed line, whose ``status`` says whether it was ordered and received in full."""
     status = F.expr(
         """CASE WHEN bool_and(is_invoice) THEN 'no_order'
                 WHEN coalesce(max(received_qty), 0) <= 0 THEN 'not_received'
@@ -20,15 +29,17 @@ def match_invoices(billed: DataFrame, orders: DataFrame) -> DataFrame:
                 ELSE 'matched' END"""
     )
     return (
-        stack(billed.withColumn("is_invoice", F.lit(True)), ordered.withColumn("is_invoice", F.lit(False)))
-        .groupBy(*ORDER_LINE)
+        merged_sightings.groupBy(*ORDER_LINE)
         .agg(
             F.count("invoice_id").alias("invoices"),
-            F.max("order_qty").alias("order_qty"),
-            F.max("received_qty").alias("received_qty"),
+            *_largest_quantities(),
             status.alias("status"),
             F.bool_or("is_invoice").alias("is_billed"),
         )
         .where("is_billed")
         .drop("is_billed")
     )
+
+
+def _largest_quantities() -> list[Column]:
+    return [F.max(name).alias(name) for name in _QUANTITIES]

@@ -1,7 +1,7 @@
 """Incremental loads.
 
-Each job applies the fact rows that have landed since its last run in ``store_dir``, and returns the
-stored table. ``cutoffs`` split a backlog into several loads, each of which is kept if a later one fails.
+Each job applies the fact rows that its ``store_dir`` has not taken yet, whenever they landed, and returns
+the stored table. ``cutoffs`` split a backlog into several loads, each of which is kept if a later one fails.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklane.incremental.loads import pending_loads
+from stocklane.incremental.loads import Journal
 from stocklane.incremental.marts import StoredBridge, StoredScorecard
 from stocklane.incremental.order_lines import StoredOrderLines
 from stocklane.operators.procurement.order_lines import LINE_COLUMNS, ORDER_LINE
@@ -17,8 +17,8 @@ from stocklane.plans.marts.jobs import MART_INPUTS
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.catalog import BRIDGE_MART, FACTS, LOADED_AT, SCORECARD_MART
 from stocklane.sources.scratch import folder_or_scratch
-from stocklane.sources.storage import PathLike
-from stocklane.sources.warehouse import Warehouse
+from stocklane.sources.storage import Location, PathLike
+from stocklane.sources.warehouse import Warehouse, typed
 
 YEAR_END_CLOSE = (date(REVIEW_YEAR, 12, 1), date(REVIEW_YEAR + 1, 1, 1), date(REVIEW_YEAR + 1, 2, 1))
 """The history, then the review year's December, the January after it, and whatever landed later."""
@@ -34,9 +34,8 @@ def bridge_incremental_refresh(
     cutoffs: Sequence[date] = YEAR_END_CLOSE,
 ) -> DataFrame:
     """Keep a stored bridge mart current as new and late rows land, without rewriting untouched months."""
-    warehouse = Warehouse(spark, input_dir)
-    stored = StoredBridge(folder_or_scratch(spark, store_dir, "bridge"), warehouse)
-    return _catch_up(stored, warehouse, BRIDGE_MART, cutoffs)
+    store = folder_or_scratch(spark, store_dir, "bridge")
+    return _catch_up(StoredBridge, store, Warehouse(spark, input_dir), BRIDGE_MART, cutoffs)
 
 
 def scorecard_incremental_refresh(
@@ -46,9 +45,8 @@ def scorecard_incremental_refresh(
     cutoffs: Sequence[date] = YEAR_END_CLOSE,
 ) -> DataFrame:
     """Upsert the supplier years that newly landed orders and invoices touch into a stored scorecard."""
-    warehouse = Warehouse(spark, input_dir)
-    stored = StoredScorecard(folder_or_scratch(spark, store_dir, "scorecard"), warehouse)
-    return _catch_up(stored, warehouse, SCORECARD_MART, cutoffs)
+    store = folder_or_scratch(spark, store_dir, "scorecard")
+    return _catch_up(StoredScorecard, store, Warehouse(spark, input_dir), SCORECARD_MART, cutoffs)
 
 
 def po_line_upsert(
@@ -58,22 +56,25 @@ def po_line_upsert(
     cutoffs: Sequence[date] = AROUND_REVIEW_YEAR,
 ) -> DataFrame:
     """Keep one current row per purchase order line, and quarantine the rows without a full key."""
-    warehouse = Warehouse(spark, input_dir)
-    warehouse.require({"fact_purchase_orders": (*ORDER_LINE, *LINE_COLUMNS, LOADED_AT)})
-    stored = StoredOrderLines(folder_or_scratch(spark, store_dir, "order-lines"))
-    feed = {"orders": warehouse.raw("fact_purchase_orders")}
-    for load in pending_loads(feed, [stored.lines, stored.quarantine], cutoffs):
-        stored.apply(load.end, load.facts["orders"])
+    fact = "fact_purchase_orders"
+    Warehouse(spark, input_dir).require({fact: (*ORDER_LINE, *LINE_COLUMNS, LOADED_AT)})
+    store = folder_or_scratch(spark, store_dir, "order-lines")
+    stored = StoredOrderLines(store)
+    for load in Journal(store / "journal", [fact]).loads(input_dir, cutoffs):
+        stored.apply(load.number, load.facts[fact])
     return stored.read()
 
 
 def _catch_up(
-    stored: StoredBridge | StoredScorecard, warehouse: Warehouse, mart: str, cutoffs: Sequence[date]
+    kind: type[StoredBridge | StoredScorecard],
+    store: Location,
+    warehouse: Warehouse,
+    mart: str,
+    cutoffs: Sequence[date],
 ) -> DataFrame:
-    names = [name for name in MART_INPUTS[mart] if name in FACTS]
-    warehouse.require(MART_INPUTS[mart], dict.fromkeys(names, (LOADED_AT,)))
-    facts = {name: warehouse.table(name, absent_as_null=True) for name in names}
-    for load in pending_loads(facts, [stored.totals], cutoffs):
-        stored.apply(load.end, load.facts)
-    stored.finish()
+    facts = [name for name in MART_INPUTS[mart] if name in FACTS]
+    warehouse.require(MART_INPUTS[mart], dict.fromkeys(facts, (LOADED_AT,)))
+    stored = kind(store, warehouse)
+    for load in Journal(store / "journal", facts).loads(warehouse.folder, cutoffs):
+        stored.apply(load.number, {name: typed(rows, name) for name, rows in load.facts.items()})
     return stored.mart.read()

@@ -51,7 +51,8 @@ class VersionedTable:
     """A stored table with one writer. An instance sees the version that it opened or last wrote.
 
     ``merge`` combines rows with the same key, keeping the columns; without it the table is a log.
-    ``partition``, if given, is a whole-number expression of the key that is never null.
+    ``partition``, if given, is a whole-number expression of the key that is never null. Naming
+    ``keys`` that all rows to be merged share spares a read from merging the untouched ones.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class VersionedTable:
         folder: Location,
         merge: Merge = lambda rows: rows,
         partition: Column | None = None,
+        keys: Sequence[str] = (),
         compaction: Compaction = Compaction(),
     ):
         self._data = folder / "data"
@@ -66,6 +68,7 @@ class VersionedTable:
         self._record = _Record(**(self._log.latest() or {}))
         self._partition = partition
         self._merge = merge
+        self._keys = keys
         self._compaction = compaction
 
     @property
@@ -85,14 +88,27 @@ class VersionedTable:
         return self.last_number is not None and load <= self.last_number
 
     def read(self) -> DataFrame:
-        """The current rows. Only the partitions that have later files are merged."""
+        """The current rows. Only partitions with later files are merged, and of those only the later keys."""
         groups = _by_partition(self._record.folders).values()
-        settled = [folders[0] for folders in groups if len(folders) == 1]
-        patched = [folder for folders in groups if len(folders) > 1 for folder in folders]
-        if not patched:
-            return self._scan(settled)
-        merged = self._merge(self._scan(patched))
-        return self._scan(settled).unionByName(merged) if settled else merged
+        settled = self._scan(folders[0] for folders in groups if len(folders) == 1)
+        if not (patched := [folders for folders in groups if len(folders) > 1]):
+            return settled
+        first = self._scan(folders[0] for folders in patched)
+        later = self._scan(folder for folders in patched for folder in folders[1:])
+        if self._keys:
+            later_keys = later.select(*self._keys)
+            settled = settled.unionByName(join_null_safe(first, later_keys, self._keys, "anti"))
+            first = join_null_safe(first, later_keys, self._keys, "semi")
+        return settled.unionByName(self._merge(first.unionByName(later)))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored or otherwise fixed rows that a partitioned log lacks. Other partitions stay shut."""
+        if not self.version:
+            return rows
+        touched = {str(name) for (name,) in rows.select(self._partition).distinct().collect()}
+        stored = self._scan(folder for folder in self._record.folders if _partition_of(folder) in touched)
+        # The log is first cut down to these rows, so that it is scanned but need not be shuffled.
+        return join_null_safe(rows, join_null_safe(stored, rows, rows.columns, "semi"), rows.columns, "anti")
 
     def read_changed(self, keys: Sequence[str], after_version: int) -> DataFrame:
         """The current rows whose ``keys`` a load since a version has brought. Other partitions stay shut."""

@@ -2,6 +2,5 @@
 
 Facts land up to years after their business date and none may be dropped, so these streams have no
 watermark. Each batch is upserted under its batch id, which makes a batch that is replayed after a restart
-count once. Where totals can simply be merged, the stored table is all the state there is; only streams
-that must recognise a resent row keep streaming state as well.
+count once. The stored tables are all the state there is, so nothing ties a stream to the size of its cluster.
 """

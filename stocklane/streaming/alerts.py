@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import holds, ratio
+from stocklane.incremental.derived import by_key_hash
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having
 from stocklane.policy import LATE_SHARE_LIMIT
+from stocklane.sources.scratch import scratch_table
 from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
 from stocklane.sources.warehouse import Warehouse, typed
-from stocklane.streaming.base import StatefulStream, first_sightings
+from stocklane.streaming.base import TableStream
 
 _DESTINATION_MONTH = ["to_store_id", "yearmonth"]
 
 
-class LateShipmentAlerts(StatefulStream):
+class LateShipmentAlerts(TableStream):
     """Raise and clear an alert as a destination's monthly share of late shipments crosses a limit.
 
     A resent event counts once, and as late if any of its rows says so. ``log`` gets one row for each
@@ -30,26 +32,28 @@ class LateShipmentAlerts(StatefulStream):
         dimensions: Warehouse,
         late_share_limit: float = LATE_SHARE_LIMIT,
         min_shipments: int = 5,
-        state_partitions: int | None = None,
     ):
-        super().__init__(folder, state_partitions)
+        super().__init__(folder)
         self._dates = dimensions.dates
         self._late_share_limit = late_share_limit
         self._min_shipments = min_shipments
+        self.sightings = VersionedTable(folder / "sightings", partition=by_key_hash(["event_id"]))
         self.counts = VersionedTable(folder / "counts", _merge_counts)
         self.log = VersionedTable(folder / "log")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        """One row when an event is first seen, and one when it is first seen to be late."""
+        """One row that an event was seen, and another if it was seen to be late."""
         events = typed(events, "fact_logistics_events")
         dated = attach_dates(events, self._dates, "date_id_event", yearmonth="yearmonth", month="month")
-        sightings = having(dated, "event_id", "to_store_id", "month", "is_late").selectExpr(
+        return having(dated, "event_id", "to_store_id", "month", "is_late").selectExpr(
             *_DESTINATION_MONTH, "event_id", "explode(sequence(0, is_late)) AS late_shipments"
         )
-        return first_sightings(sightings).withColumn("shipments", 1 - F.col("late_shipments"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(self.counts, batch_id, _merge_counts(batch))
+        if not self.sightings.has(batch_id):
+            self.sightings.upsert(batch_id, self.sightings.unseen(scratch_table(batch.distinct())))
+        news = self.sightings.read_last_load().withColumn("shipments", 1 - F.col("late_shipments"))
+        self.counts.upsert(batch_id, _merge_counts(news))
         if not self.log.has(batch_id):
             self.log.upsert(batch_id, self._crossings_in_last_batch().withColumn("batch_id", F.lit(batch_id)))
 

@@ -1,25 +1,12 @@
 """What all streams share: their source, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stocklane.session import temporary_settings
 from stocklane.sources.catalog import landing_schema
 from stocklane.sources.storage import Location, PathLike
-from stocklane.sources.versioned import VersionedTable
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the metrics costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def landed_rows(
@@ -32,20 +19,6 @@ def landed_rows(
     return reader.parquet(str(Location(spark, landing_dir) / fact))
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first appears.
-
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task. Thinning them out beforehand,
-    where they were read, keeps a sender that repeats one row millions of times from stalling that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()
-
-
 class TableStream(ABC):
     """A stream that maintains the tables in one folder. Its checkpoint lives, and moves, with them."""
 
@@ -88,29 +61,3 @@ class TableStream(ABC):
         """Start the stream, wait until it ends, and return the result."""
         self.start(landing_dir, files_per_batch, interval).awaitTermination()
         return self.read()
-
-
-class StatefulStream(TableStream):
-    """A stream that remembers every key it has seen. RocksDB keeps that state on disk, not on the heap.
-
-    ``state_partitions`` is fixed for good by the first start; it defaults to the number of cores.
-    """
-
-    def __init__(self, folder: Location, state_partitions: int | None = None):
-        super().__init__(folder)
-        self._state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
-
-    def start(
-        self, landing_dir: PathLike, files_per_batch: int | None = None, interval: str | None = None
-    ) -> StreamingQuery:
-        # A stream copies the session's settings when it starts.
-        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
-        with temporary_settings(self.folder.spark, _STATE_ON_DISK | partitions):
-            return super().start(landing_dir, files_per_batch, interval)
-
-    @staticmethod
-    def store(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
-        """Upsert a batch. One that was stored before a stop is still run, or the state would not learn it."""
-        if table.has(batch_id):
-            rows.write.format("noop").mode("append").save()
-        table.upsert(batch_id, rows)

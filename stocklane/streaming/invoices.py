@@ -1,38 +1,37 @@
 """The match of invoices against purchase orders, kept current from both streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stocklane.incremental.derived import latest_revisions
-from stocklane.operators.procurement.matching import match_invoices
-from stocklane.operators.procurement.order_lines import ORDER_LINE, has_line_key
+from stocklane.incremental.derived import KeyedView, by_key_hash
+from stocklane.operators.procurement.matching import line_sightings, match_invoices, merge_sightings
+from stocklane.operators.procurement.order_lines import ORDER_LINE
 from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
 from stocklane.sources.warehouse import typed
-from stocklane.streaming.base import StatefulStream, first_sightings
+from stocklane.streaming.base import TableStream
 
 
-class InvoiceMatchStream(StatefulStream):
+class InvoiceMatchStream(TableStream):
     """Flag billed lines that have no order or were not received in full, revising them as rows land.
 
     Either side may land first by any length of time, and a status can change, which rules out a
-    stream-to-stream join. Both streams feed one aggregate instead, which emits the lines that changed.
+    stream-to-stream join. Both streams feed one stored table instead, and the lines that a batch
+    brings are matched anew.
     """
 
     facts = ("fact_supplier_invoices", "fact_purchase_orders")
 
-    def __init__(self, folder: Location, state_partitions: int | None = None):
-        super().__init__(folder, state_partitions)
-        self.matches = VersionedTable(folder / "matches", partial(latest_revisions, keys=ORDER_LINE))
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self.sightings = VersionedTable(folder / "sightings", merge_sightings, by_key_hash(ORDER_LINE), ORDER_LINE)
+        self.matches = KeyedView(folder / "matches", self.sightings, ORDER_LINE, by_key_hash(ORDER_LINE))
 
     def prepare(self, invoices: DataFrame, orders: DataFrame) -> DataFrame:
-        billed = typed(invoices, "fact_supplier_invoices").where(has_line_key()).select(*ORDER_LINE, "invoice_id")
-        return match_invoices(first_sightings(billed), typed(orders, "fact_purchase_orders"))
+        return line_sightings(typed(invoices, "fact_supplier_invoices"), typed(orders, "fact_purchase_orders"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(self.matches, batch_id, batch.withColumn("revision", F.lit(batch_id)))
+        self.sightings.upsert(batch_id, merge_sightings(batch))
+        self.matches.refresh(match_invoices)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("revision")
+        return self.matches.read()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stocklane.functions.bands import coverage_band
-from stocklane.operators.stock.positions import dated_snapshots, latest_snapshots
+from stocklane.incremental.derived import by_key_hash
+from stocklane.operators.stock.positions import POSITION, dated_snapshots, latest_snapshots
 from stocklane.sources.catalog import LOADED_AT
 from stocklane.sources.storage import Location
 from stocklane.sources.versioned import VersionedTable
@@ -19,7 +20,7 @@ class StockPositionStream(TableStream):
     def __init__(self, folder: Location, dimensions: Warehouse):
         super().__init__(folder)
         self._dates = dimensions.dates
-        self.positions = VersionedTable(folder / "positions", latest_snapshots)
+        self.positions = VersionedTable(folder / "positions", latest_snapshots, by_key_hash(POSITION), POSITION)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         return typed(snapshots, "fact_inventory_snapshot")

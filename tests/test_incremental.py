@@ -32,7 +32,8 @@ def open_totals(spark, tmp_path):
         return rows.groupBy("k").agg(F.sum("x").alias("x"))
 
     partition = F.floor(F.col("k") / 10)
-    return lambda compaction=Compaction(): VersionedTable(Location(spark, tmp_path), merge, partition, compaction)
+    folder = Location(spark, tmp_path)
+    return lambda compaction=Compaction(): VersionedTable(folder, merge, partition, ["k"], compaction)
 
 
 def totals(spark, *rows):
@@ -91,12 +92,56 @@ def test_bridge_load_writes_only_the_months_it_touches_and_survives_a_stop(spark
         bridge_incremental_refresh(spark, tables, store)
     assert_matches_sql(bridge_incremental_refresh(spark, tables, store), tables, statement("mart_bridge"))
     after_second = data_files(store)
-    assert {file.parent.name for file in after_second ^ after_first} == {"part=202502", "part=202503", "part=0"}
+    written = {file.parent.name for file in after_second ^ after_first if "journal" not in file.parts}
+    assert written == {"part=202502", "part=202503", "part=0"}
 
     bridge_incremental_refresh(spark, tables, store, cutoffs=[date(2025, 6, 15)])
     assert data_files(store) == after_second
 
 
+@pytest.mark.parametrize(
+    ("job", "whole"),
+    [
+        (bridge_incremental_refresh, "mart_bridge"),
+        (scorecard_incremental_refresh, "mart_supplier_scorecard"),
+        (po_line_upsert, "po_line_upsert"),
+    ],
+)
+def test_rows_that_land_at_or_behind_the_newest_time_are_not_lost(spark, make_tables, tmp_path, job, whole):
+    first = {"fact_sales": [sale(**LATER)], "fact_purchase_orders": [order(**LATER)]}
+    second = {
+        "fact_sales": [sale(**LATER), sale(units_sold=5, **LATER)],
+        "fact_purchase_orders": [order(**LATER), order(po_id="O2", **LATER), order(po_id="O3")],
+        "fact_returns": [sale_return()],
+        "fact_supplier_invoices": [invoice()],
+    }
+    backfill = {
+        "fact_sales": [sale(loaded_at=utc("2024-01-01"))],
+        "fact_purchase_orders": [order(po_id="O4", loaded_at=utc("2024-01-01"))],
+    }
+
+    def together(*deliveries):
+        return make_tables(**{fact: [row for rows in deliveries for row in rows.get(fact, [])] for fact in second})
+
+    for tables in (together(first), together(first, second), together(backfill)):
+        stored = job(spark, tables, tmp_path / "store", cutoffs=())
+    assert_matches_sql(stored, together(first, second, backfill), statement(whole))
+
+
+def test_a_one_row_load_writes_and_merges_one_bucket_only(spark, make_tables, tmp_path):
+    store, orders = tmp_path / "store", [open_order(po_id=number) for number in range(200)]
+    po_line_upsert(spark, make_tables(fact_purchase_orders=orders), store, cutoffs=())
+    before = data_files(store / "lines")
+    lines = po_line_upsert(spark, make_tables(fact_purchase_orders=[*orders, order(po_id=7, **LATER)]), store)
+    assert lines.count() == 200 and lines.where("received_qty = 10").count() == 1
+    (written,) = data_files(store / "lines") ^ before
+
+    merged = []
+    VersionedTable(Location(spark, store / "lines"), lambda rows: merged.append(rows) or rows, keys=["po_id"]).read()
+    assert_rows(merged[0].select("po_id"), [("7",)] * 2)
+    assert {file.split("/")[-2] for file in merged[0].inputFiles()} == {written.parent.name}
+
+
 def test_order_whose_lines_span_loads_counts_once(spark, make_tables):
     orders = [order(), order(supplier_id="V2"), order(po_line_id=2, lead_time_days_actual=9, **LATER)]
     tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=[invoice(**LATER)])
