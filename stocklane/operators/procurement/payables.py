@@ -17,25 +17,23 @@ INVOICE_LINE = ("invoice_id", *ORDER_LINE, "supplier_id", "currency_id")
 
 
 def invoice_lines(invoices: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each line once, with its earliest ``invoiced``, ``due`` and ``paid`` day and its largest ``amount``."""
+    """Each line once, with its earliest ``invoiced``, ``due`` and ``paid`` day and its largest ``amount``.
+
+    ``is_paid`` also holds where the day of payment is unreadable.
+    """
     dated = attach_dates(invoices, dates, "date_id_invoice", invoiced="day")
     dated = attach_dates(dated, dates, "date_id_due", due="day")
     dated = attach_dates(dated, dates, "date_id_paid", paid="day")
     return dated.groupBy(*INVOICE_LINE).agg(
         *(F.min(day).alias(day) for day in ("invoiced", "due", "paid")),
         F.max("invoiced_amount").alias("amount"),
+        (F.count("date_id_paid") > 0).alias("is_paid"),
     )
 
 
-def with_billed_amount(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Add what was ``billed`` for each order line in the order's currency, less any credit notes."""
-    billed = (
-        having(invoices, *ORDER_LINE)
-        .groupBy(*INVOICE_LINE)
-        .agg(F.max("invoiced_amount").alias("amount"))
-        .groupBy(*ORDER_LINE, "currency_id")
-        .agg(F.sum("amount").alias("billed"))
-    )
+def with_billed_amount(lines: DataFrame, billed_lines: DataFrame) -> DataFrame:
+    """Add what invoice lines ``billed`` for each order line in the order's currency, less any credit notes."""
+    billed = billed_lines.groupBy(*ORDER_LINE, "currency_id").agg(F.sum("amount").alias("billed"))
     return lookup(lines, billed, *ORDER_LINE, "currency_id")
 
 
@@ -61,26 +59,34 @@ def aged_payables(lines: DataFrame, as_of: date) -> DataFrame:
 
 
 def cash_flow(sales: DataFrame, lines: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per currency and month: takings, what suppliers billed and were paid, and both running balances."""
+    """Per currency and month: takings, what suppliers billed and were paid, and both running balances.
+
+    Money without a readable date is shown in a row without a month, and is in neither balance. A payment only
+    lowers the debt once its invoice has raised it, so the debt is that of :func:`aged_payables` at the month's end.
+    """
     takings = attach_dates(sales, dates, "date_id", month="month").select("currency_id", "month", "net_sales")
-    billed, paid = (
-        lines.select("currency_id", month_index_of_day(day).alias("month"), F.col("amount").alias(day))
-        for day in ("invoiced", "paid")
+    movements = lines.withColumns({day: month_index_of_day(day) for day in ("invoiced", "paid")}).selectExpr(
+        "currency_id",
+        """stack(3,
+            true, invoiced, amount, NULL, amount,
+            is_paid, paid, NULL, amount, NULL,
+            invoiced + paid IS NOT NULL, greatest(invoiced, paid), NULL, NULL, -amount
+        ) AS (happened, month, invoiced, paid, debt)""",
     )
     months = (
-        having(stack(takings, billed, paid), "month")
+        stack(takings, movements.where("happened"))
         .groupBy("currency_id", "month")
-        .agg(*(total(name).alias(name) for name in ("net_sales", "invoiced", "paid")))
+        .agg(*(total(name).alias(name) for name in ("net_sales", "invoiced", "paid", "debt")))
     )
-    so_far = Window.partitionBy("currency_id").orderBy("month")
+    so_far, is_dated = Window.partitionBy("currency_id").orderBy(F.asc_nulls_last("month")), F.isnotnull("month")
     net = F.col("net_sales") - F.col("paid")
     figures = {
         "takings": F.col("net_sales"),
         "billed": F.col("invoiced"),
         "paid": F.col("paid"),
         "net_cash": net,
-        "cumulative_net_cash": F.sum(net).over(so_far),
-        "owed_to_suppliers": F.sum(F.col("invoiced") - F.col("paid")).over(so_far),
+        "cumulative_net_cash": F.when(is_dated, F.sum(net).over(so_far)),
+        "owed_to_suppliers": F.when(is_dated, F.sum("debt").over(so_far)),
     }
     return months.select(
         "currency_id",
@@ -89,28 +95,32 @@ def cash_flow(sales: DataFrame, lines: DataFrame, dates: DataFrame) -> DataFrame
     )
 
 
-def overbilled_lines(lines: DataFrame, invoices: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Current order lines billed at more than ``tolerance`` above the usual price for what was received.
+def overbilled_lines(lines: DataFrame, billed_lines: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Current order lines billed with nothing delivered, or at more than ``tolerance`` above the usual price.
 
-    The usual price is the one that the supplier billed most often for the product in that currency, to
-    the cent. Billing twice, billing undelivered units and raising the price all show up alike.
+    The usual price is the one that the supplier billed most often for received units of the product in that
+    currency, to the cent, and the lowest of equally common ones. Billing twice, billing undelivered units and
+    raising the price all show up alike. A delivery of unknown size is taken to be complete.
     """
     article = ("supplier_id", "product_id", "currency_id")
+    units, amount = F.col("units"), F.col("billed_amount")
     priced = scratch_table(
-        with_billed_amount(having(lines, *article), invoices)
-        .where("billed > 0 AND received_qty > 0")
-        .select(*ORDER_LINE, *article, "received_qty", F.col("billed").cast("double").alias("billed_amount"))
-        .withColumn("price", to_cents(ratio("billed_amount", "received_qty")))
+        with_billed_amount(lines, billed_lines)
+        .where("billed > 0")
+        .withColumn("units", F.expr("coalesce(received_qty, IF(date_id_actualarrival IS NULL, 0, order_qty))"))
+        .select(*ORDER_LINE, *article, "received_qty", F.col("billed").cast("double").alias("billed_amount"), "units")
+        .withColumn("price", to_cents(ratio(amount, units)))
     )
     usual = (
-        priced.groupBy(*article, "price")
+        priced.where("received_qty > 0")
+        .groupBy(*article, "price")
         .count()
         .groupBy(*article)
-        .agg(F.max_by("price", F.struct("count", "price")).cast("double").alias("usual_price"))
+        .agg(F.min_by("price", F.struct(-F.col("count"), "price")).cast("double").alias("usual_price"))
     )
     return (
         lookup(priced, usual, *article)
-        .where(F.col("price") > F.col("usual_price") * (1 + tolerance))
-        .withColumn("excess_amount", F.col("billed_amount") - F.col("received_qty") * F.col("usual_price"))
-        .drop("price")
+        .where((units <= 0) | (F.col("price") > F.col("usual_price") * (1 + tolerance)))
+        .withColumn("excess_amount", amount - F.when(units > 0, units * F.col("usual_price")).otherwise(0))
+        .drop("units", "price")
     )

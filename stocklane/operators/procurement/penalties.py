@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import or_zero, positive_part, ratio, to_cents, total, total_if
+from stocklane.functions.measures import holds, or_zero, positive_part, ratio, to_cents, total, total_if
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.joins import having, lookup, one_row_per_key
-from stocklane.operators.procurement.payables import with_billed_amount
+from stocklane.operators.procurement.payables import invoice_lines, with_billed_amount
 
 
 @dataclass(frozen=True)
@@ -50,16 +50,20 @@ def supplier_penalties(
     terms: Mapping[str, PenaltyTerms] = HOUSE_TERMS,
     default_terms: PenaltyTerms = HOUSE_TERMS["Spot"],
 ) -> DataFrame:
-    """What each supplier owes, per currency and per year in which the deliveries were due.
+    """What each supplier owed at the end of ``as_of``, per currency and per year in which deliveries were due.
+
+    Nothing later counts, be it a due date, an arrival or an invoice. A line that was still open has run up
+    lateness on its ordered units until that day, or is written off.
 
     ``lines`` are current order lines with their ``currency_id``. A line is priced by its own invoices or,
     failing that, at what the supplier billed for the product on other lines. Chargeable lines with no
     price at all are counted in ``unpriced_lines`` and add no money.
     """
     contracts = one_row_per_key(suppliers, "supplier_id", "contract_type")
-    assessed = _assess(_settled_lines(lines, dates, as_of), contracts, terms, default_terms)
-    priced = with_billed_amount(assessed, invoices).withColumn(
-        "price", F.when(F.expr("billed > 0 AND delivered > 0"), ratio("billed", "delivered"))
+    assessed = _assess(_lines_as_of(lines, dates, as_of), contracts, terms, default_terms)
+    billed = invoice_lines(invoices, dates).where(F.col("invoiced") <= as_of)
+    priced = with_billed_amount(assessed, billed).withColumn(
+        "price", F.when(F.expr("has_arrived AND billed > 0 AND delivered > 0"), ratio("billed", "delivered"))
     )
 
     price, late, short = F.col("price"), F.col("late_charge"), F.col("short_charge")
@@ -99,17 +103,28 @@ def supplier_penalties(
     )
 
 
-def _settled_lines(lines: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
-    """The lines that arrived or are written off, with ``year``, ``delivered`` units and ``days_late``."""
+def _lines_as_of(lines: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
+    """The lines that were due by a day, with ``year``, ``has_arrived``, ``delivered`` units and ``days_late`` then.
+
+    Where dates are unreadable, lead times place an arrival. A line that nothing places in time is left out.
+    """
     dated = attach_dates(having(lines, "supplier_id"), dates, "date_id_expectedarrival", due="day", year="year")
     dated = attach_dates(dated, dates, "date_id_actualarrival", arrived="day")
-    is_open = F.isnull("date_id_actualarrival")
-    behind_plan = F.col("lead_time_days_actual") - F.col("lead_time_days_planned")
-    return dated.where(~is_open | (F.datediff(F.lit(as_of), "due") > WRITE_OFF_DAYS)).withColumns(
-        {
-            "delivered": F.when(is_open, 0.0).otherwise(F.col("received_qty")),
-            "days_late": F.coalesce(F.datediff("arrived", "due"), behind_plan),
-        }
+    dated = attach_dates(dated, dates, "date_id_po", ordered="day")
+    overdue = F.datediff(F.lit(as_of), "due")
+    delay = F.coalesce(F.datediff("arrived", "due"), F.col("lead_time_days_actual") - F.col("lead_time_days_planned"))
+    in_time = F.coalesce(
+        F.col("arrived") <= as_of,
+        or_zero(delay) <= overdue,
+        F.col("lead_time_days_actual") <= F.datediff(F.lit(as_of), "ordered"),
+    )
+    has_arrived = F.col("has_arrived")
+    still_expected = F.when(overdue > WRITE_OFF_DAYS, 0.0).otherwise(F.col("order_qty"))
+    return (
+        dated.withColumn("has_arrived", F.isnotnull("date_id_actualarrival") & holds(in_time))
+        .where(F.when(has_arrived, ~holds(overdue < 0)).otherwise(overdue > 0))
+        .withColumn("delivered", F.when(has_arrived, F.col("received_qty")).otherwise(still_expected))
+        .withColumn("days_late", F.when(has_arrived, delay).otherwise(overdue))
     )
 
 

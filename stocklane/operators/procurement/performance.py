@@ -1,6 +1,8 @@
 """Supplier performance beyond the scorecard: lasting underfill, rolling figures, whole orders, stockouts."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import holds, ratio, total, total_if
@@ -91,26 +93,39 @@ def rolling_performance(orders: DataFrame, dates: DataFrame, period: Period, mon
     )
 
 
-def on_time_in_full(lines: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per supplier and year of ordering, the share of delivered orders without a late or a short line.
+def on_time_in_full(lines: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
+    """Per supplier and year of ordering, the share of orders without a late or a short line at the end of a day.
 
-    This is stricter than a fill rate, in which one line's excess hides another's shortage. A line is late
-    by its dates or, where those are unknown, by its flag.
+    This is stricter than a fill rate, in which one line's excess hides another's shortage. A line is late by its
+    dates or, where those are unknown, by its flag. One that is overdue is both late and short. An order that has
+    not failed is ``open`` while it waits for a line, and ``unknown`` if a date or quantity is unreadable. Each
+    share is of the orders whose outcome is certain.
     """
-    dated = with_line_days(having(lines, "supplier_id"), dates)
-    late = holds(F.coalesce(F.col("arrived") > F.col("expected"), F.col("is_late") == 1))
+    dated = with_line_days(having(lines, "supplier_id"), dates).where(~holds(F.col("ordered") > as_of))
+    has_arrived = F.isnotnull("date_id_actualarrival") & ~holds(F.coalesce("arrived", "expected") > as_of)
+    is_overdue = ~has_arrived & holds(F.col("expected") < as_of)
+
+    def all_lines(condition: Column) -> Column:
+        outcome = F.when(is_overdue, False).when(has_arrived, condition)
+        return F.when(F.bool_or(~outcome), False).when(F.count(outcome) == F.count("*"), True)
+
     orders = dated.groupBy("supplier_id", "po_id").agg(
         F.min("year").alias("year"),
-        F.bool_and(F.isnotnull("date_id_actualarrival")).alias("delivered"),
-        F.bool_and(~late).alias("on_time"),
-        F.bool_and(~holds(F.col("received_qty") < F.col("order_qty"))).alias("in_full"),
+        F.bool_and(has_arrived).alias("delivered"),
+        F.bool_or(is_overdue).alias("overdue"),
+        all_lines(F.coalesce(F.col("arrived") <= F.col("expected"), F.col("is_late") == 0)).alias("on_time"),
+        all_lines(F.col("received_qty") >= F.col("order_qty")).alias("in_full"),
     )
-    delivered = F.count_if("delivered")
-    shares = {"on_time_share": "on_time", "in_full_share": "in_full", "otif_share": "on_time AND in_full"}
-    return orders.groupBy("supplier_id", "year").agg(
-        (F.count("*") - delivered).alias("open_orders"),
-        delivered.alias("delivered_orders"),
-        *(ratio(F.expr(f"count_if(delivered AND {met})"), delivered).alias(name) for name, met in shares.items()),
+    return (
+        orders.withColumn("otif", F.col("on_time") & F.col("in_full"))
+        .groupBy("supplier_id", "year")
+        .agg(
+            F.count_if(F.isnull("otif") & ~F.col("delivered")).alias("open_orders"),
+            F.count_if(F.isnull("otif") & F.col("delivered")).alias("unknown_orders"),
+            F.count("otif").alias("judged_orders"),
+            F.count_if("overdue").alias("overdue_orders"),
+            *(F.avg(F.col(met).cast("int")).alias(f"{met}_share") for met in ("on_time", "in_full", "otif")),
+        )
     )
 
 

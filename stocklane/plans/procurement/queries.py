@@ -43,14 +43,13 @@ def monthly_cash_flow(spark: SparkSession, input_dir: PathLike) -> DataFrame:
 def overbilled_order_lines(spark: SparkSession, input_dir: PathLike, tolerance: float = 0.05) -> DataFrame:
     """Order lines billed above the supplier's usual price for the units received, with the excess."""
     warehouse = Warehouse(spark, input_dir)
-    lines, invoices = _lines(warehouse, "currency_id"), warehouse.table("fact_supplier_invoices")
-    return payables.overbilled_lines(lines, invoices, tolerance)
+    return payables.overbilled_lines(_lines(warehouse, "currency_id"), _invoice_lines(warehouse), tolerance)
 
 
-def supplier_otif(spark: SparkSession, input_dir: PathLike) -> DataFrame:
-    """Each supplier's yearly share of orders that arrived on time and in full."""
+def supplier_otif(spark: SparkSession, input_dir: PathLike, as_of: date = REVIEW_YEAR_END) -> DataFrame:
+    """Each supplier's yearly share of orders that arrived on time and in full. Overdue orders have failed."""
     warehouse = Warehouse(spark, input_dir)
-    return performance.on_time_in_full(_lines(warehouse), warehouse.dates)
+    return performance.on_time_in_full(_lines(warehouse), warehouse.dates, as_of)
 
 
 def chronic_underfill_suppliers(
@@ -89,7 +88,7 @@ def supplier_dependency(spark: SparkSession, input_dir: PathLike, year: int = RE
 def contract_penalties(spark: SparkSession, input_dir: PathLike, as_of: date = REVIEW_YEAR_END) -> DataFrame:
     """The penalties that each supplier owes for late and short deliveries, per currency and year.
 
-    Terms depend on the type of contract. Lines that were long overdue on ``as_of`` count as undelivered.
+    Terms depend on the type of contract. Every line is judged as it stood at the end of ``as_of``.
     """
     warehouse = Warehouse(spark, input_dir)
     invoices, suppliers = warehouse.table("fact_supplier_invoices"), warehouse.table("dim_supplier")

@@ -1,5 +1,7 @@
 """Dashboard measures and the stock and procurement analyses, on cases worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from stocklane.operators.kpis.supplier_risk import RiskWeights
@@ -145,10 +147,44 @@ def test_billing_twice_is_overbilling_but_billing_in_halves_is_not(spark, make_t
     assert_rows(procurement.overbilled_order_lines(spark, tables), [("O3", "1", "V1", "P1", "1", 10, 120, 6, 60)])
 
 
+def test_undelivered_lines_and_the_dearer_of_two_are_overbilled(spark, make_tables):
+    orders = [order(), order(po_id="O2"), open_order(po_id="O3"), order(po_id="O4", product_id="P2", received_qty=0)]
+    invoices = [invoice(po_id=row["po_id"]) for row in orders] + [invoice(po_id="O2", invoice_id="I2")]
+    tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices)
+    overbilled = procurement.overbilled_order_lines(spark, tables).select("po_id", "usual_price", "excess_amount")
+    assert_rows(overbilled, [("O2", 6, 60), ("O3", 6, 60), ("O4", None, 60)])
+
+
+def test_undated_money_is_shown_apart_and_prepayment_is_no_negative_debt(spark, make_tables):
+    invoices = [invoice(date_id_invoice="unknown"), invoice(invoice_id="I2", date_id_invoice="20250510")]
+    tables = make_tables(fact_supplier_invoices=invoices, fact_sales=[sale(date_id=None)])
+    assert_rows(
+        procurement.monthly_cash_flow(spark, tables).drop("currency_id"),
+        [(None, 10, 60, 0, 10, None, None), ("202504", 0, 0, 120, -120, -120, 0), ("202505", 0, 60, 0, 0, -120, 0)],
+    )
+
+
+@pytest.mark.parametrize("dataset", ["sample", "rough"])
+def test_december_debt_is_what_the_aging_report_shows(spark, datasets, dataset):
+    flows = procurement.monthly_cash_flow(spark, datasets[dataset]).where("yearmonth <= '202512'").orderBy("yearmonth")
+    debts = {row.currency_id: row.owed_to_suppliers for row in flows.collect()}
+    aged = dict(procurement.payables_aging(spark, datasets[dataset]).groupBy("currency_id").sum("amount_open").collect())
+    assert debts == pytest.approx(dict.fromkeys(debts, 0) | aged)
+
+
+def test_overdue_orders_fail_and_unreadable_ones_are_counted_apart(spark, make_tables):
+    orders = [order(), *(open_order(po_id=number) for number in range(8))]
+    orders += [order(po_id="came next year", date_id_actualarrival="20260102")]
+    orders += [open_order(po_id="due today", date_id_expectedarrival="20251231")]
+    orders += [order(po_id="unreadable", received_qty="?", date_id_actualarrival="?", is_late="?")]
+    shares = procurement.supplier_otif(spark, make_tables(fact_purchase_orders=orders))
+    assert_rows(shares, [("V1", 2025, 1, 1, 10, 9, 0.1, 0.1, 0.1)])
+
+
 def test_one_short_line_spoils_an_order_whatever_the_others_bring(spark, make_tables):
     orders = [order(received_qty=9), order(po_line_id=2, received_qty=20), order(po_id="O2"), open_order(po_id="O3")]
-    shares = procurement.supplier_otif(spark, make_tables(fact_purchase_orders=orders))
-    assert_rows(shares, [("V1", 2025, 1, 2, 1, 0.5, 0.5)])
+    shares = procurement.supplier_otif(spark, make_tables(fact_purchase_orders=orders), as_of=date(2025, 3, 8))
+    assert_rows(shares, [("V1", 2025, 1, 0, 2, 0, 1, 0.5, 0.5)])
 
 
 def test_penalties_follow_the_contract_and_the_billed_price(spark, make_tables):
@@ -162,11 +198,22 @@ def test_penalties_follow_the_contract_and_the_billed_price(spark, make_tables):
     ]
     invoices = [invoice(po_id="five days late"), invoice(po_id="five days late")]
     tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices)
-    late, short = 60 * 4 * 0.005 + 60 * 0.10, 98 * 6 * 0.15
+    late, short = 60 * 4 * 0.005 + 2 * 60 * 0.10, 98 * 6 * 0.15
     assert_rows(
         procurement.contract_penalties(spark, tables),
         [
-            ("V1", "Framework", "1", 2025, 4, 2, 1, 98, 0, 60, late, short, late + short),
+            ("V1", "Framework", "1", 2025, 5, 3, 1, 98, 0, 60, late, short, late + short),
             ("V2", "Spot", "1", 2025, 1, 0, 1, 4.5, 1, 0, 0, 0, 0),
         ],
     )
+
+
+@pytest.mark.parametrize("arrival", [None, "20250314", "20251201"])
+def test_no_penalty_depends_on_what_happens_later(spark, make_tables, arrival):
+    orders = [order(), order(po_id="O2", date_id_actualarrival=arrival, received_qty=arrival and 1)]
+    orders += [order(po_id="O3", date_id_expectedarrival="20260105", date_id_actualarrival="20260301")]
+    invoices = [invoice(), invoice(invoice_id="I2", date_id_invoice="20250314", invoiced_amount=900)]
+    tables = make_tables(fact_purchase_orders=orders, fact_supplier_invoices=invoices)
+    late = 60 * (5 - 1) * 0.005
+    penalties = procurement.contract_penalties(spark, tables, as_of=date(2025, 3, 13))
+    assert_rows(penalties, [("V1", "Framework", "1", 2025, 2, 1, 0, 0, 0, 60, late, 0, late)])
