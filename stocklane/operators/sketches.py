@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklane.functions.measures import or_zero
 from stocklane.functions.months import month_label
 from stocklane.operators.calendar import attach_dates
-from stocklane.operators.joins import having, lookup, single_lookup
+from stocklane.operators.joins import having, single_lookup
 from stocklane.operators.procurement.order_lines import ORDER_LINE, has_line_key
 from stocklane.operators.stock.positions import POSITION, with_position_month
 
@@ -19,11 +20,11 @@ RANK_ACCURACY = 2000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A split-block Bloom filter: a key sets one bit in each of the eight 64-bit words of one block. That lets
-# it be a table of blocks instead of one array that has to fit a task. With these figures it takes under
-# two bytes per key and misses about 0.2% of unknown keys.
-_WORDS = [f"word_{number}" for number in range(8)]
-_KEYS_PER_BLOCK = 36
+# A blocked Bloom filter: a key sets a few bits of one 64-bit word. That lets it be a table of words instead of
+# one array that has to fit a task, and a key travels to its word as no more than that word. With these figures
+# it takes little over two bytes per key and misses about 0.25% of unknown keys.
+_BITS_PER_KEY = 6
+_KEYS_PER_BLOCK = 3.5
 
 
 def selling_position_sketches(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,30 +79,31 @@ def order_key_filter(orders: DataFrame, expected_keys: int) -> DataFrame:
     The number of blocks travels in the metadata of that column.
     """
     blocks = max(1, math.ceil(expected_keys / _KEYS_PER_BLOCK))
-    return (
-        _hashed(orders, blocks)
-        .groupBy("block")
-        .agg(*(F.expr(f"bit_or({_bit_in(word)}) AS {word}") for word in _WORDS))
-        .withMetadata("block", {"blocks": blocks})
-    )
+    words = orders.where(has_line_key()).groupBy(_block(blocks).alias("block")).agg(F.bit_or(_bits()).alias("word"))
+    return words.withMetadata("block", {"blocks": blocks})
 
 
 def unknown_order_lines(invoices: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """The billed order lines that the filter proves were never ordered, with their invoice rows."""
-    probes = _hashed(invoices, key_filter.schema["block"].metadata["blocks"])
+    """The billed order lines that the filter proves were never ordered, with their invoice rows.
+
+    A key's block and bits are worked out where they are needed. So even where the filter is too large to
+    broadcast, nothing of an invoice but its key is shuffled, and nothing of an order.
+    """
+    block = _block(key_filter.schema["block"].metadata["blocks"])
     return (
-        lookup(probes, key_filter, "block")
-        .where(" OR ".join(f"(coalesce({word}, 0) & {_bit_in(word)}) = 0" for word in _WORDS))
+        invoices.where(has_line_key())
+        .join(key_filter, block == F.col("block"), "left")
+        .where(F.bitwise_not(or_zero("word")).bitwiseAND(_bits()) != 0)
         .groupBy(*ORDER_LINE)
         .agg(F.count("*").alias("n_rows"))
     )
 
 
-def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
-    """The keyed rows with their key's ``block``, and a second hash, ``digest``, that picks its bits."""
-    block = F.pmod(F.xxhash64(*ORDER_LINE), F.lit(blocks))
-    return rows.where(has_line_key()).withColumns({"block": block, "digest": F.xxhash64(F.lit("bits"), *ORDER_LINE)})
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*ORDER_LINE), F.lit(blocks))
 
 
-def _bit_in(word: str) -> str:
-    return f"shiftleft(1L, int(shiftright(digest, {6 * _WORDS.index(word)}) & 63))"
+def _bits() -> Column:
+    digest = f"xxhash64('bits', {', '.join(ORDER_LINE)})"
+    places = (f"int(shiftright({digest}, {6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

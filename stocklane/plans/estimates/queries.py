@@ -35,7 +35,7 @@ def approx_linkage_screen(
 ) -> DataFrame:
     """Store a Bloom filter of all order keys, and screen the invoices against it for unknown lines.
 
-    Every line reported was really never ordered; about one such line in 500 slips through.
+    Every line reported was really never ordered; about one such line in 400 slips through.
     """
     orders = Warehouse(spark, input_dir).table("fact_purchase_orders")
     outputs = OutputFolder(spark, summary_dir)
