@@ -11,7 +11,7 @@ from stocklane.operators.audit.profile import by_subject, value_counts
 from stocklane.operators.conform import absent_columns, with_optional_columns
 from stocklane.operators.joins import lookup, placeholders, stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE
-from stocklane.sources.catalog import FOREIGN_KEYS, PRIMARY_KEYS
+from stocklane.sources.catalog import DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS
 
 SAMPLES_PER_CHECK = 10
 
@@ -43,8 +43,8 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def foreign_key_usage(tables: Mapping[str, DataFrame], *, allow_nulls: bool = True) -> DataFrame:
     """Each distinct foreign key of the facts among ``tables``, with its rows and whether it is an orphan.
 
-    Columns: ``subject`` (``table.column``), ``value``, ``n_rows``, ``is_key`` and ``is_orphan``. Keys are
-    counted before they meet their dimension, so the join never sees a hot key twice. Unless
+    Columns: ``subject`` (``table.column``), ``dimension``, ``value``, ``n_rows``, ``is_key`` and ``is_orphan``.
+    Keys are counted before they meet their dimension, so the join never sees a hot key twice. Unless
     ``allow_nulls``, null counts as one more key, and as an orphan.
     """
     facts = {name: FOREIGN_KEYS[name] for name in tables if name in FOREIGN_KEYS}
@@ -52,17 +52,11 @@ def foreign_key_usage(tables: Mapping[str, DataFrame], *, allow_nulls: bool = Tr
     used = value_counts(
         {fact: with_optional_columns(tables[fact], keys).select(*keys) for fact, keys in facts.items()}
     ).where(~F.col("subject").isin(uncheckable_foreign_keys(tables)))
-    listed = [
-        with_optional_columns(tables[name], PRIMARY_KEYS[name]).selectExpr(
-            f"'{name}' AS dimension", f"{PRIMARY_KEYS[name][0]} AS value", "true AS is_listed"
-        )
-        for name in sorted(set(targets.values()))
-    ]
-
     is_key = F.isnotnull("value") if allow_nulls else F.col("n_rows") > 0
     used = used.withColumn("dimension", by_subject(targets))
-    return lookup(used, stack(*listed).distinct(), "dimension", "value").select(
+    return lookup(used, listed_keys(tables), "dimension", "value").select(
         "subject",
+        "dimension",
         "value",
         "n_rows",
         is_key.alias("is_key"),
@@ -70,6 +64,25 @@ def foreign_key_usage(tables: Mapping[str, DataFrame], *, allow_nulls: bool = Tr
     )
 
 
+def listed_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct key (``value``) of each ``dimension`` among the tables."""
+    listed = [
+        with_optional_columns(tables[name], PRIMARY_KEYS[name]).selectExpr(
+            f"'{name}' AS dimension", f"{PRIMARY_KEYS[name][0]} AS value", "true AS is_listed"
+        )
+        for name in tables
+        if name in DIMENSIONS
+    ]
+    return stack(*listed).distinct()
+
+
+def orphans_and_totals(usage: DataFrame) -> DataFrame:
+    """Key usage in which each subject's sound keys are one row. ``n_keys`` says how many keys a row stands for."""
+    orphan = F.when(F.col("is_orphan"), F.col("value")).alias("value")
+    totals = F.sum("n_rows").alias("n_rows"), F.count_if("is_key").alias("n_keys")
+    return usage.groupBy("subject", "is_orphan", orphan).agg(*totals)
+
+
 def uncheckable_foreign_keys(tables: Mapping[str, DataFrame]) -> list[str]:
     """The relationships whose column is absent from the fact or from the dimension."""
     return [
@@ -80,11 +93,15 @@ def uncheckable_foreign_keys(tables: Mapping[str, DataFrame]) -> list[str]:
     ]
 
 
-def check_foreign_keys(usage: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_orphans(totals: DataFrame, check_name: str) -> DataFrame:
+    """Per subject of :func:`orphans_and_totals`, the distinct keys that lead nowhere."""
+    orphans = Check(check_name, F.col("subject"), total_if(F.col("is_orphan"), "n_keys"), total("n_keys"))
+    return evaluate(totals, [orphans], per=["subject"])
+
+
+def check_foreign_keys(totals: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per relationship, the distinct keys that are absent from the dimension."""
-    orphans = Check("foreign_key", F.col("subject"), F.count_if("is_orphan"), F.count_if("is_key"))
-    findings = evaluate(usage, [orphans], per=["subject"])
-    return with_skipped(findings, orphans.name, uncheckable_foreign_keys(tables))
+    return with_skipped(count_orphans(totals, "foreign_key"), "foreign_key", uncheckable_foreign_keys(tables))
 
 
 def billed_order_lines(invoices: DataFrame, orders: DataFrame) -> DataFrame:
@@ -109,14 +126,9 @@ def billed_order_lines(invoices: DataFrame, orders: DataFrame) -> DataFrame:
 def order_line_usage(billed_lines: DataFrame) -> DataFrame:
     """Billed order lines in the form of :func:`foreign_key_usage`, with keys written ``order / line``."""
     key = F.array_join(F.array(*ORDER_LINE), " / ", "null")
-    subject = F.lit("fact_supplier_invoices")
-    return billed_lines.select(subject.alias("subject"), key.alias("value"), "n_rows", "is_orphan")
-
-
-def check_order_linkage(billed_lines: DataFrame) -> DataFrame:
-    """The distinct billed order lines that were never ordered."""
-    unlinked = Check("po_linkage", "fact_supplier_invoices", F.count_if("is_orphan"), F.count("*"))
-    return evaluate(billed_lines, [unlinked])
+    subject = "fact_supplier_invoices"
+    usage = billed_lines.withColumns({"subject": F.lit(subject), "value": key, "is_key": F.lit(True)})
+    return stack(usage, placeholders(usage.sparkSession, "subject", [subject]))
 
 
 def orphan_samples(usage: DataFrame, limit: int = SAMPLES_PER_CHECK) -> DataFrame:

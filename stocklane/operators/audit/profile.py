@@ -9,7 +9,7 @@ from stocklane.functions.cells import Reader, flag, money, number, quoted, text
 from stocklane.functions.measures import ratio, total_if
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.conform import present_columns
-from stocklane.operators.joins import having, placeholders, stack
+from stocklane.operators.joins import placeholders, stack
 from stocklane.sources.catalog import LOADED_AT, RAW_TABLES
 
 FIGURE_COLUMNS: dict[str, dict[str, Reader]] = {
@@ -53,6 +53,24 @@ def text_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*shapes)
 
 
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Control totals per column, from one pass per table: its nulls, and its characters or the sum of its numbers."""
+
+    def totals(position: int, column: str, kind: str) -> str:
+        cell = quoted(column)
+        length = f"coalesce(sum(length({cell})), 0)" if kind == "string" else "NULL"
+        amount = "NULL" if kind == "string" else f"coalesce(sum({cell}), 0)"
+        return f"""struct('{column}' AS header, {position} AS column_position, count(*) AS row_count,
+            count_if({cell} IS NULL) AS null_cells, bigint({length}) AS text_length,
+            double({amount}) AS number_total)"""
+
+    profiles = []
+    for name, rows in tables.items():
+        columns = ", ".join(totals(position, *column) for position, column in enumerate(rows.dtypes, start=1))
+        profiles.append(rows.selectExpr(f"'{name}' AS table_name", f"array({columns}) AS columns"))
+    return stack(*profiles).select("table_name", F.inline("columns"))
+
+
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows hold each value of each (text) column, in one pass per table and one shuffle in all.
 
@@ -110,17 +128,19 @@ def coercion_losses(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def landing_delays(facts: Mapping[str, DataFrame], dates: DataFrame) -> DataFrame:
-    """Per fact and days between a row's date and its landing (UTC), the rows and the share landed by then."""
+    """Per fact and days between a row's date and its landing (UTC), the rows and the share landed by then.
+
+    Rows without a readable date are counted under a null delay, and are in no share.
+    """
     landed_on = f"date_from_unix_date(int(floor(unix_seconds(timestamp({LOADED_AT})) / 86400))) AS landed_on"
     landings = [
         rows.selectExpr(f"'{name}' AS table_name", f"{_REPORTED_ON[name]} AS date_id", landed_on)
         for name, rows in facts.items()
     ]
     delays = (
-        having(attach_dates(stack(*landings), dates, "date_id", day="day"), "day")
+        attach_dates(stack(*landings), dates, "date_id", day="day")
         .groupBy("table_name", F.datediff("landed_on", "day").alias("delay_days"))
         .agg(F.count("*").alias("n_rows"))
     )
-    fact = Window.partitionBy("table_name")
-    landed = F.sum("n_rows").over(fact.orderBy("delay_days"))
-    return delays.withColumn("landed_share", ratio(landed, F.sum("n_rows").over(fact)))
+    fact, dated = Window.partitionBy("table_name"), F.sum(F.when(F.isnotnull("delay_days"), F.col("n_rows")))
+    return delays.withColumn("landed_share", ratio(dated.over(fact.orderBy("delay_days")), dated.over(fact)))

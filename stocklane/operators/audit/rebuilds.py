@@ -103,11 +103,16 @@ def rebuild_scorecard(
 
 
 def rebuild_lanes(feed: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
-    """The lane mart's figures from a raw feed, by the recomputed month and with unknown flags as on time."""
+    """The lane mart's figures from a raw feed, by the recomputed month and with unknown flags as on time.
+
+    A mart may let planned transit days stand in for actual ones, but they cannot vouch for them.
+    """
     roles = shipment_roles(feed.columns)
     if absent := [column for column in ROUTING_COLUMNS if column not in roles]:
         raise MissingColumnsError({"fact_logistics_events": absent})
     shipments = conform_shipments(feed).withColumn("is_late", or_zero("is_late"))
+    if roles.get("transit_days", "").lower() == "transit_days_planned":
+        shipments = shipments.drop("transit_days")
     dated = attach_dates(shipments, calendar, "date_id_event", yearmonth="yearmonth")
     sources = {
         "events_count": (F.count, "event_id"),

@@ -29,6 +29,13 @@ def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> Data
     return rows.selectExpr(*map(quoted, columns))
 
 
+def require_tables(tables: Mapping[str, DataFrame], columns: Mapping[str, Iterable[str]]) -> None:
+    """Fail naming every listed column that any of the tables lacks."""
+    missing = {name: absent_columns(rows, columns[name]) for name, rows in tables.items()}
+    if any(missing.values()):
+        raise MissingColumnsError({name: absent for name, absent in missing.items() if absent})
+
+
 def with_optional_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add those of the columns that are absent as null text, which any reader turns into a typed null."""
     absent = absent_columns(rows, columns)

@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import share_of, total
+from stocklane.functions.measures import ratio, total
 from stocklane.operators.joins import stack
 from stocklane.operators.kpis.distribution import event_weighted
 from stocklane.operators.kpis.replenishment import fill_rate
-from stocklane.operators.kpis.stock import is_at_risk
 
 
-def executive_overview(
-    trapped: DataFrame, positions: DataFrame, suppliers: DataFrame, lanes: DataFrame, year: int
-) -> DataFrame:
+def executive_overview(stock: DataFrame, suppliers: DataFrame, lanes: DataFrame, year: int) -> DataFrame:
     """One row, even without data: trapped capital, zero-stock share, fill rate and late shipment share.
 
-    The arguments are the year's trapped capital by category, banded positions, suppliers and lane months.
+    The arguments are the year's stock exposure by category, suppliers and lane months.
     """
+    zero_share = ratio(F.sum("zero_positions"), F.sum("active_positions"))
     cards = stack(
-        trapped.agg(total("trapped_value").alias("capital_trapped")),
-        positions.agg(share_of(is_at_risk("zero")).alias("zero_stock_share")),
+        stock.agg(total("trapped_value").alias("capital_trapped"), zero_share.alias("zero_stock_share")),
         fill_rate(suppliers, year).select("fill_rate"),
         lanes.agg(event_weighted("late_share").alias("sla_breach_share")),
     )

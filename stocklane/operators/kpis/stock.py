@@ -125,6 +125,11 @@ def capital_trapped(positions: DataFrame, bridge: DataFrame, year: int) -> DataF
     No table holds a cost, so a product's is what it sold for less the profit, per unit. Stock of products
     without such a cost is reported apart instead of being valued at 0 in silence.
     """
+    return stock_exposure(positions.where(_is_trapped(year)), bridge, year).drop("active_positions", "zero_positions")
+
+
+def stock_exposure(positions: DataFrame, bridge: DataFrame, year: int) -> DataFrame:
+    """Per category, the figures of :func:`capital_trapped` and the active and empty positions, from one pass."""
     units = total("units_sold_month")
     cost = total("net_sales_month") - total("gross_profit_month")
     unit_costs = (
@@ -132,18 +137,22 @@ def capital_trapped(positions: DataFrame, bridge: DataFrame, year: int) -> DataF
         .groupBy("product_id")
         .agg(F.when(units > 0, ratio(cost, units)).alias("unit_cost"))
     )
-    trapped = (
-        positions.where(Period.year_end(year).has_month("yearmonth") & is_at_risk("overstock"))
-        .groupBy("category", "product_id")
-        .agg(F.count("*").alias("positions"), F.sum("stock_end").alias("units"))
+    counts = {"active_positions": F.lit(True), "zero_positions": is_at_risk("zero"), "positions": _is_trapped(year)}
+    products = positions.groupBy("category", "product_id").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        F.sum(F.when(_is_trapped(year), F.col("stock_end"))).alias("units"),
     )
     return (
-        lookup(trapped, unit_costs, "product_id")
+        lookup(products, unit_costs, "product_id")
         .groupBy("category")
         .agg(
-            F.sum("positions").alias("positions"),
+            *(F.sum(name).alias(name) for name in counts),
             F.sum("units").alias("trapped_units"),
             total(F.col("units") * F.col("unit_cost")).alias("trapped_value"),
             total_if(F.isnull("unit_cost"), "units").alias("uncosted_units"),
         )
     )
+
+
+def _is_trapped(year: int) -> Column:
+    return Period.year_end(year).has_month("yearmonth") & is_at_risk("overstock")

@@ -5,19 +5,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocklane.errors import MissingColumnsError
 from stocklane.operators.audit import keys
 from stocklane.operators.audit.findings import FAIL, SKIP, not_evaluated, number_stages, verdict, with_skipped
 from stocklane.operators.audit.marts import BRIDGE, LANES, SCORECARD, MartSpec
-from stocklane.operators.conform import absent_columns
+from stocklane.operators.audit.profile import row_counts
+from stocklane.operators.conform import absent_columns, present_columns
 from stocklane.operators.joins import stack
 from stocklane.operators.procurement.order_lines import ORDER_LINE
 from stocklane.plans.audit.stages import MartAudit
-from stocklane.plans.marts.access import WrittenMarts
-from stocklane.plans.marts.jobs import MART_INPUTS, write_marts
+from stocklane.plans.marts.access import MART_COLUMNS, WrittenMarts
+from stocklane.plans.marts.jobs import written_marts
 from stocklane.session import run_together
-from stocklane.sources.catalog import PRIMARY_KEYS, RAW_TABLES
+from stocklane.sources.catalog import LOADED_AT, PRIMARY_KEYS, RAW_TABLES
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import materialize, scratch_table
 from stocklane.sources.storage import PathLike
@@ -27,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 REPORT = "qa_report"
 BAD_KEYS = "qa_bad_keys"
+LOADED_SHAPES = "qa_loaded_shapes"
 
 
 def qa_report(
@@ -49,16 +52,20 @@ def qa_report(
     """
     warehouse = Warehouse(spark, input_dir)
     warehouse.require(dict.fromkeys(RAW_TABLES, ()))
-    if marts_dir is None:
-        warehouse.require(*MART_INPUTS.values())
-        built = OutputFolder(spark, None)
-        write_marts(warehouse, built)
-        marts_dir = built.location
-    outputs = OutputFolder(spark, output_dir, output_format)
-    marts = WrittenMarts(spark, marts_dir)
+    marts, outputs = written_marts(warehouse, marts_dir), OutputFolder(spark, output_dir, output_format)
     return write_audit(warehouse, marts, outputs, count_mode, fail_on_warn=fail_on_warn, thorough=thorough)
 
 
+def qa_loaded_shapes(spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None = None) -> DataFrame:
+    """The rows and columns of the sixteen tables that the audit loads, in which an empty or cut table shows at once.
+
+    Every audit writes this table too. Without ``marts_dir`` the marts are first built in scratch space.
+    """
+    warehouse = Warehouse(spark, input_dir)
+    warehouse.require(dict.fromkeys(RAW_TABLES, ()))
+    return _shapes(warehouse, written_marts(warehouse, marts_dir).by_name())
+
+
 def write_audit(
     warehouse: Warehouse,
     marts: WrittenMarts,
@@ -68,8 +75,8 @@ def write_audit(
     fail_on_warn: bool = False,
     thorough: bool = False,
 ) -> DataFrame:
-    """Run the stages side by side; write the report, and up to ten bad keys per failed key check."""
-    marts.require_all()
+    """Run the stages side by side; write the report, the loaded shapes, and up to ten bad keys per key check."""
+    written = marts.by_name()
     audit = MartAudit(warehouse, marts, count_mode)
     stages: dict[int, Callable[[], DataFrame]] = {
         1: partial(_check_keys, warehouse, outputs),
@@ -83,7 +90,9 @@ def write_audit(
         stages[0] = lambda: stack(primary_keys, audit.summary_grains(), audit.completeness())
 
     jobs = {number: lambda stage=stage: materialize(stage()) for number, stage in stages.items()}
-    findings = number_stages(run_together(warehouse.spark, jobs))
+    jobs[LOADED_SHAPES] = lambda: outputs.write(LOADED_SHAPES, _shapes(warehouse, written))
+    done = run_together(warehouse.spark, jobs)
+    findings = number_stages({number: done[number] for number in stages})
     report = stack(findings, number_stages({6: verdict(findings, fail_on_warn=fail_on_warn)}))
     report = outputs.write(REPORT, report.orderBy("stage", "check_name", "subject"))
     for row in report.where(report.status.isin(FAIL, SKIP)).collect():
@@ -91,6 +100,16 @@ def write_audit(
     return report
 
 
+def _shapes(warehouse: Warehouse, marts: dict[str, DataFrame]) -> DataFrame:
+    raw = {name: warehouse.raw(name) for name in RAW_TABLES}
+    widths = {name: len(set(rows.columns) - {LOADED_AT}) for name, rows in raw.items()}
+    widths |= {name: len(present_columns(rows, MART_COLUMNS[name])) for name, rows in marts.items()}
+    name = F.col("table_name")
+    kind = F.when(name.isin(*marts), "mart").otherwise("raw")
+    width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[name]
+    return row_counts(raw | marts).select(name, kind.alias("kind"), "row_count", width.alias("column_count"))
+
+
 def _compare_or_skip(spark: SparkSession, compare: Callable[[], DataFrame], spec: MartSpec) -> DataFrame:
     try:
         return compare()
@@ -102,13 +121,13 @@ def _compare_or_skip(spark: SparkSession, compare: Callable[[], DataFrame], spec
 def _check_keys(warehouse: Warehouse, outputs: OutputFolder) -> DataFrame:
     tables = warehouse.tables(RAW_TABLES)
     invoices, orders = tables["fact_supplier_invoices"], tables["fact_purchase_orders"]
-    usage = scratch_table(keys.foreign_key_usage(tables))
-    findings = keys.check_foreign_keys(usage, tables)
+    orphans = scratch_table(keys.orphans_and_totals(keys.foreign_key_usage(tables)))
+    findings = keys.check_foreign_keys(orphans, tables)
     if absent_columns(invoices, ORDER_LINE) or absent_columns(orders, ORDER_LINE):
         findings = with_skipped(findings, "po_linkage", ["fact_supplier_invoices"])
     else:
-        billed = scratch_table(keys.billed_order_lines(invoices.select(*ORDER_LINE), orders))
-        findings = stack(findings, keys.check_order_linkage(billed))
-        usage = stack(usage, keys.order_line_usage(billed))
-    outputs.write(BAD_KEYS, keys.orphan_samples(usage))
+        billed = keys.billed_order_lines(invoices.select(*ORDER_LINE), orders)
+        unlinked = scratch_table(keys.orphans_and_totals(keys.order_line_usage(billed)))
+        findings, orphans = stack(findings, keys.count_orphans(unlinked, "po_linkage")), stack(orphans, unlinked)
+    outputs.write(BAD_KEYS, keys.orphan_samples(orphans))
     return findings

@@ -8,9 +8,11 @@ from stocklane.incremental.loads import landed_between, utc_midnight
 from stocklane.operators.audit import keys
 from stocklane.operators.audit.ledger import ledger_breaks
 from stocklane.operators.audit.marts import BRIDGE, LANES, SCORECARD, bridge_drift, check_grain
+from stocklane.operators.audit.receipts import receipt_mismatches
 from stocklane.operators.joins import stack
 from stocklane.operators.marts.bridge import BRIDGE_FACTS, monthly_totals
 from stocklane.operators.marts.inventory import INVENTORY_GRAIN
+from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock.positions import monthly_demand, monthly_stock
 from stocklane.plans.audit.stages import MartAudit
 from stocklane.plans.marts.access import DerivedMarts, WrittenMarts, open_marts
@@ -28,7 +30,8 @@ def qa_primary_keys(spark: SparkSession, input_dir: PathLike) -> DataFrame:
 def qa_foreign_keys(spark: SparkSession, input_dir: PathLike, allow_nulls: bool = True) -> DataFrame:
     """Check every fact-to-dimension relationship for orphan keys. Unless ``allow_nulls``, null is one."""
     tables = Warehouse(spark, input_dir).tables(RAW_TABLES)
-    return keys.check_foreign_keys(keys.foreign_key_usage(tables, allow_nulls=allow_nulls), tables)
+    usage = keys.foreign_key_usage(tables, allow_nulls=allow_nulls)
+    return keys.check_foreign_keys(keys.orphans_and_totals(usage), tables)
 
 
 def qa_orphan_keys(spark: SparkSession, input_dir: PathLike) -> DataFrame:
@@ -116,6 +119,14 @@ def qa_stock_ledger(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     return ledger_breaks(stock, monthly_demand(warehouse.table("fact_sales"), warehouse.dates))
 
 
+def qa_receipt_match(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """The goods receipts on which purchasing, logistics and the stock ledger disagree, per position and month."""
+    warehouse = Warehouse(spark, input_dir)
+    lines = current_lines(warehouse.table("fact_purchase_orders"))
+    shipments, snapshots = warehouse.table("fact_logistics_events"), warehouse.table("fact_inventory_snapshot")
+    return receipt_mismatches(lines, shipments, snapshots, warehouse.dates, warehouse.table("dim_store"))
+
+
 def _audit(
     spark: SparkSession, input_dir: PathLike, marts_dir: PathLike | None, count_mode: str = "lines"
 ) -> MartAudit:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.functions.months import Period
 from stocklane.operators.audit.profile import row_counts
+from stocklane.operators.kpis import stock as health
 from stocklane.operators.kpis.distribution import lanes_of_year
 from stocklane.operators.kpis.overview import executive_overview
-from stocklane.operators.kpis.stock import banded_positions, capital_trapped
 from stocklane.operators.kpis.supplier_risk import of_year
 from stocklane.plans.dashboard import distribution, stock, suppliers
-from stocklane.plans.marts.access import open_marts
+from stocklane.plans.marts.access import Marts, open_marts
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.outputs import OutputFolder
+from stocklane.sources.scratch import scratch_table
 from stocklane.sources.storage import PathLike
 
 
@@ -20,14 +21,7 @@ def kpi_executive_overview(
 ) -> DataFrame:
     """The year's headline figures: trapped capital, zero-stock share, fill rate and late shipment share."""
     marts = open_marts(spark, input_dir, marts_dir, Period.year(year))
-    december = banded_positions(marts.narrowed(Period.year_end(year)).inventory(), year)
-    return executive_overview(
-        capital_trapped(december, marts.bridge(["fact_sales"]), year),
-        banded_positions(marts.inventory(), year),
-        of_year(marts.order_years(), year),
-        lanes_of_year(marts.lanes(), year),
-        year,
-    )
+    return _overview(marts, health.banded_positions(marts.inventory(), year), year)
 
 
 def publish_dashboard(
@@ -39,15 +33,21 @@ def publish_dashboard(
     year: int = REVIEW_YEAR,
 ) -> DataFrame:
     """Write every dashboard table from the written marts, and return their row counts."""
+    marts = open_marts(spark, input_dir, marts_dir, Period.year(year))
+    banded = health.banded_positions(marts.inventory(), year)
+    positions = scratch_table(banded.select("product_id", *health.SLICERS, "stock_end", "band"))
+    from_positions = {
+        "kpi_executive_overview": _overview(marts, positions, year),
+        "kpi_coverage_bands": health.band_concentration(positions),
+        "kpi_zero_stock_exposure": health.monthly_risk(positions, "zero"),
+        "kpi_low_coverage": health.monthly_risk(positions, "low"),
+        "kpi_overstock_share": health.monthly_risk(positions, "overstock"),
+        "kpi_category_risk": health.category_risk(positions),
+        "kpi_capital_trapped": health.capital_trapped(positions, marts.bridge(), year),
+        "kpi_slicer_cube": health.slicer_cube(positions),
+    }
     of_the_year = (
-        kpi_executive_overview,
         stock.kpi_active_positions,
-        stock.kpi_coverage_bands,
-        stock.kpi_zero_stock_exposure,
-        stock.kpi_low_coverage,
-        stock.kpi_overstock_share,
-        stock.kpi_category_risk,
-        stock.kpi_capital_trapped,
         suppliers.kpi_po_fill_rate,
         suppliers.kpi_supplier_concentration,
         suppliers.kpi_supplier_risk_score,
@@ -65,6 +65,9 @@ def publish_dashboard(
         **{measure.__name__: measure(spark, input_dir, marts_dir) for measure in trends},
         **{measure.__name__: measure(spark, input_dir, year) for measure in from_orders},
     }
-    written = OutputFolder(spark, output_dir, output_format).write_all(tables)
-    cube = stock.kpi_slicer_cube(spark, input_dir, marts_dir, year, output_dir, output_format)
-    return row_counts(written | {"kpi_slicer_cube": cube})
+    return row_counts(OutputFolder(spark, output_dir, output_format).write_all(from_positions | tables))
+
+
+def _overview(marts: Marts, positions: DataFrame, year: int) -> DataFrame:
+    exposure = health.stock_exposure(positions, marts.bridge(["fact_sales"]), year)
+    return executive_overview(exposure, of_year(marts.order_years(), year), lanes_of_year(marts.lanes(), year), year)

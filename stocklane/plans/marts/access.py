@@ -9,9 +9,15 @@ from stocklane.errors import MissingTableError
 from stocklane.functions.months import Period
 from stocklane.operators.conform import present_columns
 from stocklane.operators.joins import having
-from stocklane.operators.marts.bridge import BRIDGE_DATE_KEYS, BRIDGE_FACTS, bridge_mart, monthly_totals
-from stocklane.operators.marts.inventory import PRODUCT_CLASSES, inventory_mart
-from stocklane.operators.marts.lanes import conform_shipments, lane_mart, lane_totals
+from stocklane.operators.marts.bridge import BRIDGE_DATE_KEYS, BRIDGE_FACTS, BRIDGE_GRAIN, bridge_mart, monthly_totals
+from stocklane.operators.marts.inventory import (
+    INVENTORY_GRAIN,
+    PRODUCT_ATTRIBUTES,
+    PRODUCT_CLASSES,
+    STORE_ATTRIBUTES,
+    inventory_mart,
+)
+from stocklane.operators.marts.lanes import LANE_GRAIN, conform_shipments, lane_mart, lane_totals
 from stocklane.operators.marts.scorecard import (
     SUPPLIER_ATTRIBUTES,
     describe_suppliers,
@@ -20,7 +26,7 @@ from stocklane.operators.marts.scorecard import (
     order_years,
     scorecard_mart,
 )
-from stocklane.sources.catalog import BRIDGE_MART, INVENTORY_MART, LANE_MART, SCORECARD_MART
+from stocklane.sources.catalog import BRIDGE_MART, INVENTORY_MART, LANE_MART, MART_FIGURES, SCORECARD_MART
 from stocklane.sources.storage import Location, PathLike, RecordLog
 from stocklane.sources.tables import find_table, read_mart
 from stocklane.sources.warehouse import Warehouse
@@ -28,6 +34,17 @@ from stocklane.sources.warehouse import Warehouse
 RUNS = "runs"
 RELEASES = "releases"
 
+_POSITION_ATTRIBUTES = (*PRODUCT_ATTRIBUTES, *STORE_ATTRIBUTES)
+_SUPPLIER_FIGURES = [name for name in MART_FIGURES[SCORECARD_MART] if name not in SUPPLIER_ATTRIBUTES]
+
+MART_COLUMNS = {
+    INVENTORY_MART: (*INVENTORY_GRAIN, "yearmonth", *MART_FIGURES[INVENTORY_MART], *_POSITION_ATTRIBUTES),
+    BRIDGE_MART: (*BRIDGE_GRAIN, *MART_FIGURES[BRIDGE_MART], *_POSITION_ATTRIBUTES),
+    SCORECARD_MART: ("supplier_id", *_SUPPLIER_FIGURES, *SUPPLIER_ATTRIBUTES),
+    LANE_MART: (*LANE_GRAIN, *MART_FIGURES[LANE_MART]),
+}
+"""The columns that readers of each mart can rely on, in their order."""
+
 
 class DerivedMarts:
     """The marts as lazy plans over the raw tables.
@@ -96,7 +113,9 @@ class WrittenMarts:
     In a folder that the full refresh manages, these are the marts of the latest release.
     """
 
-    def __init__(self, spark: SparkSession, marts_dir: PathLike):
+    def __init__(self, spark: SparkSession, marts_dir: PathLike, period: Period | None = None):
+        self._period = period
+        self._opened: dict[str, DataFrame] = {}
         self.folder = Location(spark, marts_dir)
         if (self.folder / RUNS).exists():
             release = RecordLog(self.folder / RELEASES).latest()
@@ -105,12 +124,11 @@ class WrittenMarts:
             self.folder = self.folder / RUNS / release["run_id"]
 
     def narrowed(self, period: Period) -> Self:
-        return self
+        return type(self)(self.folder.spark, self.folder, period)
 
-    def require_all(self) -> None:
-        """Fail naming a mart that is not there."""
-        for mart in (INVENTORY_MART, BRIDGE_MART, SCORECARD_MART, LANE_MART):
-            find_table(self.folder.spark, self.folder, mart)
+    def by_name(self) -> dict[str, DataFrame]:
+        """All four marts. Fails naming one that is not there."""
+        return {mart: self._read(mart) for mart in MART_COLUMNS}
 
     def inventory(self) -> DataFrame:
         return self._read(INVENTORY_MART)
@@ -131,7 +149,10 @@ class WrittenMarts:
         return self._read(LANE_MART)
 
     def _read(self, mart: str) -> DataFrame:
-        return read_mart(self.folder.spark, find_table(self.folder.spark, self.folder, mart), mart)
+        if mart not in self._opened:
+            spark = self.folder.spark
+            self._opened[mart] = read_mart(spark, find_table(spark, self.folder, mart), mart, self._period)
+        return self._opened[mart]
 
 
 Marts = DerivedMarts | WrittenMarts
@@ -143,4 +164,4 @@ def open_marts(
     """The marts written in ``marts_dir`` or, without one, those that the raw tables give."""
     if marts_dir is None:
         return DerivedMarts(Warehouse(spark, input_dir), period)
-    return WrittenMarts(spark, marts_dir)
+    return WrittenMarts(spark, marts_dir, period)

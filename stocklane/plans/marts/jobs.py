@@ -1,12 +1,15 @@
 """The jobs that build and write the marts.
 
-Each checks its input first, replaces its earlier output, logs what it loaded and saved, and returns the
-mart as read back. Raw tables may be Parquet or delimited text.
+Each checks its input first, replaces its earlier output, and returns the mart as read back. The rows and
+columns that it loaded and saved are logged, and kept beside the mart in ``_loaded.json`` and ``_finished.json``.
+Raw tables may be Parquet or delimited text. The two large marts are kept by year.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocklane.operators.marts.inventory import (
     INVENTORY_GRAIN,
@@ -17,7 +20,7 @@ from stocklane.operators.marts.inventory import (
 from stocklane.operators.marts.lanes import store_deliveries, summarize_flows
 from stocklane.operators.marts.scorecard import SUPPLIER_ATTRIBUTES
 from stocklane.operators.stock.positions import POSITION
-from stocklane.plans.marts.access import DerivedMarts
+from stocklane.plans.marts.access import DerivedMarts, WrittenMarts
 from stocklane.session import run_together
 from stocklane.sources.catalog import BRIDGE_MART, INVENTORY_MART, LANE_MART, SCORECARD_MART
 from stocklane.sources.outputs import OutputFolder
@@ -72,7 +75,7 @@ def mart_inventory_monthly(
 ) -> DataFrame:
     """Build the month-end stock mart, which the audit and the stock measures read."""
     marts = _checked_input(spark, input_dir, INVENTORY_MART)
-    return OutputFolder(spark, output_dir, output_format).write(INVENTORY_MART, marts.inventory())
+    return _write(marts, INVENTORY_MART, marts.inventory(), OutputFolder(spark, output_dir, output_format))
 
 
 def mart_bridge(
@@ -87,8 +90,8 @@ def mart_bridge(
 
     ``with_classes`` appends the products' ABC and XYZ classes, which one of the diagnostics groups by.
     """
-    bridge = _checked_input(spark, input_dir, BRIDGE_MART).bridge(with_classes=with_classes)
-    return OutputFolder(spark, output_dir, output_format).write(output_name, bridge)
+    marts, outputs = _checked_input(spark, input_dir, BRIDGE_MART), OutputFolder(spark, output_dir, output_format)
+    return _write(marts, BRIDGE_MART, marts.bridge(with_classes=with_classes), outputs, output_name)
 
 
 def csv_export(spark: SparkSession, input_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
@@ -104,8 +107,8 @@ def mart_supplier_scorecard(
     count_mode: str = "orders",
 ) -> DataFrame:
     """Build each supplier's yearly delivery and payment scorecard. Absent fact figures count as null."""
-    scorecard = _checked_input(spark, input_dir, SCORECARD_MART).scorecard(count_mode)
-    return OutputFolder(spark, output_dir, output_format).write(SCORECARD_MART, scorecard)
+    marts = _checked_input(spark, input_dir, SCORECARD_MART)
+    return _write(marts, SCORECARD_MART, marts.scorecard(count_mode), OutputFolder(spark, output_dir, output_format))
 
 
 def mart_dc_flows(
@@ -116,27 +119,38 @@ def mart_dc_flows(
     invert_otif: bool = False,
 ) -> DataFrame:
     """Build the monthly lane mart from classified shipments, with its summary and its store extract."""
-    lanes = _checked_input(spark, input_dir, LANE_MART).lanes(invert_otif=invert_otif)
-    outputs = OutputFolder(spark, output_dir, output_format)
-    written = outputs.write(LANE_MART, lanes)
+    marts, outputs = _checked_input(spark, input_dir, LANE_MART), OutputFolder(spark, output_dir, output_format)
+    written = _write(marts, LANE_MART, marts.lanes(invert_otif=invert_otif), outputs)
     write_lane_extracts(written, outputs)
     return written
 
 
 def write_marts(
-    warehouse: Warehouse, outputs: OutputFolder, count_mode: str = "orders"
+    warehouse: Warehouse, outputs: OutputFolder, count_mode: str = "orders", *, by_year: bool = True
 ) -> dict[str, DataFrame]:
     """Build all four marts side by side. The bridge carries the product classes where there are any."""
     marts = DerivedMarts(warehouse)
-    return run_together(
-        warehouse.spark,
-        {
-            BRIDGE_MART: lambda: outputs.write(BRIDGE_MART, marts.bridge(with_classes=True)),
-            INVENTORY_MART: lambda: outputs.write(INVENTORY_MART, marts.inventory()),
-            SCORECARD_MART: lambda: outputs.write(SCORECARD_MART, marts.scorecard(count_mode)),
-            LANE_MART: lambda: outputs.write(LANE_MART, marts.lanes()),
-        },
-    )
+    plans = {
+        BRIDGE_MART: partial(marts.bridge, with_classes=True),
+        INVENTORY_MART: marts.inventory,
+        SCORECARD_MART: partial(marts.scorecard, count_mode),
+        LANE_MART: marts.lanes,
+    }
+
+    def write(mart: str) -> DataFrame:
+        return outputs.write(mart, plans[mart](), _year_of(mart) if by_year else None)
+
+    return run_together(warehouse.spark, {mart: partial(write, mart) for mart in plans})
+
+
+def written_marts(warehouse: Warehouse, marts_dir: PathLike | None) -> WrittenMarts:
+    """The marts in a folder or, without one, marts that are now built in scratch space to be read whole."""
+    if marts_dir is None:
+        warehouse.require(*MART_INPUTS.values())
+        built = OutputFolder(warehouse.spark, None)
+        write_marts(warehouse, built, by_year=False)
+        marts_dir = built.location
+    return WrittenMarts(warehouse.spark, marts_dir)
 
 
 def write_lane_extracts(lanes: DataFrame, outputs: OutputFolder) -> dict[str, DataFrame]:
@@ -148,5 +162,22 @@ def write_lane_extracts(lanes: DataFrame, outputs: OutputFolder) -> dict[str, Da
 def _checked_input(spark: SparkSession, input_dir: PathLike, mart: str) -> DerivedMarts:
     warehouse = Warehouse(spark, input_dir)
     warehouse.require(MART_INPUTS[mart])
-    warehouse.log_shapes(MART_INPUTS[mart])
     return DerivedMarts(warehouse)
+
+
+def _write(
+    marts: DerivedMarts, mart: str, rows: DataFrame, outputs: OutputFolder, name: str | None = None
+) -> DataFrame:
+    name = mart if name is None else name
+    steps = {
+        "saved": partial(outputs.write, name, rows, _year_of(mart)),
+        "loaded": partial(marts.warehouse.shapes, MART_INPUTS[mart]),
+    }
+    done = run_together(outputs.spark, steps)
+    (outputs.location / name / "_loaded.json").create_json(done["loaded"])
+    return done["saved"]
+
+
+def _year_of(mart: str) -> Column | None:
+    years = {INVENTORY_MART: F.col("year"), BRIDGE_MART: F.substring("yearmonth", 1, 4).try_cast("int")}
+    return years.get(mart)

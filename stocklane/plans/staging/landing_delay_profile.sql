@@ -13,8 +13,8 @@ WITH landings(table_name, loaded_at, date_id) AS (
 SELECT table_name,
        (DATE '1970-01-01' + floor(epoch(loaded_at) / 86400)::INTEGER - day)::INTEGER AS delay_days,
        count(*) AS n_rows,
-       sum(n_rows) OVER (PARTITION BY table_name ORDER BY delay_days)
-           / sum(n_rows) OVER (PARTITION BY table_name) AS landed_share
-FROM landings JOIN {{dates}} USING (date_id)
-WHERE day IS NOT NULL
+       CASE WHEN delay_days IS NOT NULL THEN
+           sum(n_rows) OVER (PARTITION BY table_name ORDER BY delay_days)
+           / sum(n_rows) OVER (PARTITION BY table_name, delay_days IS NULL) END AS landed_share
+FROM landings LEFT JOIN {{dates}} USING (date_id)
 GROUP BY table_name, delay_days

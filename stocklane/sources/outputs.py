@@ -5,12 +5,14 @@ import re
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklane.errors import InvalidOptionError, MissingTableError, UnsafeOutputError
 from stocklane.functions.cells import quoted
+from stocklane.functions.measures import or_zero
+from stocklane.functions.months import Period
 from stocklane.session import run_together
 from stocklane.sources.delimited import read_delimited, write_delimited
 from stocklane.sources.scratch import folder_or_scratch
@@ -23,6 +25,30 @@ FORMATS = ("parquet", "csv")
 _PLAIN_NAME = re.compile(r"[^\W_][\w.-]*")
 _RECEIPT = "_finished.json"
 _CLAIMS = "_outputs"
+_YEAR = "mart_year"
+
+
+def is_output(location: Location) -> bool:
+    """Whether an output has its receipt, which is written last. Part files alone prove nothing."""
+    return (location / _RECEIPT).exists()
+
+
+def read_output(location: Location, period: Period | None = None) -> DataFrame:
+    """A finished output, with the types that it was written with.
+
+    If it is kept by year, only the years of ``period`` are read. That only saves work; callers still filter.
+    """
+    if not is_output(location):
+        raise MissingTableError(f"missing or unfinished output: {location}")
+    receipt = (location / _RECEIPT).read_json()
+    schema = StructType.fromJson(receipt["schema"])
+    if receipt["format"] == "csv":
+        types = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in schema}
+        return read_delimited(location.spark, location, delimiter=",", missing=()).withColumns(types)
+    rows = location.spark.read.schema(schema).parquet(str(location))
+    if period and _YEAR in rows.columns:
+        rows = rows.where(F.col(_YEAR).between(period.first // 12, period.last // 12))
+    return rows.drop(_YEAR)
 
 
 class OutputFolder:
@@ -47,22 +73,27 @@ class OutputFolder:
         self._format = output_format
         self._resume = resume
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write an output and return it as read back."""
+    def write(self, name: str, rows: DataFrame, year: Column | None = None) -> DataFrame:
+        """Write an output and return it as read back. Its receipt and the log say how large it is.
+
+        With ``year``, Parquet is kept in one folder per year, and in the year 0 where that is null.
+        """
         if self._resume and self.is_finished(name):
             logger.info("kept %s from an earlier attempt", self.location / name)
             return self.read(name)
 
-        target = self._claim(name)
-        if self._format == "parquet":
-            rows.write.parquet(str(target), mode="overwrite")
+        target, saved = self._claim(name), Observation()
+        counted = rows.observe(saved, F.count("*").alias("rows"))
+        if self._format == "csv":
+            write_delimited(counted, target, mode="overwrite")
+        elif year is None:
+            counted.write.parquet(str(target), mode="overwrite")
         else:
-            write_delimited(rows, target, mode="overwrite")
-        (target / _RECEIPT).create_json({"format": self._format, "schema": rows.schema.jsonValue()})
-        written = self.read(name)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("saved %s: %d rows, %d columns", target, written.count(), len(written.columns))
-        return written
+            counted.withColumn(_YEAR, or_zero(year)).write.parquet(str(target), mode="overwrite", partitionBy=_YEAR)
+        shape = {"rows": saved.get["rows"], "columns": len(rows.columns)}
+        (target / _RECEIPT).create_json({"format": self._format, **shape, "schema": rows.schema.jsonValue()})
+        logger.info("saved %s: %d rows, %d columns", target, *shape.values())
+        return self.read(name)
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several outputs at once and return them as read back."""
@@ -71,19 +102,11 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """A finished output, with the types that it was written with."""
-        target = self.location / name
-        if not self.is_finished(name):
-            raise MissingTableError(f"missing or unfinished output: {target}")
-        receipt = (target / _RECEIPT).read_json()
-        schema = StructType.fromJson(receipt["schema"])
-        if receipt["format"] == "parquet":
-            return self.spark.read.schema(schema).parquet(str(target))
-        types = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in schema}
-        return read_delimited(self.spark, target, delimiter=",", missing=()).withColumns(types)
+        return read_output(self.location / name)
 
     def is_finished(self, name: str) -> bool:
-        """Whether an output has its receipt, which is written last. Part files alone prove nothing."""
-        return (self.location / name / _RECEIPT).exists()
+        """Whether an output was written to its end."""
+        return is_output(self.location / name)
 
     def _claim(self, name: str) -> Location:
         """Where an output goes, provided that the place is free or holds only an earlier attempt at it.
@@ -94,7 +117,7 @@ class OutputFolder:
             raise UnsafeOutputError(f"{name!r} is not a plain output name")
         target, claim = self.location / name, self.location / _CLAIMS / f"{name}.json"
         is_claimed, entries = claim.exists(), target.names()
-        if entries and not (is_claimed and all(entry.startswith("part-") for entry in entries)):
+        if entries and not (is_claimed and all(entry.startswith(("part-", f"{_YEAR}=")) for entry in entries)):
             raise UnsafeOutputError(f"{target} holds files that are not an earlier output")
         if not is_claimed:
             claim.create_json({"output": name})

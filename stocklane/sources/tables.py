@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklane.errors import MissingTableError
+from stocklane.functions.months import Period
 from stocklane.operators.conform import coerce, rename_by_alias
 from stocklane.sources.catalog import MART_FIGURES
 from stocklane.sources.delimited import read_delimited
-from stocklane.sources.storage import FileInfo, Location, PathLike
+from stocklane.sources.outputs import is_output, read_output
+from stocklane.sources.storage import FileInfo, Location, PathLike, list_files
 
 _SUFFIXES = (".parquet", "", ".csv", ".tsv", ".txt", ".csv.gz")
 
@@ -40,11 +42,12 @@ def read_table(spark: SparkSession, path: PathLike) -> DataFrame:
     return spark.read.parquet(str(location))
 
 
-def read_mart(spark: SparkSession, path: PathLike, mart: str) -> DataFrame:
-    """Read a written mart with lower-case column names and typed figures, whatever its format."""
-    if (Location(spark, path) / "_temporary").exists():
+def read_mart(spark: SparkSession, path: PathLike, mart: str, period: Period | None = None) -> DataFrame:
+    """Read a written mart, or at least a period of it, with lower-case names and typed figures in any format."""
+    location = Location(spark, path)
+    if (location / "_temporary").exists():
         raise MissingTableError(f"{path} is still being written, or its job was stopped")
-    rows = read_table(spark, path)
+    rows = read_output(location, period) if is_output(location) else read_table(spark, location)
     rows = rename_by_alias(rows, {name.lower(): (name,) for name in rows.columns})
     as_text = {name for name, dtype in rows.dtypes if dtype == "string"}
     return coerce(rows, {name: reader for name, reader in MART_FIGURES[mart].items() if name in as_text})
@@ -52,8 +55,7 @@ def read_mart(spark: SparkSession, path: PathLike, mart: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, tables: Sequence[Location]) -> int:
     """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
-    files = spark.read.load([str(table) for table in tables], "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return list_files(spark, tables).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
 @lru_cache(maxsize=256)

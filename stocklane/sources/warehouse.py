@@ -7,12 +7,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklane.errors import MissingColumnsError
 from stocklane.functions.cells import is_one_of
 from stocklane.functions.months import Period
 from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.calendar import one_row_per_date, typed_calendar
-from stocklane.operators.conform import absent_columns, coerce, rename_by_alias, with_optional_columns
+from stocklane.operators.conform import coerce, rename_by_alias, require_tables, with_optional_columns
 from stocklane.operators.joins import having
 from stocklane.session import run_together
 from stocklane.sources.catalog import FOREIGN_KEYS, HEADER_ALIASES, LOADED_AT, RAW_TABLES
@@ -21,8 +20,6 @@ from stocklane.sources.tables import find_table, read_table
 
 logger = logging.getLogger(__name__)
 
-_MAX_PUSHED_KEYS = 2000
-
 
 class Warehouse:
     """Opens raw tables on demand, from Parquet or delimited files, and applies the reading rules."""
@@ -51,10 +48,7 @@ class Warehouse:
         if around is None:
             return rows
         date_key = date_key or next(key for key, target in FOREIGN_KEYS[name].items() if target == "dim_date")
-        keys = self._date_keys_of(around)
-        if date_key not in rows.columns or len(keys) > _MAX_PUSHED_KEYS:
-            return rows
-        return rows.where(is_one_of(date_key, keys))
+        return rows.where(is_one_of(date_key, self._date_keys_of(around))) if date_key in rows.columns else rows
 
     def table(
         self,
@@ -90,24 +84,23 @@ class Warehouse:
         for need in needs:
             for name, needed in need.items():
                 columns.setdefault(name, {}).update(dict.fromkeys(needed))
-        tables = run_together(self.spark, {name: partial(self.raw, name) for name in columns})
-        missing = {name: absent_columns(rows, columns[name]) for name, rows in tables.items()}
-        if any(missing.values()):
-            raise MissingColumnsError({name: absent for name, absent in missing.items() if absent})
-
-    def log_shapes(self, names: Iterable[str]) -> None:
-        """Log the rows and columns of the named tables. They are counted only if the log is kept."""
-        if logger.isEnabledFor(logging.INFO):
-            tables = {name: self.raw(name) for name in names}
-            for name, count in sorted(row_counts(tables).collect()):
-                logger.info("loaded %s: %d rows, %d columns", name, count, len(tables[name].columns))
+        require_tables(run_together(self.spark, {name: partial(self.raw, name) for name in columns}), columns)
+
+    def shapes(self, names: Iterable[str]) -> dict[str, dict[str, int]]:
+        """Count and log the ``rows`` and ``columns`` of the named tables."""
+        tables = {name: self.raw(name) for name in names}
+        shapes = {}
+        for name, count in sorted(row_counts(tables).collect()):
+            shapes[name] = {"rows": count, "columns": len(tables[name].columns)}
+            logger.info("loaded %s: %d rows, %d columns", name, *shapes[name].values())
+        return shapes
 
     def _date_keys_of(self, period: Period) -> list[str]:
-        """The keys that any reading of the calendar puts in a period, or one more than are worth pushing."""
+        """The keys that any reading of the calendar puts in a period: about one for each of its days."""
         if period not in self._date_keys:
             inside = period.has_year("year") | period.has_month("computed_month") | period.has_month("stored_month")
-            keys = having(self.calendar, "date_id").where(inside).select("date_id")
-            self._date_keys[period] = [key for (key,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+            keys = having(self.calendar, "date_id").where(inside).select("date_id").distinct()
+            self._date_keys[period] = sorted(key for (key,) in keys.collect())
         return self._date_keys[period]
 
 

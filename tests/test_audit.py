@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklane.errors import MissingColumnsError, MissingTableError
+from stocklane.operators.audit import keys, rebuilds
 from stocklane.operators.audit import marts as checks
-from stocklane.operators.audit import rebuilds
 from stocklane.operators.audit.findings import has_passed, verdict
 from stocklane.operators.marts.bridge import BRIDGE_FACTS
 from stocklane.plans.audit import queries
-from stocklane.plans.audit.jobs import BAD_KEYS, qa_report
+from stocklane.plans.audit.jobs import BAD_KEYS, LOADED_SHAPES, qa_report
 from stocklane.plans.marts.access import DerivedMarts
 from stocklane.plans.marts.jobs import write_marts
+from stocklane.sources.catalog import RAW_TABLES
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import materialize
 from stocklane.sources.warehouse import Warehouse
@@ -162,6 +163,28 @@ def test_lane_audit_counts_unknown_flags_as_on_time_also_without_an_origin(spark
         queries.qa_reconcile_dc_flows(spark, make_tables(without=["fact_logistics_events.to_store_id"]))
 
 
+def test_planned_transit_days_do_not_vouch_for_the_mart(spark, make_tables):
+    tables = make_tables(fact_logistics_events=[shipment()], without=["fact_logistics_events.transit_days_actual"])
+    findings = queries.qa_reconcile_dc_flows(spark, tables)
+    assert outcomes(findings) == {("metric_diff", "transit_days_avg"): ("SKIP", None)}
+
+
+def test_every_audit_writes_the_shapes_of_its_sixteen_tables(spark, make_tables, tmp_path):
+    tables = make_tables(fact_sales=[sale(), sale(), {}])
+    write_marts(Warehouse(spark, tables), OutputFolder(spark, tmp_path / "marts"))
+    qa_report(spark, tables, tmp_path / "marts", tmp_path / "audit")
+    shapes = set(OutputFolder(spark, tmp_path / "audit").read(LOADED_SHAPES).collect())
+    assert len(shapes) == 16 and ("mart_bridge_sales_inventory_po", "mart", 2, 21) in shapes
+    assert {("fact_sales", "raw", 3, 8), ("fact_returns", "raw", 0, 7), ("mart_dc_flows", "mart", 0, 10)} <= shapes
+
+
+def test_only_orphans_are_kept_key_by_key(spark, make_tables):
+    sales = [sale(store_id=store) for store in ("S1", "S1", "S2", "S3", "unlisted", None)]
+    usage = keys.foreign_key_usage(Warehouse(spark, make_tables(fact_sales=sales)).tables(RAW_TABLES))
+    kept = keys.orphans_and_totals(usage).where("subject = 'fact_sales.store_id'").drop("subject")
+    assert_rows(kept, [(False, None, 5, 3), (True, "unlisted", 1, 1)])
+
+
 def test_drift_counts_new_keys_and_values_but_not_late_rows_that_change_nothing(spark, make_tables):
     late = {"loaded_at": utc("2026-01-01")}
     voided = sale(units_sold=0, net_sales=0, gross_profit=0, **late)

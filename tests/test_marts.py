@@ -1,5 +1,6 @@
 """The four marts and their diagnostics, on cases worked out by hand."""
 
+import json
 import logging
 
 import pytest
@@ -52,6 +53,15 @@ def test_mart_job_writes_under_its_name_and_logs_the_shapes(spark, make_tables,
     assert "bridge_v2: 1 rows, 21 columns" in caplog.text
 
 
+def test_shapes_are_kept_beside_the_mart_whatever_the_log_level(spark, make_tables, tmp_path):
+    for sales in ([], [sale(), sale()]):
+        mart_bridge(spark, make_tables(fact_sales=sales), tmp_path / "marts", "bridge")
+        folder = tmp_path / "marts" / "bridge"
+        loaded, saved = (json.loads((folder / name).read_text()) for name in ("_loaded.json", "_finished.json"))
+        assert loaded["fact_sales"] == {"rows": len(sales), "columns": 9}
+        assert (saved["rows"], saved["columns"]) == (len(sales) // 2, 21)
+
+
 def test_mart_job_names_all_that_is_missing(spark, make_tables, tmp_path):
     tables = make_tables(without=["dim_product.brand", "fact_sales.net_sales", "fact_sales.store_id"])
     with pytest.raises(MissingColumnsError) as error:

@@ -9,8 +9,12 @@ from stocklane.operators.joins import single_lookup
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.plans import all_plans
 from stocklane.plans.marts.access import DerivedMarts
+from stocklane.plans.marts.jobs import write_marts
+from stocklane.plans.statements import statement
 from stocklane.session import temporary_settings
+from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.warehouse import Warehouse
+from tests.compare import assert_matches_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,6 +53,17 @@ def test_measures_of_one_year_push_its_date_keys_into_the_scan(plan_of, name):
     assert re.search(r"PushedFilters: .*In\(date_id\w*, \[20250101,", plan_of(name))
 
 
+def test_measures_of_one_year_open_only_that_year_of_the_written_marts(spark, datasets, explain, tmp_path):
+    write_marts(Warehouse(spark, datasets["rough"]), OutputFolder(spark, tmp_path))
+    trapped = all_plans()["kpi_capital_trapped"](spark, datasets["rough"], tmp_path)
+    assert len(re.findall(r"PartitionFilters: .*mart_year#\d+ >= 2025.*<= 2025", explain(trapped))) == 2
+    assert_matches_sql(trapped, datasets["rough"], statement("kpi_capital_trapped"))
+
+
+def test_overview_reads_the_snapshots_once(plan_of):
+    assert plan_of("kpi_executive_overview").count("fact_inventory_snapshot.parquet") == 1
+
+
 def test_fill_rate_does_not_shuffle_orders_to_count_them(plan_of):
     assert "po_id" not in plan_of("kpi_po_fill_rate")
 
@@ -77,6 +92,21 @@ def test_no_broadcast_is_forced(spark, plan_of, name):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
+def test_screening_shuffles_less_than_the_exact_check_even_without_broadcasts(spark, sample_root):
+    def shuffled_bytes(name: str) -> int:
+        context = spark.sparkContext
+        context.setJobGroup(name, name)
+        all_plans()[name](spark, sample_root / "sf0.1").collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+    with temporary_settings(spark, NO_BROADCASTS):
+        assert 0 < shuffled_bytes("approx_linkage_screen") < 0.8 * shuffled_bytes("qa_po_linkage")
+
+
 def test_hot_key_is_split_when_a_grouped_dimension_is_too_large_to_broadcast(spark, explain):
     facts = spark.range(0, 90_000, numPartitions=6).selectExpr("string(IF(id % 3 = 0, 0, id)) AS k", "uuid() AS load")
     dimension = spark.range(90_000).selectExpr("string(id) AS k", "id AS label")
