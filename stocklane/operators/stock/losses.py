@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocklane.functions.measures import ratio, total, total_if
 from stocklane.functions.months import Period
 from stocklane.operators.calendar import rows_in_period
-from stocklane.operators.joins import having, single_lookup, stack
+from stocklane.operators.joins import single_lookup, stack
 
 # The facts that losses are read from, each with the date that counts and the figures that it adds.
 LOSS_SOURCES = {
@@ -23,19 +23,20 @@ def losses_by_category(facts: Mapping[str, DataFrame], dates: DataFrame, product
     """A year's returns and shrinkage per unit sold, damage per unit moved, and the cost of the lost units.
 
     Shrunk and damaged units are valued at the product's cost of goods per unit sold. Those of products
-    that sold nothing are ``uncosted_units``. Repeated rows count, as they do in the marts.
+    that sold nothing, or of no named product, are ``uncosted_units``. Repeated rows count, as they do in the marts.
     """
     rows = [
         facts[name].selectExpr("product_id", f"{date_key} AS date_id", *figures)
         for name, (date_key, figures) in LOSS_SOURCES.items()
     ]
     per_product = (
-        having(rows_in_period(stack(*rows), dates, "date_id", Period.year(year)), "product_id")
+        rows_in_period(stack(*rows), dates, "date_id", Period.year(year))
         .groupBy("product_id")
         .agg(*(total(name).alias(name) for _, figures in LOSS_SOURCES.values() for name in figures))
     )
 
-    lost, has_cost = F.col("units_shrinkage") + F.col("units_damaged"), F.col("units_sold") > 0
+    lost = F.col("units_shrinkage") + F.col("units_damaged")
+    has_cost = (F.col("units_sold") > 0) & F.isnotnull("product_id")
     unit_cost = ratio(F.col("net_sales") - F.col("gross_profit"), "units_sold")
     return (
         single_lookup(per_product, products, "product_id", "category")

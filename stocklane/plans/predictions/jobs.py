@@ -15,6 +15,7 @@ from stocklane.models.stockouts import StockoutModel, stocked_months
 from stocklane.operators.kpis.supplier_risk import delivery_performance, of_year
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock.positions import monthly_demand, monthly_stock
+from stocklane.operators.stock.replenishment import plan_replenishment
 from stocklane.plans.marts.access import open_marts
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.outputs import OutputFolder
@@ -47,6 +48,29 @@ def demand_forecast(
     return written.drop("origin_units")
 
 
+def replenishment_plan(
+    spark: SparkSession,
+    input_dir: PathLike,
+    forecast_dir: PathLike | None = None,
+    output_dir: PathLike | None = None,
+    first_month: int = REVIEW_YEAR * 100 + 10,
+    last_month: int = REVIEW_YEAR * 100 + 12,
+) -> DataFrame:
+    """Write the further units that each position needs per month, as of the day before ``first_month``.
+
+    ``forecast_dir`` is where ``demand_forecast`` wrote these months. Without it they are forecast first.
+    """
+    warehouse, period = Warehouse(spark, input_dir), Period.between(first_month, last_month)
+    written = OutputFolder(spark, forecast_dir)
+    if forecast_dir is None:
+        demand_forecast(spark, input_dir, written.location, first_month, last_month)
+    forecasts, origin = written.read("demand_forecast").where(period.has_month("yearmonth")), period.first - 1
+    stock = monthly_stock(warehouse.table("fact_inventory_snapshot", around=Period(origin, origin)), warehouse.dates)
+    lines = current_lines(warehouse.table("fact_purchase_orders"))
+    plan = plan_replenishment(forecasts, stock, lines, warehouse.dates, origin)
+    return OutputFolder(spark, output_dir).write("replenishment_plan", plan)
+
+
 def po_late_risk(
     spark: SparkSession,
     input_dir: PathLike,

@@ -1,33 +1,15 @@
-"""Loading exports into the warehouse, and seeing what the reading rules make of them."""
+"""Seeing what the reading rules make of the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklane.errors import UnsafeOutputError
-from stocklane.operators.audit.profile import FIGURE_COLUMNS, coercion_losses, landing_delays, text_shapes
+from stocklane.operators.audit.profile import FIGURE_COLUMNS, coercion_losses, landing_delays
 from stocklane.operators.calendar import normalize_calendar
 from stocklane.operators.procurement.order_lines import conformed_orders
-from stocklane.sources.catalog import FACTS, RAW_TABLES, required_columns
-from stocklane.sources.outputs import OutputFolder
+from stocklane.sources.catalog import FACTS
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
 
 
-def load_warehouse(
-    spark: SparkSession, export_dir: PathLike, output_dir: PathLike | None = None
-) -> DataFrame:
-    """Store a folder of twelve delimited exports as Parquet tables, and return each table's shape.
-
-    Delimiters are detected, cells stay text, and missing-value spellings become null. Nothing is stored
-    unless every export is there with its required columns. An earlier load is replaced.
-    """
-    exports = Warehouse(spark, export_dir)
-    exports.require({name: required_columns(name) for name in RAW_TABLES})
-    target = OutputFolder(spark, output_dir)
-    if target.location.uri() == exports.folder.uri():
-        raise UnsafeOutputError("the tables cannot be stored in the folder that holds their exports")
-    return text_shapes(target.write_all({name: exports.raw(name) for name in RAW_TABLES}))
-
-
 def conform_purchase_orders(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     """Every purchase order row with typed figures, both readings of its late flag and its fill ratio."""
     warehouse = Warehouse(spark, input_dir)

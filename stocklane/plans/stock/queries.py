@@ -6,6 +6,7 @@ from stocklane.functions.bands import CoverageLimits
 from stocklane.functions.months import Period
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock import capital, classes, losses, positions, reorder
+from stocklane.operators.stock.lost_sales import estimate_lost_sales
 from stocklane.policy import REVIEW_YEAR
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
@@ -16,6 +17,12 @@ def stockout_spells(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     return positions.stockout_spells(_monthly_stock(Warehouse(spark, input_dir)))
 
 
+def lost_sales(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """The units and gross profit lost in each month that a position ended without stock."""
+    warehouse = Warehouse(spark, input_dir)
+    return estimate_lost_sales(_monthly_stock(warehouse), warehouse.table("fact_sales"), warehouse.dates)
+
+
 def stock_age_profile(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:
     """Each position's year-end stock by the age of the receipts that it is left from."""
     return capital.age_profile(_monthly_stock(Warehouse(spark, input_dir)), year)

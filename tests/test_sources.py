@@ -13,7 +13,8 @@ from stocklane.errors import InputError, MissingColumnsError, MissingTableError,
 from stocklane.functions.cells import MISSING_SPELLINGS
 from stocklane.functions.months import Period
 from stocklane.plans.marts.jobs import mart_bridge
-from stocklane.plans.staging.queries import coercion_loss_profile, conform_purchase_orders, load_warehouse
+from stocklane.plans.staging.jobs import load_warehouse, screen_exports
+from stocklane.plans.staging.queries import coercion_loss_profile, conform_purchase_orders
 from stocklane.plans.statements import statement
 from stocklane.session import temporary_settings
 from stocklane.sources.catalog import RAW_TABLES
@@ -32,6 +33,7 @@ AWKWARD_ROWS = [
     ('"', 'back\\"slash and quote'),
     ("箱 📦", "x" * 20_000),
     (None, None),
+    ("x\r\ny", "ends in a return\r"),
 ]
 
 
@@ -99,21 +101,51 @@ def test_file_with_other_columns_stops_the_job(spark, tmp_path):
         read_delimited(spark, tmp_path).collect()
 
 
-@pytest.mark.parametrize(
-    ("last_row", "is_split"), [(("a", 'b"c'), True), (("a", "b\nc"), False), ((None, None), False)]
-)
-def test_large_file_is_split_only_where_every_line_is_a_record(spark, tmp_path, last_row, is_split):
-    rows = [(str(number), "text") for number in range(2000)] + [last_row]
+@pytest.mark.parametrize(("single_line", "last_row"), [(True, ("a", 'b"c')), (False, ("a", "b\nc"))])
+def test_a_file_is_split_only_if_it_is_declared_single_line(spark, tmp_path, single_line, last_row):
+    rows = [(str(number), "text") for number in range(2000)] + [(None, None), last_row]
     path = export(tmp_path / "feed.tsv", ["id", "remarks"], rows, "\t", "utf-8-sig")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        feed = read_delimited(spark, path, split_above_bytes=4096)
-        assert (feed.rdd.getNumPartitions() > 1) == is_split
+        feed = read_delimited(spark, path, single_line=single_line)
+        assert (feed.rdd.getNumPartitions() > 1) == single_line
         assert_rows(feed, rows)
 
 
+def test_inch_marks_and_short_records_are_read_as_written(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b'a,b,c\n5" pipe,"one\ntwo",3" bolt\n\nshort\n1,2,"last"')
+    expected = [('5" pipe', "one\ntwo", '3" bolt'), ("short", None, None), ("1", "2", "last")]
+    assert_rows(read_delimited(spark, tmp_path / "feed.csv"), expected)
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize(
+    ("records", "fault"),
+    [(b"1,1,5,20\n", "surplus fields"), (b'1,"2,3\n4,5,6\n', "unclosed quote"), (b"1,2,\xe9\n", "not UTF-8")],
+)
+def test_a_malformed_record_stops_the_job_and_names_its_file(spark, tmp_path, records, fault, single_line):
+    (tmp_path / "bad feed.csv").write_bytes(b"id,qty,amount\n" + records)
+    with pytest.raises(Exception, match=f"bad feed.csv: {fault}"):
+        read_delimited(spark, tmp_path, ["id"], single_line=single_line).where("id = 'other'").count()
+
+
+def test_screening_loads_sound_feeds_and_leaves_the_earlier_load_of_a_refused_one(spark, tmp_path):
+    arrivals, loaded = tmp_path / "arrivals", OutputFolder(spark, tmp_path / "loaded")
+    for name in ("sales", "stores"):
+        export(arrivals / f"{name}.csv", ["a", "b"], [("old", "1")])
+    screen_exports(spark, arrivals, loaded.location)
+    (arrivals / "sales.csv").write_text('a,b\n1,2,\n1\n1,2,3,"4')
+    (arrivals / "stores.csv").write_text("a;b\nnew\n")
+    report = screen_exports(spark, arrivals, loaded.location)
+    assert_rows(report, [("sales", False, 1, 1, 1, None, None, None), ("stores", True, 0, 1, 0, 1, 1, 3)])
+    assert_rows(loaded.read("sales").union(loaded.read("stores")), [("old", "1"), ("new", None)])
+    faults = loaded.read("malformed_files").selectExpr("endswith(file, 'sales.csv')", "fault")
+    assert_rows(faults, [(True, "surplus fields"), (True, "unclosed quote")])
+
+
 @pytest.mark.parametrize("output_format", FORMATS)
 def test_output_reads_back_and_replaces_its_earlier_copy(spark, tmp_path, output_format):
-    rows = [(*row, figure) for row, figure in zip(AWKWARD_ROWS, (0.1 + 0.2, 1e300, -1e-7, 0.0, 12345678.9, None))]
+    figures = (0.1 + 0.2, 1e300, -1e-7, 0.0, 12345678.9, None, 1.0)
+    rows = [(*row, figure) for row, figure in zip(AWKWARD_ROWS, figures, strict=True)]
     outputs = OutputFolder(spark, tmp_path / "new" / "folder", output_format)
     outputs.write("report", frame(spark, "old int", [(1,)]))
     assert_rows(outputs.write("report", frame(spark, "id string, remarks string, x double", rows)), rows)
@@ -163,7 +195,7 @@ def test_replaced_file_is_read_with_its_new_columns(spark, tmp_path):
 
 def test_reading_around_a_period_keeps_keys_that_look_nothing_like_their_date(spark, make_tables):
     odd_key = "it's \\ ${spark.app.name}"
-    dim_date = [*CLEAN_DIMENSIONS["dim_date"], {"date_id": odd_key, "yearmonth": "202506"}]
+    dim_date = [*CLEAN_DIMENSIONS["dim_date"] * 6, {"date_id": odd_key, "yearmonth": "202506"}]
     sales = [sale(date_id=key) for key in ("20241231", "20250101", odd_key)]
     warehouse = Warehouse(spark, make_tables(dim_date=dim_date, fact_sales=sales))
     around = warehouse.raw("fact_sales", around=Period.year(2025))
