@@ -6,6 +6,7 @@
 * ``models``: forecasts, risk models and segments.
 * ``incremental`` and ``streaming``: stored tables that are kept current as rows land.
 * ``plans``: the jobs and queries, each a function of a session and a folder of raw tables.
+* ``llm``: preparing text corpora for training. It is optional, and nothing else depends on it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -23,6 +23,8 @@ from stocklane.sources.storage import PathLike
 
 logger = logging.getLogger(__name__)
 
+Plans = Mapping[str, Callable[..., DataFrame]]
+
 # How an option is parsed, by the type of its parameter. A dataclass gives one option per field.
 _OPTION_TYPES = {
     PathLike: {},
@@ -47,9 +49,9 @@ _AUDITS: dict[str, Callable[[DataFrame], bool]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None, plans: Plans | None = None) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(plans).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stocklane").setLevel(logging.INFO)
 
@@ -66,11 +68,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 1 if plan.__name__ in _AUDITS and not _AUDITS[plan.__name__](result) else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job and query."""
+def build_parser(plans: Plans | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job and query: those given, or else those of the warehouse."""
     parser = argparse.ArgumentParser("stocklane", description="Stock, purchasing and distribution analytics.")
     commands = parser.add_subparsers(metavar="command", required=True)
-    for name, plan in all_plans().items():
+    for name, plan in (plans or all_plans()).items():
         description = inspect.getdoc(plan).replace("``", "")
         command = commands.add_parser(
             name,

@@ -168,8 +168,8 @@ def test_undated_money_is_shown_apart_and_prepayment_is_no_negative_debt(spark,
 def test_december_debt_is_what_the_aging_report_shows(spark, datasets, dataset):
     flows = procurement.monthly_cash_flow(spark, datasets[dataset]).where("yearmonth <= '202512'").orderBy("yearmonth")
     debts = {row.currency_id: row.owed_to_suppliers for row in flows.collect()}
-    aged = dict(procurement.payables_aging(spark, datasets[dataset]).groupBy("currency_id").sum("amount_open").collect())
-    assert debts == pytest.approx(dict.fromkeys(debts, 0) | aged)
+    aged = procurement.payables_aging(spark, datasets[dataset]).groupBy("currency_id").sum("amount_open")
+    assert debts == pytest.approx(dict.fromkeys(debts, 0) | dict(aged.collect()))
 
 
 def test_overdue_orders_fail_and_unreadable_ones_are_counted_apart(spark, make_tables):
