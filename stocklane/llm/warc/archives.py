@@ -13,7 +13,6 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +25,12 @@ from stocklane.llm.warc.records import Record, format_record, sha1_base32
 from stocklane.llm.warc.salvage import MAX_RECORD_BYTES, scan_archive
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import scratch_table
-from stocklane.sources.storage import Location, PathLike
+from stocklane.sources.storage import Location, PathLike, list_files
+from stocklane.sources.task_files import BUFFER_BYTES, resolve
 
 QUARANTINED = "quarantined"
 
 _COMPRESSION_LEVEL = 3
-_BUFFER_BYTES = 1 << 20
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length: *([0-9]{1,18})\s*$")
 _PAGE_ID = re.compile(r"-?[0-9]{1,19}")
@@ -78,10 +77,10 @@ def write_archives(
     def write_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
         if (first := next(rows, None)) is None:
             return
-        file_system, path = _resolve(address)
+        file_system, path = resolve(address)
         name = f"part-{TaskContext.get().partitionId():05d}.warc" + (".gz" if compress else "")
         draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
             for count, row in enumerate(chain([first], rows), start=1):
                 record = _format_page(_Page(*row), date)
                 stream.write(zlib.compress(record, _COMPRESSION_LEVEL, wbits=31) if compress else record)
@@ -108,8 +107,8 @@ def read_archives(spark: SparkSession, folder: PathLike, max_record_bytes: int =
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            file_system, path = _resolve(file)
-            with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as source:
+            file_system, path = resolve(file)
+            with io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES) as source:
                 for offset, length, record, problem in scan_archive(source, max_record_bytes):
                     content = _describe(record) if record else {"record_type": QUARANTINED, "problem": problem}
                     rows.append({"file": file, "offset": offset, "length": length, **content})
@@ -119,9 +118,7 @@ def read_archives(spark: SparkSession, folder: PathLike, max_record_bytes: int =
                         rows, held = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    # Spark lists the files and deals them to tasks by size. Without the content column, it opens none.
-    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select("path")
-    return files.mapInArrow(read_files, _STRETCHES)
+    return list_files(spark, [folder]).select("path").mapInArrow(read_files, _STRETCHES)
 
 
 def salvage_archives(spark: SparkSession, folder: PathLike, output_dir: PathLike | None = None) -> DataFrame:
@@ -199,8 +196,3 @@ def _describe(record: Record) -> dict[str, object]:
 
 def _page_id(value: str) -> int | None:
     return int(value) if _PAGE_ID.fullmatch(value) and -(2**63) <= int(value) < 2**63 else None
-
-
-def _resolve(address: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path, which is not escaped and names S3 by its connector."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe="/:@"))
