@@ -56,15 +56,10 @@ def mix_sources(
     Null ids are allowed, repeated rows draw the same count, and an empty table gives an empty result.
     """
     tables = scratch_table(_distributions(source_rates(documents, weights, epochs)))
-    rows = documents.select(
-        F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", text_bytes()).alias("draw")
-    ).join(tables, F.col("row.source").eqNullSafe(F.col("source")))
-
-    uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
-    count = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability < uniform))
-    # Counts are exploded in two steps, so that a huge one never becomes one huge array.
-    rows = rows.select("row", "draw", count.alias("count"))
-    rows = rows.withColumn("first", F.explode(_range(F.lit(0), F.col("count"), _COPIES_AT_ONCE)))
+    # A tiny source can fill a large part of the mix. Its batches are dealt out before they become copies.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = _batches(documents, tables.where("fewest > 0"), seed).repartition(tasks, "draw", "first")
+    rows = _batches(documents, tables.where("fewest = 0"), seed).union(many)
     last = F.least(F.col("first") + _COPIES_AT_ONCE, "count")
     rows = rows.withColumn("copy", F.explode(_range(F.col("first"), last)))
     row = F.col("row").withField(quoted(copy_column), F.col("copy")) if copy_column else F.col("row")
@@ -72,6 +67,17 @@ def mix_sources(
     return copies.orderBy("place", "draw").select("row.*")
 
 
+def _batches(documents: DataFrame, tables: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``draw`` and ``count``, once per batch of copies from ``first`` on."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())
+    rows = documents.select(F.struct("*").alias("row"), draw.alias("draw"))
+    rows = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source")))
+    uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
+    count = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability < uniform))
+    drawn = rows.select("row", "draw", count.alias("count"))
+    return drawn.withColumn("first", F.explode(_range(F.lit(0), F.col("count"), _COPIES_AT_ONCE)))
+
+
 def _distributions(rates: DataFrame) -> DataFrame:
     """Per source, the ``cumulative`` Poisson probabilities of the counts from ``fewest`` on.
 
