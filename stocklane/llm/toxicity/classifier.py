@@ -13,6 +13,7 @@ from stocklane.llm.documents import by_slice, slices, whole_text
 from stocklane.llm.toxicity.boosting import BoostedTrees, IsotonicMap
 from stocklane.llm.toxicity.features import feature_matrix
 from stocklane.llm.toxicity.lexicon import Term, learn_lexicons
+from stocklane.operators.ordered import first_per_group
 from stocklane.sources.scratch import scratch_table
 
 SAMPLE_SIZE = 20_000
@@ -45,8 +46,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = S
     features come from a lexicon that was learnt without it, and the calibration from trees that never saw it, so
     that neither trusts what was merely memorised.
 
-    Null ids and other labels are ignored. An id or text with both labels counts as toxic. Without any labelled
-    document the model scores 0, and with labels of one kind only it scores that label.
+    Null ids and other labels are ignored. An id or text with both labels counts as toxic, and an id with several
+    texts brings the smallest. Without any labelled document the model scores 0, and with labels of one kind only
+    it scores that label.
     """
     sample = _sample(documents, labels, sample_size)
     if sample.isEmpty():
@@ -87,6 +89,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = usable.groupBy("doc_id").agg(F.max(label).alias("label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    texts = first_per_group(texts, ["doc_id"], ["text"])
     distinct = texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("key", F.xxhash64("text"))
     return scratch_table(distinct.withColumn("fold", F.pmod("key", F.lit(_FOLDS))))
 
