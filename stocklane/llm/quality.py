@@ -126,9 +126,9 @@ def _count_symbols(data: bytes) -> int:
 
 
 def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    if len(words) < 4:
         return 0
-    is_repeated = np.fromiter(map(counts.__getitem__, windows), np.int64, len(windows)) > 1
-    return int(np.count_nonzero(np.convolve(is_repeated, np.ones(3, bool))))
+    numbers = np.fromiter(map({}.setdefault, words, range(len(words))), np.int64)
+    pairs = np.unique(numbers[:-2] * len(words) + numbers[1:-1], return_inverse=True)[1]
+    _, windows, counts = np.unique(pairs * len(words) + numbers[2:], return_inverse=True, return_counts=True)
+    return int(np.count_nonzero(np.convolve(counts[windows] > 1, np.ones(3, bool))))

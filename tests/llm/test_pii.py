@@ -21,6 +21,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+PIECES = [*"a@.+- ()1é_\u200b", "b.c", "@x.y", "255", "256", "007", ".1.2", "4" + "1" * 15, "+49 30", " dot ", "one"]
 
 
 def brute_force(text: str) -> list[tuple[str, int, int]]:
@@ -29,15 +30,14 @@ def brute_force(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(int(digit) for i, d in enumerate(reversed(digits)) for digit in str(int(d) * (1 + i % 2)))
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
-PIECES = [*"a@.+- ()1é_", "b.c", "@x.y", "255", "256", "007", ".1.2", "4111111111111111", "+49 30", " dot ", "one", "\u200b"]
-
-
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_plain_spans_are_those_of_the_plain_patterns(text):

@@ -40,7 +40,8 @@ def test_line_rules(line, rule):
 
 
 def test_measures_follow_their_definitions(spark):
-    texts = [None, "", " \n \n", "a a a a", "a b c x a b c", "a b\na b\na b \r\n\n", "😀\xa0é\x1c\x85 #*|<x>", prose(0, 90)]
+    texts = [None, "", " \n \n", "a a a a", "a b c x a b c", "a b\na b\na b \r\n\n", "😀\xa0é\x1c\x85 #*|<x>"]
+    texts += [prose(0, 90), prose(0, 40) + " " + prose(0, 20)]
     found = assess_quality(documents(spark, texts)).select(*MEASURES).collect()
     assert list(map(tuple, found)) == [brute_force(text or "") for text in texts]
 
@@ -66,7 +67,8 @@ def test_values_at_a_limit_pass(spark):
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
-    rows = with_ids(spark, [(None, None)] * 2).withColumns(dict.fromkeys(["kept", "n_words", "row", "found"], F.lit("x")))
+    clashing = dict.fromkeys(["kept", "n_words", "row", "found"], F.lit("x"))
+    rows = with_ids(spark, [(None, None)] * 2).withColumns(clashing)
     found = assess_quality(rows).select("kept", "base_failed", "n_words", "cleaned_text", "row", "found").collect()
     assert list(map(tuple, found)) == [(False, True, 0, "", "x", "x")] * 2
     assert assess_quality(rows.limit(0)).collect() == []

@@ -123,7 +123,7 @@ def test_groups_are_maximal_have_all_occurrences_and_cover_every_repeat(spark):
     covered = set()
     for size, places in groups_of(spark, texts, 24):
         (passage,) = {data[doc][start : start + size] for doc, start in places}
-        everywhere = {(doc, i) for doc, text in enumerate(data) for i in range(len(text)) if text.startswith(passage, i)}
+        everywhere = {(n, i) for n, text in enumerate(data) for i in range(len(text)) if text.startswith(passage, i)}
         before = {data[doc][:start][-1:] for doc, start in places}
         after = {data[doc][start + size :][:1] for doc, start in places}
         assert size >= 24 and len(places) > 1 and places == everywhere

@@ -55,7 +55,8 @@ def test_tiles_connect_what_all_pairs_would(spark, radius, tile_size):
     values = set(values)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     pairs = [(a, b) for a in values for b in values if is_near(a, b, radius)]
-    assert smallest_reachable(values, near_links(table, radius, tile_size).collect()) == smallest_reachable(values, pairs)
+    links = near_links(table, radius, tile_size).collect()
+    assert smallest_reachable(values, links) == smallest_reachable(values, pairs)
 
 
 def test_a_dense_group_is_not_sent_as_all_its_pairs(spark):

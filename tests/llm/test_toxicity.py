@@ -84,5 +84,6 @@ def test_held_out_accuracy_does_not_depend_on_held_out_labels(spark, sample_root
 
     flipped = [(doc_id, 1 - toxic if doc_id in held_out else toxic) for doc_id, toxic in truth.items()]
     labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    spark.read.parquet(str(folder / "documents.parquet")).repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    rearranged = spark.read.parquet(str(folder / "documents.parquet")).repartition(5)
+    rearranged.write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(toxicity_scores(spark, tmp_path).collect()) == sorted(rows)

@@ -31,7 +31,7 @@ def test_the_longest_fitting_rule_decides_and_the_list_decides_the_rest(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    listed = urls(spark, ["http://example.org/bad", "http://example.org/bad#top", "http://notexample.com/en/", None, ""])
+    listed = urls(spark, ["http://example.org/bad", "ftp://example.org/bad#a", "http://notexample.com/en/", None, ""])
     pages = urls(spark, [*expected] * 2).withColumns(dict.fromkeys(["host", "listed", "canonical", "row"], F.lit(1)))
     rows = judge_urls(pages, listed, RULES).collect()
     assert Counter((r.url, (r.host, r.path, r.rule, r.verdict)) for r in rows) == Counter([*expected.items()] * 2)
