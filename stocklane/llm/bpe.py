@@ -161,21 +161,44 @@ class Tokenizer:
         return [self._ranks[piece[start:end]] for start, end in ends.items()]
 
 
-def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, tokenizer: Tokenizer, *, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of ``text``, replacing a column of that name. There are no special tokens.
 
+    They are an array or, if ``packed``, little-endian 32-bit integers end to end, as a training loader maps them.
+    With ``decode`` the same Python worker also does :func:`decode_tokens`, to prove that nothing was lost.
+
     Null and empty texts have no ids. Of equal pairs the leftmost merges first. Each row is encoded whole and on
     its own, so repeated rows stay repeated and an empty table stays empty.
     """
-    return documents.withColumn("token_ids", by_slice(tokenizer.encode, "array<int>")(whole_text()))
+    types = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded": "binary"} if decode else {})
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        columns = [_pack(ids) if packed else ids] + ([tokenizer.decode(ids)] if decode else [])
+        return pa.StructArray.from_arrays(columns, list(types))
 
+    encoded = by_slice(encode, ", ".join(map(" ".join, types.items())))(whole_text())
+    return documents.withColumn("token_ids", encoded).withColumns({name: F.col("token_ids")[name] for name in types})
 
-def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+
+def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
     """Add the ``decoded`` bytes of ``token_ids``, replacing a column of that name.
 
-    They are null if the list is null or holds an id that is null or not in the vocabulary.
+    They are null if the ids are null, or if one is null, cut off or not in the vocabulary.
     """
-    return rows.withColumn("decoded", by_slice(tokenizer.decode, "binary")(F.col("token_ids")))
+    decode = by_slice(lambda ids: tokenizer.decode(_unpack(ids) if packed else ids), "binary")
+    return rows.withColumn("decoded", decode(F.col("token_ids")))
+
+
+def _pack(lists: pa.ListArray) -> pa.BinaryArray:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
+def _unpack(packed: pa.BinaryArray) -> pa.ListArray:
+    lists = [None if ids is None or len(ids) % 4 else np.frombuffer(ids, "<i4") for ids in packed.to_pylist()]
+    return pa.array(lists, pa.list_(pa.int32()))
 
 
 def _offsets(lengths: Sequence[int]) -> np.ndarray:

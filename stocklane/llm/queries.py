@@ -1,15 +1,13 @@
 """Each corpus operator as a report over a folder of tables, with digests in place of long texts."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklane.errors import InvalidOptionError
 from stocklane.llm.bpe import Tokenizer, decode_tokens, encode_texts
-from stocklane.llm.documents import by_slice, corpus_table, text_bytes
+from stocklane.llm.documents import corpus_table, text_bytes
 from stocklane.llm.mixing import mix_sources
 from stocklane.llm.pii.identifiers import KINDS
 from stocklane.llm.pii.redaction import find_personal_data
@@ -104,12 +102,11 @@ def document_quality(spark: SparkSession, input_dir: PathLike) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, input_dir: PathLike, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the bytes that they decode to."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    rows = decode_tokens(encode_texts(_texts(spark, input_dir), tokenizer), tokenizer)
+    rows = encode_texts(_texts(spark, input_dir), corpus_tokenizer(tokenizer_dir), packed=True, decode=True)
     return rows.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        by_slice(_id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -137,7 +134,3 @@ def _texts(spark: SparkSession, input_dir: PathLike) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def _id_digests(lists: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())

@@ -59,7 +59,9 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, tokenizer, expected
     texts = [None, "", "<|endoftext|> twice", "<|endoftext|> twice", prose(0, 400_000)]
     rows = with_ids(spark, [(None, text) for text in texts]).withColumns({"token_ids": F.lit(1), "decoded": F.lit(2)})
     found = decode_tokens(encode_texts(rows, tokenizer), tokenizer).collect()
-    assert [(row.token_ids, row.decoded) for row in found] == [(expected_ids(t or ""), (t or "").encode()) for t in texts]
+    expected = [(expected_ids(text or ""), (text or "").encode()) for text in texts]
+    assert [(row.token_ids, row.decoded) for row in found] == expected
+    assert encode_texts(rows, tokenizer, decode=True).collect() == found
     assert decode_tokens(encode_texts(rows.limit(0), tokenizer), tokenizer).collect() == []
 
 
@@ -69,6 +71,14 @@ def test_unknown_ids_decode_to_null(spark):
     assert [row.decoded for row in decode_tokens(rows, Tokenizer(BYTES)).collect()] == [b"ab", *[None] * 4, b""]
 
 
+def test_packed_ids_are_little_endian_and_must_be_whole(spark):
+    tokenizer = Tokenizer(BYTES)
+    encoded = encode_texts(with_ids(spark, [(1, "ab"), (2, None)]), tokenizer, packed=True).select("token_ids")
+    odd = spark.createDataFrame([(None,), (b"a\0\0",), (b"\xff" * 4,)], "token_ids binary")
+    found = decode_tokens(encoded.union(odd), tokenizer, packed=True).collect()
+    assert dict(found) == {b"a\0\0\0b\0\0\0": b"ab", b"": b"", None: None, b"a\0\0": None, b"\xff" * 4: None}
+
+
 def test_report_on_the_sample_corpus(spark, sample_root, expected_ids):
     folder = sample_root / "sf0.001"
     expected = []
