@@ -8,7 +8,7 @@ through every stage as its operator describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklane.llm.bpe import decode_tokens, encode_texts
+from stocklane.llm.bpe import encode_texts
 from stocklane.llm.documents import corpus_table, whole_text
 from stocklane.llm.mixing import mix_sources
 from stocklane.llm.pii.redaction import redact_personal_data
@@ -41,8 +41,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again."""
-    tokenizer = corpus_tokenizer()
-    rows = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    rows = encode_texts(docs, corpus_tokenizer(), decode=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
     return rows.select("doc_id", "source", "token_ids", n_tokens, round_trips)

@@ -16,6 +16,8 @@ from stocklane.sources.tables import find_table, read_table
 SLICE_SIZE = 2_000_000
 """The bytes of text, or elements of lists, that Python works on at a time. A longer value is never cut."""
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def corpus_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
     """One of a folder's tables: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
@@ -52,6 +54,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 def by_slice(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A column function that applies a function of Arrow arrays to one slice at a time."""
+    _limit_batches()
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,6 +74,7 @@ def by_value(function: Callable, result_type: str) -> Callable[[Column], Column]
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples, a few thousand rows at a time."""
+    _limit_batches()
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -84,3 +88,13 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tup
             yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
 
     return rows.mapInArrow(apply, schema)
+
+
+def _limit_batches() -> None:
+    """Have Spark send Python two slices at a time, unless the session has a limit of its own.
+
+    By default it sends 10,000 documents, and holds them several times over outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * SLICE_SIZE)
