@@ -3,7 +3,6 @@
 Nothing is kept on an executor's own disk, so losing an executor never loses a result.
 """
 
-import tempfile
 import uuid
 from contextlib import AbstractContextManager
 
@@ -44,10 +43,10 @@ def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a local session may fall back on a temporary one."""
+    """The folder that the session names. Only a local session may fall back on its SQL warehouse."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stocklane-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return configured or context.getCheckpointDir()

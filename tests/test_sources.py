@@ -179,6 +179,12 @@ def test_scratch_space_is_shared_or_refused_on_a_cluster():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
 
 
+def test_a_local_session_without_the_setting_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    scratch_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"}), "work")
+    context.setCheckpointDir.assert_called_once_with("file:/data/_scratch")
+
+
 def test_warehouse_reads_typed_parquet_and_compressed_text(spark, tmp_path):
     pq.write_table(pa.table({"Store_ID": [7], "Is_DC": [float("nan")]}), tmp_path / "dim_store.parquet")
     (tmp_path / "dim_channel.csv.gz").write_bytes(gzip.compress(b"Channel_ID|Channel_Name\n01|Web\n"))
