@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocklane.operators.conform import require_columns
 from stocklane.operators.diagnostics import demand_supply, suppliers
-from stocklane.plans.marts.jobs import mart_bridge, mart_supplier_scorecard
+from stocklane.plans.marts.jobs import checked_input
 from stocklane.sources.catalog import BRIDGE_MART, SCORECARD_MART
 from stocklane.sources.outputs import OutputFolder
-from stocklane.sources.scratch import materialize, scratch_folder
+from stocklane.sources.scratch import materialize
 from stocklane.sources.storage import PathLike
 from stocklane.sources.tables import read_mart
 
@@ -51,9 +51,9 @@ def demand_supply_diagnostics(
     output_format: str = "parquet",
 ) -> DataFrame:
     """Build the bridge mart in scratch space and write its reports on over- and underbuying."""
-    marts_dir = scratch_folder(spark, "marts")
-    mart_bridge(spark, input_dir, marts_dir, with_classes=True)
-    return diagnose_bridge(spark, marts_dir / BRIDGE_MART, output_dir, output_format)
+    built = OutputFolder(spark, None)
+    built.write(BRIDGE_MART, checked_input(spark, input_dir, BRIDGE_MART).bridge(with_classes=True))
+    return diagnose_bridge(spark, built.location / BRIDGE_MART, output_dir, output_format)
 
 
 def supplier_diagnostics(
@@ -63,9 +63,9 @@ def supplier_diagnostics(
     output_format: str = "parquet",
 ) -> DataFrame:
     """Build the supplier scorecard in scratch space and write its reports on delivery and payment."""
-    marts_dir = scratch_folder(spark, "marts")
-    mart_supplier_scorecard(spark, input_dir, marts_dir)
-    return diagnose_scorecard(spark, marts_dir / SCORECARD_MART, output_dir, output_format)
+    built = OutputFolder(spark, None)
+    built.write(SCORECARD_MART, checked_input(spark, input_dir, SCORECARD_MART).scorecard())
+    return diagnose_scorecard(spark, built.location / SCORECARD_MART, output_dir, output_format)
 
 
 def write_bridge_reports(bridge: DataFrame, outputs: OutputFolder) -> dict[str, DataFrame]:

@@ -74,7 +74,7 @@ def mart_inventory_monthly(
     output_format: str = "parquet",
 ) -> DataFrame:
     """Build the month-end stock mart, which the audit and the stock measures read."""
-    marts = _checked_input(spark, input_dir, INVENTORY_MART)
+    marts = checked_input(spark, input_dir, INVENTORY_MART)
     return _write(marts, INVENTORY_MART, marts.inventory(), OutputFolder(spark, output_dir, output_format))
 
 
@@ -90,7 +90,7 @@ def mart_bridge(
 
     ``with_classes`` appends the products' ABC and XYZ classes, which one of the diagnostics groups by.
     """
-    marts, outputs = _checked_input(spark, input_dir, BRIDGE_MART), OutputFolder(spark, output_dir, output_format)
+    marts, outputs = checked_input(spark, input_dir, BRIDGE_MART), OutputFolder(spark, output_dir, output_format)
     return _write(marts, BRIDGE_MART, marts.bridge(with_classes=with_classes), outputs, output_name)
 
 
@@ -107,7 +107,7 @@ def mart_supplier_scorecard(
     count_mode: str = "orders",
 ) -> DataFrame:
     """Build each supplier's yearly delivery and payment scorecard. Absent fact figures count as null."""
-    marts = _checked_input(spark, input_dir, SCORECARD_MART)
+    marts = checked_input(spark, input_dir, SCORECARD_MART)
     return _write(marts, SCORECARD_MART, marts.scorecard(count_mode), OutputFolder(spark, output_dir, output_format))
 
 
@@ -119,7 +119,7 @@ def mart_dc_flows(
     invert_otif: bool = False,
 ) -> DataFrame:
     """Build the monthly lane mart from classified shipments, with its summary and its store extract."""
-    marts, outputs = _checked_input(spark, input_dir, LANE_MART), OutputFolder(spark, output_dir, output_format)
+    marts, outputs = checked_input(spark, input_dir, LANE_MART), OutputFolder(spark, output_dir, output_format)
     written = _write(marts, LANE_MART, marts.lanes(invert_otif=invert_otif), outputs)
     write_lane_extracts(written, outputs)
     return written
@@ -159,7 +159,8 @@ def write_lane_extracts(lanes: DataFrame, outputs: OutputFolder) -> dict[str, Da
     return outputs.write_all(extracts)
 
 
-def _checked_input(spark: SparkSession, input_dir: PathLike, mart: str) -> DerivedMarts:
+def checked_input(spark: SparkSession, input_dir: PathLike, mart: str) -> DerivedMarts:
+    """The marts of a folder of raw tables, once it is known to hold all that one of them needs."""
     warehouse = Warehouse(spark, input_dir)
     warehouse.require(MART_INPUTS[mart])
     return DerivedMarts(warehouse)

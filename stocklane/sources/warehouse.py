@@ -99,8 +99,8 @@ class Warehouse:
         """The keys that any reading of the calendar puts in a period: about one for each of its days."""
         if period not in self._date_keys:
             inside = period.has_year("year") | period.has_month("computed_month") | period.has_month("stored_month")
-            keys = having(self.calendar, "date_id").where(inside).select("date_id").distinct()
-            self._date_keys[period] = sorted(key for (key,) in keys.collect())
+            keys = having(self.calendar, "date_id").where(inside).select("date_id")
+            self._date_keys[period] = sorted({key for (key,) in keys.collect()})
         return self._date_keys[period]
 
 
