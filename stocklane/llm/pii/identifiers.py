@@ -21,6 +21,8 @@ _RUN_ON_NUMBERS = {
     "card": re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{15,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"),
     "phone": re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?![0-9])"),
 }
+# Without a country code, digits are a telephone number only if somebody took the trouble to spell them out.
+_NATIONAL_NUMBER = re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){9,14}(?![ -]?[0-9])")
 
 
 class Span(NamedTuple):
@@ -38,6 +40,7 @@ def find_spans(text: str, transducers: Sequence[Transducer]) -> list[Span]:
     hidden = list(_numbers(normalised.text, _RUN_ON_NUMBERS))
     if normalised.text != text:
         hidden += plain_spans(normalised.text)
+        hidden += _spelled_numbers(text, normalised)
     mapped = (Span(kind, *normalised.source_span(start, end), is_plain=False) for kind, start, end, _ in hidden)
     found = sorted([*plain_spans(text), *mapped], key=lambda span: (KINDS.index(span.kind), span.start, -span.end))
 
@@ -69,6 +72,13 @@ def _numbers(text: str, patterns: Mapping[str, re.Pattern]) -> Iterator[Span]:
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if _CHECKS[kind](match[0]))
 
 
+def _spelled_numbers(text: str, normalised: Normalised) -> Iterator[Span]:
+    for match in _NATIONAL_NUMBER.finditer(normalised.text):
+        source = text[slice(*normalised.source_span(*match.span()))]
+        if sum(map(str.isalpha, source)) > sum(map(str.isdigit, source)):
+            yield Span("phone", *match.span())
+
+
 def _is_address(found: str) -> bool:
     parts = (part.lstrip("0") for part in found.split("."))
     return all((len(part), part) <= (3, "255") for part in parts)

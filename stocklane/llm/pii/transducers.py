@@ -25,8 +25,10 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
 _DOT = _BRACKETED.format(r"dot|punkt|point|punto|\.") + r"| (?<=[a-z0-9] )(?:dot|punkt|punto) (?=[a-z0-9])|&#46;"
-# A bare "at" is an everyday word. It stands for the sign only before a domain whose dot is disguised too.
-_AT = _BRACKETED.format("at|arroba|@") + rf"| (?:at|arroba) (?=[a-z0-9.-]{{1,255}}+(?:{_DOT}))|&#64;"
+# A bare "at" is an everyday word. It stands for the sign only before a domain whose dot is disguised too, or in
+# capitals between small letters.
+_BARE_AT = rf" (?:at|arroba) (?=[a-z0-9.-]{{1,255}}+(?:{_DOT}))|(?-i: (?<=[a-z0-9] )AT (?=[a-z]))"
+_AT = _BRACKETED.format("at|arroba|@") + f"|{_BARE_AT}|&#64;"
 
 
 class Edit(NamedTuple):

@@ -57,6 +57,8 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jane\u200b@\u200bexample\u00ad.com"),
         ("email", "jane＠example．com"),
         ("email", "o\ufb03ce&#64;example.com"),
+        ("email", "jane AT example.com"),
+        ("phone", "five five five, zero one zero, zero 1 9 nine"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "four one one one 1111 1111 111 one"),
