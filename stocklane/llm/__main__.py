@@ -13,6 +13,7 @@ COMMANDS = (
     queries.toxicity_scores,
     queries.near_duplicates,
     queries.repeated_bytes,
+    queries.repeated_passages,
     queries.personal_data,
     queries.balanced_mix,
     queries.token_round_trip,

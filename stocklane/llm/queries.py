@@ -12,6 +12,7 @@ from stocklane.llm.mixing import mix_sources
 from stocklane.llm.pii.identifiers import KINDS
 from stocklane.llm.pii.redaction import find_personal_data
 from stocklane.llm.quality import LINE_RULES, assess_quality
+from stocklane.llm.repeats.passages import maximal_repeats
 from stocklane.llm.repeats.removal import remove_repeats
 from stocklane.llm.simhash import near_duplicate_groups
 from stocklane.llm.top_k import quantize, top_k_search
@@ -51,6 +52,11 @@ def repeated_bytes(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, input_dir: PathLike) -> DataFrame:
+    """Every occurrence of each maximal passage of 400 bytes or more that the documents repeat."""
+    return maximal_repeats(_texts(spark, input_dir))
+
+
 def personal_data(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     """Per document, the plainly written identifiers by kind and as a digest, and all spans, disguised ones too."""
     found = find_personal_data(_texts(spark, input_dir))
