@@ -36,7 +36,8 @@ def text_bytes(name: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key for a document that also holds where ids are null or shared. Only repeated rows have the same."""
-    return F.struct("doc_id", F.xxhash64(text_bytes()).alias("text_hash"))
+    # The hash is nullable, as it is once stored. A cast between the two types would cost a shuffle of the texts.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64(text_bytes())).alias("text_hash"))
 
 
 def one_row_per(rows: DataFrame, key: str) -> DataFrame:

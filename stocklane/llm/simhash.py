@@ -52,7 +52,8 @@ def near_duplicate_groups(
     A null ``doc_id`` is a ``component_id`` only in a group without another. Texts are read whole, other columns
     are ignored, and an empty table gives an empty result.
     """
-    grouped = _grouped(documents, shingle_words, radius, tile_size)
+    members, leaders = _grouped(documents, shingle_words, radius, tile_size)
+    grouped = members.join(leaders, "component")
     return grouped.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -60,9 +61,9 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with the smallest ``doc_id``, unchanged."""
-    leaders = _grouped(documents, shingle_words, radius, tile_size).where("document = leader")
+    _, leaders = _grouped(documents, shingle_words, radius, tile_size)
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return one_row_per(rows, "document").join(leaders, "document", "left_semi").select("row.*")
+    return one_row_per(rows, "document").join(leaders, F.expr("document = leader"), "left_semi").select("row.*")
 
 
 def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -98,8 +99,8 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
     return filled.select("rows", "columns").mapInArrow(partial(_compare, radius=radius), "first long, second long")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the key of its group's ``leader``."""
+def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``document`` key, ``fingerprint`` and ``component``, and the key of each component's ``leader``."""
     if shingle_words < 1 or tile_size < 1 or not 0 <= radius < 64:
         raise InvalidOptionError("shingle_words and tile_size must be positive, and radius from 0 to 63")
     sign = by_value(partial(fingerprint, shingle_words=shingle_words), "long")
@@ -113,7 +114,7 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: i
         for table in (distinct, signed)
     )
     leaders = classes.groupBy("component").agg(F.min("order")["document"].alias("leader"))
-    return rows.join(scratch_table(leaders), "component")
+    return rows, scratch_table(leaders)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
