@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklane.errors import InvalidOptionError
-from stocklane.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from stocklane.llm.bpe import Tokenizer, encode_texts
 from stocklane.llm.documents import corpus_table, text_bytes
 from stocklane.llm.mixing import mix_sources
 from stocklane.llm.pii.identifiers import KINDS

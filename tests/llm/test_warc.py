@@ -101,6 +101,12 @@ def test_small_payloads_are_stored_again_and_an_empty_table_gives_no_record(spar
     assert read_archives(spark, tmp_path / "none").collect() == []
 
 
+def test_the_draft_of_a_lost_task_is_not_read(spark, tmp_path):
+    (tmp_path / "part-00000.warc.gz").write_bytes(record(0, True))
+    (tmp_path / ".part-00000.warc.gz.0123abcd").write_bytes(record(0, True)[:-9])
+    assert [row.record_type for row in read_archives(spark, tmp_path).collect()] == ["resource"]
+
+
 def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path):
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl" / "torn.warc.gz").write_bytes(record(0, True) + b"0123456789" + record(1, True))
