@@ -1,8 +1,11 @@
 """The full refresh: its release gate and its resumption."""
 
+from unittest.mock import patch
+
 import pytest
 
 from stocklane.errors import MissingColumnsError, MissingTableError
+from stocklane.operators.kpis import stock
 from stocklane.plans import all_plans
 from stocklane.plans.dashboard.overview import publish_dashboard
 from stocklane.plans.marts.access import WrittenMarts
@@ -50,7 +53,9 @@ def test_refresh_checks_its_input_before_it_builds(spark, make_tables, tmp_path)
 def test_dashboard_from_delimited_marts_equals_the_one_from_raw_tables(spark, datasets, tmp_path):
     tables = datasets["rough"]
     write_marts(Warehouse(spark, tables), OutputFolder(spark, tmp_path / "marts", "csv"))
-    published = dict(publish_dashboard(spark, tables, tmp_path / "marts", tmp_path / "dashboard").collect())
+    with patch.object(stock, "banded_positions", wraps=stock.banded_positions) as banding:
+        published = dict(publish_dashboard(spark, tables, tmp_path / "marts", tmp_path / "dashboard").collect())
+    banding.assert_called_once()
     assert published.keys() == {name for name in all_plans() if name.startswith("kpi_")}
     for name in published:
         assert_matches_sql(OutputFolder(spark, tmp_path / "dashboard").read(name), tables, statement(name))
