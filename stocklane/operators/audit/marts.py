@@ -1,22 +1,22 @@
 """Checks of the marts: grain, row counts, the stock balance, and agreement with a rebuild."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklane.functions.measures import holds, total
+from stocklane.functions.measures import holds, positive_part, total, total_if
 from stocklane.operators.audit.findings import FAIL, PASS, SKIP, Check, evaluate, not_evaluated, with_skipped
 from stocklane.operators.conform import absent_columns
-from stocklane.operators.joins import stack
+from stocklane.operators.joins import join_null_safe, stack
 from stocklane.operators.marts.bridge import BRIDGE_GRAIN, BRIDGE_MEASURES
 from stocklane.operators.marts.inventory import INVENTORY_GRAIN, STOCK_FIGURES
 from stocklane.operators.marts.lanes import LANE_GRAIN
 from stocklane.operators.marts.scorecard import SCORECARD_GRAIN
-from stocklane.operators.ordered import UP_TO_HERE
 from stocklane.policy import TOLERANCE
 from stocklane.sources.catalog import INVENTORY_MART, LANE_MART, SCORECARD_MART
+from stocklane.sources.scratch import materialize
 
 TOLERATED_IMBALANCE = 0.03
 """Stock counts are never perfect: this share of rows may break the balance equation."""
@@ -99,7 +99,7 @@ def reconcile(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> DataFrame:
     """Per metric, the mart rows that differ from their rebuild. A null on either side is no mismatch."""
     if absent_columns(mart, spec.grain):
         return with_skipped(check_grain(mart, spec.grain, spec.subject), "metric_diff", spec.metrics)
-    return _compare(mart, rebuilt, spec, _count("from_mart"))
+    return _compare(mart, rebuilt, spec, total("mart_rows"))
 
 
 def reconcile_bridge(mart: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -107,15 +107,13 @@ def reconcile_bridge(mart: DataFrame, rebuilt: DataFrame) -> DataFrame:
     if absent_columns(mart, BRIDGE.grain):
         findings = stack(reconcile(mart, rebuilt, BRIDGE), check_grain(rebuilt, BRIDGE.grain, "raw_bridge"))
         return with_skipped(findings, "key_presence", _PRESENCES)
-    compared = F.count("presence")
+    presences = _presences()
+    compared = sum(presences.values())
     grains = [
-        Check("duplicate_grain", subject, _count(f"{side} AND is_surplus"), _count(side))
-        for subject, side in ((BRIDGE.subject, "from_mart"), ("raw_bridge", "NOT from_mart"))
-    ]
-    overlap = [
-        Check("key_presence", presence, _count(f"presence = '{presence}'"), compared, tolerated_share=None)
-        for presence in _PRESENCES
+        Check("duplicate_grain", subject, total(positive_part(F.col(rows) - 1)), total(rows))
+        for subject, rows in ((BRIDGE.subject, "mart_rows"), ("raw_bridge", "raw_rows"))
     ]
+    overlap = [Check("key_presence", name, rows, compared, tolerated_share=None) for name, rows in presences.items()]
     return _compare(mart, rebuilt, BRIDGE, compared, [*grains, *overlap])
 
 
@@ -125,13 +123,10 @@ def check_completeness(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> D
         return not_evaluated(mart.sparkSession, "lost_rows", [spec.subject], SKIP)
     metrics = _comparable(mart, rebuilt, spec)
     one_sided = " OR ".join(["false", *(f"isnull({metric}) != isnull(raw_{metric})" for metric in metrics)])
-    conditions = {
-        "lost_rows": "presence = 'right_only'",
-        "extra_rows": "presence = 'left_only'",
-        "one_sided_values": f"presence = 'both' AND ({one_sided})",
-    }
-    checks = [Check(name, spec.subject, _count(bad), F.count("presence")) for name, bad in conditions.items()]
-    return evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics), checks)
+    presences = _presences()
+    bad = {"lost_rows": presences["right_only"], "extra_rows": presences["left_only"], "one_sided_values": total("odd")}
+    checks = [Check(name, spec.subject, rows, sum(presences.values())) for name, rows in bad.items()]
+    return evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics, {"odd": one_sided}), checks)
 
 
 def bridge_drift(published: DataFrame, late: DataFrame) -> DataFrame:
@@ -187,13 +182,11 @@ def _compare(
 ) -> DataFrame:
     metrics = _comparable(mart, rebuilt, spec)
     skipped = [metric for metric in spec.metrics if metric not in metrics]
-    checks = list(other_checks)
-    for metric in metrics:
-        differing = _count(f"presence = 'both' AND abs({metric} - raw_{metric}) > {TOLERANCE}")
-        checks.append(Check("metric_diff", metric, differing, compared))
+    checks = [*other_checks, *(Check("metric_diff", metric, total(metric), compared) for metric in metrics)]
     if not checks:
         return not_evaluated(mart.sparkSession, "metric_diff", skipped, SKIP)
-    findings = evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics), checks)
+    differing = {metric: f"abs({metric} - raw_{metric}) > {TOLERANCE}" for metric in metrics}
+    findings = evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics, differing), checks)
     return with_skipped(findings, "metric_diff", skipped)
 
 
@@ -201,24 +194,26 @@ def _comparable(mart: DataFrame, rebuilt: DataFrame, spec: MartSpec) -> list[str
     return [metric for metric in spec.metrics if metric in mart.columns and metric in rebuilt.columns]
 
 
-def _side_by_side(mart: DataFrame, rebuilt: DataFrame, grain: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """The rows of both sides, each with the rebuild's metrics for its key as ``raw_<metric>``.
+def _presences() -> dict[str, Column]:
+    """Aggregates of :func:`_side_by_side`: the rows of each kind that a full outer join would have."""
+    is_rebuilt, in_mart = F.col("raw_rows") > 0, F.col("mart_rows") > 0
+    counts = total_if(is_rebuilt, "mart_rows"), total_if(~is_rebuilt, "mart_rows"), total_if(~in_mart, "raw_rows")
+    return dict(zip(_PRESENCES, counts))
+
+
+def _side_by_side(
+    mart: DataFrame, rebuilt: DataFrame, grain: Sequence[str], metrics: Sequence[str], conditions: Mapping[str, str]
+) -> DataFrame:
+    """Per key of either side, null keys matching: its ``mart_rows``, its ``raw_rows``, and a count per condition.
 
-    ``presence`` is what a full outer join on the grain would say of the row, null keys matching; it is
-    null for a rebuild row that found its mart rows. ``is_surplus`` marks a side's repeats of a key.
-    Sorting both sides together gives all of this in one shuffle, and reads each side only once.
+    A condition is tested on each mart row that has a rebuild, whose metrics it sees as ``raw_<metric>``. A broken
+    mart may hold one key any number of times. Spark can split that in a left join but not in a full one, so the
+    rebuild is stored, and brings its own keys afterwards.
     """
-    figures = [f"double({metric})" for metric in metrics]
-    rows = stack(
-        rebuilt.selectExpr(*grain, *figures, "false AS from_mart"),
-        mart.selectExpr(*grain, *figures, "true AS from_mart"),
-    )
-    from_mart, rebuild_first = F.col("from_mart"), Window.partitionBy(*grain).orderBy("from_mart")
-    so_far = rebuild_first.rowsBetween(*UP_TO_HERE)
-    presence = (
-        F.when(F.first(from_mart).over(so_far), "left_only")
-        .when(from_mart, "both")
-        .when(F.lead(from_mart).over(rebuild_first).isNull(), "right_only")
-    )
-    marks = {"presence": presence, "is_surplus": F.lag(from_mart).over(rebuild_first) == from_mart}
-    return rows.withColumns(marks | {f"raw_{metric}": F.first(metric).over(so_far) for metric in metrics})
+    raw = materialize(rebuilt.selectExpr(*grain, *(f"double({metric}) AS raw_{metric}" for metric in metrics)))
+    rows = mart.selectExpr(*grain, *(f"double({metric})" for metric in metrics), "true AS from_mart")
+    compared = join_null_safe(rows, raw.withColumn("is_rebuilt", F.lit(True)), grain, "left")
+    counts = {name: f"is_rebuilt AND ({condition})" for name, condition in conditions.items()}
+    counts |= {"mart_rows": "from_mart", "raw_rows": "from_mart IS NULL"}
+    keys = stack(compared, raw.select(*grain)).groupBy(*grain)
+    return keys.agg(*(_count(condition).alias(name) for name, condition in counts.items()))

@@ -68,8 +68,10 @@ def test_fill_rate_does_not_shuffle_orders_to_count_them(plan_of):
     assert "po_id" not in plan_of("kpi_po_fill_rate")
 
 
-def test_reconciliation_reads_each_side_once(plan_of):
-    assert plan_of("qa_reconcile_bridge").count("fact_sales.parquet") == 2
+def test_reconciliation_works_each_side_out_once_and_gathers_no_key(plan_of):
+    plan = plan_of("qa_reconcile_bridge")
+    assert plan.count("fact_sales.parquet") == 1 and steps(plan, "Scan ExistingRDD") == 2
+    assert not re.search("Window|FullOuter", plan)
 
 
 def test_all_foreign_keys_of_a_fact_share_one_scan(plan_of):
