@@ -3,7 +3,9 @@
 import base64
 import heapq
 import os
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,28 @@ BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 """The widths of the matrices. A matrix takes a pass per merge, so the rare longer piece is merged with a heap."""
 
 _NONE = np.iinfo(np.int32).max
+_UNASSIGNED = "\uffff"
+
+
+class Splitter:
+    """Cuts texts into the matches of a pattern, with the letters and numbers that tiktoken knows.
+
+    The ``regex`` module follows a newer Unicode than Arrow and tiktoken, to which its latest letters are still
+    unassigned. A text that holds one is matched with a stand-in in its place, so that it gets the same ids.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._too_new = regex.compile(f"[{_newest_ranges()}{_UNASSIGNED}]")
+
+    def __call__(self, texts: pa.Array) -> Iterator[list[str]]:
+        needs_stand_in = pc.match_substring_regex(texts, self._too_new.pattern).to_pylist()
+        for text, is_masked in zip(texts.to_pylist(), needs_stand_in):
+            if is_masked or self._pattern.groups:
+                matches = self._pattern.finditer(self._too_new.sub(_UNASSIGNED, text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield self._pattern.findall(text)
 
 
 class PairTable:
@@ -68,7 +92,7 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         by_id = {rank: token for token, rank in ranks.items()}
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        self._split = Splitter(pattern)
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(ranks)
@@ -82,7 +106,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every match of the pattern is encoded on its own, and each distinct one once."""
-        pieces = [pa.array(self._pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        pieces = [pa.array(found, pa.string()) for found in self._split(texts)]
         numbered = pa.concat_arrays([pa.array([], pa.string()), *pieces]).cast(pa.binary()).dictionary_encode()
         ids = self._encode_pieces(numbered.dictionary).take(numbered.indices)
         first_pieces = np.cumsum([0, *map(len, pieces)])
@@ -192,6 +216,16 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, *, packed: bool = False
     return rows.withColumn("decoded", decode(F.col("token_ids")))
 
 
+@cache
+def _newest_ranges() -> str:
+    """The letters and numbers that only the ``regex`` module knows, as the ranges of a character class."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    newest = known.filter(pc.invert(pc.or_(pc.utf8_is_alpha(known), pc.utf8_is_numeric(known))))
+    codes = set(map(ord, newest.to_pylist()))
+    firsts, lasts = (sorted(code for code in codes if code + step not in codes) for step in (-1, 1))
+    return "".join(f"{first:c}-{last:c}" for first, last in zip(firsts, lasts))
+
+
 def _pack(lists: pa.ListArray) -> pa.BinaryArray:
     return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
 

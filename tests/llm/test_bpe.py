@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import struct
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stocklane.llm.bpe import BUCKET_WIDTHS, SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
+from stocklane.llm.bpe import BUCKET_WIDTHS, SPLIT_PATTERN, Splitter, Tokenizer, decode_tokens, encode_texts
 from stocklane.llm.queries import VOCABULARY, corpus_tokenizer, token_round_trip
 from tests.llm.corpus import prose, with_ids
 
@@ -34,13 +35,30 @@ def expected_ids():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aen 's\n\t1.é\x1c\x85")))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aen 's\n\t1.é\x1c\x85")))
 def test_any_texts_encode_as_expected_and_decode_again(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_expected_kind(kind):
+    text = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    matched = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={}).encode_ordinary(text)
+    (pieces,) = Splitter(kind)(pa.array([text]))
+    assert not set(pieces) ^ set(bytes(matched).decode())
+
+
+def test_a_newly_assigned_letter_takes_the_apostrophe_as_a_sign_would(tokenizer, expected_ids):
+    texts = ["\ua7ce's", "it's", "a\U000323b0'll do, 1\U00011de0."]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_groups_in_a_pattern_do_not_shorten_its_pieces():
+    assert list(Splitter(r"'(s|t)|\w+")(pa.array(["it's"]))) == [["it", "'s"]]
+
+
 def test_pieces_at_and_beyond_every_bucket_width(tokenizer, expected_ids):
     rng = random.Random(0)
     lengths = [width + extra for width in (*BUCKET_WIDTHS, 5000) for extra in (0, 1)]
