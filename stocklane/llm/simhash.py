@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -73,17 +74,14 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
     match out, so such tile pairs are never formed. All other pairs of a section are compared in full, by
     exclusive-or and bit count.
 
-    Sections keep that from growing with the square of the corpus. Two matching fingerprints agree on one of
-    ``radius + 1`` bands of bits, so each is entered once per band, under as many of the band's bits as leave a
-    section with some tiles' worth of fingerprints.
+    Sections keep that from growing with the square of the corpus. Each fingerprint is entered once per mask of
+    :func:`section_masks`, under as many of its bits as leave a section with some tiles' worth of fingerprints.
     """
-    bands = radius + 1
-    band_bits = 64 // bands
-    key_bits = min(band_bits, (fingerprints.count() // (tile_size * _TILES_PER_SECTION)).bit_length() + 1)
-    keys = (F.shiftright("fingerprint", band * band_bits).bitwiseAND((1 << key_bits) - 1) for band in range(bands))
-    sections = F.array(*(key * bands + band for band, key in enumerate(keys)))
-    placed = fingerprints.select("fingerprint", F.explode(sections).alias("section"))
-    placed = placed.withColumn("ones", F.bit_count("fingerprint"))
+    key_bits = (fingerprints.count() // (tile_size * _TILES_PER_SECTION)).bit_length() + 1
+    masks = np.array(section_masks(key_bits, radius), np.uint64).view(np.int64)
+    masked = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    section = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    placed = masked.select("fingerprint", section.alias("section"), F.bit_count("fingerprint").alias("ones"))
 
     # However many fingerprints share a section and a count, hashing deals them into tiles of the wanted size.
     sizes = scratch_table(placed.groupBy("section", "ones").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
@@ -99,6 +97,25 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, tile_size: int = T
     return filled.select("rows", "columns").mapInArrow(partial(_compare, radius=radius), "first long, second long")
 
 
+def section_masks(key_bits: int, radius: int) -> list[int]:
+    """Masks of up to ``key_bits`` bits, such that fingerprints within ``radius`` bits agree under at least one.
+
+    The 64 bits are cut into bands, of which the differing bits can touch only ``radius``. Each choice of the
+    others gives a mask (Manku, Jain and Das Sarma, 2007). More bands allow longer masks but need more of them, so
+    the number that leaves the fewest comparisons is taken. At radius 3 that is four masks for up to a billion
+    fingerprints, and ten for a hundred billion.
+    """
+
+    def comparisons(n_bands: int) -> float:
+        return comb(n_bands, radius) / 2 ** min(key_bits, (n_bands - radius) * (64 // n_bands))
+
+    n_bands = min(range(radius + 1, 65), key=comparisons)
+    width = 64 // n_bands
+    bands = [range(band * width, (band + 1) * width) for band in range(n_bands)]
+    choices = combinations(bands, n_bands - radius)
+    return [sum(1 << bit for bit in islice(chain(*zip(*chosen)), key_bits)) for chosen in choices]
+
+
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``document`` key, ``fingerprint`` and ``component``, and the key of each component's ``leader``."""
     if shingle_words < 1 or tile_size < 1 or not 0 <= radius < 64:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stocklane.llm import simhash
 from stocklane.llm.queries import near_duplicates
-from stocklane.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_links
+from stocklane.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_links, section_masks
 from tests.llm.corpus import documents, prose, with_ids
 
 UNSIGNED = 2**64 - 1
@@ -45,8 +47,23 @@ def test_every_word_of_a_very_long_text_votes():
     assert fingerprint(b"a " * 70_000 + b"b " * 70_100) == fingerprint(b"b b b")
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(3, 4), (5, 1024)])
-def test_tiles_connect_what_all_pairs_would(spark, radius, tile_size):
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("key_bits", [1, 16, 18, 24, 30, 40])
+def test_whichever_bits_differ_one_mask_avoids_them(key_bits, radius):
+    masks = section_masks(key_bits, radius)
+    for flips in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert not all(mask & flips for mask in masks)
+
+
+@pytest.mark.parametrize(("key_bits", "n_masks"), [(1, 4), (16, 4), (18, 10), (24, 10), (30, 20)])
+def test_sections_keep_narrowing_as_the_corpus_grows(key_bits, n_masks):
+    assert [mask.bit_count() for mask in set(section_masks(key_bits, 3))] == [key_bits] * n_masks
+
+
+@pytest.mark.parametrize(("radius", "tile_size", "more_bits"), [(3, 4, 0), (5, 1024, 0), (3, 1024, 15), (3, 4, 20)])
+def test_tiles_connect_what_all_pairs_would(spark, monkeypatch, radius, tile_size, more_bits):
+    # With more bits, these few fingerprints get the sections of a far larger corpus.
+    monkeypatch.setattr(simhash, "section_masks", lambda bits, _: section_masks(bits + more_bits, radius))
     rng = random.Random(radius)
     values = [0, -1, -(2**63), *(rng.getrandbits(64) - 2**63 for _ in range(20))]
     for _ in range(400):
