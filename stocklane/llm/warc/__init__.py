@@ -1,6 +1,7 @@
 """Web archives in the WARC format (ISO 28500).
 
 * ``records`` writes, parses and checks one record.
+* ``members`` streams the content of one gzip member.
 * ``salvage`` reads one archive past its damaged stretches.
 * ``archives`` writes a table of pages as archives, and reads a folder of archives as a table.
 """

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -10,6 +11,7 @@ BLANK_LINE = b"\r\n\r\n"
 
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _CHECKED_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 
 
 class DamageError(Exception):
@@ -17,16 +19,17 @@ class DamageError(Exception):
 
 
 class Record(NamedTuple):
-    """The fields of a record under their lower-case names, and its block."""
+    """The fields of a record under their lower-case names, its block, and whether a digest proved that sound."""
 
     fields: dict[str, str]
     block: bytes
+    is_proven: bool = False
 
     def split_block(self) -> tuple[bytes, bytes]:
         """The HTTP header and the payload. A block that is not an HTTP message is all payload."""
         if not self.fields.get("content-type", "").startswith("application/http"):
             return b"", self.block
-        header, _, payload = self.block.partition(BLANK_LINE)
+        header, payload = _HTTP_HEADER_END.split(self.block, maxsplit=1)
         return header, payload
 
 
@@ -57,9 +60,7 @@ def read_record(source: BinaryIO, max_bytes: int) -> Record:
     block = source.read(int(length))
     if source.read(len(BLANK_LINE)) != BLANK_LINE:
         raise DamageError("wrong length")
-    if not _matches(fields.get("warc-block-digest", ""), block):
-        raise DamageError("wrong block digest")
-    return Record(fields, block)
+    return Record(fields, block, _check_digest(fields, "block", block) or _check_payload(Record(fields, block)))
 
 
 def _read_fields(source: BinaryIO, max_bytes: int) -> dict[str, str]:
@@ -81,10 +82,21 @@ def _read_fields(source: BinaryIO, max_bytes: int) -> dict[str, str]:
     return fields
 
 
-def _matches(labelled_digest: str, data: bytes) -> bool:
-    """Whether the data has a digest in base32 or hex. An absent digest, or one of an unknown kind, proves nothing."""
-    algorithm, _, stated = labelled_digest.lower().partition(":")
+def _check_payload(record: Record) -> bool:
+    """Check the payload's digest, unless it stands for more than the record holds or for a decoded form of it."""
+    header, payload = record.split_block()
+    is_part = "warc-truncated" in record.fields or "warc-segment-number" in record.fields
+    if is_part or record.fields["warc-type"] not in ("response", "resource") or b"transfer-encoding" in header.lower():
+        return False
+    return _check_digest(record.fields, "payload", payload)
+
+
+def _check_digest(fields: Mapping[str, str], part: str, data: bytes) -> bool:
+    """Whether a digest in base32 or hex proves a part sound. An absent one, or one of an unknown kind, does not."""
+    algorithm, _, stated = fields.get(f"warc-{part}-digest", "").lower().partition(":")
     if algorithm not in _CHECKED_ALGORITHMS:
-        return True
+        return False
     digest = hashlib.new(algorithm, data).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
+        raise DamageError(f"wrong {part} digest")
+    return True

@@ -2,17 +2,16 @@
 
 import io
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
+from stocklane.llm.warc.members import MEMBER_START, Member
 from stocklane.llm.warc.records import VERSION_LINES, DamageError, Record, read_record
 
 MAX_RECORD_BYTES = 256 * 1024 * 1024
-"""A larger record or gzip member is quarantined, so that a false length or a bomb cannot exhaust a task's memory."""
+"""A larger record is quarantined, so that a false length or a bomb cannot exhaust a task's memory."""
 
-_MEMBER_START = b"\x1f\x8b\x08"
-_ANY_START = re.compile(b"|".join(map(re.escape, [_MEMBER_START, *VERSION_LINES])))
+_ANY_START = re.compile(b"|".join(map(re.escape, [MEMBER_START, *VERSION_LINES])))
 _CHUNK = 16 * 1024
 
 
@@ -25,58 +24,61 @@ class Stretch(NamedTuple):
     problem: str | None = None
 
 
-def scan_archive(source: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, *, inflate: bool = True) -> Iterator[Stretch]:
+def scan_archive(source: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Stretch]:
     """The records of a plain, compressed or mixed archive in order, and the gaps between them.
 
     After a failed check the reader searches on from the next byte for a gzip member or a version line, and tries
     each until a record passes. A damaged length is never trusted, so it cannot swallow the records behind it. The
     bytes in between are one gap, under the first problem met. Stretches cover every byte of the archive; those
     within one gzip member all have the member's offset and length.
+
+    A member may be of any size, as when a whole archive was compressed at once. A damaged one is part of a gap,
+    but the records that still inflate and match a digest of their own are rescued from it. They have the length 0,
+    and nothing vouches for their fields.
     """
-    size = source.seek(0, io.SEEK_END)
+    rescued = set()
+    for stretch in _scan(source, source.seek(0, io.SEEK_END), max_bytes):
+        name = stretch.record and stretch.record.fields["warc-record-id"]
+        if not stretch.length:
+            rescued.add(name)
+        elif name in rescued:
+            # What a member stores uncompressed is found once more by the search.
+            stretch = stretch._replace(record=None, problem="already rescued")
+        yield stretch
+
+
+def _scan(source: BinaryIO | Member, size: int, max_bytes: int) -> Iterator[Stretch]:
     offset, gap = 0, None
     while offset < size:
-        try:
-            contents = _read_at(source, offset, max_bytes, inflate)
-        except DamageError as damage:
-            gap = gap or Stretch(offset, 0, None, str(damage))
-            offset = _next_start(source, offset + 1)
-            continue
-        length = source.tell() - offset
-        if gap:
+        contents, length, problem = _read_at(source, offset, max_bytes)
+        if gap and not problem:
             yield gap._replace(length=offset - gap.offset)
         yield from (stretch._replace(offset=offset, length=length) for stretch in contents)
-        offset, gap = offset + length, None
+        if problem:
+            offset, gap = _next_start(source, offset + 1), gap or Stretch(offset, 0, None, problem)
+        else:
+            offset, gap = offset + length, None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_at(source: BinaryIO, offset: int, max_bytes: int, inflate: bool) -> Iterator[Stretch]:
+def _read_at(source: BinaryIO | Member, offset: int, max_bytes: int) -> tuple[Iterable[Stretch], int, str | None]:
+    """What can be read at an offset, how many sound bytes start there, and the problem if there are none."""
     source.seek(offset)
-    is_member = inflate and source.read(len(_MEMBER_START)) == _MEMBER_START
+    if not isinstance(source, Member) and source.read(len(MEMBER_START)) == MEMBER_START:
+        member = Member(source, offset)
+        contents = _scan(member, member.size, max_bytes)
+        if member.problem:
+            return (one for one in contents if one.record and one.record.is_proven), 0, member.problem
+        return contents, member.end - offset, None
     source.seek(offset)
-    if is_member:
-        return scan_archive(_inflate(source, max_bytes), max_bytes, inflate=False)
-    return iter([Stretch(offset, 0, read_record(source, max_bytes))])
-
-
-def _inflate(source: BinaryIO, max_bytes: int) -> BinaryIO:
-    """The content of the gzip member at the current position, once its checksum has been verified."""
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := source.read(_CHUNK)):
-            raise DamageError("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise DamageError("corrupt gzip member") from error
-        if content.tell() > max_bytes:
-            raise DamageError("record too large")
-    source.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content
-
-
-def _next_start(source: BinaryIO, offset: int) -> int:
+    try:
+        return [Stretch(offset, 0, read_record(source, max_bytes))], source.tell() - offset, None
+    except DamageError as damage:
+        return [], 0, str(damage)
+
+
+def _next_start(source: BinaryIO | Member, offset: int) -> int:
     """The first place from ``offset`` on where a record could start, or the end of the archive."""
     while True:
         source.seek(offset)

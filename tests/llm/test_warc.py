@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -70,6 +72,45 @@ def test_nested_archives_whole_file_compression_and_limits():
     assert scan(b"") == []
 
 
+def test_an_archive_that_was_compressed_at_once_is_streamed():
+    sound = record(0, False, block=bytes(range(256)) * 400)
+    archive = io.BytesIO(gzip.compress(sound * 300 + b"noise" * 10_000 + sound * 300, compresslevel=1))
+    tracemalloc.start()
+    problems = [one.problem for one in scan_archive(archive, max_bytes=10**6)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert problems == [None] * 300 + ["no version line"] + [None] * 300
+    assert peak < len(sound) * 150
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_download_that_broke_off_gives_each_proven_record_once(level):
+    unproven = re.sub(rb"WARC-Block-Digest.*\n", b"", record(999, False))
+    archive = gzip.compress(unproven + b"".join(record(number, False) for number in range(50)), level)[:-40]
+    stretches = list(scan_archive(io.BytesIO(archive)))
+    rescued = [one.record.fields["warc-record-id"] for one in stretches if not one.length]
+    assert rescued == [f"<urn:test:{number}>" for number in range(49)]
+    assert not any(one.length and one.record and one.record.is_proven for one in stretches)
+    assert stretches[49].problem == "truncated gzip member" and sum(one.length for one in stretches) == len(archive)
+
+
+@pytest.mark.parametrize(
+    ("more_fields", "block", "outcome"),
+    [
+        ({}, b"HTTP/1.1 200 OK\r\n\r\npage", 1),
+        ({}, b"HTTP/1.0 200 OK\n\npage", 1),
+        ({}, b"HTTP/1.1 200 OK\r\n\r\npa?e", "wrong payload digest"),
+        ({}, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\npage\r\n0\r\n\r\n", 1),
+        ({"WARC-Truncated": "length"}, b"HTTP/1.1 200 OK\r\n\r\npa", 1),
+        ({"WARC-Type": "revisit"}, b"HTTP/1.1 200 OK", 1),
+    ],
+)
+def test_without_a_block_digest_the_payload_digest_is_checked_where_it_applies(more_fields, block, outcome):
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2025-01-01T00:00:00Z"}
+    fields |= {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{sha1_base32(b'page')}"}
+    assert scan(re.sub(rb"WARC-Block-Digest.*\n", b"", format_record(fields | more_fields, block))) == [outcome]
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_round_trip_of_odd_pages(spark, tmp_path, compress):
     tricky, long_page = "é\r\n\r\nWARC/1.1\r\n", prose(0, 300_000)
