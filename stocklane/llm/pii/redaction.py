@@ -15,9 +15,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``pii``, the identifiers in ``text``, replacing a column of that name.
 
     Each has a ``kind`` (email, ip, card or phone), a ``start`` and an exclusive ``end`` in code points of the
-    original text, and ``is_plain``. That is false for one that showed only once homoglyphs, invisible characters,
-    spelled digits and "at" and "dot" were undone, or once it was told apart from a neighbouring number. Identifiers
-    are ordered by kind, start and end, and may overlap.
+    original text, and ``is_plain``. That is false for one that showed only once HTML references, homoglyphs,
+    invisible characters, spelled digits and "at" and "dot" were undone, or once it was told apart from a
+    neighbouring number. Identifiers are ordered by kind, start and end, and may overlap.
 
     Null and empty texts have none. Each row is searched whole and on its own, so repeated rows stay repeated and
     an empty table stays empty.

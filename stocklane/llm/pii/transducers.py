@@ -1,5 +1,6 @@
 """Rewrites that undo disguises, and the maps that lead from the rewritten text back to its source."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -20,15 +21,21 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_REPEATS = {"double": 2, "triple": 3}
+# Domains that hold little but mailboxes, without their endings.
+_MAIL_PROVIDERS = "gmail|googlemail|hotmail|outlook|yahoo|icloud|aol|protonmail|gmx"
 
+_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);"
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_DOT = _BRACKETED.format(r"dot|punkt|point|punto|\.") + r"| (?<=[a-z0-9] )(?:dot|punkt|punto) (?=[a-z0-9])|&#46;"
-# A bare "at" is an everyday word. It stands for the sign only before a domain whose dot is disguised too, or in
-# capitals between small letters.
-_BARE_AT = rf" (?:at|arroba) (?=[a-z0-9.-]{{1,255}}+(?:{_DOT}))|(?-i: (?<=[a-z0-9] )AT (?=[a-z]))"
-_AT = _BRACKETED.format("at|arroba|@") + f"|{_BARE_AT}|&#64;"
+_BARE_DOT = r" (?<=[a-z0-9] )(?:(?:dot|punkt|punto) (?=[a-z0-9])|\. (?=(?-i:com|org|net|edu|gov)\b))|_dot_"
+_DOT = _BRACKETED.format(r"dot|punkt|point|punto|\.") + f"|{_BARE_DOT}"
+# A bare "at" is an everyday word. It stands for the sign only before a mail provider, before a domain whose dot is
+# disguised too, or in capitals between small letters. The sign itself, set apart, may be that of a price.
+_TELLING_DOMAIN = rf"(?:{_MAIL_PROVIDERS})\.[a-z]|[a-z0-9.-]{{1,255}}+(?:{_DOT})"
+_BARE_AT = rf"[ _](?:at|arroba)[ _](?={_TELLING_DOMAIN})|(?-i: (?<=[a-z0-9] )(?:AT|@) (?=[a-z]))"
+_AT = _BRACKETED.format("at|arroba|@") + f"|{_BARE_AT}|%40(?=[a-z])"
 
 
 class Edit(NamedTuple):
@@ -76,18 +83,20 @@ class Normalised:
 
 
 def deobfuscators() -> list[Transducer]:
-    """The chain that undoes homoglyphs, invisible characters, spelled digits and disguised signs."""
+    """The chain that undoes HTML references, homoglyphs, invisible characters, spelled digits and disguised signs."""
     plain = _plain_forms()
     one_for_one = {code: form for code, form in plain.items() if len(form) == 1}
     others = re.escape("".join(map(chr, sorted(plain.keys() - one_for_one.keys()))))
-    digit = f"(?=[{''.join(sorted({name[0] for name in _DIGITS}))}])(?:{'|'.join(_DIGITS)})\\b"
+    initials = "".join(sorted({name[0] for name in _DIGITS | _REPEATS}))
+    digit = rf"(?=[{initials}])(?:(?:{'|'.join(_REPEATS)})[ -])?(?:{'|'.join(_DIGITS)})\b"
     rewrites = {
+        _REFERENCE: html.unescape,
         f"{_UNUSUAL}{_UNUSUAL}*": lambda run: run.translate(one_for_one),
         f"{_UNUSUAL}(?<=[{others}])": lambda character: character.translate(plain),
         rf"(?i)\b{digit}(?:(?:, |[ -]){digit})*+": _spelled_digits,
         r"(?i)\bplus ?(?=[0-9]++(?!\.[0-9]))": lambda _: "+",
-        f"(?i)(?=[ \\[({{<&])(?:{_AT})": lambda _: "@",
-        f"(?i)(?=[ \\[({{<&])(?:{_DOT})": lambda _: ".",
+        f"(?i)(?=[ \\[({{<_%])(?:{_AT})": lambda _: "@",
+        f"(?i)(?=[ \\[({{<_])(?:{_DOT})": lambda _: ".",
     }
     return [Transducer(re.compile(pattern), replace) for pattern, replace in rewrites.items()]
 
@@ -107,9 +116,11 @@ def _plain_forms() -> dict[int, str]:
 
 
 def _spelled_digits(run: str) -> str:
-    """The digits of a run of their names. "un" alone is the article."""
-    names = re.findall(r"\w+", run.casefold())
-    return run if set(names) == {"un"} else "".join(_DIGITS.get(name, name) for name in names)
+    """The digits of a run of their names. On their own, "un" is the article and "oh" an exclamation."""
+    names = re.findall(rf"(?:({'|'.join(_REPEATS)})[ -])?(\w+)", run.casefold())
+    if set(names) <= {("", "un"), ("", "oh")}:
+        return run
+    return "".join(_DIGITS.get(name, name) * _REPEATS.get(repeat, 1) for repeat, name in names)
 
 
 def _source_of(position: int, edits: Sequence[Edit]) -> tuple[int, int]:

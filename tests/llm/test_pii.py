@@ -58,6 +58,12 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jane＠example．com"),
         ("email", "o\ufb03ce&#64;example.com"),
         ("email", "jane AT example.com"),
+        ("email", "&#106;&#x61;ne&commat;&#1077;xample&#46;co&#109;"),
+        ("email", "jane%40example.com"),
+        ("email", "jane @ example . com"),
+        ("email", "jane_at_example_dot_com"),
+        ("email", "no.such.jane at gmail.example"),
+        ("phone", "triple five, oh one oh, oh one double nine"),
         ("phone", "five five five, zero one zero, zero 1 9 nine"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
@@ -74,7 +80,14 @@ def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.com for one or two. Meet at noon. Dot the i.", "un deux trois, v1.2.3", "ſix İX fİve"]
+    "text",
+    [
+        "Look at example.com for one or two. Meet at noon. Dot the i.",
+        "un deux trois, v1.2.3",
+        "ſix İX fİve trİple six",
+        "She works at Yahoo. They met at noon . Net sales rose &#0; &#9999999; by 5%40.5",
+        "Buy 5 @ 3.50, or double that. Oh oh oh oh oh oh oh oh oh oh oh!",
+    ],
 )
 def test_everyday_prose_has_no_identifiers(text):
     assert find_spans(text, TRANSDUCERS) == []
@@ -86,7 +99,7 @@ def test_numbers_that_run_into_each_other_are_told_apart():
     assert [text[span.start : span.end] for span in find_spans(text, TRANSDUCERS)] == text.rsplit(" ", 1)[::-1]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", " ", "one ", "+1", " at a", "\u200b"])
+@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", " ", "one ", "+1", " at a", "\u200b", "&#49;", "_at_a"])
 def test_very_long_runs_take_linear_time(unit):
     text = unit * 200_000 + "; x@example.com"
     assert ("email", len(text) - 13, len(text), True) in find_spans(text, TRANSDUCERS)
