@@ -9,6 +9,7 @@ from stocklane.llm.warc.archives import salvage_archives
 COMMANDS = (
     queries.archived_pages,
     salvage_archives,
+    queries.listed_pages,
     queries.document_quality,
     queries.toxicity_scores,
     queries.near_duplicates,

@@ -17,6 +17,7 @@ from stocklane.llm.repeats.removal import remove_repeats
 from stocklane.llm.simhash import near_duplicate_groups
 from stocklane.llm.top_k import quantize, top_k_search
 from stocklane.llm.toxicity.classifier import ToxicityModel, score_toxicity, train_toxicity
+from stocklane.llm.url_filter import judge_urls
 from stocklane.llm.warc.archives import read_archives, write_archives
 from stocklane.sources.scratch import folder_or_scratch
 from stocklane.sources.storage import PathLike
@@ -92,6 +93,12 @@ def near_duplicates(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def listed_pages(spark: SparkSession, input_dir: PathLike, list_dir: PathLike) -> DataFrame:
+    """The pages whose URL is, in any spelling, a ``url`` of the table ``block_list`` in ``list_dir``."""
+    pages = corpus_table(spark, input_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, corpus_table(spark, list_dir, "block_list")).where("listed").select(*pages.columns)
+
+
 def toxicity_scores(spark: SparkSession, input_dir: PathLike) -> DataFrame:
     """Per document, how likely it is toxic, and whether it was held out, so that the model can be measured."""
     scored = score_toxicity(_texts(spark, input_dir), toxicity_model(spark, input_dir))

@@ -13,3 +13,13 @@ def test_a_report_is_saved_and_a_missing_table_exits_with_two(spark, sample_root
     assert main(["document_quality", *options], spark, PLANS) == 0
     assert OutputFolder(spark, tmp_path).read("document_quality").count() == 200
     assert main(["personal_data", "--input-dir", str(tmp_path)], spark, PLANS) == 2
+
+
+def test_pages_are_held_against_a_delimited_block_list(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "stocklane")
+    pages = [(1, "https://WWW.a.example/x/?utm_source=feed"), (2, "https://a.example/y"), (3, None)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    (tmp_path / "block_list.csv").write_text("url,reason\nhttp://a.example/x,takedown\n")
+    options = ["--input-dir", str(tmp_path), "--list-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")]
+    assert main(["listed_pages", *options], spark, PLANS) == 0
+    assert OutputFolder(spark, tmp_path / "out").read("listed_pages").collect() == pages[:1]
