@@ -6,32 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import clip, holds
-from stocklane.functions.months import Period
+from stocklane.functions.months import Period, month_index
 from stocklane.operators.calendar import rows_in_period
-from stocklane.operators.joins import having, lookup
+from stocklane.operators.joins import having, lookup, stack
 from stocklane.operators.stock.positions import POSITION
 from stocklane.policy import DAYS_PER_MONTH
 
 
 def reorder_points(
-    stock: DataFrame, lines: DataFrame, dates: DataFrame, year: int, service_level: float = 0.95
+    stock: DataFrame,
+    lines: DataFrame,
+    dates: DataFrame,
+    year: int,
+    service_level: float = 0.95,
+    forecasts: DataFrame | None = None,
 ) -> DataFrame:
     """Safety stock and reorder point of each position with a closing stock for the year.
 
     Demand comes from the position's months of the year, lead times from the product's current order lines
     that arrived in it. Safety stock covers the variance of both, so that a share ``service_level`` of
     the orders arrive before the shelf is empty. Without a delivery in the year the figures are null.
+
+    Where a position has ``forecasts`` for later months, their mean takes the place of the year's mean demand.
     """
     months = Period.year(year)
     sold = clip("units_sold", 0, float("inf"))
-    positions = (
-        stock.where(months.has_index("month"))
-        .groupBy(*POSITION)
-        .agg(
-            F.max(F.when(F.col("month") == months.last, F.col("stock_end"))).alias("stock_units"),
-            F.avg(sold).alias("monthly_demand"),
-            F.var_pop(sold).alias("demand_variance"),
-        )
+    rows, expected = stock.where(months.has_index("month")), F.avg(sold)
+    if forecasts is not None:
+        ahead = forecasts.where(month_index("yearmonth") > months.last).select(*POSITION, "forecast_units")
+        rows, expected = stack(rows, ahead), F.coalesce(F.avg("forecast_units"), expected)
+    positions = rows.groupBy(*POSITION).agg(
+        F.max(F.when(F.col("month") == months.last, F.col("stock_end"))).alias("stock_units"),
+        expected.alias("monthly_demand"),
+        F.var_pop(sold).alias("demand_variance"),
     )
     lead_times = (
         rows_in_period(lines, dates, "date_id_actualarrival", months)

@@ -8,6 +8,7 @@ from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.operators.stock import capital, classes, losses, positions, reorder
 from stocklane.operators.stock.lost_sales import estimate_lost_sales
 from stocklane.policy import REVIEW_YEAR
+from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.storage import PathLike
 from stocklane.sources.warehouse import Warehouse
 
@@ -53,13 +54,22 @@ def abc_xyz_refresh(spark: SparkSession, input_dir: PathLike, year: int = REVIEW
 
 
 def reorder_points(
-    spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR, service_level: float = 0.95
+    spark: SparkSession,
+    input_dir: PathLike,
+    year: int = REVIEW_YEAR,
+    service_level: float = 0.95,
+    forecast_dir: PathLike | None = None,
 ) -> DataFrame:
-    """Each position's safety stock and reorder point, and whether it ended the year below that point."""
+    """Each position's safety stock and reorder point, and whether it ended the year below that point.
+
+    ``forecast_dir`` is where ``demand_forecast`` wrote the months after the year. Without it the year's demand is
+    expected to go on.
+    """
     warehouse = Warehouse(spark, input_dir)
     stock = _monthly_stock(warehouse, Period.year(year))
     lines = current_lines(warehouse.table("fact_purchase_orders"))
-    return reorder.reorder_points(stock, lines, warehouse.dates, year, service_level)
+    forecasts = None if forecast_dir is None else OutputFolder(spark, forecast_dir).read("demand_forecast")
+    return reorder.reorder_points(stock, lines, warehouse.dates, year, service_level, forecasts)
 
 
 def stock_losses(spark: SparkSession, input_dir: PathLike, year: int = REVIEW_YEAR) -> DataFrame:

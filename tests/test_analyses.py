@@ -10,6 +10,7 @@ from stocklane.plans.dashboard.stock import kpi_capital_trapped, kpi_eom_invento
 from stocklane.plans.dashboard.suppliers import kpi_supplier_risk_score
 from stocklane.plans.procurement import queries as procurement
 from stocklane.plans.stock import queries as stock
+from stocklane.sources.outputs import OutputFolder
 from tests.compare import assert_rows
 from tests.tables import invoice, open_order, order, sale, sale_return, shipment, snapshot
 
@@ -90,6 +91,19 @@ def test_reorder_point_covers_demand_over_the_lead_time_and_its_variance(spark,
     assert point.reorder_point == pytest.approx(10 + 1.96 * 4, abs=1e-3)
 
 
+@pytest.mark.parametrize(("forecast_product", "demand"), [("P1", 3), ("P2", 10)])
+def test_reorder_point_follows_the_forecast_where_there_is_one(spark, make_tables, tmp_path, forecast_product, demand):
+    position = {"product_id": "P1", "store_id": "S1"}
+    months = [snapshot(units_sold=6, **position), snapshot(units_sold=14, stock_end=12, **position, **YEAR_END)]
+    tables = make_tables(fact_inventory_snapshot=months, fact_purchase_orders=[order(lead_time_days_actual=30)])
+    forecasts = [(forecast_product, "S1", *month) for month in [("202512", 99.0), ("202601", 2.0), ("202602", 4.0)]]
+    written = OutputFolder(spark, tmp_path / "forecasts")
+    written.write("demand_forecast", spark.createDataFrame(forecasts, [*position, "yearmonth", "forecast_units"]))
+    (point,) = stock.reorder_points(spark, tables, service_level=0.975, forecast_dir=written.location).collect()
+    assert (point.monthly_demand, point.below_reorder_point) == (demand, demand == 10)
+    assert point.reorder_point == pytest.approx(demand + 1.96 * 4, abs=1e-3)
+
+
 def test_lost_units_are_valued_at_cost_and_returns_count_when_they_come_back(spark, make_tables):
     tables = make_tables(
         fact_sales=[sale(units_sold=4)],
