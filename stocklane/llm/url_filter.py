@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ MAX_BLOCKS = 1 << 20
 
 _WORDS_PER_BLOCK = 8
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_PIECES = r"%[0-9A-Fa-f]{2}|[^!-~]++|[!-$&-~]++|%"
+# The escapes of letters, digits, "-", ".", "_" and "~", which mean the same as the characters (RFC 3986).
+_NEEDLESS_ESCAPE = r"(?i)^%(3[0-9]|[46][1-9a-f]|[57][0-9a]|2[de]|5f|7e)"
 # Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)"
 
@@ -50,11 +53,14 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one page, or null without a host.
 
     It has no scheme, user, ``www.``, default port, index page, trailing or doubled slash, tracking parameter or
-    fragment. The other parameters are sorted.
+    fragment, and no white space around it. The other parameters are sorted, ``.`` and ``..`` are resolved, and
+    percent escapes have one spelling. An escaped delimiter, such as ``%2F``, stays apart from the delimiter.
     """
+    url = F.btrim(url, F.lit(whitespace))
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    path = F.regexp_replace(F.regexp_replace(url_path(url), "/+", "/"), r"/(index\.html?)?$", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    path = _without_dot_segments(_evenly_escaped(F.regexp_replace(url_path(url), "/+", "/")))
+    path = F.regexp_replace(path, r"/(index\.html?)?$", "")
+    parameters = F.filter(F.split(_evenly_escaped(_part(url, 3)), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.array_sort(parameters), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
@@ -134,5 +140,38 @@ def _fits(rule: Rule) -> Column:
     return ((host == rule.host) | host.endswith(f".{rule.host}")) & F.col("path").startswith(rule.path)
 
 
+def _evenly_escaped(text: Column) -> Column:
+    """The text without needless escapes, with the others in upper case, and with all but visible ASCII escaped."""
+
+    def respelled(piece: Column) -> Column:
+        return (
+            F.when(piece.rlike(_NEEDLESS_ESCAPE), F.url_decode(piece))
+            .when(piece.startswith("%"), F.upper(piece))
+            .when(piece.rlike("^[!-~]"), piece)
+            .otherwise(F.regexp_replace(F.hex(piece), "(..)", "%$1"))
+        )
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECES), 0), respelled)
+    return F.when(text.rlike("%|[^!-~]"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path read from its end, where each ``..`` cancels the next name. Above the root there is none to cancel."""
+
+    def state(pending: Column, rest: Column) -> Column:
+        return F.struct(pending.alias("pending"), rest.alias("rest"))
+
+    def step(so_far: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), so_far)
+            .when(segment == "..", state(so_far.pending + 1, so_far.rest))
+            .when(so_far.pending > 0, state(so_far.pending - 1, so_far.rest))
+            .otherwise(state(F.lit(0), F.concat(F.lit("/"), segment, so_far.rest)))
+        )
+
+    resolved = F.aggregate(F.reverse(F.split(path, "/")), state(F.lit(0), F.lit("")), step).rest
+    return F.when(path.rlike(r"/\.\.?(/|$)"), resolved).otherwise(path)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))

@@ -1,6 +1,8 @@
 """URL rules and the block list. All URLs are made up."""
 
+import posixpath
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,30 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
     assert forms[:2] == ["example.org/a?x=1&y=2"] * 2 and len(set(forms)) == 4
 
 
+def test_escapes_and_dot_segments_do_not_get_a_page_past_the_list(spark):
+    listed = urls(spark, ["http://example.org/~bad/caf%C3%A9%2Fbar?q=a%20b\r\n"])
+    expected = {
+        "/%7E%62ad/café%2fbar?%71=a b": True,
+        "/../good/./more/../../~bad/caf%c3%a9%2Fbar/.?q=a%20b": True,
+        "/good/%2e%2E/~bad/café%2Fbar/x/../index.html?utm%5Fsource=x&q=a b": True,
+        "/x" * 20_000 + "/.." * 20_000 + "/~bad/café%2Fbar?q=a b": True,
+        "/~bad/café/bar?q=a b": False,
+        "/~bad/caf%E9%2Fbar?q=a b": False,
+        "/%257Ebad/café%2Fbar?q=a b": False,
+        "/good/.../~bad/café%2Fbar?q=a b": False,
+        "/~bad/café%2Fbar/..?q=a b": False,
+        "/%/%z/%4?%": False,
+    }
+    judged = judge_urls(urls(spark, [f"http://example.org{rest}" for rest in expected]), listed).collect()
+    assert {row.url.removeprefix("http://example.org"): row.listed for row in judged} == expected
+
+
+def test_dot_segments_resolve_as_in_a_file_path(spark):
+    paths = ["/" + "/".join(["root", *parts]) for parts in product(["a", ".b", "", ".", ".."], repeat=5)]
+    forms = urls(spark, [f"http://h{path}" for path in paths]).select(canonical_url(F.col("url"))).collect()
+    assert [form for (form,) in forms] == ["h" + posixpath.normpath(path).rstrip("/") for path in paths]
+
+
 @pytest.mark.parametrize("max_blocks", [1, 1000])
 def test_false_positives_never_reach_the_result(spark, max_blocks):
     pages = spark.range(5000).selectExpr("id", "concat('http://example.org/', id) AS url")
