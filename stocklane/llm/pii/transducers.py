@@ -2,18 +2,12 @@
 
 import html
 import re
-import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-# Cyrillic and Greek letters, and the Latin letters that they look like.
-_LOOK_ALIKES = {
-    "асԁеһіјорԛѕԝху": "acdehijopqswxy",
-    "АВСЕНІЈКМОРЅТХУ": "ABCEHIJKMOPSTXY",
-    "αικνορυ": "aikvopu",
-    "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
-}
+from stocklane.llm.homoglyphs import plain_forms
+
 # The digits from 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -84,7 +78,7 @@ class Normalised:
 
 def deobfuscators() -> list[Transducer]:
     """The chain that undoes HTML references, homoglyphs, invisible characters, spelled digits and disguised signs."""
-    plain = _plain_forms()
+    plain = plain_forms()
     one_for_one = {code: form for code, form in plain.items() if len(form) == 1}
     others = re.escape("".join(map(chr, sorted(plain.keys() - one_for_one.keys()))))
     initials = "".join(sorted({name[0] for name in _DIGITS | _REPEATS}))
@@ -101,20 +95,6 @@ def deobfuscators() -> list[Transducer]:
     return [Transducer(re.compile(pattern), replace) for pattern, replace in rewrites.items()]
 
 
-def _plain_forms() -> dict[int, str]:
-    """What each look-alike, digit, dash, compatibility form and invisible character stands for in ASCII."""
-    forms = {ord(odd): plain for odds, plains in _LOOK_ALIKES.items() for odd, plain in zip(odds, plains, strict=True)}
-    for code in range(0x80, 0x20000):
-        category = unicodedata.category(character := chr(code))
-        if category == "Nd":
-            forms[code] = str(unicodedata.digit(character))
-        elif category in ("Cf", "Pd"):
-            forms[code] = "-" if category == "Pd" else ""
-        elif (form := unicodedata.normalize("NFKC", character)).isascii():
-            forms[code] = form
-    return forms
-
-
 def _spelled_digits(run: str) -> str:
     """The digits of a run of their names. On their own, "un" is the article and "oh" an exclamation."""
     names = re.findall(rf"(?:({'|'.join(_REPEATS)})[ -])?(\w+)", run.casefold())

@@ -15,7 +15,7 @@ NEARBY_WORDS = 5
 
 def text_features(texts: pa.Array, lexicon: Sequence[Term]) -> dict[str, np.ndarray]:
     """Each feature by name, with one value per text. A text without words has zeros."""
-    words = Words(texts)
+    words = Words(texts, known=[*(term.text for term in lexicon), *INSULTS])
     strength, is_leading = _look_up(words, lexicon)
     is_insult = words.is_among(INSULTS)
     is_suspect = is_insult | (strength > 0)

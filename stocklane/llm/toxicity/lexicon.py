@@ -70,7 +70,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[list[Term]]:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    words = Words(texts)
+    words = Words(texts, known=INSULTS)
     numbered = pa.concat_arrays(words.terms).dictionary_encode()
     size = len(numbered.dictionary) + 1
     by_spelling = numbered.indices.to_numpy().reshape(len(words.terms), -1)

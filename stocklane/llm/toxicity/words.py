@@ -1,13 +1,15 @@
 """The words of a batch of texts. Everything about a word is worked out once per distinct spelling."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from stocklane.llm.homoglyphs import plain_forms
+
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _EDGE_MARKS = "\"'`.,;:!?¡¿…()[]{}<>«»“”‘’*#%&|_-"
@@ -15,6 +17,9 @@ _EDGE_MARKS = "\"'`.,;:!?¡¿…()[]{}<>«»“”‘’*#%&|_-"
 _STAND_INS = str.maketrans("013457@$!", "oieastasi", "*._-")
 _STRETCHED = "|".join(letter * 3 for letter in ascii_lowercase)
 _DISGUISED = rf"^\pL*([013457@$!*]{{1,2}}\pL+){{1,3}}[013457@$]?$|^(\pL[*._-]){{2,}}\pL$|{_STRETCHED}"
+# A Latin letter beside one of another script, an invisible character inside a word, or wide, circled or styled letters.
+_OTHER_SCRIPT = r"[\p{Cyrillic}\p{Greek}]"
+_MASKED = rf"[A-Za-z](\p{{Cf}}+[A-Za-z]|{_OTHER_SCRIPT})|{_OTHER_SCRIPT}[A-Za-z]|[Ａ-Ｚａ-ｚⒶ-ⓩ𝐀-𝚣]"
 
 
 class Words:
@@ -22,9 +27,10 @@ class Words:
 
     ``plain`` is the spelling in lower case, without surrounding punctuation or disguise. ``terms`` are that and its
     stems: its first few letters and a star, which let a term stand for the inflections and compounds of a word.
+    A stretched letter counts as one, or as two where that gives one of the ``known`` words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, known: Iterable[str] = ()):
         lists = pc.utf8_split_whitespace(texts)
         is_word = pc.not_equal(lists.flatten(), "")
         numbered = lists.flatten().filter(is_word).dictionary_encode()
@@ -33,11 +39,11 @@ class Words:
         self.spelling = numbered.indices.to_numpy()
         self.written = numbered.dictionary
 
-        trimmed = pc.utf8_trim(pc.utf8_lower(self.written), _EDGE_MARKS)
-        is_disguised = pc.match_substring_regex(trimmed, _DISGUISED)
-        undone = pa.array(map(_undisguised, trimmed.filter(is_disguised).to_pylist()), trimmed.type)
-        self.is_disguised = is_disguised.to_numpy(zero_copy_only=False)
-        self.plain = pc.replace_with_mask(trimmed, is_disguised, undone)
+        by_skeleton = {_skeleton(word): word for word in known}
+        unmasked, is_masked = _rewritten(self.written, _MASKED, lambda word: word.translate(plain_forms()))
+        trimmed = pc.utf8_trim(pc.utf8_lower(unmasked), _EDGE_MARKS)
+        self.plain, is_respelled = _rewritten(trimmed, _DISGUISED, lambda word: _undisguised(word, by_skeleton))
+        self.is_disguised = is_masked | is_respelled
         self.terms = [self.plain, *(pc.utf8_replace_slice(self.plain, cut, 2**31 - 1, "*") for cut in STEM_LENGTHS)]
 
     def is_among(self, listed: Collection[str]) -> np.ndarray:
@@ -50,5 +56,17 @@ class Words:
         return np.bincount(self.row[counted], by_spelling[self.spelling[counted]], self.n_texts)
 
 
-def _undisguised(word: str) -> str:
-    return re.sub(r"(.)\1{2,}+", r"\1", word.translate(_STAND_INS))
+def _rewritten(words: pa.Array, pattern: str, rewrite: Callable[[str], str]) -> tuple[pa.Array, np.ndarray]:
+    """The words with those rewritten that match a pattern, and which these are."""
+    matches = pc.match_substring_regex(words, pattern)
+    replacements = pa.array(map(rewrite, words.filter(matches).to_pylist()), words.type)
+    return pc.replace_with_mask(words, matches, replacements), matches.to_numpy(zero_copy_only=False)
+
+
+def _undisguised(word: str, by_skeleton: Mapping[str, str]) -> str:
+    letters, stretches = re.subn(r"(.)\1{2,}+", r"\1", word.translate(_STAND_INS))
+    return by_skeleton.get(_skeleton(letters), letters) if stretches else letters
+
+
+def _skeleton(word: str) -> str:
+    return re.sub(r"(.)(?=\1)", "", word)

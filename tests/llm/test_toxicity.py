@@ -38,6 +38,25 @@ def test_disguises_do_not_hide_a_word(word):
     assert features_of(word)[0]["insult_count"] == 1
 
 
+@pytest.mark.parametrize(
+    "word",
+    ["\u0456di\u043et", "IDIO\u0422!", "m\u03bfr0n", "id\u200biot", "ｉｄｉｏｔ！", "𝐢𝐝𝐢𝐨𝐭", "foooool", "wooorthlessss"],
+)
+def test_homoglyphs_and_stretched_double_letters_are_disguises(word):
+    (found,) = features_of(word)
+    assert found["insult_count"] == found["disguised_suspect_count"] == found["obfuscation_rate"] == 1
+
+
+def test_a_learnt_word_is_found_behind_a_disguise():
+    (found,) = features_of("zoooorg z\u043eorg zorg", lexicon=[Term("zoorg", 0.5, True)])
+    assert found["leading_term_count"] == 2
+
+
+def test_other_scripts_and_accents_are_no_disguise():
+    (found,) = features_of("сор хор και ποιος größer señor 日本語 👩\u200d💻 looser")
+    assert found["obfuscation_rate"] == found["insult_count"] == 0
+
+
 def test_a_stem_covers_unseen_words():
     assert features_of("zorgle zorgish zora", lexicon=[Term("zorg*", 0.5, True)])[0]["leading_term_count"] == 2
 
