@@ -53,29 +53,47 @@ def mix_sources(
     and seed give the same rows in the same order, whatever the partitioning and however often a task is retried.
 
     Shares are met in expectation. Null and empty texts weigh nothing but are drawn like the rest of their source.
-    Null ids are allowed, repeated rows draw the same count, and an empty table gives an empty result.
+    Null ids are allowed, and an empty table gives an empty result. Rows that share id and text, repeated rows too,
+    each draw a count and places of their own, so that a large group of them neither tips the shares nor stays together.
     """
     tables = scratch_table(_distributions(source_rates(documents, weights, epochs)))
-    # A tiny source can fill a large part of the mix. Its batches are dealt out before they become copies.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    many = _batches(documents, tables.where("fewest > 0"), seed).repartition(tasks, "draw", "first")
-    rows = _batches(documents, tables.where("fewest = 0"), seed).union(many)
-    last = F.least(F.col("first") + _COPIES_AT_ONCE, "count")
-    rows = rows.withColumn("copy", F.explode(_range(F.col("first"), last)))
+    drawn = _draws(documents, seed)
+    # A tiny source can fill a large part of the mix, so the task that reads it must not make all its copies.
+    many = _copies(_counted(drawn, tables.where("fewest > 0")), spread=True)
+    rows = _copies(_counted(drawn, tables.where("fewest = 0")), spread=False).union(many)
     row = F.col("row").withField(quoted(copy_column), F.col("copy")) if copy_column else F.col("row")
     copies = rows.select(row.alias("row"), F.xxhash64("draw", "copy").alias("place"), "draw")
     return copies.orderBy("place", "draw").select("row.*")
 
 
-def _batches(documents: DataFrame, tables: DataFrame, seed: int) -> DataFrame:
-    """Each ``row`` with its ``draw`` and ``count``, once per batch of copies from ``first`` on."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())
-    rows = documents.select(F.struct("*").alias("row"), draw.alias("draw"))
-    rows = rows.join(tables, F.col("row.source").eqNullSafe(F.col("source")))
+def _draws(documents: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with a ``draw`` of its own. Rows that id and text cannot tell apart are counted and numbered."""
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", text_bytes()).alias("draw"))
+    shared = scratch_table(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows
+    folded = rows.join(shared, "draw", "left_semi").groupBy("row", "draw").count()
+    folded = folded.withColumn("draw", F.xxhash64("draw", F.to_json("row", {"timeZone": "UTC"})))
+    numbered = _copies(folded, spread=True).select("row", F.xxhash64("draw", "copy").alias("draw"))
+    return rows.join(shared, "draw", "left_anti").unionByName(numbered)
+
+
+def _counted(drawn: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each ``row`` of the sources in ``tables``, with its ``draw`` and the ``count`` that this stands for."""
+    rows = drawn.join(tables, F.col("row.source").eqNullSafe(F.col("source")))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability < uniform))
-    drawn = rows.select("row", "draw", count.alias("count"))
-    return drawn.withColumn("first", F.explode(_range(F.lit(0), F.col("count"), _COPIES_AT_ONCE)))
+    return rows.select("row", "draw", count.alias("count"))
+
+
+def _copies(counted: DataFrame, *, spread: bool) -> DataFrame:
+    """Each ``row`` and ``draw`` as often as its ``count``, numbered in ``copy``. ``spread`` deals out the work."""
+    batches = counted.withColumn("first", F.explode(_range(F.lit(0), F.col("count"), _COPIES_AT_ONCE)))
+    if spread:
+        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        batches = batches.repartition(tasks, "draw", "first")
+    last = F.least(F.col("first") + _COPIES_AT_ONCE, "count")
+    return batches.select("row", "draw", F.explode(_range(F.col("first"), last)).alias("copy"))
 
 
 def _distributions(rates: DataFrame) -> DataFrame:

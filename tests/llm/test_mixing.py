@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +55,21 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = spark.createDataFrame(texts, "doc_id long, text string, source string").withColumns(extra)
     mixed = Counter(mix_sources(rows, epochs=30, copy_column=None).collect())
     assert mixed.keys() == set(rows.collect())
-    assert all(count % 2 == 0 for row, count in mixed.items() if row.doc_id == 2)
+    for row, count in mixed.items():
+        mean = 60 if row.doc_id == 2 else 30
+        assert count == pytest.approx(mean, abs=3 * math.sqrt(mean))
+
+
+@pytest.mark.parametrize("other_column", ["map('same', 1)", "map('differs', id)"])
+def test_a_large_group_of_copies_without_ids_is_drawn_row_by_row(spark, other_column):
+    columns = "IF(id % 3 = 0, NULL, id) AS doc_id", "'text' AS text", "IF(id % 3 = 0, 'copied', 'fresh') AS source"
+    rows = spark.range(18_000).selectExpr(*columns, f"{other_column} AS other")
+    mixed = mix_sources(rows).collect()
+    assert Counter(row.source for row in mixed) == pytest.approx({"copied": 9000, "fresh": 9000}, rel=0.04)
+    drawn = sum(row["copy"] == 0 for row in mixed if row.source == "copied")
+    assert drawn == pytest.approx(6000 * (1 - math.exp(-1.5)), rel=0.03)
+    assert max(len(list(run)) for _, run in groupby(row.source for row in mixed)) < 30
+    assert mixed == mix_sources(rows.repartition(7)).collect()
 
 
 def test_empty_table_bad_weights_and_a_plan_without_python(spark):
