@@ -43,15 +43,21 @@ def weighted_sums(legs: DataFrame) -> DataFrame:
     """Each ``product_id`` and ``store_id`` as the weighted sum (``value``) of its origins, with 1 outside.
 
     A location's weights from inside must add up to less than 1. Each step passes on only what the step before it
-    added, so it joins just the frontier, which dies out along chains and fades along cycles.
+    added, so it joins just the frontier, which dies out along chains and fades along cycles. At each checkpoint the
+    legs of products without a frontier are dropped, so a few slow cycles do not have all networks read again.
     """
     legs = scratch_table(legs.select(*LEG, "weight"))
-    added = [legs.where(F.isnull("from_store_id")).selectExpr("product_id", "to_store_id", "weight AS value")]
-    while not added[-1].isEmpty():
-        frontier = added[-1].withColumnRenamed("to_store_id", "from_store_id")
-        passed_on = legs.join(frontier, ["product_id", "from_store_id"]).groupBy("product_id", "to_store_id")
-        reached = passed_on.agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-        added.append(scratch_table(reached.where(F.col("value") > _NEGLIGIBLE)))
+    frontier = legs.where(F.isnull("from_store_id")).selectExpr("product_id", "to_store_id", "weight AS value")
+    added = [frontier]
+    while not frontier.isEmpty():
+        moving = frontier.where(F.col("value") > 0).select("product_id").distinct()
+        legs = scratch_table(having(legs, *LEG).join(moving, "product_id", "semi"))
+        steps = []
+        for step in range(1, _STEPS_PER_CHECKPOINT + 1):
+            frontier = _passed_on(frontier, legs)
+            steps.append(frontier.withColumn("is_last", F.lit(step == _STEPS_PER_CHECKPOINT)))
+        added.append(scratch_table(stack(*steps)))
+        frontier = added[-1].where("is_last")
     totals = stack(*added).groupBy("product_id", F.col("to_store_id").alias("store_id"))
     return totals.agg(F.sum("value").alias("value"))
 
@@ -71,6 +77,12 @@ def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], inde
             return state.drop("moved")
 
 
+def _passed_on(frontier: DataFrame, legs: DataFrame) -> DataFrame:
+    origins = frontier.withColumnRenamed("to_store_id", "from_store_id")
+    arrivals = having(legs, *LEG).join(origins, ["product_id", "from_store_id"]).groupBy("product_id", "to_store_id")
+    return arrivals.agg(F.sum(F.col("weight") * F.col("value")).alias("value")).where(F.col("value") > _NEGLIGIBLE)
+
+
 def _shortened(legs: DataFrame) -> DataFrame:
     is_skipped = F.count("*") == 1
     ways_in = legs.groupBy("product_id", "to_store_id").agg(

@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from stocklane.operators.components import connected_components
+from stocklane.operators.network import propagation
 from stocklane.operators.network.product_networks import delay_exposure, store_pools, supply_depth
 from stocklane.plans.network.queries import network_delay_exposure, network_fastest_routes
 from stocklane.plans.statements import statement
@@ -75,6 +77,18 @@ def test_exposure_solves_its_equations(spark, datasets, dataset):
     assert_rows(network_delay_exposure(spark, datasets[dataset]), solved_exposures(datasets[dataset]))
 
 
+def test_one_slow_cycle_does_not_have_settled_networks_read_again(spark):
+    settled = [(str(product), *lane) for product in range(100) for lane in ((None, "a", 1.0), ("a", "b", 0.5))]
+    cycle = [("slow", None, "a", 1.0), ("slow", "a", "b", 0.1), ("slow", "b", "a", 0.1)]
+    legs = frame(spark, "product_id string, from_store_id string, to_store_id string, weight double", settled + cycle)
+    with patch.object(propagation, "_passed_on", wraps=propagation._passed_on) as step:
+        sums = propagation.weighted_sums(legs)
+    expected = [(product, store, weight) for product, _, store, weight in settled]
+    assert_rows(sums, [*expected, ("slow", "a", 1 / 0.99), ("slow", "b", 0.1 / 0.99)])
+    _, last_legs = step.call_args.args
+    assert spark.read.parquet(*last_legs.inputFiles()).count() == 2
+
+
 def test_depth_has_no_limit(spark):
     chain = [("P", str(number - 1) if number > 1 else None, str(number)) for number in range(1, 3001)]
     shipments = frame(spark, "product_id string, from_store_id string, to_store_id string", chain)
