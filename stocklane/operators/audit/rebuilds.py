@@ -14,6 +14,7 @@ from stocklane.errors import MissingColumnsError
 from stocklane.functions.measures import or_zero, total
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.conform import present_columns
+from stocklane.operators.grouping import group_by_grain
 from stocklane.operators.joins import join_null_safe, stack
 from stocklane.operators.marts.bridge import BRIDGE_DATE_KEYS, BRIDGE_GRAIN
 from stocklane.operators.marts.lanes import (
@@ -64,8 +65,7 @@ def rebuild_bridge(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataF
         ]
     months = calendar.select("date_id", "yearmonth").distinct()
     return (
-        attach_dates(stack(*rows), months, "date_id", yearmonth="yearmonth")
-        .groupBy(*BRIDGE_GRAIN)
+        group_by_grain(attach_dates(stack(*rows), months, "date_id", yearmonth="yearmonth"), *BRIDGE_GRAIN)
         .agg(F.bool_or(F.col("fact") == 0).alias("has_sales"), *metrics)
         .where("has_sales")
         .drop("has_sales")

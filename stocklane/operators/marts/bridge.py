@@ -9,6 +9,7 @@ from stocklane.functions.cells import MONEY_TOTAL
 from stocklane.functions.measures import ratio
 from stocklane.operators.calendar import attach_dates
 from stocklane.operators.conform import present_columns
+from stocklane.operators.grouping import group_by_grain
 from stocklane.operators.joins import having, stack
 from stocklane.operators.marts.inventory import describe_positions
 
@@ -63,8 +64,8 @@ _MONEY_MEASURES = ("net_sales_month", "gross_profit_month")
 def monthly_totals(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Mergeable totals per product, store and computed month, of any of the four facts given by name.
 
-    The facts are stacked and grouped once, so they meet in a single shuffle of partial sums, and a
-    product with a third of all sales weighs no more in it than any other.
+    The facts are stacked and grouped once, so they meet in a single shuffle, which spreads a product
+    with a third of all sales over its stores and months.
     """
     rows = [
         fact.selectExpr("product_id", "store_id", f"{BRIDGE_DATE_KEYS[name]} AS date_id", *_CONTRIBUTIONS[name])
@@ -81,7 +82,7 @@ def merge_monthly_totals(totals: DataFrame) -> DataFrame:
         merged[name] = merged[name].cast(MONEY_TOTAL)
     if "stock_end_month" in merged:
         merged["stock_end_month"] = F.max("stock_end_month")
-    return totals.groupBy(*BRIDGE_GRAIN).agg(*(value.alias(name) for name, value in merged.items()))
+    return group_by_grain(totals, *BRIDGE_GRAIN).agg(*(value.alias(name) for name, value in merged.items()))
 
 
 def monthly_measures(totals: DataFrame) -> DataFrame:
