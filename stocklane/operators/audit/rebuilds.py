@@ -53,19 +53,20 @@ def rebuild_bridge(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataF
 
     Unlike the mart, it falls back on the stored month and counts a repeated calendar row once.
     """
+    months = calendar.select("date_id", "yearmonth").distinct()
     rows, metrics = [], []
     for number, (name, sources) in enumerate(_BRIDGE_SOURCES.items()):
         figures = present_columns(facts[name], (column for _, column in sources.values()))
         keys = ("product_id", "store_id", f"{BRIDGE_DATE_KEYS[name]} AS date_id")
-        rows.append(facts[name].selectExpr(*keys, f"{number} AS fact", *figures))
+        fact = facts[name].selectExpr(*keys, f"{number} AS fact", *figures)
+        rows.append(attach_dates(fact, months, "date_id", yearmonth="yearmonth"))
         has_rows = F.bool_or(F.col("fact") == number)
         metrics += [
             F.when(has_rows, value).cast("double").alias(metric)
             for metric, value in _possible(facts[name], sources).items()
         ]
-    months = calendar.select("date_id", "yearmonth").distinct()
     return (
-        group_by_grain(attach_dates(stack(*rows), months, "date_id", yearmonth="yearmonth"), *BRIDGE_GRAIN)
+        group_by_grain(stack(*rows), *BRIDGE_GRAIN)
         .agg(F.bool_or(F.col("fact") == 0).alias("has_sales"), *metrics)
         .where("has_sales")
         .drop("has_sales")

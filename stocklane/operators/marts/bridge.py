@@ -71,7 +71,8 @@ def monthly_totals(facts: Mapping[str, DataFrame], calendar: DataFrame) -> DataF
         fact.selectExpr("product_id", "store_id", f"{BRIDGE_DATE_KEYS[name]} AS date_id", *_CONTRIBUTIONS[name])
         for name, fact in facts.items()
     ]
-    dated = attach_dates(stack(*rows), calendar, "date_id", yearmonth="computed_month")
+    # Dated before it is stacked, a row is built once between its scan and the shuffle instead of twice.
+    dated = stack(*(attach_dates(fact, calendar, "date_id", yearmonth="computed_month") for fact in rows))
     return merge_monthly_totals(dated.drop("date_id"))
 
 

@@ -21,7 +21,7 @@ from stocklane.operators.marts.lanes import store_deliveries, summarize_flows
 from stocklane.operators.marts.scorecard import SUPPLIER_ATTRIBUTES
 from stocklane.operators.stock.positions import POSITION
 from stocklane.plans.marts.access import DerivedMarts, WrittenMarts
-from stocklane.session import run_together
+from stocklane.session import run_together, temporary_settings
 from stocklane.sources.catalog import BRIDGE_MART, INVENTORY_MART, LANE_MART, SCORECARD_MART
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.storage import PathLike
@@ -66,6 +66,9 @@ MART_INPUTS: dict[str, Mapping[str, Sequence[str]]] = {
 }
 """The raw tables and columns without which each mart cannot be built."""
 
+_OPEN_YEARS = 16
+"""A task writes this many years side by side. It sorts its rows by year only if it meets more."""
+
 
 def mart_inventory_monthly(
     spark: SparkSession,
@@ -140,7 +143,8 @@ def write_marts(
     def write(mart: str) -> DataFrame:
         return outputs.write(mart, plans[mart](), _year_of(mart) if by_year else None)
 
-    return run_together(warehouse.spark, {mart: partial(write, mart) for mart in plans})
+    with temporary_settings(warehouse.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_YEARS)}):
+        return run_together(warehouse.spark, {mart: partial(write, mart) for mart in plans})
 
 
 def written_marts(warehouse: Warehouse, marts_dir: PathLike | None) -> WrittenMarts:

@@ -71,6 +71,11 @@ def test_numbers_and_money_agree_with_a_plain_reading_of_random_text(spark):
     assert read(spark, cells.money, texts) == dict.fromkeys(texts) | amounts
 
 
+def test_a_single_character_is_a_number_only_if_it_is_an_ascii_digit(spark):
+    texts = [chr(code) for code in range(256)]
+    assert read(spark, cells.number, texts) == dict.fromkeys(texts) | {str(digit): float(digit) for digit in range(10)}
+
+
 def test_missing_spellings_can_be_replaced(spark):
     rows = frame(spark, "`a ``region.` string", [("NA",), ("n'a\\",)])
     assert [row[0] for row in rows.select(cells.text("a `region.", ["n'a\\"])).collect()] == ["NA", None]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stocklane.operators.audit.profile import value_counts
 from stocklane.operators.joins import single_lookup
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.plans import all_plans
@@ -14,7 +15,7 @@ from stocklane.plans.statements import statement
 from stocklane.session import temporary_settings
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,6 +79,15 @@ def test_all_foreign_keys_of_a_fact_share_one_scan(plan_of):
     assert steps(plan_of("qa_foreign_keys"), "Scan parquet") == 12
 
 
+def test_keys_are_counted_as_they_are_scanned(spark, capsys):
+    tables = {name: spark.range(4).selectExpr("string(id % 2) AS a", "'x' AS b") for name in ("one", "two")}
+    counts = value_counts(tables).where("n_rows > 0")
+    counts.explain()
+    assert re.findall(r"partial_count.*\n\W*(\w+)", capsys.readouterr().out) == ["Expand", "Expand"]
+    expected = [("a", "0", 2), ("a", "1", 2), ("b", "x", 4)]
+    assert_rows(counts, [(f"{name}.{column}", *count) for name in tables for column, *count in expected])
+
+
 @pytest.mark.parametrize("name", ["kpi_supplier_concentration", "abc_xyz_refresh"])
 def test_global_ranking_sorts_by_slice(plan_of, name):
     assert re.search(r"hashpartitioning\(_slice", plan_of(name))
