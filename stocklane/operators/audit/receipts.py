@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocklane.functions.measures import holds, or_zero, total
 from stocklane.operators.calendar import attach_dates
+from stocklane.operators.grouping import group_by_grain
 from stocklane.operators.joins import having, single_lookup, stack
 from stocklane.operators.marts.bridge import BRIDGE_GRAIN
 from stocklane.policy import TOLERANCE
@@ -23,16 +24,13 @@ def receipt_mismatches(
     arrived = attach_dates(lines, dates, "date_id_actualarrival", yearmonth="yearmonth")
     received = having(arrived, "date_id_actualarrival").select(*BRIDGE_GRAIN, "received_qty")
     booked = attach_dates(snapshots, dates, "date_id", yearmonth="yearmonth").select(*BRIDGE_GRAIN, "units_replenished")
-    delivered = (
-        attach_dates(shipments, dates, "date_id_event", yearmonth="yearmonth")
-        .withColumnRenamed("to_store_id", "store_id")
-        .groupBy(*BRIDGE_GRAIN, "event_id")
-        .agg(F.when(F.isnull("event_id"), F.sum("units_moved")).otherwise(F.max("units_moved")).alias("units_moved"))
+    events = attach_dates(shipments, dates, "date_id_event", yearmonth="yearmonth")
+    delivered = group_by_grain(events.withColumnRenamed("to_store_id", "store_id"), *BRIDGE_GRAIN, "event_id").agg(
+        F.when(F.isnull("event_id"), F.sum("units_moved")).otherwise(F.max("units_moved")).alias("units_moved")
     )
     figures = total("received_qty"), total("units_moved"), or_zero(F.max("units_replenished"))
     differing = (
-        stack(received, delivered, booked)
-        .groupBy(*BRIDGE_GRAIN)
+        group_by_grain(stack(received, delivered, booked), *BRIDGE_GRAIN)
         .agg(*(figure.alias(name) for figure, name in zip(figures, _FIGURES)))
         .withColumn("spread", F.greatest(*_FIGURES) - F.least(*_FIGURES))
         .where(F.col("spread") > TOLERANCE)

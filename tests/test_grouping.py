@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stocklane.operators import grouping
 from stocklane.operators.audit.rebuilds import rebuild_bridge
 from stocklane.operators.marts.bridge import BRIDGE_FACTS, merge_monthly_totals, monthly_totals
+from stocklane.plans.audit.queries import qa_receipt_match
 from stocklane.sources.storage import input_bytes
 from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_rows
-from tests.tables import clean_facts, frame
+from tests.tables import clean_facts, frame, shipment
 
 
 def steps_before_position_shuffles(rows, capsys) -> list[str]:
@@ -51,3 +52,13 @@ def test_input_is_sized_whatever_its_folder_is_called(spark, tmp_path):
 def test_rows_without_files_are_grouped_too(spark):
     rows = frame(spark, "k string", [("a",), (None,), (None,)])
     assert_rows(grouping.group_by_grain(rows, "k").count(), [("a", 1), (None, 2)])
+
+
+def test_tasks_that_scan_receipts_hold_no_groups(spark, make_tables, capsys, monkeypatch):
+    monkeypatch.setattr(grouping, "MAX_TASK_BYTES", 1024)
+    sent = [("E1", 2), ("E1", 5), ("E2", 1), (None, 3), (None, 3)]
+    place = {"product_id": "P1", "to_store_id": "S1", "date_id_event": "20250310"}
+    events = [shipment(event_id=event, units_moved=units, **place) for event, units in sent]
+    mismatches = qa_receipt_match(spark, make_tables(fact_logistics_events=events))
+    assert ["Aggregate" in step for step in steps_before_position_shuffles(mismatches, capsys)] == [False, False]
+    assert_rows(mismatches, [("P1", "S1", "202503", 0.0, 12.0, 0.0, 12.0)])
