@@ -141,3 +141,12 @@ def test_report_on_the_sample_corpus(spark, sample_root):
         for doc_id, text, (runs, kept) in zip(ids, texts, brute_force(texts, 400))
     ]
     assert sorted(map(tuple, repeated_bytes(spark, folder).collect())) == expected
+
+
+def test_report_shows_repeats_in_the_removed_bytes_and_not_in_the_size(spark, tmp_path):
+    # Made up for the test: passages of over 50 words, one of them a byte too short to count as a repeat.
+    long, short, single = (" ".join(f"{letter}{n:03d}" for n in range(100))[:400] for letter in "abc")
+    texts = [f"<{long}>", f"[{long}]", f"<{short[:399]}>>", f"[{short[:399]}]]", f"<{single}>"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = [(row.n_bytes, row.n_removed, row.n_spans) for row in sorted(repeated_bytes(spark, tmp_path).collect())]
+    assert report == [(402, 400, 1)] * 2 + [(402, 0, 0)] * 3
