@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Tests look up their stages' metrics. Past this count Spark forgets skipped stages first, even new ones.
+        "spark.ui.retainedStages": "100000",
         # Far from UTC, so that a result which depended on the time zone would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
