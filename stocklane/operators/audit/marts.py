@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocklane.functions.measures import holds, positive_part, total, total_if
 from stocklane.operators.audit.findings import FAIL, PASS, SKIP, Check, evaluate, not_evaluated, with_skipped
 from stocklane.operators.conform import absent_columns
-from stocklane.operators.joins import join_null_safe, stack
+from stocklane.operators.joins import stack
 from stocklane.operators.marts.bridge import BRIDGE_GRAIN, BRIDGE_MEASURES
 from stocklane.operators.marts.inventory import INVENTORY_GRAIN, STOCK_FIGURES
 from stocklane.operators.marts.lanes import LANE_GRAIN
@@ -210,10 +210,19 @@ def _side_by_side(
     mart may hold one key any number of times. Spark can split that in a left join but not in a full one, so the
     rebuild is stored, and brings its own keys afterwards.
     """
-    raw = materialize(rebuilt.selectExpr(*grain, *(f"double({metric}) AS raw_{metric}" for metric in metrics)))
-    rows = mart.selectExpr(*grain, *(f"double({metric})" for metric in metrics), "true AS from_mart")
-    compared = join_null_safe(rows, raw.withColumn("is_rebuilt", F.lit(True)), grain, "left")
-    counts = {name: f"is_rebuilt AND ({condition})" for name, condition in conditions.items()}
-    counts |= {"mart_rows": "from_mart", "raw_rows": "from_mart IS NULL"}
-    keys = stack(compared, raw.select(*grain)).groupBy(*grain)
-    return keys.agg(*(_count(condition).alias(name) for name, condition in counts.items()))
+    key = _packed_key(stack(mart.select(*grain), rebuilt.select(*grain)))
+    raw = materialize(rebuilt.selectExpr(key, *(f"double({metric}) AS raw_{metric}" for metric in metrics)))
+    rows = mart.selectExpr(key, *(f"double({metric})" for metric in metrics))
+    # Keys often begin alike. With their hash in front, the join's sorts compare numbers instead of whole rows.
+    hashed = "*", "xxhash64(key) AS key_hash"
+    compared = rows.selectExpr(*hashed).join(raw.selectExpr(*hashed, "true AS is_rebuilt"), ["key_hash", "key"], "left")
+    marks = (f"IF(is_rebuilt AND ({condition}), 1, NULL) AS {name}" for name, condition in conditions.items())
+    keys = stack(compared.selectExpr("key", *marks, "1 AS mart_rows"), raw.selectExpr("key", "1 AS raw_rows"))
+    return keys.groupBy("key").agg(*(F.count(name).alias(name) for name in (*conditions, "mart_rows", "raw_rows")))
+
+
+def _packed_key(keys: DataFrame) -> str:
+    """SQL for all the columns as one text, ``key``. Each part follows its length, so no two keys read the same."""
+    parts = (f"string(CAST({name} AS {kind}))" for name, kind in keys.dtypes)
+    sized = (f"string(coalesce(octet_length({part}), -1)), {part}" for part in parts)
+    return f"concat_ws(':', {', '.join(sized)}) AS key"

@@ -17,7 +17,7 @@ from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.scratch import materialize
 from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_rows
-from tests.tables import clean_facts, invoice, order, sale, sale_return, shipment, snapshot, utc, write_tables
+from tests.tables import clean_facts, frame, invoice, order, sale, sale_return, shipment, snapshot, utc, write_tables
 
 
 def outcomes(findings) -> dict:
@@ -133,6 +133,20 @@ def test_one_sided_rows_only_inform_the_comparison_but_fail_completeness(bridge_
     }
 
 
+def test_keys_that_would_read_alike_when_joined_are_compared_apart(spark):
+    alike = [("a", "bc"), ("ab", "c"), ("a:1", "b"), ("a", "1:b"), (None, "a"), ("a", None), ("", "a"), ("-1", "a")]
+    rows = frame(spark, "k string, l string, units double", [(*key, float(n)) for n, key in enumerate(alike)])
+    findings = checks.reconcile(rows, rows, checks.MartSpec("mart", ("k", "l"), ("units",)))
+    assert_rows(findings.select("n_bad", "n_total"), [(0, 8)])
+
+
+def test_a_key_matches_its_rebuild_across_number_types(spark):
+    mart = frame(spark, "year double, units double", [(2025.0, 1.0)])
+    rebuilt = frame(spark, "year int, units double", [(2025, 2.0)])
+    findings = checks.reconcile(mart, rebuilt, checks.MartSpec("mart", ("year",), ("units",)))
+    assert_rows(findings.select("n_bad", "n_total"), [(1, 1)])
+
+
 def test_bridge_without_a_key_column_fails_and_is_not_compared(bridge_and_rebuild):
     mart, rebuilt = bridge_and_rebuild
     findings = checks.reconcile_bridge(mart.drop("yearmonth"), rebuilt)

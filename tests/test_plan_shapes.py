@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stocklane.operators.audit.profile import value_counts
+from stocklane.operators.audit.profile import row_counts, value_counts
 from stocklane.operators.joins import single_lookup
 from stocklane.operators.procurement.order_lines import current_lines
 from stocklane.plans import all_plans
@@ -75,6 +75,17 @@ def test_reconciliation_works_each_side_out_once_and_gathers_no_key(plan_of):
     assert not re.search("Window|FullOuter", plan)
 
 
+def test_reconciliation_sorts_both_sides_by_a_number_first(spark, plan_of):
+    with temporary_settings(spark, NO_BROADCASTS):
+        assert len(re.findall(r"Arguments: \[key_hash#\d+L ASC", plan_of("qa_reconcile_bridge"))) == 2
+
+
+def test_rows_are_counted_without_looking_up_a_group_for_each(spark, explain):
+    counts = row_counts({"some": spark.range(3), "none": spark.range(3).where("id > 5")})
+    assert set(re.findall(r"^Keys.*", explain(counts), re.MULTILINE)) == {"Keys: []"}
+    assert_rows(counts, [("some", 3), ("none", 0)])
+
+
 def test_all_foreign_keys_of_a_fact_share_one_scan(plan_of):
     assert steps(plan_of("qa_foreign_keys"), "Scan parquet") == 12
 
