@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklane.functions.measures import total, total_if
@@ -83,6 +83,12 @@ def orphans_and_totals(usage: DataFrame) -> DataFrame:
     return usage.groupBy("subject", "is_orphan", orphan).agg(*totals)
 
 
+def fact_rows(fact: str) -> Column:
+    """Aggregate of key usage: a fact's rows, which each of its foreign keys counts. Null if none can be checked."""
+    subjects = (f"{fact}.{column}" for column in FOREIGN_KEYS[fact])
+    return F.coalesce(*(F.sum(F.when(F.col("subject") == subject, F.col("n_rows"))) for subject in subjects))
+
+
 def uncheckable_foreign_keys(tables: Mapping[str, DataFrame]) -> list[str]:
     """The relationships whose column is absent from the fact or from the dimension."""
     return [

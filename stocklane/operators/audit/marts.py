@@ -73,8 +73,11 @@ def check_grain(rows: DataFrame, grain: Sequence[str], subject: str) -> DataFram
     return evaluate(copies, [_surplus_copies(subject)])
 
 
-def check_inventory(mart: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Repeated grain, lost or added rows, and rows whose flows do not lead to their closing stock."""
+def check_inventory(mart: DataFrame, snapshots: DataFrame, snapshot_rows: int | None = None) -> DataFrame:
+    """Repeated grain, lost or added rows, and rows whose flows do not lead to their closing stock.
+
+    The snapshots are only counted, which ``snapshot_rows`` from an earlier pass spares.
+    """
     has_grain = not absent_columns(mart, INVENTORY_GRAIN)
     has_figures = not absent_columns(mart, STOCK_FIGURES)
     per_key = mart.groupBy(*(INVENTORY_GRAIN if has_grain else ())).agg(
@@ -82,13 +85,15 @@ def check_inventory(mart: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.count_if(~_balances() if has_figures else F.lit(False)).alias("unbalanced"),
     )
 
-    rows = total("copies")
-    checks = [Check("row_count", INVENTORY_MART, F.abs(rows - total("snapshot_rows")), rows)]
+    rows, expected = total("copies"), F.lit(snapshot_rows)
+    if snapshot_rows is None:
+        per_key, expected = stack(per_key, snapshots.agg(F.count("*").alias("snapshot_rows"))), total("snapshot_rows")
+    checks = [Check("row_count", INVENTORY_MART, F.abs(rows - expected), rows)]
     if has_grain:
         checks.append(_surplus_copies(INVENTORY_MART))
     if has_figures:
         checks.append(Check("stock_balance", INVENTORY_MART, total("unbalanced"), rows, TOLERATED_IMBALANCE))
-    findings = evaluate(stack(per_key, snapshots.agg(F.count("*").alias("snapshot_rows"))), checks)
+    findings = evaluate(per_key, checks)
 
     if not has_grain:
         findings = stack(findings, check_grain(mart, INVENTORY_GRAIN, INVENTORY_MART))
@@ -178,15 +183,15 @@ def _count(condition: str) -> Column:
 
 
 def _compare(
-    mart: DataFrame, rebuilt: DataFrame, spec: MartSpec, compared: Column, other_checks: Sequence[Check] = ()
+    mart: DataFrame, rebuilt: DataFrame, spec: MartSpec, compared: Column, key_checks: Sequence[Check] = ()
 ) -> DataFrame:
     metrics = _comparable(mart, rebuilt, spec)
     skipped = [metric for metric in spec.metrics if metric not in metrics]
-    checks = [*other_checks, *(Check("metric_diff", metric, total(metric), compared) for metric in metrics)]
+    checks = [*key_checks, *(Check("metric_diff", metric, total(metric), compared) for metric in metrics)]
     if not checks:
         return not_evaluated(mart.sparkSession, "metric_diff", skipped, SKIP)
     differing = {metric: f"abs({metric} - raw_{metric}) > {TOLERANCE}" for metric in metrics}
-    findings = evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics, differing), checks)
+    findings = evaluate(_side_by_side(mart, rebuilt, spec.grain, metrics, differing, per_key=bool(key_checks)), checks)
     return with_skipped(findings, "metric_diff", skipped)
 
 
@@ -202,22 +207,34 @@ def _presences() -> dict[str, Column]:
 
 
 def _side_by_side(
-    mart: DataFrame, rebuilt: DataFrame, grain: Sequence[str], metrics: Sequence[str], conditions: Mapping[str, str]
+    mart: DataFrame,
+    rebuilt: DataFrame,
+    grain: Sequence[str],
+    metrics: Sequence[str],
+    conditions: Mapping[str, str],
+    *,
+    per_key: bool = True,
 ) -> DataFrame:
     """Per key of either side, null keys matching: its ``mart_rows``, its ``raw_rows``, and a count per condition.
 
     A condition is tested on each mart row that has a rebuild, whose metrics it sees as ``raw_<metric>``. A broken
     mart may hold one key any number of times. Spark can split that in a left join but not in a full one, so the
-    rebuild is stored, and brings its own keys afterwards.
+    rebuild is stored, and brings its own keys afterwards. Totals over the mart's rows need neither step: without
+    ``per_key`` these rows come one by one, and there are no ``raw_rows``.
     """
     key = _packed_key(stack(mart.select(*grain), rebuilt.select(*grain)))
-    raw = materialize(rebuilt.selectExpr(key, *(f"double({metric}) AS raw_{metric}" for metric in metrics)))
+    raw = rebuilt.selectExpr(key, *(f"double({metric}) AS raw_{metric}" for metric in metrics))
+    if per_key:
+        raw = materialize(raw)
     rows = mart.selectExpr(key, *(f"double({metric})" for metric in metrics))
     # Keys often begin alike. With their hash in front, the join's sorts compare numbers instead of whole rows.
     hashed = "*", "xxhash64(key) AS key_hash"
     compared = rows.selectExpr(*hashed).join(raw.selectExpr(*hashed, "true AS is_rebuilt"), ["key_hash", "key"], "left")
     marks = (f"IF(is_rebuilt AND ({condition}), 1, NULL) AS {name}" for name, condition in conditions.items())
-    keys = stack(compared.selectExpr("key", *marks, "1 AS mart_rows"), raw.selectExpr("key", "1 AS raw_rows"))
+    marked = compared.selectExpr("key", *marks, "1 AS mart_rows")
+    if not per_key:
+        return marked
+    keys = stack(marked, raw.selectExpr("key", "1 AS raw_rows"))
     return keys.groupBy("key").agg(*(F.count(name).alias(name) for name in (*conditions, "mart_rows", "raw_rows")))
 
 

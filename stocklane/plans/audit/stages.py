@@ -24,8 +24,9 @@ class MartAudit:
         self._marts = marts
         self._count_mode = count_mode
 
-    def inventory(self) -> DataFrame:
-        return checks.check_inventory(self._marts.inventory(), self._warehouse.raw("fact_inventory_snapshot"))
+    def inventory(self, snapshot_rows: int | None = None) -> DataFrame:
+        mart, snapshots = self._marts.inventory(), self._warehouse.raw("fact_inventory_snapshot")
+        return checks.check_inventory(mart, snapshots, snapshot_rows)
 
     def bridge(self) -> DataFrame:
         return checks.reconcile_bridge(self._marts.bridge(), self._rebuilt_bridge())

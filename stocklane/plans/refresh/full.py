@@ -13,7 +13,7 @@ from stocklane.operators.audit.findings import has_passed
 from stocklane.operators.audit.profile import row_counts
 from stocklane.operators.joins import stack
 from stocklane.operators.marts.lanes import ROUTING_COLUMNS
-from stocklane.plans.audit.jobs import REPORT, write_audit
+from stocklane.plans.audit.jobs import LOADED_SHAPES, REPORT, write_audit
 from stocklane.plans.diagnostics.jobs import write_bridge_reports, write_scorecard_reports
 from stocklane.plans.marts.access import RELEASES, RUNS, WrittenMarts
 from stocklane.plans.marts.jobs import MART_INPUTS, write_lane_extracts, write_marts
@@ -57,10 +57,12 @@ def warehouse_refresh(
     reports_root = folder_or_scratch(spark, diagnostics_dir, "diagnostics")
     built = OutputFolder(spark, marts_root / RUNS / run_id, output_format, resume=True)
     reports = OutputFolder(spark, reports_root / RUNS / run_id, output_format, resume=True)
+    read_by_audit: dict[str, int] = {}
 
     def audit(outputs: OutputFolder) -> Written:
         candidate = WrittenMarts(spark, built.location)
         report = write_audit(warehouse, candidate, outputs, count_mode or "lines", fail_on_warn=fail_on_warn)
+        read_by_audit.update(outputs.read(LOADED_SHAPES).select("table_name", "row_count").collect())
         return {REPORT: report}
 
     marts = write_marts(warehouse, built, count_mode or "orders")
@@ -83,8 +85,8 @@ def warehouse_refresh(
         "audit": done["audit"],
         "diagnose": done["demand"] | done["suppliers"],
     }
-    counts = stack(*(row_counts(rows).withColumn("stage", F.lit(stage)) for stage, rows in stages.items()))
-    return counts.selectExpr("table_name AS output_name", "stage", "row_count", f"{passed} AS audit_passed")
+    counts = (row_counts(rows, read_by_audit).withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
+    return stack(*counts).selectExpr("table_name AS output_name", "stage", "row_count", f"{passed} AS audit_passed")
 
 
 def _run_id(warehouse: Warehouse, *options: object) -> str:

@@ -75,6 +75,15 @@ def test_reconciliation_works_each_side_out_once_and_gathers_no_key(plan_of):
     assert not re.search("Window|FullOuter", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "fact"),
+    [("qa_reconcile_supplier", "fact_purchase_orders"), ("qa_reconcile_dc_flows", "fact_logistics_events")],
+)
+def test_comparison_of_figures_alone_does_not_store_its_rebuild(plan_of, name, fact):
+    plan = plan_of(name)
+    assert plan.count(f"{fact}.parquet") == 2 and steps(plan, "Scan ExistingRDD") == 0
+
+
 def test_reconciliation_sorts_both_sides_by_a_number_first(spark, plan_of):
     with temporary_settings(spark, NO_BROADCASTS):
         assert len(re.findall(r"Arguments: \[key_hash#\d+L ASC", plan_of("qa_reconcile_bridge"))) == 2

@@ -15,8 +15,9 @@ from stocklane.plans.statements import statement
 from stocklane.sources.outputs import OutputFolder
 from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
+from tests.reads import rows_read
 from tests.stops import Stop, data_files, stop_before_record
-from tests.tables import clean_facts, sale
+from tests.tables import clean_facts, sale, snapshot
 
 
 def test_refresh_resumes_after_a_stop_and_releases_only_what_passed(spark, make_tables, tmp_path):
@@ -44,6 +45,15 @@ def test_refresh_resumes_after_a_stop_and_releases_only_what_passed(spark, make_
     assert WrittenMarts(spark, marts).bridge().count() == 1
 
 
+def test_refresh_opens_no_fact_or_mart_just_to_count_it(spark, make_tables):
+    size, outputs = 100_000, []
+    tables = make_tables(fact_inventory_snapshot=[snapshot(), {}] * (size // 2))
+    read = rows_read(spark, lambda: outputs.extend(warehouse_refresh(spark, tables).collect()))
+    assert ("mart_inventory_monthly", "build", size, False) in outputs
+    # Two marts, the key check and the bridge's rebuild read the snapshots, and one check reads the stock mart.
+    assert read // size == 5
+
+
 def test_refresh_checks_its_input_before_it_builds(spark, make_tables, tmp_path):
     with pytest.raises(MissingColumnsError, match="date_id_invoice"):
         warehouse_refresh(spark, make_tables(without=["fact_supplier_invoices.date_id_invoice"]), tmp_path / "m")
