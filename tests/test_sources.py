@@ -12,6 +12,7 @@ import pytest
 from stocklane.errors import InputError, MissingColumnsError, MissingTableError, UnsafeOutputError
 from stocklane.functions.cells import MISSING_SPELLINGS
 from stocklane.functions.months import Period
+from stocklane.operators.audit.profile import text_shapes
 from stocklane.plans.marts.jobs import mart_bridge
 from stocklane.plans.staging.jobs import load_warehouse, screen_exports
 from stocklane.plans.staging.queries import coercion_loss_profile, conform_purchase_orders
@@ -24,6 +25,8 @@ from stocklane.sources.scratch import scratch_folder
 from stocklane.sources.storage import Location, RecordLog
 from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
+from tests.reads import rows_read
+from tests.stops import Stop, data_files, stop_before_record
 from tests.tables import CLEAN_DIMENSIONS, frame, order, sale, write_tables
 
 AWKWARD_ROWS = [
@@ -222,6 +225,42 @@ def test_exports_give_the_same_mart_directly_and_after_loading(spark, datasets,
         assert_matches_sql(mart_bridge(spark, folder), tables, statement("mart_bridge"))
 
 
+def test_load_reads_no_row_again_once_it_is_parsed(spark, make_tables, tmp_path):
+    size, shapes, loaded = 3000, [], tmp_path / "50% of a+b"
+    sales = [sale(), sale(product_id="N/A"), {}] * (size // 3)
+    exports = export_warehouse(make_tables(fact_sales=sales), tmp_path / "exports")
+    # Spark counts the files and headers that the parser is given, not the records that it finds.
+    assert rows_read(spark, lambda: shapes.extend(load_warehouse(spark, exports, loaded).collect())) < size
+    assert {("fact_sales", size, 8, 9000, 34_000), ("fact_returns", 0, 7, 0, 0)} <= set(shapes)
+    stored = {name: OutputFolder(spark, loaded).read(name) for name in RAW_TABLES}
+    assert_rows(text_shapes(stored), shapes)
+    assert Location(spark, loaded / "fact_sales" / "_finished.json").read_json()["rows"] == size
+
+
+def test_load_replaces_a_stopped_one_but_not_from_a_malformed_export(spark, make_tables, tmp_path):
+    loaded = tmp_path / "loaded"
+    with stop_before_record("fact_sales"), pytest.raises(Stop):
+        load_warehouse(spark, make_tables(fact_sales=[sale()] * 3), loaded)
+    exports = export_warehouse(make_tables(fact_sales=[sale()]), tmp_path / "exports")
+    assert ("fact_sales", 1, 8, 0, 18) in load_warehouse(spark, exports, loaded).collect()
+    assert OutputFolder(spark, loaded).read("fact_sales").count() == 1
+
+    before = data_files(loaded)
+    with next(exports.glob("fact_returns*")).open("a") as export:
+        export.write('"never closed')
+    for target in (loaded, tmp_path / "new"):
+        with pytest.raises(Exception, match="malformed export"):
+            load_warehouse(spark, exports, target)
+    assert data_files(loaded) == before and not (tmp_path / "new").exists()
+
+
+def test_drafts_are_written_out_where_they_cannot_be_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "move_to", lambda *_: False)
+    rows = [("a",), ("a",), (None,)]
+    written = OutputFolder(spark, tmp_path).write_all({"keys": frame(spark, "k string", rows)}, draft_first=True)
+    assert_rows(written["keys"], rows)
+
+
 def test_load_stores_nothing_from_incomplete_exports(spark, make_tables, tmp_path):
     exports = make_tables(without=["dim_store.region", "fact_sales.net_sales", "dim_product.abc_class"])
     with pytest.raises(MissingColumnsError) as error:
