@@ -45,7 +45,7 @@ class KeyedView:
     ):
         self._source = source
         self._keys = keys
-        self.table = VersionedTable(folder, partial(latest_revisions, keys=keys), partition, keys)
+        self.table = VersionedTable(folder, partial(latest_revisions, keys=keys), partition, keys, replaces=True)
 
     def refresh(self, derive: Derive) -> None:
         """Catch up with the source. ``derive`` may return several rows per key, but never drop one it had."""

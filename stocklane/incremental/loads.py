@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +56,14 @@ class Journal:
         if self._rows.version:
             since = self._earliest_landing(paths)
             fresh = scratch_table(landed_between(fresh, since).exceptAll(landed_between(self._rows.read(), since)))
-        bounds = [None, *sorted(map(utc_midnight, cutoffs)), None]
-        for rows in (landed_between(fresh, start, end) for start, end in pairwise(bounds)):
-            if not (self._rows.version and rows.isEmpty()):
-                self._rows.upsert(self._rows.version + 1, rows)
+        midnights = sorted(map(utc_midnight, cutoffs))
+        history = landed_between(fresh, None, min(midnights, default=None))
+        if not (self._rows.version and history.isEmpty()):
+            self._rows.upsert(self._rows.version + 1, history)
+            yield self._last_load()
+        if midnights:
+            # All later loads share one scan, which also shows which of them have no rows.
+            for _ in self._rows.append_cuts(landed_between(fresh, midnights[0]), _last_reached(midnights)):
                 yield self._last_load()
         self._files.upsert(self._files.version + 1, unseen)
 
@@ -99,5 +102,11 @@ def landed_between(rows: DataFrame, start: int | None, end: int | None = None) -
     return rows
 
 
+def _last_reached(midnights: Sequence[int]) -> Column:
+    """The position of the last of some rising midnights that had come when a row landed."""
+    reached = [F.when(_landed_at() >= F.timestamp_micros(F.lit(start)), place) for place, start in enumerate(midnights)]
+    return F.coalesce(*reversed(reached))
+
+
 def _landed_at() -> Column:
     return F.col(LOADED_AT).cast("timestamp")

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from stocklane.errors import MissingTableError
 from stocklane.operators.joins import join_null_safe
+from stocklane.session import temporary_settings
 from stocklane.sources.storage import Location, RecordLog
 
 LoadId = int | str
@@ -21,6 +22,9 @@ LoadId = int | str
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_OPEN_CUTS = 16
+"""A task writes this many cuts of a log side by side. It sorts its rows by cut only if it meets more."""
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -52,7 +56,8 @@ class VersionedTable:
 
     ``merge`` combines rows with the same key, keeping the columns; without it the table is a log.
     ``partition``, if given, is a whole-number expression of the key that is never null. Naming
-    ``keys`` that all rows to be merged share spares a read from merging the untouched ones.
+    ``keys`` that all rows to be merged share spares a read from merging the untouched ones. If a load
+    ``replaces`` all earlier rows of its keys, a read does not fetch those for the merge either.
     """
 
     def __init__(
@@ -62,6 +67,8 @@ class VersionedTable:
         partition: Column | None = None,
         keys: Sequence[str] = (),
         compaction: Compaction = Compaction(),
+        *,
+        replaces: bool = False,
     ):
         self._data = folder / "data"
         self._log = RecordLog(folder / "versions")
@@ -70,6 +77,7 @@ class VersionedTable:
         self._merge = merge
         self._keys = keys
         self._compaction = compaction
+        self._replaces = replaces
 
     @property
     def version(self) -> int:
@@ -98,6 +106,8 @@ class VersionedTable:
         if self._keys:
             later_keys = later.select(*self._keys)
             settled = settled.unionByName(join_null_safe(first, later_keys, self._keys, "anti"))
+            if self._replaces:
+                return settled.unionByName(self._merge(later))
             first = join_null_safe(first, later_keys, self._keys, "semi")
         return settled.unionByName(self._merge(first.unionByName(later)))
 
@@ -125,18 +135,24 @@ class VersionedTable:
 
     def upsert(self, load: LoadId, rows: DataFrame) -> None:
         """Merge in a load's rows, which have one row per key. A load that was taken before is ignored."""
-        if self.has(load):
-            return
-        brought = self._write(rows)
-        folders = self._record.folders + brought
-        stored = _by_partition(folders)
-        if due := {folder for name in _by_partition(brought) for folder in self._due_to_merge(stored[name])}:
-            folders = [folder for folder in folders if folder not in due]
-            folders += self._write(self._merge(self._scan(due)))
-        self._commit(load, rows.schema, folders, brought)
+        if not self.has(load):
+            self._take(load, rows.schema, self._write(rows))
+
+    def append_cuts(self, rows: DataFrame, cut: Column) -> Iterator[int]:
+        """Write rows to an unpartitioned log in one pass, as one load per value of ``cut``, a whole number.
+
+        Yields the loads' numbers, lowest cut first. A load is only taken when it is asked for.
+        """
+        write = self._new_write()
+        with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_CUTS)}):
+            rows.withColumn("cut", cut).write.parquet(str(self._data / write), partitionBy="cut")
+        for name in sorted((self._data / write).names(), key=lambda name: int(name.removeprefix("cut="))):
+            load = (self.last_number or 0) + 1
+            self._take(load, rows.schema, [f"{write}/{name}"])
+            yield load
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped loads, which a retention job may clear between loads.
+        """Folders of earlier versions and stopped loads, which a retention job may clear between runs.
 
         What the last load brought is never among them: a table that follows this one may still need it.
         """
@@ -148,8 +164,19 @@ class VersionedTable:
         records = (self._log.get(number) for number in range(version + 1, self.version + 1))
         return [folder for record in records for folder in record["brought"]]
 
+    def _take(self, load: LoadId, schema: StructType, brought: list[str]) -> None:
+        folders = self._record.folders + brought
+        stored = _by_partition(folders)
+        if due := {folder for name in _by_partition(brought) for folder in self._due_to_merge(stored[name])}:
+            folders = [folder for folder in folders if folder not in due]
+            folders += self._write(self._merge(self._scan(due)))
+        self._commit(load, schema, folders, brought)
+
+    def _new_write(self) -> str:
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        write = self._new_write()
         if self._partition is None:
             rows.write.parquet(str(self._data / write / "all"))
         else:
@@ -181,7 +208,7 @@ class VersionedTable:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+    return folder.partition("/part=")[2]
 
 
 def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:

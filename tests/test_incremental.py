@@ -1,12 +1,17 @@
 """Versioned tables and the incremental loads built on them."""
 
 import itertools
+from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocklane.errors import MissingTableError
+from stocklane.incremental.derived import KeyedView
+from stocklane.incremental.loads import Journal
+from stocklane.incremental.marts import StoredBridge
 from stocklane.incremental.order_lines import StoredOrderLines
 from stocklane.plans.refresh.incremental import (
     bridge_incremental_refresh,
@@ -18,6 +23,7 @@ from stocklane.sources.storage import Location
 from stocklane.sources.versioned import Compaction, VersionedTable
 from stocklane.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
+from tests.reads import rows_read
 from tests.stops import Stop, data_files, stop_before_record
 from tests.tables import frame, invoice, open_order, order, sale, sale_return, snapshot, utc
 
@@ -71,6 +77,56 @@ def test_compaction_changes_no_row_and_leaves_other_partitions_alone(spark, open
     assert not any(folder in file for folder in table.unused_folders() for file in table.read_last_load().inputFiles())
 
 
+def test_view_reads_its_first_rows_once_and_replaces_null_and_repeated_keys(spark, tmp_path):
+    size, found = 1000, []
+    source = VersionedTable(Location(spark, tmp_path / "source"))
+    view = KeyedView(Location(spark, tmp_path / "view"), source, ["k"])
+    loads = [[(key, 1) for key in (None, *range(size))], [(None, 2), (7, 1)], [], [(7, 3), (-1, 4)]]
+    for load, rows in enumerate(loads):
+        source.upsert(load, totals(spark, *rows))
+        view.refresh(lambda changed: changed)
+    assert rows_read(spark, lambda: found.extend(view.read().collect())) // size == 1
+    assert Counter(found) == Counter(itertools.chain(*loads))
+
+
+def test_later_loads_share_one_scan_and_come_in_order(spark, make_tables, tmp_path):
+    months, loads = [1, 2, 3, 5, 9, 11, 12], []
+    sales = [sale(units_sold=month, loaded_at=utc(f"2025-{month:02d}-01")) for month in months] * 100
+    tables = make_tables(fact_sales=[*sales, {"loaded_at": utc("2025-01-31T23:59:59.999999")}])
+    cutoffs = [date(2025, month, 1) for month in (3, *range(12, 0, -1))]
+    journal = Journal(Location(spark, tmp_path / "journal"), ["fact_sales"])
+    assert rows_read(spark, lambda: loads.extend(journal.loads(tables, cutoffs))) // len(sales) <= 2
+
+    assert [load.number for load in loads] == list(range(1, 9))
+    units = [Counter(row.units_sold for row in load.facts["fact_sales"].collect()) for load in loads]
+    assert units == [{}, {"1": 100, None: 1}, *({str(month): 100} for month in months[1:])]
+
+
+def test_loads_that_were_written_but_not_taken_come_once_after_a_stop(spark, make_tables, tmp_path):
+    sales = [sale(product_id=key, loaded_at=utc(f"2025-0{month}-01")) for month in (1, 2, 3) for key in ("P1", None)]
+    tables, cutoffs = make_tables(fact_sales=sales * 2), [date(2025, 2, 1), date(2025, 3, 1)]
+    apply = StoredBridge.apply
+
+    def apply_first_only(stored, load, facts):
+        if load > 1:
+            raise Stop
+        apply(stored, load, facts)
+
+    with patch.object(StoredBridge, "apply", apply_first_only), pytest.raises(Stop):
+        bridge_incremental_refresh(spark, tables, tmp_path / "store", cutoffs)
+    resumed = bridge_incremental_refresh(spark, tables, tmp_path / "store", cutoffs)
+    assert_matches_sql(resumed, tables, statement("mart_bridge"))
+
+
+def test_cuts_of_a_log_are_compacted_with_its_other_loads(spark, tmp_path):
+    log = VersionedTable(Location(spark, tmp_path), compaction=Compaction(min_share=0, min_bytes=0))
+    log.upsert(5, totals(spark, (0, 1)))
+    assert list(log.append_cuts(totals(spark, (2, 1), (1, 1), (2, 1)), F.col("k"))) == [6, 7]
+    assert_rows(log.read_last_load(), [(2, 1)] * 2)
+    assert_rows(log.read(), [(0, 1), (1, 1), (2, 1), (2, 1)])
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) == 1
+
+
 def test_bridge_load_writes_only_the_months_it_touches_and_survives_a_stop(spark, make_tables, tmp_path):
     store = tmp_path / "store"
     first = {
